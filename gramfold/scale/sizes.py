@@ -5,19 +5,21 @@ from pyspark.sql import DataFrame
 from gramfold.scale.scratch import materialize
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size statistic: exact for stored and cached tables, else derived from the inputs.
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the stored, cached or local tables that ``rows`` is computed from.
 
-    It takes no credit for filters or aggregation, so anything computed from a large table
-    counts as large until it has been stored.
+    Filters, aggregates and many-to-one joins cannot yield more rows than their inputs have, so
+    this bounds their result. It takes no credit for what they remove: anything computed from a
+    large table, or from a source of unknown size, counts as large until it has been stored.
     """
-    return int(rows._jdf.queryExecution().withCachedData().stats().sizeInBytes())
+    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
 def is_small(rows: DataFrame, allowance: int = 1) -> bool:
     """Whether the table is within ``allowance`` times ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= allowance * threshold
+    return input_bytes(rows) <= allowance * threshold
 
 
 def stored_unless_small(rows: DataFrame, label: str) -> DataFrame:
@@ -28,6 +30,6 @@ def stored_unless_small(rows: DataFrame, label: str) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input too small to be split, ahead of costly per-row work."""
     spark = rows.sparkSession
-    if estimated_bytes(rows) > 2 * spark._jconf.filesMaxPartitionBytes():
+    if input_bytes(rows) > 2 * spark._jconf.filesMaxPartitionBytes():
         return rows
     return rows.repartition(spark.sparkContext.defaultParallelism)
