@@ -107,7 +107,9 @@ def _stream_model(
     query.awaitTermination()
 
 
-def _stream_hours(spark: SparkSession, inbox: str, folder: str, interval: str | None = None) -> None:
+def _stream_hours(
+    spark: SparkSession, inbox: str, folder: str, interval: str | None = None
+) -> None:
     """Keep hourly figures per library while Parquet files of deliveries arrive."""
     records = arriving_rows(spark, inbox, schemas.DELIVERIES)
     delivery_streams.monitor_deliveries(records, folder, interval).awaitTermination()

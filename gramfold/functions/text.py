@@ -1,6 +1,7 @@
 """Tokenising and normalising words."""
 
 import unicodedata
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,6 +21,12 @@ def holds_separator(*words: str) -> Column:
     return F.expr(f"concat({', '.join(words)}) RLIKE r'[{SEPARATORS}]'")
 
 
+def one_of_sql(column: str, words: Iterable[str]) -> str:
+    """SQL for whether a column is one of the words, which are given in hex to need no escapes."""
+    literals = ", ".join(f"CAST(X'{word.encode().hex()}' AS STRING)" for word in words)
+    return f"{column} IN ({literals})" if literals else "false"
+
+
 def normalized(word: str) -> Column:
     """The word in NFKD, without combining marks and invisible format characters, in lower case.
 

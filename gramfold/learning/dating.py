@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named, overall
 from gramfold.functions.text import tokens
-from gramfold.learning.decades import FIRST_YEAR, LAST_YEAR, decade_totals, per_decade, word_usage
+from gramfold.learning.decades import (
+    FIRST_YEAR,
+    LAST_YEAR,
+    array_sum,
+    decade_totals,
+    per_decade,
+    word_usage,
+)
 from gramfold.scale.joins import lookup_join
 from gramfold.scale.scratch import materialize
 from gramfold.sources.filesystem import join
-from gramfold.sources.tables import save_table, small_table
+from gramfold.sources.tables import save_table
 
 # A decade lends this share of its rows to each neighbour, since usage changes gradually.
 _NEIGHBOUR_SHARE = 0.25
@@ -34,26 +41,30 @@ class Dater(NamedTuple):
         return cls(*(spark.read.parquet(join(folder, name)) for name in cls._fields))
 
 
+def _blurred(usage: DataFrame) -> DataFrame:
+    """Add ``n``, the usage with a share of the neighbouring decades, and its ``total``."""
+    neighbours = "coalesce(get(usage, d - 1), 0) + coalesce(get(usage, d + 1), 0)"
+    n = f"transform(usage, (own, d) -> own + {_NEIGHBOUR_SHARE}D * ({neighbours})) AS n"
+    return usage.selectExpr("*", n).selectExpr("*", f"{array_sum('n')} AS total")
+
+
 def train(rows: DataFrame, folder: str) -> Dater:
     """Learn from dated n-gram rows, and save the model in ``folder``.
 
     It counts rows instead of occurrences, so that one book that repeats a phrase cannot date it.
     """
     usage = materialize(word_usage(rows, weight="1L"), "usage")
-    totals = [0, *decade_totals(usage), 0]
-    blurred = [1 + b + _NEIGHBOUR_SHARE * (a + c) for a, b, c in zip(totals, totals[1:], totals[2:])]
-    shares = [value / sum(blurred) for value in blurred]
-
-    around = "nvl(get(usage, {d} - 1), 0) + nvl(get(usage, {d} + 1), 0)"
-    smooth = usage.selectExpr("word", f"{per_decade(f'usage[{{d}}] + {_NEIGHBOUR_SHARE}D * ({around})')} AS n")
-    sized = smooth.selectExpr("*", f"aggregate(n, {_PRIOR_ROWS}D, (a, b) -> a + b) AS total")
-    lifts = (f"ln((n[{d}] / {share!r}D + {_PRIOR_ROWS}) / total)" for d, share in enumerate(shares))
-    units = ", ".join(f"CAST({_DAMPING * _UNITS_PER_NAT}D * {lift} AS INT)" for lift in lifts)
-    prior = small_table(rows.sparkSession, "shares array<double>", [[shares]])
-    return Dater(
-        save_table(prior, join(folder, "prior")),
-        save_table(sized.selectExpr("word", f"array({units}) AS evidence"), join(folder, "evidence")),
+    shares = "transform(n, own -> (own + 1) / (total + size(n))) AS shares"
+    prior = save_table(_blurred(decade_totals(usage)).selectExpr(shares), join(folder, "prior"))
+
+    log_lift = f"ln((own / share + {_PRIOR_ROWS}) / (total + {_PRIOR_ROWS}))"
+    units = f"CAST({_DAMPING * _UNITS_PER_NAT}D * {log_lift} AS INT)"
+    evidence = (
+        _blurred(usage)
+        .withColumn("prior", prior.scalar())
+        .selectExpr("word", f"zip_with(n, prior, (own, share) -> {units}) AS evidence")
     )
+    return Dater(prior, save_table(evidence, join(folder, "evidence")))
 
 
 def predict(dater: Dater, sentences: DataFrame) -> DataFrame:
@@ -62,28 +73,30 @@ def predict(dater: Dater, sentences: DataFrame) -> DataFrame:
     The year is the median of the posterior, which minimises the expected absolute error.
     """
     words = sentences.select("sentence_id", F.explode(tokens()).alias("word"))
-    summed = (
+    units = per_decade("coalesce(sum(evidence[{d}]), 0)")
+    mass = f"zip_with(units, prior, (u, share) -> share * exp((u - peak) / {_UNITS_PER_NAT}))"
+    posterior = (
         lookup_join(words, dater.evidence, ["word"])
         .groupBy("sentence_id")
-        .agg(*named(n_tokens="CAST(count(*) AS INT)", units=per_decade("nvl(sum(evidence[{d}]), 0)")))
+        .agg(*named(n_tokens="CAST(count(*) AS INT)", units=units))
         .withColumns({"prior": dater.prior.scalar(), "peak": F.array_max("units")})
+        .selectExpr("sentence_id", "n_tokens", f"{mass} AS mass")
     )
-    posterior = summed.selectExpr(
-        "*", f"zip_with(units, prior, (u, share) -> share * exp((u - peak) / {_UNITS_PER_NAT})) AS mass"
-    )
-    decades_to_median = """aggregate(
+    # Walk through the decades, the last one in part, until half of the mass is behind.
+    decades_to_median = f"""aggregate(
         mass,
-        struct(aggregate(mass, 0D, (a, b) -> a + b) / 2 AS missing, 0D AS decades),
+        struct({array_sum("mass")} / 2 AS missing, 0D AS decades),
         (walk, m) -> struct(
             walk.missing - m AS missing,
-            walk.decades + if(walk.missing <= 0, 0D, walk.missing / greatest(m, walk.missing)) AS decades),
+            walk.decades
+                + if(walk.missing > 0, walk.missing / greatest(m, walk.missing), 0) AS decades),
         walk -> walk.decades)"""
     year = f"least({FIRST_YEAR} + CAST(10 * {decades_to_median} AS INT), {LAST_YEAR})"
     return posterior.selectExpr("sentence_id", "n_tokens", f"{year} AS predicted_year")
 
 
 def error(predictions: DataFrame, sentences: DataFrame) -> DataFrame:
-    """One row with the mean absolute error on the dated sentences, and that of their median year."""
+    """One row: the mean absolute error on the dated sentences, and that of their median year."""
     dated = sentences.where(f"year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}")
     by_year = (
         predictions.join(dated, "sentence_id")
@@ -91,7 +104,7 @@ def error(predictions: DataFrame, sentences: DataFrame) -> DataFrame:
         .agg(*named(n="count(*)", missed_by="sum(abs(predicted_year - year))"))
     )
     return by_year.withColumn("median", overall(by_year, "percentile(year, 0.5, n)")).selectExpr(
-        "nvl(sum(n), 0) AS n_sentences",
+        "coalesce(sum(n), 0) AS n_sentences",
         "sum(missed_by) / sum(n) AS mean_absolute_error",
         "sum(n * abs(year - median)) / sum(n) AS median_guess_error",
     )

@@ -13,14 +13,19 @@ def per_decade(element: str) -> str:
     return f"array({', '.join(element.format(d=d) for d in range(N_DECADES))})"
 
 
+def array_sum(array: str, zero: str = "0D") -> str:
+    """SQL for the sum of an array, in the type of ``zero``."""
+    return f"aggregate({array}, {zero}, (so_far, next) -> so_far + next)"
+
+
 def word_usage(rows: DataFrame, weight: str) -> DataFrame:
-    """``(word, usage)``: per decade, the rows' ``weight``, once for each position the word fills."""
+    """``(word, usage)``: per decade, the rows' ``weight``, once per position the word fills."""
     dated = rows.where(f"year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}").selectExpr(
         "stack(3, w1, w2, w3) AS word", f"(year - {FIRST_YEAR}) DIV 10 AS decade", f"{weight} AS n"
     )
     return dated.groupBy("word").agg(*named(usage=per_decade("sum(if(decade = {d}, n, 0))")))
 
 
-def decade_totals(usage: DataFrame) -> list[int]:
-    """The usage of all words together."""
-    return usage.selectExpr(per_decade("nvl(sum(usage[{d}]), 0)")).first()[0]
+def decade_totals(usage: DataFrame) -> DataFrame:
+    """One row with the ``usage`` of all words together."""
+    return usage.selectExpr(f"{per_decade('coalesce(sum(usage[{d}]), 0)')} AS usage")

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gramfold.functions.aggregates import named, overall
+from gramfold.functions.aggregates import named
 from gramfold.operators.counts import text_counts
-from gramfold.scale.joins import lookup_join, with_totals
+from gramfold.operators.evaluation import with_order_estimates
 from gramfold.scale.scratch import materialize
 from gramfold.scale.sizes import stored_unless_small
-from gramfold.schemas import CONTEXT, TRIGRAM
 from gramfold.sources.tables import small_table
 
 _ORDERS = (3, 2, 1, 0)
@@ -17,32 +16,27 @@ _ORDERS = (3, 2, 1, 0)
 _N_BUCKETS = 20
 
 
+def _double_array(values: list[float]) -> str:
+    return f"array({', '.join(f'{value!r}D' for value in values)})"
+
+
 def _estimates(counts: DataFrame, sentences: DataFrame) -> DataFrame:
     """The ``bucket`` and the estimates ``f3`` to ``f0`` of each distinct held-out trigram."""
     tests = stored_unless_small(text_counts(sentences), "tests")
-    words = stored_unless_small(counts.groupBy("w3").agg(*named(r_word="sum(r)")), "words")
-    found = with_totals(
-        tests,
-        counts,
-        (CONTEXT, {"r_context": "sum(r)"}),
-        (["w2", "w3"], {"r_pair": "sum(r)"}),
-        (["w2"], {"r_previous": "sum(r)"}),
-    )
-    found = lookup_join(found, counts, TRIGRAM, keys_from=tests)
-    found = lookup_join(found, words, ["w3"], keys_from=tests)
-    corpus = overall(words, "struct(sum(r_word) AS size, count(*) AS n_words)")
-    return found.withColumn("corpus", corpus).selectExpr(
-        "nvl(length(CAST(r_context AS STRING)), 0) AS bucket",
+    return with_order_estimates(tests, counts).selectExpr(
+        "coalesce(length(CAST(in_context AS STRING)), 0) AS bucket",
         "n_positions",
-        "nvl(r / r_context, 0) AS f3",
-        "nvl(r_pair / r_previous, 0) AS f2",
-        "nvl(r_word / corpus.size, 0) AS f1",
+        "f3",
+        "f2",
+        "r_word / greatest(corpus.size, 1) AS f1",
         "1 / (corpus.n_words + 1) AS f0",
     )
 
 
-def interpolation_weights(counts: DataFrame, sentences: DataFrame, iterations: int = 20) -> DataFrame:
-    """Fit the weights of trigram, bigram, unigram and uniform estimates by expectation-maximisation.
+def interpolation_weights(
+    counts: DataFrame, sentences: DataFrame, iterations: int = 20
+) -> DataFrame:
+    """Fit the weights of trigram, bigram, unigram and uniform estimates by the EM algorithm.
 
     A well-known context deserves more trust, so there is one set of weights per ``bucket``, the
     number of digits of the context's count. Each iteration is one aggregation over the cached
@@ -59,7 +53,7 @@ def interpolation_weights(counts: DataFrame, sentences: DataFrame, iterations: i
     try:
         for _ in range(iterations):
             parts = (
-                f"f{order} * array({', '.join(f'{w!r}D' for w in by_bucket)})[bucket] AS part{order}"
+                f"f{order} * {_double_array(by_bucket)}[bucket] AS part{order}"
                 for order, by_bucket in zip(_ORDERS, weights)
             )
             for row in estimates.selectExpr("*", *parts).groupBy(bucket).agg(*step).collect():

@@ -5,40 +5,50 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramfold.sources.tables import small_table
 
+# The coefficient of each feature column, and of the intercept.
+Coefficients = dict[str, float]
+
 INTERCEPT = "intercept"
 
 # Far above the noise of summing in another order, so that a rerun gives the very same model.
 _DECIMALS = 6
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], l2: float) -> DataFrame:
-    """Fit ``(feature, coefficient)`` to stored examples with a 0/1 ``label`` and a ``weight``.
+def fit(examples: DataFrame, features: Sequence[str], l2: float) -> Coefficients:
+    """Fit a model to stored examples with a 0/1 ``label`` and a ``weight``.
 
     Without examples of both labels, the model is just their smoothed log odds.
     """
-    ones, zeros = examples.selectExpr(
-        "nvl(sum(weight * label), 0)", "nvl(sum(weight * (1 - label)), 0)"
-    ).first()
-    fitted = {INTERCEPT: math.log((ones + 1) / (zeros + 1))}
-    if ones and zeros:
-        vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"))
-        regression = LogisticRegression(weightCol="weight", regParam=l2, maxIter=30, tol=1e-4)
-        model = regression.fit(examples.select("label", "weight", vector.alias("features")))
-        fitted = {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients))}
-    values = [round(float(value), _DECIMALS) for value in fitted.values()]
-    schema = "feature string, coefficient double"
-    return small_table(examples.sparkSession, schema, [list(fitted), values])
-
-
-def log_odds(coefficients: DataFrame) -> Column:
-    """The fitted model as an expression over the feature columns."""
+    totals = examples.selectExpr("sum(weight * label)", "sum(weight * (1 - label))").first()
+    ones, zeros = (total or 0 for total in totals)
+    if not (ones and zeros):
+        return {INTERCEPT: math.log((ones + 1) / (zeros + 1))}
+    vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"))
+    regression = LogisticRegression(weightCol="weight", regParam=l2, maxIter=30, tol=1e-4)
+    model = regression.fit(examples.select("label", "weight", vector.alias("features")))
+    fitted = zip([INTERCEPT, *features], [model.intercept, *model.coefficients])
+    return {name: round(float(value), _DECIMALS) for name, value in fitted}
+
+
+def log_odds(coefficients: Coefficients) -> Column:
+    """The model as an expression over the feature columns."""
     terms = (
         f"({value!r}D)" if feature == INTERCEPT else f"({value!r}D) * `{feature}`"
-        for feature, value in sorted(coefficients.collect())
+        for feature, value in sorted(coefficients.items())
     )
     return F.expr(" + ".join(terms))
+
+
+def save(spark: SparkSession, coefficients: Coefficients, path: str) -> None:
+    """Write the model as a new table of ``(feature, coefficient)``."""
+    columns = [list(coefficients), list(coefficients.values())]
+    small_table(spark, "feature string, coefficient double", columns).write.parquet(str(path))
+
+
+def load(spark: SparkSession, path: str) -> Coefficients:
+    return dict(spark.read.parquet(str(path)).collect())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named
-from gramfold.learning.logistic import fit_logistic, log_odds
+from gramfold.learning import logistic
 from gramfold.operators.spelling import SIDES, complete_pairs, look_up_sides
 from gramfold.scale.joins import lookup_join
 from gramfold.scale.scratch import materialize
@@ -64,15 +64,15 @@ def pair_features(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def train(features: DataFrame) -> DataFrame:
+def train(features: DataFrame) -> logistic.Coefficients:
     """Fit the coefficients to the stored features of the train pairs alone."""
     examples = features.where("role = 'train'").selectExpr("*", "1D AS weight")
-    return fit_logistic(examples, list(FEATURES), l2=0.01)
+    return logistic.fit(examples, list(FEATURES), l2=0.01)
 
 
-def score(features: DataFrame, coefficients: DataFrame) -> DataFrame:
+def score(features: DataFrame, coefficients: logistic.Coefficients) -> DataFrame:
     """``(pair_id, role, label, score)``, where the score is the chance of a spelling error."""
-    chance = 1 / (1 + F.exp(-log_odds(coefficients)))
+    chance = 1 / (1 + F.exp(-logistic.log_odds(coefficients)))
     return features.select("pair_id", "role", "label", chance.alias("score"))
 
 

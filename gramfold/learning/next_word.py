@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named, overall, sums
-from gramfold.learning.logistic import fit_logistic, log_odds
+from gramfold.learning import logistic
 from gramfold.operators.corpus import text_trigrams
 from gramfold.operators.counts import text_counts
 from gramfold.scale.joins import lookup_join, with_totals
@@ -24,6 +24,7 @@ from gramfold.sources.tables import save_table
 
 # r counts occurrences and n distinct trigrams; 3 and 2 are the order; "all" is over the history.
 FEATURES = {
+    "commonest_in_context": "if(rank = 1, 1D, 0D)",
     "trigram_count": "log1p(r3)",
     "trigram_share": "r3 / greatest(all_r3, 1)",
     "context_count": "log1p(all_r3)",
@@ -34,57 +35,86 @@ FEATURES = {
     "word_variety": "log1p(all_n2)",
 }
 
+# Plain back-off: the context's commonest word if there is one, else the previous word's.
+_BACK_OFF = {"commonest_in_context": 2.0, "bigram_variety_share": 1.0}
+
 
 class Ranker(NamedTuple):
-    """A trained predictor. Each table lies in the folder of its name."""
+    """A trained predictor. Each part is saved in the folder of its name."""
 
     after_context: DataFrame
     after_word: DataFrame
     fallback: DataFrame
-    coefficients: DataFrame
+    coefficients: logistic.Coefficients
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Ranker":
-        return cls(*(spark.read.parquet(join(folder, name)) for name in cls._fields))
-
-
-def _candidates(contexts: DataFrame, after_context: DataFrame, after_word: DataFrame) -> DataFrame:
-    """The words on either shortlist of each distinct context, with their features."""
-    sizes = after_context.where("rank = 1").selectExpr(*CONTEXT, "all_r3")
-    by_context = lookup_join(contexts, after_context.drop("rank"), CONTEXT, "inner")
-    by_word = lookup_join(
-        lookup_join(contexts, sizes, CONTEXT), after_word, ["w2"], "inner", keys_from=contexts
-    )
-    both = by_context.unionByName(by_word, allowMissingColumns=True)
-    evidence = {c: f"nvl(max({c}), 0)" for c in both.columns if c not in TRIGRAM}
-    merged = both.groupBy(*TRIGRAM).agg(*named(**evidence))
-    return merged.selectExpr("*", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
+        tables = (spark.read.parquet(join(folder, name)) for name in cls._fields[:-1])
+        return cls(*tables, logistic.load(spark, join(folder, "coefficients")))
 
 
-def train(counts: DataFrame, sentences: DataFrame, folder: str, shortlist: int = 3) -> Ranker:
-    """Learn from stored trigram counts and from sentences, and save the predictor in ``folder``."""
+def _shortlists(counts: DataFrame, folder: str, length: int) -> Ranker:
+    """Save what the corpus contributes, and return it as a ranker that simply backs off."""
     pairs = counts.groupBy("w2", "w3").agg(*named(r2="sum(r)", n2="count(*)"))
     pairs = stored_unless_small(pairs, "pairs")
     bigrams = with_totals(pairs, pairs, (["w2"], {"all_r2": "sum(r2)", "all_n2": "sum(n2)"}))
     bigrams = materialize(bigrams, "bigrams")
 
-    best = stored_unless_small(top_k(counts, CONTEXT, [F.desc("r"), "w3"], shortlist), "best")
+    best = stored_unless_small(top_k(counts, CONTEXT, [F.desc("r"), "w3"], length), "best")
     trigrams = with_totals(best, counts, (CONTEXT, {"all_r3": "sum(r)"}))
-    trigrams = lookup_join(trigrams, bigrams, ["w2", "w3"], keys_from=best)
-    after_context = save_table(trigrams.withColumnRenamed("r", "r3"), join(folder, "after_context"))
-    after_word = top_k(bigrams, ["w2"], [F.desc("n2"), F.desc("r2"), "w3"], shortlist)
-    after_word = save_table(after_word.drop("rank"), join(folder, "after_word"))
+    after_context = lookup_join(trigrams, bigrams, ["w2", "w3"], keys_from=best)
+    after_word = top_k(bigrams, ["w2"], [F.desc("n2"), F.desc("r2"), "w3"], length)
     commonest = bigrams.groupBy("w3").agg(*sums("n2")).orderBy(F.desc("n2"), "w3").limit(1)
-    fallback = save_table(commonest, join(folder, "fallback"))
+    return Ranker(
+        save_table(after_context.withColumnRenamed("r", "r3"), join(folder, "after_context")),
+        save_table(after_word.drop("rank"), join(folder, "after_word")),
+        save_table(commonest, join(folder, "fallback")),
+        _BACK_OFF,
+    )
+
+
+def _candidates(ranker: Ranker, contexts: DataFrame) -> DataFrame:
+    """The words on either shortlist of each distinct context, with their features."""
+    by_context = lookup_join(contexts, ranker.after_context, CONTEXT, "inner")
+    by_word = lookup_join(contexts, ranker.after_word, ["w2"], "inner")
+    # A context has only its two shortlists here, so from now on all work on it can be local.
+    both = by_context.unionByName(by_word, allowMissingColumns=True).repartition(*CONTEXT)
+    evidence = {c: f"coalesce(max({c}), 0)" for c in both.columns if c not in TRIGRAM}
+    return (
+        both.groupBy(*TRIGRAM)
+        .agg(*named(**evidence))
+        .withColumn("all_r3", F.expr("max(all_r3) OVER (PARTITION BY w1, w2)"))
+        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
+    )
+
+
+def _clearly_beats_back_off(offered: DataFrame, coefficients: logistic.Coefficients) -> bool:
+    """A sign test over the contexts: whether the gain is over two standard deviations."""
+    scores = {"fitted": logistic.log_odds(coefficients), "plain": logistic.log_odds(_BACK_OFF)}
+    gain = "max_by(n_right, fitted) - max_by(n_right, plain)"
+    gains = offered.withColumns(scores).groupBy(*CONTEXT).agg(*named(gain=gain))
+    return bool(gains.selectExpr("sum(gain) > 2 * sqrt(sum(abs(gain)))").first()[0])
+
 
-    seen = stored_unless_small(text_counts(sentences), "seen")
+def train(counts: DataFrame, sentences: DataFrame, folder: str, shortlist: int = 3) -> Ranker:
+    """Learn from stored trigram counts and from sentences, and save the predictor in ``folder``.
+
+    If the sentences are too few to show that the fit is better, it backs off plainly instead.
+    """
+    ranker = _shortlists(counts, folder, shortlist)
+    seen = materialize(text_counts(sentences), "seen")
     contexts = seen.groupBy(*CONTEXT).agg(*named(n_asked="sum(n_positions)"))
-    offered = _candidates(contexts, after_context, after_word).join(seen, TRIGRAM, "left")
-    outcomes = "stack(2, 1D, n_positions, 0D, n_asked - nvl(n_positions, 0)) AS (label, weight)"
-    examples = materialize(offered.selectExpr(outcomes, *FEATURES).where("weight > 0"), "examples")
-    coefficients = fit_logistic(examples, list(FEATURES), l2=1e-4)
-    coefficients = save_table(coefficients, join(folder, "coefficients"))
-    return Ranker(after_context, after_word, fallback, coefficients)
+    offered = _candidates(ranker, contexts).join(seen, TRIGRAM, "left")
+    n_right = "coalesce(n_positions, 0) AS n_right"
+    offered = materialize(offered.selectExpr(*CONTEXT, "n_asked", n_right, *FEATURES), "offered")
+
+    outcomes = "stack(2, 1D, n_right, 0D, n_asked - n_right) AS (label, weight)"
+    examples = offered.selectExpr(outcomes, *FEATURES).where("weight > 0")
+    fitted = logistic.fit(examples, list(FEATURES), l2=1e-4)
+    if _clearly_beats_back_off(offered, fitted):
+        ranker = ranker._replace(coefficients=fitted)
+    logistic.save(counts.sparkSession, ranker.coefficients, join(folder, "coefficients"))
+    return ranker
 
 
 def predict(ranker: Ranker, sentences: DataFrame) -> DataFrame:
@@ -94,21 +124,16 @@ def predict(ranker: Ranker, sentences: DataFrame) -> DataFrame:
     most frequent word, and null for an unseen context.
     """
     positions = stored_unless_small(text_trigrams(sentences, ["sentence_id"]), "positions")
-    contexts = positions.selectExpr(*CONTEXT).distinct()
     choices = (
-        _candidates(contexts, ranker.after_context, ranker.after_word)
-        .withColumn("odds", log_odds(ranker.coefficients))
+        _candidates(ranker, positions.selectExpr(*CONTEXT).distinct())
+        .withColumn("odds", logistic.log_odds(ranker.coefficients))
         .groupBy(*CONTEXT)
-        .agg(
-            *named(
-                chosen="min_by(w3, struct(-odds, w3))",
-                baseline="min_by(w3, struct(-r3, w3)) FILTER (WHERE r3 > 0)",
-            )
-        )
+        .agg(*named(chosen="min_by(w3, struct(-odds, w3))", baseline="min(if(rank = 1, w3, NULL))"))
     )
     answered = lookup_join(positions, materialize(choices, "choices"), CONTEXT)
-    return answered.withColumn("fallback", overall(ranker.fallback, "nvl(min(w3), '')")).selectExpr(
-        "sentence_id", "position", "w3 AS actual", "nvl(chosen, fallback) AS predicted", "baseline"
+    fallback = overall(ranker.fallback, "coalesce(min(w3), '')")
+    return answered.withColumn("predicted", F.coalesce("chosen", fallback)).selectExpr(
+        "sentence_id", "position", "w3 AS actual", "predicted", "baseline"
     )
 
 

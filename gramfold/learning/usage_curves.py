@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame
 
 from gramfold.functions.aggregates import named
 from gramfold.functions.draws import DEFAULT_SEED
-from gramfold.learning.decades import N_DECADES, decade_totals, per_decade, word_usage
+from gramfold.learning.decades import array_sum, decade_totals, per_decade, word_usage
 from gramfold.scale.scratch import materialize
 
 
-def _total(array: str) -> str:
-    return " + ".join(f"{array}[{d}]" for d in range(N_DECADES))
-
-
 def usage_curves(rows: DataFrame, min_weight: int = 100) -> DataFrame:
     """``(word, weight, curve)``: the word's share of each decade, scaled to add up to 1."""
     usage = materialize(word_usage(rows, weight="occurrences"), "usage")
-    shares = (f"usage[{d}] / {max(total, 1)}" for d, total in enumerate(decade_totals(usage)))
     return (
-        usage.selectExpr("word", f"{_total('usage')} AS weight", f"array({', '.join(shares)}) AS share")
+        usage.selectExpr("*", f"{array_sum('usage', zero='0L')} AS weight")
         .where(f"weight >= {max(int(min_weight), 1)}")
-        .selectExpr("*", f"{_total('share')} AS area")
-        .selectExpr("word", "weight", f"{per_decade('share[{d}] / area')} AS curve")
+        .withColumn("totals", decade_totals(usage).scalar())
+        .selectExpr("*", "zip_with(usage, totals, (n, total) -> n / greatest(total, 1)) AS shares")
+        .selectExpr("*", f"{array_sum('shares')} AS area")
+        .selectExpr("word", "weight", f"{per_decade('shares[{d}] / area')} AS curve")
     )
 
 

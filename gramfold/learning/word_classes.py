@@ -33,6 +33,21 @@ def mutual_information(table: np.ndarray) -> float:
     return float((joint[seen] * np.log(joint[seen] / independent[seen])).sum())
 
 
+def _profiles(neighbours: DataFrame, n_classes: int) -> DataFrame:
+    """``(id, word_class, profile)``: each word's weight ``r`` with each class of neighbours.
+
+    A profile has one ``slot`` per class that follows the word, then one per class that precedes
+    it, however many neighbours the word has.
+    """
+    entry = f"struct(side * {n_classes} + other_class AS slot, r)"
+    summary = named(
+        word_class=f"max(if(side = {_ITSELF}, other_class, NULL))",
+        profile=f"collect_list({entry}) FILTER (WHERE side != {_ITSELF})",
+    )
+    by_class = neighbours.groupBy("id", "side", "other_class").agg(*sums("r"))
+    return by_class.groupBy("id").agg(*summary)
+
+
 def _class_table(profiles: DataFrame, n_classes: int) -> np.ndarray:
     """The weight of the pairs from each class to each class."""
     cells = profiles.selectExpr("word_class", "inline(profile)").where(f"slot < {n_classes}")
@@ -46,13 +61,14 @@ def _move_words(profiles: DataFrame, table: np.ndarray, iteration: int) -> DataF
     """``(id, word_class)`` after one pass."""
     smoothed = table + 0.5
     affinity = np.log(smoothed / np.outer(smoothed.sum(axis=1), smoothed.sum(axis=0)))
-    by_slot = np.vstack([affinity.T, affinity])
+    by_slot = np.vstack([affinity.T, affinity]).tolist()
     gains = small_table(
-        profiles.sparkSession, "slot int, gain array<double>", [range(len(by_slot)), by_slot.tolist()]
+        profiles.sparkSession, "slot int, gain array<double>", [range(len(by_slot)), by_slot]
     )
     scores = f"array({', '.join(f'sum(r * gain[{c}])' for c in range(len(table)))})"
     cells = profiles.selectExpr("id", "word_class", "inline(profile)")
-    scored = lookup_join(cells, gains, ["slot"]).groupBy("id", "word_class").agg(*named(score=scores))
+    scored = lookup_join(cells, gains, ["slot"]).groupBy("id", "word_class")
+    scored = scored.agg(*named(score=scores))
     best = "CAST(array_position(score, array_max(score)) - 1 AS INT)"
     rests = f"pmod(xxhash64({iteration}, id), {_RESTING}) = 0"
     return scored.selectExpr("id", f"if({rests}, word_class, {best}) AS word_class")
@@ -77,21 +93,8 @@ def induce_word_classes(rows: DataFrame, n_classes: int = 32, iterations: int =
     best, best_quality = classes, -1.0
     with repeated_lookup(materialize(links, "links"), ["other"]) as links_with:
         for iteration in range(iterations + 1):
-            profiles = (
-                links_with(classes.toDF("other", "other_class"))
-                .groupBy("id", "side", "other_class")
-                .agg(*sums("r"))
-                .groupBy("id")
-                .agg(
-                    *named(
-                        word_class=f"max(if(side = {_ITSELF}, other_class, NULL))",
-                        # At most two entries per class, however many neighbours the word has.
-                        profile=f"""collect_list(struct(side * {n_classes} + other_class AS slot, r))
-                                    FILTER (WHERE side != {_ITSELF})""",
-                    )
-                )
-            )
-            profiles = materialize(profiles, "profiles")
+            neighbours = links_with(classes.toDF("other", "other_class"))
+            profiles = materialize(_profiles(neighbours, n_classes), "profiles")
             table = _class_table(profiles, n_classes)
             if (quality := mutual_information(table)) > best_quality:
                 best, best_quality = profiles, quality

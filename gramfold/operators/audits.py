@@ -1,6 +1,6 @@
 """Reports that check a corpus, a stop list or saved counts before a build relies on them."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,12 @@ from gramfold.scale.scratch import materialize
 from gramfold.schemas import TRIGRAM
 
 
-def _as_rows(totals: DataFrame, columns: Iterable[str], label: str) -> DataFrame:
+def _as_rows(totals: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Turn columns of a one-row table into rows of their name and ``n_rows``."""
     cells = [f"'{column}', coalesce({column}, 0)" for column in columns]
     others = (column for column in totals.columns if column not in columns)
-    return totals.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS ({label}, n_rows)", *others)
+    rows = f"stack({len(cells)}, {', '.join(cells)}) AS ({label}, n_rows)"
+    return totals.selectExpr(rows, *others)
 
 
 def corpus_total(rows: DataFrame, stop_words: StopWords) -> DataFrame:
@@ -36,16 +37,19 @@ def corpus_total(rows: DataFrame, stop_words: StopWords) -> DataFrame:
     )
 
 
-def stage_row_counts(parsed: DataFrame, stop_words: StopWords, seed: int = DEFAULT_SEED) -> DataFrame:
+def stage_row_counts(
+    parsed: DataFrame, stop_words: StopWords, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """How many records each stage of a build from these parsed lines yields: ``(stage, n_rows)``.
 
     The corpus is read once. Lines that the build would drop are counted under a single null key.
     """
-    is_kept = f"reason IS NULL AND NOT {HAS_STOP_WORD}"
+    kept_sums = {name: f"{FOLD_SUMS[name]} FILTER (WHERE kept)" for name in ("r0", "r1")}
     per_trigram = (
         assign_folds(match_stopwords(parsed, stop_words), seed)
-        .groupBy(*named(**{w: f"if({is_kept}, {w}, NULL)" for w in TRIGRAM}))
-        .agg(*named(lines="count(*)", valid="count_if(reason IS NULL)", **_kept_sums(is_kept)))
+        .selectExpr("*", f"reason IS NULL AND NOT {HAS_STOP_WORD} AS kept")
+        .groupBy(*named(**{w: f"if(kept, {w}, NULL)" for w in TRIGRAM}))
+        .agg(*named(lines="count(*)", valid="count_if(reason IS NULL)", **kept_sums))
     )
     per_trigram = materialize(per_trigram.drop(*TRIGRAM), "counts")
     pairs = "count_if(r0 > 0) + count_if(r1 > 0)"
@@ -60,10 +64,6 @@ def stage_row_counts(parsed: DataFrame, stop_words: StopWords, seed: int = DEFAU
     return _as_rows(totals, totals.columns, "stage")
 
 
-def _kept_sums(is_kept: str) -> dict[str, str]:
-    return {name: f"{FOLD_SUMS[name]} FILTER (WHERE {is_kept})" for name in ("r0", "r1")}
-
-
 def corpus_quality(ngrams: DataFrame, first_year: int = 1500, last_year: int = 2009) -> DataFrame:
     """Count the rows that fail each of eight checks: ``(check_name, n_rows, share)``."""
     key_checks = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramfold.functions.draws import DEFAULT_SEED, FOLD_KEY, coin
-from gramfold.functions.text import normalized, tokens
+from gramfold.functions.text import normalized, one_of_sql, tokens
 from gramfold.functions.time import decade
 from gramfold.scale.joins import lookup_all, lookup_join
 from gramfold.schemas import TRIGRAM
@@ -15,6 +15,10 @@ from gramfold.sources.tables import small_table
 # A table with a ``word`` column, or the words themselves.
 StopWords = DataFrame | Iterable[str]
 
+# A stop list up to this length becomes a hash set in the scan's own filter, which is several
+# times faster than even a broadcast join. A longer one is joined.
+MAX_INLINE_STOP_WORDS = 2000
+
 IS_VALID = (
     "(w1 IS NOT NULL AND w2 IS NOT NULL AND w3 IS NOT NULL"
     " AND occurrences IS NOT NULL AND occurrences > 0)"
@@ -44,21 +48,33 @@ def stop_word_table(spark: SparkSession, stop_words: StopWords) -> DataFrame:
     return stop_words.selectExpr("word").where("word IS NOT NULL")
 
 
+def _inline_tests(words: DataFrame) -> list[str] | None:
+    """SQL for whether each of the three words is listed, or None if the list is too long."""
+    listed = [word for (word,) in words.take(MAX_INLINE_STOP_WORDS + 1)]
+    if len(listed) > MAX_INLINE_STOP_WORDS:
+        return None
+    return [one_of_sql(position, listed) for position in TRIGRAM]
+
+
 def drop_stopwords(rows: DataFrame, stop_words: StopWords) -> DataFrame:
     """Drop every row in which one of the three words is exactly a stop word."""
     words = stop_word_table(rows.sparkSession, stop_words)
+    if tests := _inline_tests(words):
+        return rows.where(f"NOT coalesce({' OR '.join(tests)}, false)")
     kept = rows
     for position in TRIGRAM:
         kept = lookup_join(kept, words.toDF(position), [position], "left_anti", keys_from=rows)
-    return kept.selectExpr(*(f"`{column}`" for column in rows.columns))
+    return kept.select(rows.columns)
 
 
 def match_stopwords(rows: DataFrame, stop_words: StopWords) -> DataFrame:
     """Keep all rows and add ``stop_w1`` to ``stop_w3``: the word if it is listed, else null."""
-    words = stop_word_table(rows.sparkSession, stop_words).distinct()
-    return lookup_all(
-        rows, *((words.selectExpr(f"word AS {w}", f"word AS stop_{w}"), [w]) for w in TRIGRAM)
-    )
+    words = stop_word_table(rows.sparkSession, stop_words)
+    if tests := _inline_tests(words):
+        matches = (f"if({test}, {w}, NULL) AS stop_{w}" for test, w in zip(tests, TRIGRAM))
+        return rows.selectExpr("*", *matches)
+    listed = words.distinct().selectExpr("word", "word")
+    return lookup_all(rows, *((listed.toDF(w, f"stop_{w}"), [w]) for w in TRIGRAM))
 
 
 def assign_folds(

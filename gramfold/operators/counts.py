@@ -68,7 +68,7 @@ def vocabulary_size(counts: DataFrame) -> Column:
 
 
 def heldout_pairs(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per trigram and fold it occurs in: its count ``r`` there and ``r_other`` elsewhere."""
+    """One row per trigram and fold it occurs in: its count ``r`` there, ``r_other`` elsewhere."""
     pairs = counts.selectExpr(*by, "stack(2, 0, r0, r1, 1, r1, r0) AS (fold, r, r_other)")
     return pairs.where("r > 0")
 

@@ -17,6 +17,7 @@ _CHUNK = 64
 
 def _patterns(trigrams: DataFrame) -> DataFrame:
     """``(id, pattern)`` for every pattern of every last word, both as 64-bit hashes."""
+    after_chunk = f"substr(w3, start + {_CHUNK + 1} - squeezed)"
     chunks = (
         trigrams.selectExpr("id", *TRIGRAM, "explode(array(0, 1)) AS squeezed")
         .selectExpr("*", f"explode(sequence(0, length(w3) + squeezed - 1, {_CHUNK})) AS start")
@@ -24,7 +25,7 @@ def _patterns(trigrams: DataFrame) -> DataFrame:
             "id",
             "squeezed",
             f"substr(w3, start + 1, {_CHUNK} - squeezed) AS chunk",
-            f"xxhash64(w1, w2, left(w3, start), substr(w3, start + {_CHUNK + 1} - squeezed)) AS rest",
+            f"xxhash64(w1, w2, left(w3, start), {after_chunk}) AS rest",
         )
     )
     wildcards = chunks.selectExpr("*", "explode(sequence(0, length(chunk) + squeezed - 1)) AS at")

@@ -50,7 +50,9 @@ def decade_models(folded: DataFrame) -> DataFrame:
     return estimate_each(counts, ["decade"]).selectExpr("decade", *TRIGRAM, "r", "p")
 
 
-def normalized_model(ngrams: DataFrame, stop_words: StopWords, seed: int = DEFAULT_SEED) -> DataFrame:
+def normalized_model(
+    ngrams: DataFrame, stop_words: StopWords, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Build the model after normalising the words of both the corpus and the stop list."""
     stop_list = normalize_words(stop_word_table(ngrams.sparkSession, stop_words), ["word"])
     rows = normalize_words(valid_rows(ngrams).selectExpr(*TRIGRAM, "year", "occurrences"))
@@ -86,7 +88,7 @@ def k_fold_classes(rows: DataFrame, folds: int = 5, seed: int = DEFAULT_SEED) ->
 
 
 def seed_stability(rows: DataFrame, seeds: Sequence[int] = (42, 43, 44, 45, 46)) -> DataFrame:
-    """The least, mean and greatest ``p`` of each trigram over several splits, and how often it is 0.
+    """Each trigram's least, mean and greatest ``p`` over several splits, and how often it is 0.
 
     One pass counts all the splits. As ``p`` depends on ``r`` alone, they are summarised per class
     and joined to the trigrams once.

@@ -12,7 +12,7 @@ from gramfold.operators.corpus import (
     text_trigrams,
 )
 from gramfold.operators.counts import text_counts, total_counts
-from gramfold.scale.joins import lookup_join, with_totals
+from gramfold.scale.joins import lookup_all, lookup_join, with_totals
 from gramfold.scale.ordering import number_rows
 from gramfold.scale.scratch import materialize
 from gramfold.scale.sizes import stored_unless_small
@@ -39,6 +39,34 @@ def coverage(model: DataFrame, sentences: DataFrame, stop_words: StopWords) -> D
     return report.withColumn("share", F.col("n_positions") / overall(tests, "sum(n_positions)"))
 
 
+def with_order_estimates(trigrams: DataFrame, counts: DataFrame, weight: str = "r") -> DataFrame:
+    """Add what a count table says about each row's last word, given two, one and no words.
+
+    ``f3`` is the word's share of ``in_context``, its context's sum of ``weight``, and ``f2`` its
+    share of the counts after the previous word; both are 0 if unknown. ``r_word`` is its count as
+    a last word, and ``corpus`` holds the ``size`` N and the ``n_words`` distinct last words.
+    """
+    own = counts.selectExpr(*TRIGRAM, f"{weight} AS own")
+    words = stored_unless_small(counts.groupBy("w3").agg(*named(r_word="sum(r)")), "words")
+    found = lookup_all(
+        trigrams,
+        (own, TRIGRAM),
+        (own.groupBy(*CONTEXT).agg(*named(in_context="sum(own)")), CONTEXT),
+        (counts.groupBy("w2", "w3").agg(*named(r_pair="sum(r)")), ["w2", "w3"]),
+        (counts.groupBy("w2").agg(*named(r_previous="sum(r)")), ["w2"]),
+        (words, ["w3"]),
+    )
+    corpus = overall(words, "struct(coalesce(sum(r_word), 0) AS size, count(*) AS n_words)")
+    return found.withColumn("corpus", corpus).selectExpr(
+        *trigrams.columns,
+        "coalesce(try_divide(own, in_context), 0) AS f3",
+        "coalesce(r_pair / r_previous, 0) AS f2",
+        "coalesce(r_word, 0) AS r_word",
+        "in_context",
+        "corpus",
+    )
+
+
 def sentence_perplexity(
     model: DataFrame,
     sentences: DataFrame,
@@ -52,24 +80,10 @@ def sentence_perplexity(
     """
     positions = drop_stopwords(text_trigrams(sentences, ["sentence_id"]), stop_words)
     positions = stored_unless_small(positions.drop("position"), "positions")
-    words = stored_unless_small(model.groupBy("w3").agg(*named(r_word="sum(r)")), "words")
-    evidence = with_totals(
-        positions,
-        model,
-        (CONTEXT, {"p_context": "sum(p)"}),
-        (["w2", "w3"], {"r_pair": "sum(r)"}),
-        (["w2"], {"r_previous": "sum(r)"}),
-    )
-    evidence = lookup_join(evidence, model.selectExpr(*TRIGRAM, "p"), TRIGRAM, keys_from=positions)
-    evidence = lookup_join(evidence, words, ["w3"], keys_from=positions)
-    estimates = (
-        "coalesce(try_divide(p, p_context), 0)",
-        "coalesce(r_pair / r_previous, 0)",
-        "(1 + coalesce(r_word, 0)) / smoothed_size",
-    )
+    estimates = ("f3", "f2", "(1 + r_word) / (corpus.size + corpus.n_words + 1)")
     mixed = " + ".join(f"{float(weight)}D * ({sql})" for weight, sql in zip(weights, estimates))
     scores = (
-        evidence.withColumn("smoothed_size", overall(words, "nvl(sum(r_word), 0) + count(*) + 1"))
+        with_order_estimates(positions, model, weight="p")
         .groupBy("sentence_id")
         .agg(*named(n_scored="count(*)", perplexity=f"exp(-avg(ln({mixed})))"))
     )

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named
 from gramfold.functions.draws import DEFAULT_SEED, hex_number
-from gramfold.scale.joins import lookup_all, lookup_join, repeated_lookup, with_totals
+from gramfold.scale.joins import indexed, lookup_join, repeated_lookup, with_totals
 from gramfold.scale.ordering import running_sum, top_k
 from gramfold.scale.scratch import materialize
-from gramfold.scale.sizes import is_small
 from gramfold.schemas import CONTEXT, TRIGRAM
 
 _NEXT_CONTEXT = ["w2", "w3"]
@@ -74,26 +73,25 @@ def sample_phrases(
     contexts = materialize(counts.groupBy(*CONTEXT).agg(*sizes), "contexts")
     choices = materialize(_draw_table(counts, contexts), "choices")
     asked = requests.selectExpr("request_id", *CONTEXT).distinct()
-    walks = lookup_all(asked, (contexts, CONTEXT)).where("total IS NOT NULL")
+    walks = lookup_join(asked, contexts, CONTEXT, "inner", keys_from=requests)
     walks = walks.selectExpr("*", "CAST(array() AS ARRAY<STRING>) AS words")
 
-    for step in range(1, max_words + 1):
-        if not is_small(choices):
-            walks = materialize(walks, "walks")
-        draw = hex_number(["request_id", str(step)], seed, digits=15) % F.col("total")
-        drawn = walks.withColumn("draw", draw).selectExpr("*", "draw DIV width AS cell")
-        # A finished walk has no total, hence no draw and no match, and keeps its words.
-        walks = (
-            lookup_join(drawn, choices, [*CONTEXT, "cell"])
-            .where("draw IS NULL OR (draw >= low AND draw < high)")
-            .selectExpr(
-                "request_id",
-                "w2 AS w1",
-                "w3 AS w2",
-                "next_total AS total",
-                "next_width AS width",
-                "if(w3 IS NULL, words, array_append(words, w3)) AS words",
+    with indexed(choices, [*CONTEXT, "cell"]) as with_choices:
+        for step in range(1, max_words + 1):
+            draw = hex_number(["request_id", str(step)], seed, digits=15) % F.col("total")
+            drawn = walks.withColumn("draw", draw).selectExpr("*", "draw DIV width AS cell")
+            # A finished walk has no total, hence no draw and no match, and keeps its words.
+            walks = (
+                with_choices(drawn)
+                .where("draw IS NULL OR (draw >= low AND draw < high)")
+                .selectExpr(
+                    "request_id",
+                    "w2 AS w1",
+                    "w3 AS w2",
+                    "next_total AS total",
+                    "next_width AS width",
+                    "if(w3 IS NULL, words, array_append(words, w3)) AS words",
+                )
             )
-        )
     words = walks.selectExpr("request_id", "posexplode(words) AS (index, word)")
     return words.selectExpr("request_id", "index + 1 AS step", "word")

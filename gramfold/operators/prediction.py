@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gramfold.functions.aggregates import named, overall, sums
+from gramfold.functions.aggregates import sums
 from gramfold.operators.counts import corpus_size
 from gramfold.scale.joins import lookup_all, lookup_join
 from gramfold.scale.ordering import top_k
@@ -20,12 +20,12 @@ def top_next_words(model: DataFrame, k: int = 3) -> DataFrame:
 
 def lookup_continuations(model: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The model rows that start with any of the prefixes ``(w1, w2)``; a null ``w2`` fits all."""
-    words = prefixes.where("w2 IS NULL").selectExpr("w1", "true AS by_word").distinct()
-    contexts = prefixes.where("w2 IS NOT NULL").selectExpr(*CONTEXT, "true AS by_context").distinct()
+    words = prefixes.where("w2 IS NULL").selectExpr("w1", "true AS by_word")
+    contexts = prefixes.where("w2 IS NOT NULL").selectExpr(*CONTEXT, "true AS by_context")
     matched = lookup_all(
         model,
-        (stored_unless_small(words, "words"), ["w1"]),
-        (stored_unless_small(contexts, "contexts"), CONTEXT),
+        (stored_unless_small(words.distinct(), "words"), ["w1"]),
+        (stored_unless_small(contexts.distinct(), "contexts"), CONTEXT),
     )
     return matched.where("by_word OR by_context").selectExpr(*model.columns)
 
@@ -95,6 +95,8 @@ def best_answers(model: DataFrame) -> DataFrame:
 
 def answer_requests(answers: DataFrame, requests: DataFrame) -> DataFrame:
     """Give each request its row of ``best_answers``, or nulls if its prefix is unknown."""
-    keyed = requests.selectExpr("request_id", "w2 IS NULL AS one_word", "w1", "nvl(w2, '') AS w2")
+    keyed = requests.selectExpr(
+        "request_id", "w2 IS NULL AS one_word", "w1", "coalesce(w2, '') AS w2"
+    )
     answered = lookup_join(keyed, answers, ["one_word", *CONTEXT])
     return answered.selectExpr("request_id", "answer_w2", "answer_w3", "p")

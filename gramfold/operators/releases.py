@@ -73,10 +73,11 @@ def quantize(model: DataFrame) -> tuple[DataFrame, DataFrame]:
     The codes divide the range of the positive probabilities evenly on a logarithmic scale, which
     bounds the relative error by the same factor everywhere.
     """
-    low, high = model.where("p > 0").selectExpr("nvl(min(p), 1)", "nvl(max(p), 1)").first()
+    low, high = model.where("p > 0").selectExpr("min(p) AS a", "max(p) AS b").fillna(1.0).first()
     origin = math.log(low)
     step = max((math.log(high) - origin) / (_POSITIVE_CODES - 1), 1e-9)
     values = [0.0, *(min(math.exp(origin + i * step), high) for i in range(_POSITIVE_CODES))]
-    book = small_table(model.sparkSession, "code int, p_decoded double", [range(len(values)), values])
+    columns = [range(len(values)), values]
+    book = small_table(model.sparkSession, "code int, p_decoded double", columns)
     code = f"if(p > 0, 1 + CAST(rint((ln(p) - ({origin!r}D)) / {step!r}D) AS INT), 0) AS code"
     return model.selectExpr("*", code), book

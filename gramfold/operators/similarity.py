@@ -50,17 +50,18 @@ def similar_words(
     words = materialize(words.selectExpr("*", "monotonically_increasing_id() AS id"), "words")
     postings = materialize(_postings(edges, words), "postings")
     floor = f"{float(min_similarity)}D"
-    best_first = [F.desc("similarity"), "other_id"]
 
     def nearest(pairs: DataFrame) -> DataFrame:
-        return top_k(_similarities(pairs, postings).where(f"similarity >= {floor}"), ["id"], best_first, k)
+        similar = _similarities(pairs, postings).where(f"similarity >= {floor}")
+        return top_k(similar, ["id"], [F.desc("similarity"), "other_id"], k)
 
     seeds = materialize(nearest(_likely_pairs(postings, k)), "seeds")
-    bars = seeds.where(f"rank = {int(k)}").selectExpr("id", f"similarity / {float(guarantee)}D AS bar")
+    bar = f"similarity / {float(guarantee)}D AS bar"
+    bars = seeds.where(f"rank = {int(k)}").selectExpr("id", bar)
     searching = lookup_join(postings, bars, ["id"]).fillna({"bar": float(min_similarity)})
+    at_best = _upper_bound("remaining", f"{int(min_predecessors)}")
     better = _pairs_within_reach(
-        searching.where(f"{_upper_bound('remaining', str(int(min_predecessors)))} >= bar"),
-        postings.where(f"{_upper_bound('remaining', str(int(min_predecessors)))} >= {floor}"),
+        searching.where(f"{at_best} >= bar"), postings.where(f"{at_best} >= {floor}")
     )
     found = materialize(nearest(better.union(seeds.selectExpr(*_PAIR))), "neighbours")
     return lookup_all(
@@ -132,7 +133,7 @@ def _pairs_within_reach(probes: DataFrame, listed: DataFrame) -> DataFrame:
         lookup_join(spread(probes), bands, ["token"], "inner")
         .where(f"{_upper_bound('most_remaining', 'least_size')} >= bar")
         .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
-        .join(partners.hint("shuffle_hash"), [*band, "piece"])
+        .join(partners.hint("merge"), [*band, "piece"])
         .where(f"{_upper_bound('other_remaining', 'other_size')} >= bar")
         .selectExpr(*_PAIR)
     )
@@ -155,12 +156,11 @@ def _similarities(pairs: DataFrame, postings: DataFrame) -> DataFrame:
         .selectExpr(*(f"if(id < other_id, {a}, {b}) AS {a}" for a, b in zip(_PAIR, swapped)))
         .distinct()
     )
+    ours, theirs = pieces("size"), pieces("other_size")
     parts = (
         spread(materialize(distinct_pairs, "candidates"))
-        .selectExpr("*", f"explode(sequence(0L, {pieces('greatest(size, other_size)')} - 1)) AS part")
-        .selectExpr(
-            *_PAIR, f"part % {pieces('size')} AS piece", f"part % {pieces('other_size')} AS other_piece"
-        )
+        .selectExpr("*", f"explode(sequence(0L, greatest({ours}, {theirs}) - 1)) AS part")
+        .selectExpr(*_PAIR, f"part % {ours} AS piece", f"part % {theirs} AS other_piece")
     )
     other_sets = sets.toDF("other_id", "other_piece", "other_tokens")
     overlaps = (

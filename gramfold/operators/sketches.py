@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gramfold.functions.aggregates import named
+from gramfold.functions.aggregates import named, sums
 from gramfold.operators.corpus import with_decade
 from gramfold.operators.counts import total_counts
 from gramfold.scale.joins import lookup_all, lookup_join
@@ -81,11 +81,14 @@ def count_quantiles(
     )
 
 
+def _hashed(trigrams: DataFrame) -> DataFrame:
+    """Add the 64-bit ``key`` that stands for the trigram, so that no words are shuffled."""
+    return trigrams.selectExpr("*", f"{_TRIGRAM_HASH} AS key")
+
+
 def _sketch_cells(depth: int, width: int) -> list[str]:
-    """SQL for a trigram's cell in each row of the sketch, numbered through all rows."""
-    return [
-        f"{row * width} + pmod(xxhash64({_TRIGRAM_HASH}, {row}), {width})" for row in range(depth)
-    ]
+    """SQL for a key's cell in each row of the sketch, numbered through all rows."""
+    return [f"{row * width} + pmod(xxhash64(key, {row}), {width})" for row in range(depth)]
 
 
 def build_count_sketch(rows: DataFrame, depth: int = 4, width: int = 1 << 19) -> DataFrame:
@@ -95,7 +98,8 @@ def build_count_sketch(rows: DataFrame, depth: int = 4, width: int = 1 << 19) ->
     ``(e * width) ** -depth``. By default that is 0.14% for one hundred-thousandth of N.
     """
     cells = f"stack({depth}, {', '.join(_sketch_cells(depth, width))}) AS cell"
-    counters = total_counts(rows.selectExpr("occurrences", cells), ["cell"])
+    counts = total_counts(_hashed(rows), ["key"]).selectExpr(cells, "r")
+    counters = counts.groupBy("cell").agg(*sums("r"))
     return counters.selectExpr("*", f"{int(depth)} AS depth", f"{int(width)} AS width")
 
 
@@ -104,41 +108,37 @@ def estimate_counts(trigrams: DataFrame, sketch: DataFrame) -> DataFrame:
     depth, width = sketch.selectExpr("depth", "width").first() or (1, 1)
     cells = {f"cell{row}": F.expr(sql) for row, sql in enumerate(_sketch_cells(depth, width))}
     counters = sketch.selectExpr("cell", "r")
-    found = lookup_all(
-        trigrams.withColumns(cells), *((counters.toDF(cell, f"r_{cell}"), [cell]) for cell in cells)
-    )
+    lookups = ((counters.toDF(cell, f"r_{cell}"), [cell]) for cell in cells)
+    found = lookup_all(_hashed(trigrams).withColumns(cells), *lookups)
     smallest = f"array_min(array({', '.join(f'coalesce(r_{cell}, 0)' for cell in cells)}))"
     return found.selectExpr(*trigrams.columns, f"{smallest} AS estimate")
 
 
-def _filter_places(trigrams: DataFrame, n_blocks: int) -> DataFrame:
-    """Add each trigram's ``block`` and, per 64-bit word of the block, a mask with its bit."""
-    hashed = trigrams.selectExpr(
-        "*", f"pmod({_TRIGRAM_HASH}, {n_blocks}L) AS block", "xxhash64(1, w1, w2, w3) AS choice"
-    )
+def _filter_places(keys: DataFrame, n_blocks: int) -> DataFrame:
+    """Add each key's ``block`` and, per 64-bit word of the block, a mask with the key's bit."""
     masks = (
-        f"shiftleft(1L, CAST(shiftright(choice, {6 * index}) & 63 AS INT)) AS {word}_mask"
+        f"shiftleft(1L, CAST(xxhash64(key, {index}) & 63 AS INT)) AS {word}_mask"
         for index, word in enumerate(_FILTER_WORDS)
     )
-    return hashed.selectExpr(*trigrams.columns, "block", *masks)
+    return keys.selectExpr("*", f"pmod(key, {n_blocks}L) AS block", *masks)
 
 
 def build_membership_filter(rows: DataFrame) -> DataFrame:
     """A blocked Bloom filter (Putze, Sanders and Singler, 2007) of the rows' trigrams.
 
     It takes about 18 bits per distinct trigram, block numbers included, and errs on about 0.1%
-    of the unknown ones. Setting a bit twice does no harm, so the words are never shuffled.
+    of the unknown ones.
     """
-    distinct = f"hll_sketch_estimate(hll_sketch_agg({_TRIGRAM_HASH}, {_HLL_BITS}))"
-    n_blocks = rows.selectExpr(distinct).first()[0] // _TRIGRAMS_PER_BLOCK + 1
-    blocks = _filter_places(rows.selectExpr(*TRIGRAM), n_blocks).groupBy("block")
+    keys = materialize(_hashed(rows).select("key").distinct(), "keys")
+    n_blocks = keys.count() // _TRIGRAMS_PER_BLOCK + 1
     bits = named(**{word: f"bit_or({word}_mask)" for word in _FILTER_WORDS})
-    return blocks.agg(*bits).selectExpr("*", f"{n_blocks}L AS n_blocks")
+    blocks = _filter_places(keys, n_blocks).groupBy("block").agg(*bits)
+    return blocks.selectExpr("*", f"{n_blocks}L AS n_blocks")
 
 
 def check_membership(trigrams: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     """Add ``maybe_known``, which is true for every trigram that went into the stored filter."""
     (n_blocks,) = bloom_filter.select("n_blocks").first() or (1,)
-    found = lookup_join(_filter_places(trigrams, n_blocks), bloom_filter.drop("n_blocks"), ["block"])
+    found = lookup_join(_filter_places(_hashed(trigrams), n_blocks), bloom_filter, ["block"])
     all_set = " AND ".join(f"({word} & {word}_mask) != 0" for word in _FILTER_WORDS)
     return found.selectExpr(*trigrams.columns, f"coalesce({all_set}, false) AS maybe_known")

@@ -1,4 +1,4 @@
-"""Finding and repairing the zeros and inversions of deleted estimation, and an alternative to it."""
+"""Finding and repairing the zeros and inversions of deleted estimation, or avoiding them."""
 
 import math
 

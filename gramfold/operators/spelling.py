@@ -30,7 +30,7 @@ def look_up_sides(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFram
 
 
 def compare_variants(model: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Counts, probabilities and their ratio for each pair; ``inverted`` if the rarer scores higher."""
+    """Each pair's counts, probabilities and ratio; ``inverted`` if the rarer side scores higher."""
     return look_up_sides(pairs, model, "r", "p").selectExpr(
         "pair_id",
         "r_a",
@@ -42,9 +42,16 @@ def compare_variants(model: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _long_enough(trigrams: DataFrame, min_length: int) -> DataFrame:
+    """Leave short last words out: nearly all of them are one edit from some unrelated word."""
+    if min_length < 2:
+        raise ValueError(f"min_length must be at least 2, not {min_length}")
+    return trigrams.where(f"length(w3) >= {int(min_length)}")
+
+
 def find_spelling_variants(model: DataFrame, min_length: int = 3) -> DataFrame:
     """Every pair of continuations of one context that differ by one character, commoner first."""
-    words = spread(model.where(f"length(w3) >= {max(min_length, 1)}").selectExpr(*TRIGRAM, "r", "p"))
+    words = spread(_long_enough(model, min_length).selectExpr(*TRIGRAM, "r", "p"))
     pairs = join_one_edit_apart(words, words)
     return pairs.where("r > other_r OR (r = other_r AND w3 < other_w3)").selectExpr(
         *CONTEXT,
@@ -66,7 +73,7 @@ def correct_spelling(
     A suggestion must follow the same two words at least ``factor`` times as often as the word
     itself does, counting the present occurrence.
     """
-    positions = text_trigrams(sentences, ["sentence_id"]).where(f"length(w3) >= {max(min_length, 2)}")
+    positions = _long_enough(text_trigrams(sentences, ["sentence_id"]), min_length)
     positions = stored_unless_small(positions, "positions")
     common = counts.where(f"r >= {int(factor)} AND w3 != ''").selectExpr(*TRIGRAM, "r")
     written = positions.selectExpr(*TRIGRAM).distinct().join(counts, TRIGRAM, "left")

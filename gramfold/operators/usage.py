@@ -82,7 +82,8 @@ def rising_trigrams(rows: DataFrame, k: int = 20, min_count: int = 10) -> DataFr
     """
     keys = ["decade", *TRIGRAM]
     counts = materialize(with_decade(rows).groupBy(*keys).agg(*sums("occurrences")), "counts")
-    earlier = counts.selectExpr("try_add(decade, 10) AS decade", *TRIGRAM, "occurrences AS previous")
+    next_decade = "try_add(decade, 10) AS decade"
+    earlier = counts.selectExpr(next_decade, *TRIGRAM, "occurrences AS previous")
     candidates = (
         counts.where(f"occurrences >= {int(min_count)}")
         .join(earlier, keys, "left")
@@ -90,7 +91,7 @@ def rising_trigrams(rows: DataFrame, k: int = 20, min_count: int = 10) -> DataFr
         .selectExpr("*", "(occurrences + 1D) / (previous + 1D) AS ratio")
     )
     totals = counts.groupBy("decade").agg(*named(total="sum(occurrences)"))
-    totals_before = totals.selectExpr("try_add(decade, 10) AS decade", "total AS total_before")
+    totals_before = totals.selectExpr(next_decade, "total AS total_before")
     # The totals scale a whole decade alike, so the ranking can do without them.
     best = top_k(candidates, ["decade"], [F.desc("ratio"), *TRIGRAM], k)
     return (

@@ -24,7 +24,7 @@ def _without_usable_text(parsed: DataFrame) -> DataFrame:
 
 
 def set_rejects_aside(parsed: DataFrame, quarantine: str) -> DataFrame:
-    """Parse once, write the faulty lines with their reason, and return the others as stored rows."""
+    """Parse once, write the faulty lines with their reason, and return the others, stored."""
     stored = materialize(_without_usable_text(parsed), "parsed")
     rejected(stored).write.parquet(quarantine)
     return accepted(stored)
@@ -53,7 +53,7 @@ def ingest_corpus(
 def validate_corpus(
     spark: SparkSession, corpus: str, output: str, file_format: str = "text"
 ) -> DataFrame:
-    """Write and return each distinct line that a build would reject: ``(line, reason, n_lines)``."""
+    """Write and return the distinct lines a build would reject: ``(line, reason, n_lines)``."""
     require_absent(spark, output)
     faulty = rejected(parse_ngrams(read_corpus_lines(spark, corpus, file_format)))
     return save_table(faulty.groupBy("line", "reason").agg(*named(n_lines="count(*)")), output)

@@ -17,7 +17,17 @@ from gramfold.queries import (
     usage,
 )
 
-_TOPICS = (corpus, estimation, smoothing, prediction, evaluation, spelling, releases, usage, learning)
+_TOPICS = (
+    corpus,
+    estimation,
+    smoothing,
+    prediction,
+    evaluation,
+    spelling,
+    releases,
+    usage,
+    learning,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -4,7 +4,8 @@ from gramfold.queries.inputs_sql import INPUTS, NO_STOP_WORD, WORDS
 
 HELDOUT_COVERAGE = f"""{INPUTS}
 SELECT CASE WHEN NOT ({NO_STOP_WORD}) THEN 'stop_word' WHEN p > 0 THEN 'scored'
-            WHEN p = 0 THEN 'zero' WHEN known THEN 'unseen_word' ELSE 'unseen_context' END AS outcome,
+            WHEN p = 0 THEN 'zero' WHEN known THEN 'unseen_word'
+            ELSE 'unseen_context' END AS outcome,
        count(*) AS n_positions, count(DISTINCT ({WORDS})) AS n_trigrams,
        count(*) / (SELECT count(*) FROM positions) AS share
 FROM positions
@@ -14,13 +15,16 @@ GROUP BY 1"""
 
 SENTENCE_PERPLEXITY = f"""{INPUTS},
 trigrams AS (SELECT {WORDS}, p / nullif(sum(p) OVER (PARTITION BY w1, w2), 0) AS a FROM model),
-bigrams AS (SELECT w2, w3, sum(r) / sum(sum(r)) OVER (PARTITION BY w2) AS b FROM model GROUP BY w2, w3),
+bigrams AS (
+    SELECT w2, w3, sum(r) / sum(sum(r)) OVER (PARTITION BY w2) AS b FROM model GROUP BY w2, w3),
 unigrams AS (SELECT w3, sum(r) AS n FROM model GROUP BY w3),
 scored AS (
     SELECT sentence_id, 0.6 * coalesce(a, 0) + 0.3 * coalesce(b, 0) + 0.1 * ((1 + coalesce(n, 0))
                / (SELECT coalesce(sum(n), 0) + count(*) + 1 FROM unigrams)) AS p
     FROM (FROM positions WHERE {NO_STOP_WORD})
-    LEFT JOIN trigrams USING ({WORDS}) LEFT JOIN bigrams USING (w2, w3) LEFT JOIN unigrams USING (w3))
+    LEFT JOIN trigrams USING ({WORDS})
+    LEFT JOIN bigrams USING (w2, w3)
+    LEFT JOIN unigrams USING (w3))
 SELECT sentence_id, count(p) AS n_scored, exp(-avg(ln(p))) AS perplexity
 FROM heldout_sentences LEFT JOIN scored USING (sentence_id) GROUP BY sentence_id"""
 

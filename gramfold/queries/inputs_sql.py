@@ -7,7 +7,8 @@ DECADE = "CAST(10 * floor(year / 10) AS INT)"
 
 # In UTF-16, the characters from U+E000 to U+FFFF sort after those beyond U+FFFF.
 _UTF16 = (
-    "[unicode(c) + if(unicode(c) BETWEEN 57344 AND 65535, 1114112, 0) FOR c IN string_split({}, '')]"
+    "[unicode(c) + if(unicode(c) BETWEEN 57344 AND 65535, 1114112, 0)"
+    " FOR c IN string_split({}, '')]"
 )
 FILE_ORDER = f"{_UTF16.format('w1')}, {_UTF16.format('w2')}, p DESC, {_UTF16.format('w3')}"
 
@@ -39,7 +40,8 @@ def estimation(name: str, folded: str, keys: str = WORDS, part: str = "0") -> st
     SELECT part, r, sum(1 - fold)::BIGINT AS n0, sum(fold)::BIGINT AS n1,
            sum(r_other * (1 - fold))::BIGINT AS t01, sum(r_other * fold)::BIGINT AS t10,
            sum(r_other)::DOUBLE / (any_value(size)::DOUBLE * count(*)) AS p
-    FROM {name}_pairs JOIN (SELECT part, sum(r) AS size FROM {name}_counts GROUP BY part) USING (part)
+    FROM {name}_pairs
+    JOIN (SELECT part, sum(r) AS size FROM {name}_counts GROUP BY part) USING (part)
     GROUP BY part, r),
 {name}_model AS (
     SELECT c.*, coalesce(p, 0) AS p, p IS NOT NULL AS has_class

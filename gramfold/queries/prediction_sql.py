@@ -25,12 +25,14 @@ offers AS (
     SELECT request_id, w3, 0, n / (FROM corpus_size)
     FROM (SELECT request_id, unnest((SELECT list(level0) FROM level0), recursive := true)
           FROM requests))
-SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY score DESC, word))::INT AS rank,
+SELECT request_id,
+       (row_number() OVER (PARTITION BY request_id ORDER BY score DESC, word))::INT AS rank,
        word, level, score
 FROM (FROM offers QUALIFY level = max(level) OVER (PARTITION BY request_id))"""
 
 COMPLETE_TYPED_WORD = f"""{INPUTS}
-SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY p DESC, w3))::INT AS rank, w3, p
+SELECT request_id,
+       (row_number() OVER (PARTITION BY request_id ORDER BY p DESC, w3))::INT AS rank, w3, p
 FROM requests JOIN published USING (w1, w2)
 WHERE typed != '' AND starts_with(w3, typed) QUALIFY rank <= 3"""
 

@@ -27,13 +27,17 @@ def export_model_shards(spark: SparkSession, data_dir: str, output: str | None =
     return read_ordered_model(spark, folder)
 
 
-def backoff_model_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def backoff_model_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write a Katz back-off model of the whole corpus as an ARPA file, and return its entries."""
     counts = Inputs(spark, data_dir).unfiltered_counts()
     return export.export_backoff_model(counts, destination(spark, output))
 
 
-def pruned_encoded_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def pruned_encoded_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write a smaller model for serving, without rare trigrams and with ids for words."""
     return export.export_encoded_model(Inputs(spark, data_dir).model(), destination(spark, output))
 

@@ -24,7 +24,8 @@ bigrams AS (
                / sum(a) OVER (PARTITION BY w2) AS p_bigram
     FROM (SELECT w2, w3, count(DISTINCT w1) AS a FROM all_counts GROUP BY ALL)),
 contexts AS (
-    SELECT w1, w2, sum(r) AS total, 0.75 * count(*) / sum(r) AS backoff FROM all_counts GROUP BY ALL)
+    SELECT w1, w2, sum(r) AS total, 0.75 * count(*) / sum(r) AS backoff
+    FROM all_counts GROUP BY ALL)
 SELECT {WORDS}, (r - 0.75) / total + backoff * p_bigram AS p, backoff, p_bigram, p_unigram
 FROM all_counts JOIN contexts USING (w1, w2) JOIN bigrams USING (w2, w3)"""
 
@@ -34,13 +35,15 @@ fit AS (
     SELECT regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope
     FROM points HAVING count(DISTINCT x) > 1)
 SELECT {WORDS}, r,
-       exp((SELECT intercept FROM fit)) * pow(r, (SELECT slope FROM fit)) / (FROM corpus_size) AS p_fit
+       exp((SELECT intercept FROM fit)) * pow(r, (SELECT slope FROM fit))
+           / (FROM corpus_size) AS p_fit
 FROM model"""
 
 # Isotonic regression by its closed form: the largest, over starts up to a class, of the smallest,
 # over ends from that class on, of the mean from start to end.
 MONOTONE_CLASS_PROBABILITY = f"""{INPUTS}, {_POOLED},
-running AS (SELECT *, sum(n) OVER (ORDER BY c) AS all_n, sum(t) OVER (ORDER BY c) AS all_t FROM pooled),
+running AS (
+    SELECT *, sum(n) OVER (ORDER BY c) AS all_n, sum(t) OVER (ORDER BY c) AS all_t FROM pooled),
 spans AS (
     SELECT b.c, min((b.all_t - a.all_t + a.t) / (b.all_n - a.all_n + a.n))
                     OVER (PARTITION BY a.c ORDER BY b.c DESC) AS lowest

@@ -34,7 +34,8 @@ candidates AS (
     SELECT decade, {WORDS}, n AS occurrences, coalesce(before, 0) AS previous,
            (occurrences + 1) / (previous + 1) * (total_before / total) AS growth
     FROM counted
-    LEFT JOIN (SELECT decade + 10::BIGINT AS decade, {WORDS}, n AS before FROM counted) USING (decade, {WORDS})
+    LEFT JOIN (SELECT decade + 10::BIGINT AS decade, {WORDS}, n AS before FROM counted)
+        USING (decade, {WORDS})
     JOIN totals USING (decade)
     JOIN (SELECT decade + 10::BIGINT AS decade, total AS total_before FROM totals) USING (decade)
     WHERE n >= 10)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named
+from gramfold.scale.scratch import materialize
 from gramfold.scale.sizes import is_small
 
 SLICE_ROWS_SETTING = "spark.gramfold.rowsPerSlice"
@@ -127,9 +128,35 @@ def repeated_lookup(
         yield lambda table: lookup_join(rows, table, keys, how)
         return
     hot = _HotKeys(rows, keys)
-    placed = hot.split(rows).repartition(*hot.join_keys).sortWithinPartitions(*hot.join_keys)
-    placed.persist()
-    try:
+    with _placed(hot.split(rows), hot.join_keys) as placed:
         yield lambda table: placed.join(hot.copy(table), hot.join_keys, how).drop("_slice")
+
+
+@contextmanager
+def indexed(table: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """The converse of ``repeated_lookup``: the stored table stays and the rows change.
+
+    Yields a function that left-joins the table to the current rows. A large table is cached in
+    place. Each pass sends it only the distinct keys that are wanted, among which none is hot.
+    """
+    if is_small(table):
+        yield lambda rows: rows.join(F.broadcast(table), list(keys), "left")
+        return
+    with _placed(table, keys) as placed:
+
+        def look_up(rows: DataFrame) -> DataFrame:
+            stored = materialize(rows, "rows")
+            wanted = placed.join(stored.selectExpr(*keys).distinct(), list(keys), "left_semi")
+            return lookup_join(stored, materialize(wanted, "matches"), keys)
+
+        yield look_up
+
+
+@contextmanager
+def _placed(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Cache rows partitioned and sorted, so that a merge join on the keys leaves them in place."""
+    cached = rows.repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield cached.hint("merge")
     finally:
-        placed.unpersist()
+        cached.unpersist()

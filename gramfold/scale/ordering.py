@@ -22,6 +22,8 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFr
     setting = "spark.sql.optimizer.windowGroupLimitThreshold"
     if not 1 <= k <= int(rows.sparkSession.conf.get(setting)):
         raise ValueError(f"k must be between 1 and {setting}, not {k}")
+    if not group:
+        rows = rows.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("rank", rank).where(f"rank <= {int(k)}")
 
@@ -57,7 +59,8 @@ def running_sum(
     """
     ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     stored = materialize(ranged, "ranges")
-    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = Window.partitionBy(*group).orderBy("_range")
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         stored.groupBy(*group, "_range")
         .agg(*named(_sum=f"sum({value})"))

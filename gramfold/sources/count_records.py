@@ -27,9 +27,10 @@ def format_count_records(counts: DataFrame) -> DataFrame:
 
 def parse_count_records(lines: DataFrame) -> DataFrame:
     """Add ``tag``, ``r`` and ``reason``, with ``fold, r_other`` for A and the words for B."""
-    pieces = evaluated_once(
-        lines, "_pieces", rf"if(line RLIKE r'{_RECORD}', split(replace(line, '\t', ' '), ' '), NULL)"
-    ).selectExpr("*", "_pieces[1] AS tag", "CAST(_pieces[0] AS BIGINT) AS r")
+    split = rf"if(line RLIKE r'{_RECORD}', split(replace(line, '\t', ' '), ' '), NULL)"
+    pieces = evaluated_once(lines, "_pieces", split).selectExpr(
+        "*", "_pieces[1] AS tag", "CAST(_pieces[0] AS BIGINT) AS r"
+    )
     return pieces.selectExpr(
         "line",
         "tag",

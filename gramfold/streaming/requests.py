@@ -64,7 +64,8 @@ def track_misses(
         totals = _add_up(lookup_join(draft.read("misses"), days, _DAY, "left_semi"))
         ranking = top_k(totals, _DAY, [F.desc("n_misses"), *CONTEXT], k)
         if "ranking" in draft:
-            ranking = ranking.unionByName(lookup_join(draft.read("ranking"), days, _DAY, "left_anti"))
+            other_days = lookup_join(draft.read("ranking"), days, _DAY, "left_anti")
+            ranking = ranking.unionByName(other_days)
         draft.replace("ranking", ranking.selectExpr(*_DAY, "rank", *CONTEXT, "n_misses"))
 
     _save_once(folder, "usable_contexts", model.where("p > 0").selectExpr(*CONTEXT).distinct())

@@ -11,6 +11,8 @@ from gramfold.session import overridden
 from gramfold.sources.filesystem import join
 from gramfold.sources.store import Draft, TableStore
 
+_BATCH_BYTES = 8 << 30
+
 # A repeat may come however late, so the set of ids seen is never trimmed. Unless the session
 # says otherwise, it is kept in RocksDB, where its size is not limited by the executors' heaps.
 _STATE_DEFAULTS = {
@@ -26,16 +28,19 @@ def arriving_rows(
     inbox: str,
     schema: str,
     file_format: str = "parquet",
-    files_per_batch: int = 1000,
+    batch_bytes: int = _BATCH_BYTES,
 ) -> DataFrame:
-    """The rows of the files that appear in ``inbox``, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """The rows of the files that appear in ``inbox``, as a stream with a declared schema.
+
+    A backlog is worked off in batches of at most ``batch_bytes`` of files.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.format(file_format).load(str(inbox))
 
 
-def arriving_lines(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
+def arriving_lines(spark: SparkSession, inbox: str, batch_bytes: int = _BATCH_BYTES) -> DataFrame:
     """The lines of the text files that appear in ``inbox``, as a stream."""
-    return arriving_rows(spark, inbox, "line string", "text", files_per_batch)
+    return arriving_rows(spark, inbox, "line string", "text", batch_bytes)
 
 
 def stream_into_store(

@@ -1,4 +1,4 @@
-"""A small data folder full of awkward rows. All words, texts and damage are made up for the tests."""
+"""A small data folder of awkward rows. All words, texts and damage are made up for the tests."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -57,7 +57,8 @@ class _Maker(random.Random):
 
     def damaged(self, line):
         cut = line[: self.randrange(len(line))]
-        return self.rarely(line, cut, "", "\t\t", f" {line}", f"{line}\t", f"{line}\r", line.lower())
+        padded = f" {line}", f"{line}\t", f"{line}\r"
+        return self.rarely(line, cut, "", "\t\t", *padded, line.lower())
 
     def ngram_line(self):
         words = " ".join(self.trigram()) + self.rarely("", " extra", " ")

@@ -179,12 +179,13 @@ def test_stages_run_one_by_one_from_the_command_line(spark, text_corpus, tmp_pat
     corpus = f"--corpus {text_corpus} --file-format text --stop-words {tmp_path}/stop.txt"
     assert run(f"count {corpus} --output {tmp_path}/1") == 0
     assert run(f"estimate --count-records {tmp_path}/1 --output {tmp_path}/2") == 0
-    assert run(f"sort --model-lines {tmp_path}/2 --output {tmp_path}/3 --allow-empty-last-word") == 0
+    lines = f"--model-lines {tmp_path}/2 --allow-empty-last-word"
+    assert run(f"sort {lines} --output {tmp_path}/3") == 0
     assert_same_rows(written_file(tmp_path / "3"), expected_file())
 
 
 def test_the_command_line_reports_a_failed_build(spark, tmp_path, capsys):
-    assert run(f"build --corpus {tmp_path}/missing --output {tmp_path}/out --stop-words hebrew") == 1
+    assert run(f"build --corpus {tmp_path}/gone --output {tmp_path}/out --stop-words hebrew") == 1
     assert "the count stage failed" in capsys.readouterr().err
 
 

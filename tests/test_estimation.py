@@ -105,13 +105,17 @@ def test_words_sort_by_utf16_code_unit_and_probabilities_as_numbers(spark):
 
 
 @pytest.mark.parametrize("as_table", [False, True])
-def test_stop_words_match_whole_words_exactly(spark, as_table):
+@pytest.mark.parametrize("max_inline", [1, 100])
+def test_stop_words_match_whole_words_exactly(spark, monkeypatch, as_table, max_inline):
+    monkeypatch.setattr(corpus, "MAX_INLINE_STOP_WORDS", max_inline)
     dropped = ["the b c", "a the c", "a b the", '" a b']
     kept = ["The b c", "a b /", "a b the.", "a other c"]
-    rows = spark.createDataFrame([p.split() for p in dropped + kept], "w1 string, w2 string, w3 string")
+    rows = spark.createDataFrame([phrase.split() for phrase in dropped + kept], ["w1", "w2", "w3"])
     words = ["the", '"', None, "the"]
     stop_words = spark.createDataFrame([(w,) for w in words], "word string") if as_table else words
     assert sorted(phrases(corpus.drop_stopwords(rows, stop_words))) == kept
+    flagged = corpus.match_stopwords(rows, stop_words).where(corpus.HAS_STOP_WORD)
+    assert sorted(phrases(flagged)) == sorted(dropped)
     assert corpus.drop_stopwords(rows, []).count() == 8
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gramfold.learning import dating, misspellings, next_word
+from gramfold.learning import dating, logistic, misspellings, next_word
 from gramfold.learning.word_vectors import word_vectors
 from gramfold.queries import learning
 from gramfold.queries.inputs import Inputs
@@ -33,7 +33,8 @@ def class_information(pairs, word_class):
         first[word_class[w1]] += n
         second[word_class[w2]] += n
     total = joint.total()
-    return sum(n / total * math.log(n * total / first[a] / second[b]) for (a, b), n in joint.items())
+    terms = (n * math.log(n * total / first[a] / second[b]) for (a, b), n in joint.items())
+    return sum(terms) / total
 
 
 def gain_of_word_classes(spark, data_dir):
@@ -72,7 +73,7 @@ def test_usage_clusters_are_tight_and_their_means_are_saved(spark, medium_dir, t
     labels = np.array([row.cluster for row in found])
     means = np.array([curves[labels == cluster].mean(axis=0) for cluster in range(8)])
     distances = ((curves[:, None] - means) ** 2).sum(axis=2)
-    assert ((curves - means[labels]) ** 2).sum() <= 0.55 * ((curves - curves.mean(axis=0)) ** 2).sum()
+    assert ((curves - means[labels]) ** 2).sum() <= 0.55 * len(curves) * curves.var(axis=0).sum()
     assert (distances.argmin(axis=1) == labels).mean() >= 0.9
     saved = sorted(spark.read.parquet(str(tmp_path / "means")).collect())
     assert np.allclose([row.curve for row in saved], means)
@@ -114,7 +115,9 @@ def test_misspelling_classifier_ranks_errors_first_without_test_labels(spark, me
     swapped = F.expr(f"if(pair_id % 5 = 0, {opposite}, verdict)")
     pairs = data.table("variant_pairs").withColumn("verdict", swapped)
     features = materialize(misspellings.pair_features(data.valid_rows(), pairs), "features")
-    assert_same_rows(misspellings.score(features, misspellings.train(features)).drop("label"), found)
+    coefficients = misspellings.train(features)
+    assert coefficients == logistic.load(spark, tmp_path / "model")
+    assert_same_rows(misspellings.score(features, coefficients).drop("label"), found)
 
 
 def held_out_tokens(data_dir):
@@ -133,9 +136,9 @@ def test_next_word_ranker_beats_the_most_frequent_continuation(spark, medium_dir
     commonest = {}
     for trigram, _ in sorted(all_counts(medium_dir).items(), key=lambda item: (-item[1], item[0])):
         commonest.setdefault(trigram[:2], trigram[2])
-    texts = {sentence_id: tuple(tokens(text)) for sentence_id, _, text in select(medium_dir, SENTENCES)}
+    texts = {i: tuple(tokens(text)) for i, _, text in select(medium_dir, SENTENCES)}
     baseline = statistics.mean(
-        commonest.get(texts[r.sentence_id][r.position - 3 : r.position - 1]) == r.actual for r in found
+        commonest.get(texts[i][at - 3 : at - 1]) == actual for i, at, actual, _ in found
     )
     accuracy = statistics.mean(row.predicted == row.actual for row in found)
     assert accuracy >= 1.2 * baseline
@@ -146,6 +149,14 @@ def test_next_word_ranker_beats_the_most_frequent_continuation(spark, medium_dir
     assert_same_rows(again.drop("baseline"), found)
 
 
+def test_without_training_text_the_ranker_follows_the_baseline(spark, small_dir, tmp_path):
+    data = Inputs(spark, small_dir)
+    sentences = data.table("heldout_sentences")
+    ranker = next_word.train(data.unfiltered_counts(), sentences.limit(0), tmp_path)
+    known = next_word.predict(ranker, sentences).where("baseline IS NOT NULL").collect()
+    assert known and all(row.predicted == row.baseline for row in known)
+
+
 def test_dating_beats_the_median_year_from_the_tokens_alone(spark, medium_dir, tmp_path):
     found = learning.date_sentences(spark, medium_dir, tmp_path).collect()
     sentences = [row for row in select(medium_dir, SENTENCES) if tokens(row[2])]
@@ -183,8 +194,8 @@ def test_every_odd_row_gets_an_answer(spark, tmp_path, has_corpus):
 
     scores = learning.misspelling_classifier(spark, data_dir).collect()
     roles = [
-        (pair_id, "unlabelled" if verdict in (None, "ERROR") else "train" if pair_id % 5 else "test")
-        for pair_id, *words, verdict in tables["variant_pairs"]
+        (i, "unlabelled" if verdict in (None, "ERROR") else "train" if i % 5 else "test")
+        for i, *words, verdict in tables["variant_pairs"]
         if None not in words
     ]
     assert sorted(row[:2] for row in scores) == roles

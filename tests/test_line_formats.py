@@ -91,6 +91,7 @@ def test_count_records_leave_out_the_empty_fold(spark):
 
 
 def test_model_lines(spark):
+    no_probabilities = "NaN -1.0 1.5 2.5E- .5 1. 0,5 1d 1E999".split()
     expected = {
         "a b c\t2.5E-7": ("a", "b", "c", 2.5e-7),
         "a b d 1\t9.0e-6\tlater": ("a", "b", "d", 9e-6),
@@ -98,7 +99,7 @@ def test_model_lines(spark):
         "a b c\t0.0": ("a", "b", "c", 0.0),
         "a b \t0.5": "too_few_words",
         "a b c\t": "too_few_fields",
-        **{f"a b c\t{p}": "bad_probability" for p in "NaN -1.0 1.5 2.5E- .5 1. 0,5 1d 1E999".split()},
+        **{f"a b c\t{p}": "bad_probability" for p in no_probabilities},
     }
     assert outcomes(parse_model_lines(lines(spark, expected)), "w1", "w2", "w3", "p") == expected
 

@@ -48,7 +48,8 @@ def test_a_decoder_gets_proper_distributions_from_the_arpa_file(spark, tmp_path,
             return grams[gram][0]
         return grams.get(gram[:-1], (0, 1))[1] * probability(gram[1:])
 
-    writable = {t for t in brute_force.all_counts(data_dir) if brute_force.tokens(" ".join(t)) == [*t]}
+    trigrams = brute_force.all_counts(data_dir)
+    writable = {words for words in trigrams if brute_force.tokens(" ".join(words)) == [*words]}
     assert {gram for gram in grams if len(gram) == 3} == writable
     assert {(word,) for word in SPECIAL_WORDS} <= set(vocabulary)
     assert all(gram[:-1] in grams and gram[1:] in grams for gram in grams if len(gram) > 1)

@@ -23,7 +23,7 @@ def check_neighbours(found, trigrams, guarantee):
         reported[word][neighbour] = value
     assert reported and reported.keys() <= sets.keys()
     for word, ours in sets.items():
-        true = {w: len(ours & theirs) / len(ours | theirs) for w, theirs in sets.items() if w != word}
+        true = {w: len(ours & s) / len(ours | s) for w, s in sets.items() if w != word}
         best = sorted((value for value in true.values() if value >= 0.2), reverse=True)[:5]
         assert all(value == true[w] >= 0.2 for w, value in reported[word].items())
         for value, wanted in zip(sorted(reported[word].values(), reverse=True), best, strict=True):

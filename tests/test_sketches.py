@@ -54,7 +54,8 @@ def test_a_crowded_sketch_keeps_its_size_and_its_lower_bound(spark, small_dir):
     data = Inputs(spark, small_dir)
     sketch = sketches.build_count_sketch(data.valid_rows(), depth=3, width=16)
     assert sketch.count() == 48
-    assert sketches.estimate_counts(data.unfiltered_counts(), sketch).where("estimate < r").isEmpty()
+    estimates = sketches.estimate_counts(data.unfiltered_counts(), sketch)
+    assert estimates.where("estimate < r").isEmpty()
 
 
 def test_membership_filter_is_compact_and_misses_nothing(spark, data_dir, tmp_path):

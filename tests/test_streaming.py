@@ -45,7 +45,8 @@ def feed(spark, tmp_path):
                 odd_tables.write_table(inbox / f"{index}.parquet", table, rows[index::3])
                 stream = arriving_rows(spark, inbox, TABLES[table])
             else:
-                (inbox / f"{index}.txt").write_text("".join(f"{r}\n" for r in rows[index::3]), "utf-8")
+                text = "".join(f"{line}\n" for line in rows[index::3])
+                (inbox / f"{index}.txt").write_text(text, "utf-8")
                 stream = arriving_lines(spark, inbox)
             if crash:
                 with pytest.MonkeyPatch.context() as patch:
