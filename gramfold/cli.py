@@ -48,6 +48,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "file_format": {"choices": sorted(READERS), "help": "default: %(default)s"},
     "single_file": {"action": argparse.BooleanOptionalAction, "help": "one file, or shards"},
     "allow_empty_last_word": {"action": "store_true", "help": "for lines written by 'estimate'"},
+    "compact": {"action": "store_true", "help": "also rewrite the rows with the corrections"},
     "strict": {"action": "store_true", "help": "fail on a count that is not a number"},
     "interval": {"help": "such as '1 minute'; without it, stop when the inbox is worked off"},
 }
@@ -65,18 +66,32 @@ def _merge(
     deliveries: str,
     stop_words: StopWords,
     seed: int = DEFAULT_SEED,
+    result: str | None = None,
 ) -> None:
     """Merge a batch of deliveries into a saved count table."""
     table = CountTable(spark, folder, stop_words, seed)
     table.create(spark.read.parquet(ngrams))
     table.merge(spark.read.parquet(deliveries))
+    if result:
+        table.read().write.parquet(result)
 
 
-def _correct(spark: SparkSession, folder: str, ngrams: str, corrections: str) -> None:
+def _correct(
+    spark: SparkSession,
+    folder: str,
+    ngrams: str,
+    corrections: str,
+    compact: bool = False,
+    result: str | None = None,
+) -> None:
     """Apply a batch of corrections to a stored corpus."""
     table = CorpusTable(spark, folder)
     table.create(spark.read.parquet(ngrams))
     table.apply(spark.read.parquet(corrections))
+    if compact:
+        table.compact()
+    if result:
+        table.read().write.parquet(result)
 
 
 def _stream_counts(
@@ -135,7 +150,6 @@ def _query(
     spark: SparkSession, name: str, data_dir: str, result: str, output: str | None = None
 ) -> None:
     """Run one of the ready-made jobs on a data folder."""
-    require_absent(spark, result)
     job = catalog.JOBS[name]
     if output and "output" not in inspect.signature(job).parameters:
         raise ValueError(f"{name} writes nothing but its result, so it takes no --output")
@@ -196,6 +210,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if "stop_words" in options:
         options["stop_words"] = _stop_list(spark, options["stop_words"])
     try:
+        if options.get("result"):
+            require_absent(spark, options["result"])
         command(spark, **options)
     except (FileExistsError, ValueError, text_stages.StageFailed) as error:
         print(f"gramfold: {error}", file=sys.stderr)

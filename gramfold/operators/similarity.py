@@ -1,13 +1,13 @@
-"""Words that follow much the same words: a top-k Jaccard join on sets of predecessors.
+"""Words that follow much the same words: a top-k Jaccard join on sets of predecessors (tokens).
 
-Comparing all words that share a predecessor is quadratic, because a few words precede nearly
+Comparing all words that share a token is quadratic, because a few words precede nearly
 everything. Two passes avoid that:
 
-1. Each word is compared with a few likely partners. That shows how similar a partner must be to
-   improve on what the word has.
-2. Prefix filtering (Xiao, Wang, Lin and Yu, 2008) finds every partner that clears this bar. It
-   looks a pair up under its rarest shared predecessor, and only while enough commoner ones remain
-   to reach the bar. The commonest predecessors come last in every set, so they drop out.
+1. Each word is compared with a few likely partners. That sets its bar: how similar a partner must
+   be to improve on what the word has. Groups of copies are settled here.
+2. Prefix filtering (Xiao, Wang, Lin and Yu, 2008) finds every partner that clears the bar. With
+   each set ordered from its rarest token on, a similar pair must meet early in both sets. The
+   commonest tokens come last in every set, so they are never looked up.
 """
 
 import itertools
@@ -22,13 +22,16 @@ from gramfold.scale.ordering import running_sum, top_k
 from gramfold.scale.scratch import materialize
 from gramfold.scale.sizes import spread
 
-# Likely partners share some of a word's this many commonest predecessors.
+# Likely partners share some of a word's this many commonest tokens.
 _SEED_TOKENS = 4
 
-# Sets, and the lists of words under one predecessor, are cut into pieces of about these sizes.
+# Sets, and the lists of words under one token, are cut into pieces of about these sizes.
 _TOKENS_PER_PIECE = 2048
 _WORDS_PER_PIECE = 512
 
+# Each token flips one bit of a word's parity, which is this many 64-bit numbers long.
+_PARITY_WORDS = 4
+
 _PAIR = ["id", "size", "other_id", "other_size"]
 
 
@@ -44,8 +47,9 @@ def similar_words(
     A word's n-th neighbour is at least ``guarantee`` times as similar as its true n-th nearest.
     With 1 the result is exact, at the price of searching through ties.
     """
-    edges = materialize(word_edges(rows).drop("weight"), "edges")
-    words = edges.groupBy("target").agg(*named(size="count(*)"))
+    edges = word_edges(rows).selectExpr("target AS word", "xxhash64(source) AS token")
+    edges = materialize(edges, "edges")
+    words = edges.groupBy("word").agg(*named(size="count(*)"))
     words = words.where(f"size >= {int(min_predecessors)}")
     words = materialize(words.selectExpr("*", "monotonically_increasing_id() AS id"), "words")
     postings = materialize(_postings(edges, words), "postings")
@@ -55,38 +59,60 @@ def similar_words(
         similar = _similarities(pairs, postings).where(f"similarity >= {floor}")
         return top_k(similar, ["id"], [F.desc("similarity"), "other_id"], k)
 
+    def early_enough(bar: str) -> str:
+        smallest_partner = f"greatest({int(min_predecessors)}, {bar} * size)"
+        return f"remaining >= {_prefix_end(_needed_overlap(bar, smallest_partner))}"
+
     seeds = materialize(nearest(_likely_pairs(postings, k)), "seeds")
-    bar = f"similarity / {float(guarantee)}D AS bar"
-    bars = seeds.where(f"rank = {int(k)}").selectExpr("id", bar)
-    searching = lookup_join(postings, bars, ["id"]).fillna({"bar": float(min_similarity)})
-    at_best = _upper_bound("remaining", f"{int(min_predecessors)}")
-    better = _pairs_within_reach(
-        searching.where(f"{at_best} >= bar"), postings.where(f"{at_best} >= {floor}")
-    )
+    last_seeds = seeds.where(f"rank = {int(k)}")
+    bars = last_seeds.selectExpr("id", f"similarity / {float(guarantee)}D AS bar")
+    limits = _parities(postings).join(bars, "id", "left").fillna({"bar": float(min_similarity)})
+    listed = lookup_join(postings.where(early_enough(floor)), materialize(limits, "limits"), ["id"])
+    probes = listed.where(f"{early_enough('bar')} AND n_shared / size >= bar")
+    better = _pairs_within_reach(probes, listed)
     found = materialize(nearest(better.union(seeds.selectExpr(*_PAIR))), "neighbours")
     return lookup_all(
         found,
-        (words.selectExpr("id", "target AS word"), ["id"]),
-        (words.selectExpr("id AS other_id", "target AS neighbour"), ["other_id"]),
+        (words.selectExpr("id", "word"), ["id"]),
+        (words.selectExpr("id AS other_id", "word AS neighbour"), ["other_id"]),
     ).selectExpr("word", "neighbour", "similarity")
 
 
 def _postings(edges: DataFrame, words: DataFrame) -> DataFrame:
-    """``(id, size, token, remaining)`` for each predecessor that a word shares with another.
+    """``(id, size, token, remaining)`` for each token that a word shares with another.
 
-    ``remaining`` counts the word's predecessors from its commonest down to this one.
+    ``remaining`` counts the word's tokens from this one to its commonest.
     """
-    held = lookup_join(edges, words, ["target"], "inner")
-    held = held.selectExpr("id", "size", "xxhash64(source) AS token", "1L AS one")
+    held = lookup_join(edges, words, ["word"], "inner").selectExpr("*", "1L AS one")
     shared = with_totals(held, held, (["token"], {"holders": "count(*)"})).where("holders > 1")
-    ordered = running_sum(shared, ["id"], [F.desc("holders"), "token"], "one", "remaining")
+    ordered = running_sum(
+        shared.drop("word"), ["id"], [F.desc("holders"), "token"], "one", "remaining"
+    )
     return ordered.selectExpr("id", "size", "token", "remaining")
 
 
-def _upper_bound(other_remaining: str, other_size: str) -> str:
-    """SQL for the highest similarity of two sets whose rarest shared token is the present one."""
-    overlap = f"least(remaining, {other_remaining})"
-    return f"{overlap} / (size + greatest({other_size} - {overlap}, 0))"
+def _parities(postings: DataFrame) -> DataFrame:
+    """``(id, n_shared, parity)``: a fixed-size digest of the tokens a word shares with others."""
+    flips = (
+        f"bit_xor(if(pmod(token DIV 64, {_PARITY_WORDS}) = {i}, shiftleft(1L, int(token & 63)), 0))"
+        for i in range(_PARITY_WORDS)
+    )
+    digest = named(n_shared="count(*)", parity=f"array({', '.join(flips)})")
+    return postings.groupBy("id").agg(*digest)
+
+
+def _needed_overlap(bar: str, other_size: str) -> str:
+    """SQL for how many tokens a set must share with one of ``other_size`` to reach the bar."""
+    return f"ceil({bar} / (1 + {bar}) * (size + {other_size}) - 1e-6)"
+
+
+def _prefix_end(needed: str) -> str:
+    """SQL for the lowest ``remaining`` that is looked up, given the ``needed`` overlap.
+
+    Stopping at ``needed`` would show one shared token of every similar pair. Going a quarter
+    further shows that many more, which chance pairs of large sets do not have.
+    """
+    return f"({needed} - {needed} DIV 4)"
 
 
 def _likely_pairs(postings: DataFrame, k: int) -> DataFrame:
@@ -110,10 +136,10 @@ def _likely_pairs(postings: DataFrame, k: int) -> DataFrame:
 
 
 def _pairs_within_reach(probes: DataFrame, listed: DataFrame) -> DataFrame:
-    """The pairs that share a token at which they could still reach the probing word's ``bar``.
+    """The pairs that no bound rules out from reaching the probing word's ``bar``.
 
     The words under a token are banded by size, so that a probe skips hopeless bands unread, and
-    long bands are cut into pieces, so that no token's pairs fall to one task.
+    long bands are cut into pieces, so that no token's work falls to one task.
     """
     band = ["token", "band"]
     listed = listed.selectExpr("*", "CAST(2 * log2(size) AS INT) AS band")
@@ -124,17 +150,27 @@ def _pairs_within_reach(probes: DataFrame, listed: DataFrame) -> DataFrame:
             pieces=f"ceil(count(*) / {_WORDS_PER_PIECE})",
         )
     )
-    partners = lookup_join(listed, bands, band).selectExpr(
+    partners = lookup_join(listed, bands.where("pieces > 1"), band).selectExpr(
         *band,
-        "pmod(xxhash64(id), pieces) AS piece",
-        *(f"{column} AS other_{column}" for column in ("id", "size", "remaining")),
+        "pmod(xxhash64(id), coalesce(pieces, 1)) AS piece",
+        *(f"{c} AS other_{c}" for c in ("id", "size", "remaining", "n_shared", "parity")),
     )
+    least_needed = _needed_overlap("bar", "least_size")
+    # Every bit in which two parities differ proves a token that only one of the sets has.
+    differing = (f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(_PARITY_WORDS))
+    by_parity = f"(n_shared + other_n_shared - ({' + '.join(differing)})) / 2"
     return (
         lookup_join(spread(probes), bands, ["token"], "inner")
-        .where(f"{_upper_bound('most_remaining', 'least_size')} >= bar")
+        .where(f"n_shared >= {least_needed}")
+        .where(f"least(remaining, most_remaining) >= {_prefix_end(least_needed)}")
         .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
         .join(partners.hint("merge"), [*band, "piece"])
-        .where(f"{_upper_bound('other_remaining', 'other_size')} >= bar")
+        .selectExpr("*", f"{_needed_overlap('bar', 'other_size')} AS needed")
+        .where(f"least(remaining, other_remaining) >= {_prefix_end('needed')}")
+        .where(f"least(n_shared, other_n_shared, {by_parity}) >= needed")
+        .groupBy(*_PAIR, "needed")
+        .count()
+        .where(f"count > needed - {_prefix_end('needed')}")
         .selectExpr(*_PAIR)
     )
 
@@ -148,7 +184,8 @@ def _similarities(pairs: DataFrame, postings: DataFrame) -> DataFrame:
     def pieces(size: str) -> str:
         return f"shiftleft(1, CAST(greatest(ceil(log2({size} / {_TOKENS_PER_PIECE})), 0) AS INT))"
 
-    sets = postings.groupBy("id", *named(piece=f"pmod(token, {pieces('size')})"))
+    ours, theirs = pieces("size"), pieces("other_size")
+    sets = postings.groupBy("id", *named(piece=f"pmod(token, {ours})"))
     sets = sets.agg(*named(tokens="collect_list(token)"))
     swapped = [*_PAIR[2:], *_PAIR[:2]]
     distinct_pairs = (
@@ -156,7 +193,6 @@ def _similarities(pairs: DataFrame, postings: DataFrame) -> DataFrame:
         .selectExpr(*(f"if(id < other_id, {a}, {b}) AS {a}" for a, b in zip(_PAIR, swapped)))
         .distinct()
     )
-    ours, theirs = pieces("size"), pieces("other_size")
     parts = (
         spread(materialize(distinct_pairs, "candidates"))
         .selectExpr("*", f"explode(sequence(0L, greatest({ours}, {theirs}) - 1)) AS part")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named, sums
 from gramfold.operators.corpus import with_decade
-from gramfold.operators.counts import corpus_size
+from gramfold.operators.counts import corpus_size, total_counts
 from gramfold.scale.joins import lookup_join, with_totals
 from gramfold.scale.ordering import top_k
 from gramfold.scale.scratch import materialize
@@ -52,25 +52,24 @@ def collocations(counts: DataFrame, min_count: int = 5) -> DataFrame:
 
 def year_series(rows: DataFrame, radius: int = 3) -> DataFrame:
     """Each trigram's share of each year it occurs in, raw and over the years within ``radius``."""
-    yearly = rows.where("year IS NOT NULL").groupBy(*TRIGRAM, "year").agg(*sums("occurrences"))
-    yearly = materialize(yearly, "yearly").selectExpr("*", "CAST(year AS BIGINT) AS centre")
-    nearby = f"explode(sequence(centre - {int(radius)}, centre + {int(radius)}))"
+    # 64-bit years, so that the span around any year can be computed.
+    dated = rows.where("year IS NOT NULL").withColumn("year", F.col("year").cast("bigint"))
+    nearby = f"explode(sequence(year - {int(radius)}, year + {int(radius)}))"
     totals = (
-        yearly.groupBy("centre")
-        .agg(*sums("occurrences"))
-        .selectExpr("occurrences", "centre AS own", f"{nearby} AS near")
-        .groupBy(*named(centre="near"))
-        .agg(*named(in_year="sum(if(own = near, occurrences, 0))", in_span="sum(occurrences)"))
+        total_counts(dated, ["year"])
+        .selectExpr("r", "year AS own", f"{nearby} AS near")
+        .groupBy(*named(year="near"))
+        .agg(*named(in_year="sum(if(own = near, r, 0))", in_span="sum(r)"))
     )
     # After the aggregation, a window holds one row per year, however frequent its trigram is.
-    span = Window.partitionBy(*TRIGRAM).orderBy("centre").rangeBetween(-radius, radius)
-    summed = yearly.withColumn("around", F.sum("occurrences").over(span))
-    shares = lookup_join(summed, stored_unless_small(totals, "years"), ["centre"], keys_from=yearly)
+    span = Window.partitionBy(*TRIGRAM).orderBy("year").rangeBetween(-radius, radius)
+    yearly = total_counts(dated, [*TRIGRAM, "year"]).withColumn("around", F.sum("r").over(span))
+    shares = lookup_join(yearly, stored_unless_small(totals, "years"), ["year"], keys_from=dated)
     return shares.selectExpr(
         *TRIGRAM,
-        "year",
-        "occurrences",
-        "occurrences / in_year AS share",
+        "CAST(year AS INT) AS year",
+        "r AS occurrences",
+        "r / in_year AS share",
         "around / in_span AS smoothed_share",
     )
 

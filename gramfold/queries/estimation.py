@@ -6,6 +6,7 @@ from gramfold.functions.draws import DEFAULT_SEED
 from gramfold.operators import counts, estimation, estimation_variants
 from gramfold.operators.corpus import StopWords, ngrams_from_documents
 from gramfold.queries.inputs import Inputs, destination
+from gramfold.scale.scratch import materialize
 from gramfold.scale.sizes import spread
 from gramfold.schemas import TRIGRAM
 from gramfold.sources.tables import read_table, save_table
@@ -55,7 +56,8 @@ def heldout_mass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency classes with their sizes, held-out masses and probabilities."""
-    return estimation.estimate_classes(Inputs(spark, data_dir).counts())
+    table = counts.trigram_counts(Inputs(spark, data_dir).folded_rows())
+    return estimation.estimate_classes(materialize(table.drop(*TRIGRAM), "counts"))
 
 
 def attach_probability(spark: SparkSession, data_dir: str) -> DataFrame:

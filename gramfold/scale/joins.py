@@ -88,7 +88,7 @@ def lookup_join(
     source = rows if keys_from is None else keys_from
     if is_small(source):
         key_hash = F.xxhash64(*keys)
-        wanted = F.broadcast(source.select(key_hash.alias("_wanted")))
+        wanted = F.broadcast(source.select(key_hash.alias("_wanted")).distinct())
         return rows.join(table.join(wanted, key_hash == F.col("_wanted"), "semi"), list(keys), how)
     hot = _HotKeys(source, keys)
     return hot.split(rows).join(hot.copy(table), hot.join_keys, how).drop("_slice")

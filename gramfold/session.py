@@ -9,12 +9,15 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs ten JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many stages outgrows the default of 100 classes and compiles them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Applied only where neither spark-submit nor the caller has chosen a value.
 _RUNTIME_DEFAULTS = {
     # N-gram tables compress to a few bytes per row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

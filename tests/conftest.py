@@ -12,6 +12,12 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark():
     settings = {
         "spark.driver.memory": "2g",
+        # The tables are tiny, so quick planning and compiling matter more than fast code.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+        ),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and not on a whole hour, to show that no result depends on the zone.
