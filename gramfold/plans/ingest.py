@@ -37,10 +37,11 @@ def ingest_corpus(
     file_format: str = "sequence",
     strict: bool = False,
 ) -> DataFrame:
-    """Convert a raw corpus to Parquet in one pass without a shuffle, and return the valid rows.
+    """Convert a raw corpus to a typed table, in one pass and without a shuffle.
 
-    They lie in ``output/status=valid``. The quarantine, ``output/status=rejected``, has the other
-    lines and their reason. With ``strict``, a count that is not a number fails the job.
+    Returns the valid rows, which lie in ``output/status=valid``. The quarantine,
+    ``output/status=rejected``, has the other lines and their reason. With ``strict``, a count
+    that is not a number fails the job.
     """
     require_absent(spark, output)
     parsed = parse_ngrams(read_corpus_lines(spark, corpus, file_format))
@@ -53,7 +54,10 @@ def ingest_corpus(
 def validate_corpus(
     spark: SparkSession, corpus: str, output: str, file_format: str = "text"
 ) -> DataFrame:
-    """Write and return the distinct lines a build would reject: ``(line, reason, n_lines)``."""
+    """List the lines of a raw corpus that a build would reject.
+
+    Writes and returns ``(line, reason, n_lines)``, with one row per distinct line.
+    """
     require_absent(spark, output)
     faulty = rejected(parse_ngrams(read_corpus_lines(spark, corpus, file_format)))
     return save_table(faulty.groupBy("line", "reason").agg(*named(n_lines="count(*)")), output)
@@ -62,7 +66,7 @@ def validate_corpus(
 def load_model(
     spark: SparkSession, model_lines: str, output: str, quarantine: str | None = None
 ) -> DataFrame:
-    """Load model text into a table with one probability per trigram, and return it."""
+    """Load model text into a table with one probability per trigram."""
     quarantine = quarantine_path(output, quarantine)
     require_absent(spark, output, quarantine)
     rows = set_rejects_aside(parse_model_lines(read_lines(spark, model_lines)), quarantine)

@@ -44,9 +44,10 @@ def build_model(
     n_total: int | None = None,
     file_format: str = "sequence",
 ) -> DataFrame:
-    """Finish the build in ``folder`` and return the stored ``(w1, w2, w3, r0, r1, r, p)``.
+    """Build the model as a table, or finish a build that was interrupted.
 
-    With saved counts the corpus is not opened, and after a success nothing is written.
+    With saved counts the corpus is not opened, and after a success nothing is written. Returns
+    the stored ``(w1, w2, w3, r0, r1, r, p)``.
     """
     counts = checkpoint_counts(spark, corpus, folder, stop_words, seed, file_format)
     store = TableStore(spark, folder)

@@ -108,8 +108,9 @@ def build_sorted_model(
     file_format: str = "sequence",
     single_file: bool = True,
 ) -> str:
-    """Run the three stages into folders of their own under ``output``, and return the last one.
+    """Turn raw n-gram records into ordered model text, by running all three stages.
 
+    Each stage writes a folder of its own under ``output``, and the last of them is returned.
     Raises ``StageFailed`` at the first stage that fails.
     """
     require_absent(spark, output)

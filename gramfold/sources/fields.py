@@ -20,10 +20,14 @@ def evaluated_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
 
 
 def split_line(lines: DataFrame, keep_trailing_words: bool = False) -> DataFrame:
-    """Add the arrays ``_fields`` and ``_words``."""
-    fields = evaluated_once(lines, "_fields", r"split(trim(TRAILING '\t' FROM line), '\t')")
-    words = "_fields[0]" if keep_trailing_words else "rtrim(_fields[0])"
-    return evaluated_once(fields, "_words", f"split({words}, ' ')")
+    """Add the arrays ``_words`` and ``_fields``.
+
+    The words come first, so that a later filter on them drops lines before the rest is split.
+    """
+    gram = r"substring_index(line, '\t', 1)"
+    gram = gram if keep_trailing_words else f"rtrim({gram})"
+    with_words = evaluated_once(lines, "_words", f"split({gram}, ' ')")
+    return evaluated_once(with_words, "_fields", r"split(trim(TRAILING '\t' FROM line), '\t')")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -3,6 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gramfold.scale.ordering import number_rows
+from gramfold.session import overridden
+
+# Files are numbered with five digits. With more of them, name order would not be their order.
+MAX_FILES = 100_000
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 _BYTE_ORDER_MARK = "CAST(X'EFBBBF' AS STRING)"
 _STARTS_FILE = "monotonically_increasing_id() = shiftleft(CAST(spark_partition_id() AS BIGINT), 33)"
@@ -32,4 +40,7 @@ def write_lines(lines: DataFrame, folder: str, *, to_be_joined: bool = False) ->
     is_first = "monotonically_increasing_id() = 0" if to_be_joined else _STARTS_FILE
     needs_mark = f"{is_first} AND startswith(line, {_BYTE_ORDER_MARK})"
     guarded = lines.selectExpr(f"if({needs_mark}, concat({_BYTE_ORDER_MARK}, line), line)")
-    guarded.write.option("maxRecordsPerFile", 0).text(str(folder))
+    spark = lines.sparkSession
+    capped = [key for key in _PARTITION_SETTINGS if int(spark.conf.get(key, None) or 0) > MAX_FILES]
+    with overridden(spark, dict.fromkeys(capped, str(MAX_FILES))):
+        guarded.write.option("maxRecordsPerFile", 0).text(str(folder))

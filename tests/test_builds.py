@@ -1,4 +1,4 @@
-"""The folder-to-folder jobs and the command line. The raw lines are made up for these tests."""
+"""The folder-to-folder jobs. The raw lines are made up for these tests."""
 
 import random
 from pathlib import Path
@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from gramfold import cli
 from gramfold.plans import export, ingest, resumable, text_stages
 from gramfold.plans.settings import SettingsMismatch
 from gramfold.sources.model_lines import read_ordered_model
 from gramfold.sources.store import TableStore
 from tests import brute_force
 from tests.comparison import assert_same_rows
+from tests.test_cli import run
 
 STOP = ["the"]
 _WORDS = ["a", "b", "", "the", "\U00010400", "\N{FULLWIDTH LATIN SMALL LETTER A}"]
@@ -170,10 +170,6 @@ def test_counts_that_were_never_committed_are_made_again(spark, sequence_corpus,
     assert_same_rows(model.drop("r0", "r1"), brute_force.model(ROWS, STOP))
 
 
-def run(command):
-    return cli.main(command.split())
-
-
 def test_stages_run_one_by_one_from_the_command_line(spark, text_corpus, tmp_path):
     (tmp_path / "stop.txt").write_text("the\n\n")
     corpus = f"--corpus {text_corpus} --file-format text --stop-words {tmp_path}/stop.txt"
@@ -182,15 +178,3 @@ def test_stages_run_one_by_one_from_the_command_line(spark, text_corpus, tmp_pat
     lines = f"--model-lines {tmp_path}/2 --allow-empty-last-word"
     assert run(f"sort {lines} --output {tmp_path}/3") == 0
     assert_same_rows(written_file(tmp_path / "3"), expected_file())
-
-
-def test_the_command_line_reports_a_failed_build(spark, tmp_path, capsys):
-    assert run(f"build --corpus {tmp_path}/gone --output {tmp_path}/out --stop-words hebrew") == 1
-    assert "the count stage failed" in capsys.readouterr().err
-
-
-def test_the_command_line_runs_a_ready_made_job(spark, odd_dir, tmp_path):
-    paths = f"--data-dir {odd_dir} --result {tmp_path}/rows --output {tmp_path}/halves"
-    assert run(f"query --name assign_folds {paths}") == 0
-    halves = [spark.read.parquet(f"{tmp_path}/halves/fold={fold}").count() for fold in (0, 1)]
-    assert min(halves) > 0 and sum(halves) == spark.read.parquet(f"{tmp_path}/rows").count()

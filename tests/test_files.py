@@ -3,7 +3,6 @@ import gzip
 import pytest
 
 from gramfold.session import overridden
-from gramfold.sources import store as store_module
 from gramfold.sources.sequence_files import read_sequence_files
 from gramfold.sources.single_file import write_single_file
 from gramfold.sources.store import TableStore
@@ -53,6 +52,14 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, as_if_large
     assert_same_rows(numbered.drop("file_name"), enumerate(TEXTS, 1))
 
 
+def test_a_sort_never_makes_more_files_than_their_names_can_order(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    monkeypatch.setattr("gramfold.sources.text.MAX_FILES", 2)
+    write_lines(ordered_lines(spark), tmp_path / "out")
+    assert len(list(tmp_path.glob("out/part-*"))) == 2
+
+
 @pytest.fixture
 def splicing_file_system(spark):
     """Hadoop's raw local file system offers the same concat operation as HDFS."""
@@ -97,7 +104,7 @@ def test_of_two_writers_only_the_first_commits(spark, tmp_path):
 
 
 def test_appended_pieces_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_FACTOR", 2)
+    monkeypatch.setattr("gramfold.sources.store.MERGE_FACTOR", 2)
     store, n_pieces = TableStore(spark, tmp_path), []
     for number in range(1, 8):
         with store.change() as draft:

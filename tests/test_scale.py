@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gramfold.scale.components import connected_components
-from gramfold.scale.joins import lookup_join, repeated_lookup, with_totals
+from gramfold.scale.joins import indexed, lookup_join, repeated_lookup, with_totals
 from gramfold.scale.ordering import number_rows, running_sum, top_k
 from gramfold.scale.scratch import materialize, scratch_path, scratch_scope
 from gramfold.scale.sizes import input_bytes, is_small, stored_unless_small
@@ -62,6 +62,14 @@ def test_repeated_lookup_shuffles_only_the_table(spark, skewed, table, as_if_lar
         assert_same_rows(joined, rows_of(skewed.join(table, "key")))
 
 
+def test_an_indexed_table_answers_changing_rows(skewed, table, as_if_large):
+    with indexed(table, ["key"]) as with_table:
+        passes = [skewed, skewed.selectExpr("key + 1 AS key", "id")]
+        results = [with_table(rows) for rows in passes]
+    for rows, result in zip(passes, results):
+        assert_same_rows(result, rows_of(rows.join(table, "key", "left")))
+
+
 def test_a_summary_of_a_large_table_is_small_only_once_measured(spark, table):
     summary = table.groupBy(F.expr("key % 5 AS key")).count()
     with overridden(spark, {THRESHOLD: "100k"}):
