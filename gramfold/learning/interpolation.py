@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gramfold.functions.aggregates import named
+from gramfold.functions.aggregates import named, sums
 from gramfold.operators.counts import text_counts
 from gramfold.operators.evaluation import with_order_estimates
 from gramfold.scale.scratch import materialize
@@ -21,9 +21,9 @@ def _double_array(values: list[float]) -> str:
 
 
 def _estimates(counts: DataFrame, sentences: DataFrame) -> DataFrame:
-    """The ``bucket`` and the estimates ``f3`` to ``f0`` of each distinct held-out trigram."""
+    """How many held-out positions have each ``bucket`` and estimates ``f3`` to ``f0``."""
     tests = stored_unless_small(text_counts(sentences), "tests")
-    return with_order_estimates(tests, counts).selectExpr(
+    estimates = with_order_estimates(tests, counts).selectExpr(
         "coalesce(length(CAST(in_context AS STRING)), 0) AS bucket",
         "n_positions",
         "f3",
@@ -31,6 +31,7 @@ def _estimates(counts: DataFrame, sentences: DataFrame) -> DataFrame:
         "r_word / greatest(corpus.size, 1) AS f1",
         "1 / (corpus.n_words + 1) AS f0",
     )
+    return estimates.groupBy("bucket", *(f"f{o}" for o in _ORDERS)).agg(*sums("n_positions"))
 
 
 def interpolation_weights(

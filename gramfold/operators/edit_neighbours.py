@@ -8,6 +8,8 @@ the patterns therefore meets only true pairs, however many words the context has
 
 from pyspark.sql import DataFrame
 
+from gramfold.scale.scratch import materialize
+from gramfold.scale.sizes import spread
 from gramfold.schemas import CONTEXT, TRIGRAM
 
 # A pattern is hashed as the chunk around its wildcard plus a hash of the rest of the word,
@@ -33,27 +35,35 @@ def _patterns(trigrams: DataFrame) -> DataFrame:
     return wildcards.selectExpr("id", pattern)
 
 
+def _links(trigrams: DataFrame) -> DataFrame:
+    """``(id, other_id)``, in both directions, for the different trigrams that share a pattern.
+
+    A pattern has at most one word per character of the alphabet, so none can be hot. Nearly all
+    have a single word; one sort drops those, and only the few others are joined.
+    """
+    is_shared = "min(id) OVER (PARTITION BY pattern) != max(id) OVER (PARTITION BY pattern)"
+    marked = _patterns(spread(trigrams)).selectExpr("*", f"{is_shared} AS shared")
+    shared = materialize(marked.where("shared").drop("shared"), "patterns")
+    pairs = shared.join(shared.toDF("other_id", "pattern"), "pattern").where("id != other_id")
+    return pairs.drop("pattern").distinct()
+
+
 def join_one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pair the rows of two stored tables, each with one row per trigram and no empty ``w3``.
 
     The result has the columns of ``left``, and those of ``right`` but for the context with the
-    prefix ``other_``. Only hashes pass through the large join; the words are fetched afterwards
+    prefix ``other_``. Only hashes pass through the large shuffle; the words are fetched afterwards
     and compared once more, so a hash collision cannot add a pair.
     """
     trigram_id = "xxhash64(w1, w2, w3) AS id"
-    ours, theirs = left.selectExpr("*", trigram_id), right.selectExpr("*", trigram_id)
-    # The planner's size estimate ignores the explosion into patterns and would broadcast them.
-    links = (
-        _patterns(ours)
-        .hint("merge")
-        .join(_patterns(theirs).toDF("other_id", "pattern"), "pattern")
-        .where("id != other_id")
-        .drop("pattern")
-        .distinct()
-    )
+    words = left.selectExpr(trigram_id, *TRIGRAM)
+    if right is not left:
+        words = words.union(right.selectExpr(trigram_id, *TRIGRAM))
+    theirs = right.selectExpr("*", trigram_id)
     renamed = {column: f"other_{column}" for column in theirs.columns if column not in CONTEXT}
     return (
-        links.join(ours, "id")
+        _links(words)
+        .join(left.selectExpr("*", trigram_id), "id")
         .join(theirs.withColumnsRenamed(renamed), ["other_id", *CONTEXT])
         .where("levenshtein(w3, other_w3, 1) = 1")
         .drop("id", "other_id")

@@ -8,7 +8,7 @@ from gramfold.operators.edit_neighbours import join_one_edit_apart
 from gramfold.scale.components import connected_components
 from gramfold.scale.joins import lookup_all, lookup_join, with_totals
 from gramfold.scale.scratch import materialize
-from gramfold.scale.sizes import spread, stored_unless_small
+from gramfold.scale.sizes import stored_unless_small
 from gramfold.schemas import CONTEXT, TRIGRAM
 
 SIDES = {side: [f"{side}_{word}" for word in TRIGRAM] for side in "ab"}
@@ -51,7 +51,7 @@ def _long_enough(trigrams: DataFrame, min_length: int) -> DataFrame:
 
 def find_spelling_variants(model: DataFrame, min_length: int = 3) -> DataFrame:
     """Every pair of continuations of one context that differ by one character, commoner first."""
-    words = spread(_long_enough(model, min_length).selectExpr(*TRIGRAM, "r", "p"))
+    words = _long_enough(model, min_length).selectExpr(*TRIGRAM, "r", "p")
     pairs = join_one_edit_apart(words, words)
     return pairs.where("r > other_r OR (r = other_r AND w3 < other_w3)").selectExpr(
         *CONTEXT,
@@ -82,8 +82,10 @@ def correct_spelling(
     doubtful = with_totals(
         stored_unless_small(written, "written"), common, (CONTEXT, {"top": "max(r)"})
     ).where(f"top DIV {int(factor)} > word_count")
+    doubtful = materialize(doubtful.drop("top"), "doubtful")
+    rivals = lookup_join(common, doubtful.selectExpr(*CONTEXT).distinct(), CONTEXT, "left_semi")
     best = (
-        join_one_edit_apart(materialize(doubtful.drop("top"), "doubtful"), common)
+        join_one_edit_apart(doubtful, stored_unless_small(rivals, "rivals"))
         .where(f"other_r DIV {int(factor)} > word_count")
         .groupBy(*TRIGRAM, "word_count")
         .agg(

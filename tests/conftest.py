@@ -4,6 +4,7 @@ import pytest
 
 from gramfold.session import create_session, overridden
 from tests import odd_tables
+from tests.plans import AS_IF_LARGE
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -30,13 +31,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make tiny tables take the ways of huge ones: no broadcasts, salted keys, many partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.gramfold.rowsPerSlice": "3",
-    }
-    with overridden(spark, settings):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,7 +1,14 @@
-"""Looking at the physical plan that Spark ran."""
+"""Steering the physical plan, and looking at the one that Spark ran."""
 
 from pyspark.sql import DataFrame
 
+# Tiny tables take the ways of huge ones: no broadcasts, salted keys, several partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.gramfold.rowsPerSlice": "3",
+}
+
 
 def final_plan(result: DataFrame) -> str:
     result.collect()

@@ -6,9 +6,9 @@ from hypothesis import strategies as st
 
 from gramfold import stop_lists
 from gramfold.operators import corpus, counts, estimation, prediction, smoothing, spelling
-from gramfold.queries.estimation import normalized_word_model
+from gramfold.queries.estimation import documents_to_model, normalized_word_model
 from gramfold.scale.scratch import materialize
-from gramfold.schemas import TABLES
+from gramfold.schemas import TABLES, TRIGRAM
 from gramfold.sources.tables import read_table
 from tests import brute_force, odd_tables
 from tests.comparison import assert_same_rows, rows_of
@@ -108,15 +108,15 @@ def test_words_sort_by_utf16_code_unit_and_probabilities_as_numbers(spark):
 @pytest.mark.parametrize("max_inline", [1, 100])
 def test_stop_words_match_whole_words_exactly(spark, monkeypatch, as_table, max_inline):
     monkeypatch.setattr(corpus, "MAX_INLINE_STOP_WORDS", max_inline)
-    dropped = ["the b c", "a the c", "a b the", '" a b']
+    dropped = ["the b c", "a the c", "a b the", '" a b', "a  b", "a b it's", "a b \\"]
     kept = ["The b c", "a b /", "a b the.", "a other c"]
-    rows = spark.createDataFrame([phrase.split() for phrase in dropped + kept], ["w1", "w2", "w3"])
-    words = ["the", '"', None, "the"]
+    rows = spark.createDataFrame([phrase.split(" ") for phrase in dropped + kept], TRIGRAM)
+    words = ["the", '"', None, "the", "", "it's", "\\"]
     stop_words = spark.createDataFrame([(w,) for w in words], "word string") if as_table else words
     assert sorted(phrases(corpus.drop_stopwords(rows, stop_words))) == kept
     flagged = corpus.match_stopwords(rows, stop_words).where(corpus.HAS_STOP_WORD)
     assert sorted(phrases(flagged)) == sorted(dropped)
-    assert corpus.drop_stopwords(rows, []).count() == 8
+    assert corpus.drop_stopwords(rows, []).count() == len(dropped + kept)
 
 
 def test_one_string_is_not_taken_for_a_list_of_letters(spark):
@@ -187,6 +187,11 @@ def test_normalized_model_equals_brute_force(spark, odd_dir):
     assert_same_rows(normalized_word_model(spark, odd_dir), expected)
 
 
+def test_model_from_documents_has_the_known_size(spark, small_dir):
+    model = documents_to_model(spark, small_dir)
+    assert model.selectExpr("count(*)", "sum(r)", "max(r)").first() == (41_464, 50_934, 119)
+
+
 def test_power_law_needs_two_classes_with_heldout_mass(spark):
     schema = "w1 string, w2 string, w3 string, r0 bigint, r1 bigint, r bigint"
     table = spark.createDataFrame([(*"abc", 3, 3, 6), (*"abd", 1, 0, 1)], schema)

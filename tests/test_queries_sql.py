@@ -1,43 +1,41 @@
 """Every job that has SQL beside it returns what that SQL says."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gramfold.queries.catalog import JOBS
+from gramfold.session import overridden
 from tests.comparison import assert_matches_sql
+from tests.plans import AS_IF_LARGE
 
-
-def _sql(name):
-    return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
+CASES = {
+    "book_tables": ("small_dir", {}),
+    "odd_rows_with_salted_joins": ("odd_dir", AS_IF_LARGE),
+    "empty_tables": ("empty_dir", {}),
+}
 
 
-each_job = pytest.mark.parametrize("name", [name for name in JOBS if _sql(name)])
+def sql_of(name):
+    return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
 
 
-@each_job
-def test_on_book_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), _sql(name), small_dir)
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark):
+    """Start the selected comparisons side by side; on tiny tables a job mostly waits for Spark."""
+    tables, settings = CASES[request.param]
+    data_dir = request.getfixturevalue(tables)
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), sql_of(name), data_dir)
 
-@each_job
-def test_on_odd_rows_with_salted_joins(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), _sql(name), odd_dir)
+    with overridden(spark, settings), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "deleted_estimation",
-        "corpus_total",
-        "stage_row_counts",
-        "corpus_quality_report",
-        "count_records_audit",
-        "unseen_trigram_probability",
-        "next_word_accuracy",
-        "monotone_class_probability",
-        "export_model",
-    ],
-)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), _sql(name), empty_dir)
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
