@@ -9,22 +9,19 @@ from gramfold.queries.inputs import Inputs
 def heldout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the held-out text the model can score, and why it misses the rest."""
     data = Inputs(spark, data_dir)
-    sentences = data.table("heldout_sentences")
-    return evaluation.coverage(data.model(), sentences, data.table("stop_words"))
+    return evaluation.coverage(data.model(), data.sentences(), data.table("stop_words"))
 
 
 def sentence_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The perplexity of each held-out sentence under the model mixed with its lower orders."""
     data = Inputs(spark, data_dir)
-    sentences = data.table("heldout_sentences")
-    return evaluation.sentence_perplexity(data.model(), sentences, data.table("stop_words"))
+    return evaluation.sentence_perplexity(data.model(), data.sentences(), data.table("stop_words"))
 
 
 def next_word_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether estimated probabilities predict held-out words better than raw counts do."""
     data = Inputs(spark, data_dir)
-    sentences = data.table("heldout_sentences")
-    return evaluation.next_word_accuracy(data.model(), sentences, data.table("stop_words"))
+    return evaluation.next_word_accuracy(data.model(), data.sentences(), data.table("stop_words"))
 
 
 def class_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

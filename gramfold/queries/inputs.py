@@ -9,6 +9,7 @@ from gramfold.operators.corpus import assign_folds, drop_stopwords, valid_rows
 from gramfold.operators.counts import total_counts, trigram_counts
 from gramfold.operators.estimation import estimate
 from gramfold.scale.scratch import materialize, scratch_path
+from gramfold.scale.sizes import spread
 from gramfold.sources.fields import accepted
 from gramfold.sources.model_lines import model_from_lines, parse_model_lines
 from gramfold.sources.ngram_lines import drop_malformed, parse_ngrams
@@ -47,6 +48,10 @@ class Inputs:
     def kept_lines(self) -> DataFrame:
         return drop_stopwords(self.valid_lines(), self.table("stop_words"))
 
+    def sentences(self) -> DataFrame:
+        """The held-out text, spread out for tokenising."""
+        return spread(self.table("heldout_sentences"))
+
     def counts(self) -> DataFrame:
         """The stored count table of the kept rows, per fold and in total."""
         return materialize(trigram_counts(self.folded_rows()), "counts")

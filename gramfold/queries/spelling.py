@@ -21,7 +21,7 @@ def find_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def correct_sentence_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections for held-out words that have a far commoner near spelling in their context."""
     data = Inputs(spark, data_dir)
-    return spelling.correct_spelling(data.unfiltered_counts(), data.table("heldout_sentences"))
+    return spelling.correct_spelling(data.unfiltered_counts(), data.sentences())
 
 
 def variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:

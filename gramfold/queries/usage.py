@@ -59,7 +59,7 @@ def sketch_count_lookup(spark: SparkSession, data_dir: str, output: str | None =
     """Save a fixed-size sketch of the corpus, and look the held-out trigrams up in it."""
     data = Inputs(spark, data_dir)
     sketch = save_table(sketches.build_count_sketch(data.valid_rows()), destination(spark, output))
-    return sketches.estimate_counts(text_counts(data.table("heldout_sentences")), sketch)
+    return sketches.estimate_counts(text_counts(data.sentences()), sketch)
 
 
 def trigram_membership_filter(
@@ -68,5 +68,5 @@ def trigram_membership_filter(
     """Save a Bloom filter of the model's trigrams, and test the held-out trigrams with it."""
     data = Inputs(spark, data_dir)
     built = sketches.build_membership_filter(data.kept_rows())
-    asked = text_counts(data.table("heldout_sentences")).drop("n_positions")
+    asked = text_counts(data.sentences()).drop("n_positions")
     return sketches.check_membership(asked, save_table(built, destination(spark, output)))

@@ -74,14 +74,12 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, where any key may be hot, to a ``table`` with one or few rows per key.
 
-    ``how`` is left, inner, left_semi or left_anti. The sizes choose the way:
+    ``how`` is left, inner, left_semi or left_anti. A table that passes
+    ``is_small(table, allowance)`` is broadcast. Otherwise both sides are shuffled with the hot
+    keys salted, and if the rows are small, hashes of their keys filter the table beforehand.
 
-    * a table that passes ``is_small(table, allowance)`` is broadcast;
-    * if only the rows are small, hashes of their keys filter the table before it is shuffled;
-    * otherwise both are shuffled, with the hot keys salted.
-
-    The last two read the keys of ``rows`` a second time. In a chain of joins, pass the cheap
-    start of the chain as ``keys_from``; it must hold every key that ``rows`` holds.
+    The second way reads the keys of ``rows`` once more. In a chain of joins, pass the cheap start
+    of the chain as ``keys_from``; it must hold every key that ``rows`` holds.
     """
     if is_small(table, allowance):
         return rows.join(F.broadcast(table), list(keys), how)
@@ -89,7 +87,7 @@ def lookup_join(
     if is_small(source):
         key_hash = F.xxhash64(*keys)
         wanted = F.broadcast(source.select(key_hash.alias("_wanted")).distinct())
-        return rows.join(table.join(wanted, key_hash == F.col("_wanted"), "semi"), list(keys), how)
+        table = table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
     hot = _HotKeys(source, keys)
     return hot.split(rows).join(hot.copy(table), hot.join_keys, how).drop("_slice")
 

@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from gramfold import cli
 from gramfold.plans import export, ingest, resumable, text_stages
 from gramfold.plans.settings import SettingsMismatch
 from gramfold.sources.model_lines import read_ordered_model
 from gramfold.sources.store import TableStore
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.test_cli import run
 
 STOP = ["the"]
 _WORDS = ["a", "b", "", "the", "\U00010400", "\N{FULLWIDTH LATIN SMALL LETTER A}"]
@@ -173,8 +173,10 @@ def test_counts_that_were_never_committed_are_made_again(spark, sequence_corpus,
 def test_stages_run_one_by_one_from_the_command_line(spark, text_corpus, tmp_path):
     (tmp_path / "stop.txt").write_text("the\n\n")
     corpus = f"--corpus {text_corpus} --file-format text --stop-words {tmp_path}/stop.txt"
-    assert run(f"count {corpus} --output {tmp_path}/1") == 0
-    assert run(f"estimate --count-records {tmp_path}/1 --output {tmp_path}/2") == 0
-    lines = f"--model-lines {tmp_path}/2 --allow-empty-last-word"
-    assert run(f"sort {lines} --output {tmp_path}/3") == 0
+    for command in (
+        f"count {corpus} --output {tmp_path}/1",
+        f"estimate --count-records {tmp_path}/1 --output {tmp_path}/2",
+        f"sort --model-lines {tmp_path}/2 --allow-empty-last-word --output {tmp_path}/3",
+    ):
+        assert cli.main(command.split()) == 0
     assert_same_rows(written_file(tmp_path / "3"), expected_file())

@@ -41,7 +41,7 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, table, how, way):
     with overridden(spark, {THRESHOLD: str(threshold[way]), "spark.gramfold.rowsPerSlice": "500"}):
         joined = lookup_join(skewed, table, ["key"], how)
         plan = final_plan(joined)
-    assert ("_wanted" in plan, "_slice" in plan) == (way == "filtered", way == "salted")
+    assert ("_wanted" in plan, "_slice" in plan) == (way == "filtered", way != "broadcast")
     assert_same_rows(joined, rows_of(skewed.join(table, "key", how)))
 
 
