@@ -94,7 +94,7 @@ def deleted_estimation(
     return estimate(counts, n_total).selectExpr(*TRIGRAM, "r", "p", "has_class")
 
 
-def sort_model(model: DataFrame) -> DataFrame:
+def sort_model(model: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
     """Order by context, then falling probability, then last word, as published files are.
 
     Words compare by UTF-16 code unit, so that JVM programs can search the files. The sort is by
@@ -104,4 +104,5 @@ def sort_model(model: DataFrame) -> DataFrame:
     def convert(rows: DataFrame, function: str) -> DataFrame:
         return rows.withColumns({w: F.expr(f"{function}({w}, 'UTF-16BE')") for w in TRIGRAM})
 
-    return convert(convert(model, "encode").orderBy("w1", "w2", F.desc("p"), "w3"), "decode")
+    ordered = convert(model, "encode").orderBy("w1", "w2", F.desc("p"), "w3", *then_by)
+    return convert(ordered, "decode")

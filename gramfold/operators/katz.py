@@ -82,8 +82,8 @@ def katz_model(counts: DataFrame, max_discounted: int = 5) -> DataFrame:
     words = materialize(_shorter_grams(counts.select(*TRIGRAM, "r").union(once_each), 1), "words")
     pairs = materialize(_shorter_grams(counts, 2), "pairs")
 
-    n_words = words.selectExpr("sum(r)").first()[0]
-    unigrams = words.selectExpr("w1", f"r / {n_words} AS p")
+    size = words.selectExpr("sum(r)").first()[0]
+    unigrams = words.selectExpr("w1", f"r / {size} AS p")
     bigrams = materialize(_discounted(pairs, ["w1"], max_discounted), "bigrams")
     trigrams = materialize(_discounted(counts, CONTEXT, max_discounted), "trigrams")
     orders = [
@@ -91,7 +91,7 @@ def katz_model(counts: DataFrame, max_discounted: int = 5) -> DataFrame:
         bigrams.join(_backoff_weights(trigrams, bigrams, CONTEXT), CONTEXT, "left"),
         trigrams,
     ]
-    first, *others = (g.selectExpr(f"{n} AS gram_order", "*") for n, g in enumerate(orders, 1))
-    for grams in others:
-        first = first.unionByName(grams, allowMissingColumns=True)
-    return first.selectExpr("gram_order", *TRIGRAM, "p", "backoff")
+    model, *higher = (g.selectExpr(f"{n} AS gram_order", "*") for n, g in enumerate(orders, 1))
+    for grams in higher:
+        model = model.unionByName(grams, allowMissingColumns=True)
+    return model.selectExpr("gram_order", *TRIGRAM, "p", "backoff")

@@ -78,7 +78,7 @@ def correct_spelling(
     common = counts.where(f"r >= {int(factor)} AND w3 != ''").selectExpr(*TRIGRAM, "r")
     written = positions.selectExpr(*TRIGRAM).distinct().join(counts, TRIGRAM, "left")
     written = written.selectExpr(*TRIGRAM, "coalesce(r, 0) AS word_count")
-    # Most words are too common for anything in their context to replace them.
+    # Only a word that is outnumbered enough in its context can have a suggestion at all.
     doubtful = with_totals(
         stored_unless_small(written, "written"), common, (CONTEXT, {"top": "max(r)"})
     ).where(f"top DIV {int(factor)} > word_count")

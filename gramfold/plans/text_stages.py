@@ -94,7 +94,9 @@ def sort_stage(
     quarantine = quarantine_path(output, quarantine)
     require_absent(spark, output, quarantine)
     parsed = parse_model_lines(read_lines(spark, model_lines), allow_empty_last_word)
-    ordered = sort_model(set_rejects_aside(parsed, quarantine))
+    # Rows with equal keys all go to one task, so copies of a line are told apart by their source.
+    rows = set_rejects_aside(parsed, quarantine).withColumn("source", F.spark_partition_id())
+    ordered = sort_model(rows, then_by=["p_text", "source"])
     write_model_lines(ordered.select(model_line("p_text")), output, single_file)
 
 

@@ -13,7 +13,7 @@ from gramfold.schemas import TRIGRAM
 from gramfold.sources.fields import rejected
 from gramfold.sources.ngram_lines import drop_malformed, parse_ngrams
 from gramfold.sources.store import Draft, TableStore
-from gramfold.streaming.runner import stream_into_store
+from gramfold.streaming.runner import once_each, stream_into_store
 
 
 def count_lines(
@@ -74,7 +74,7 @@ def refresh_model(
         with store.change(**settings) as first:
             publish(count_corpus(base_corpus, stop_words, seed), first)
     records = deliveries.selectExpr("record_id", *TRIGRAM, "year", "occurrences")
-    return stream_into_store(records.dropDuplicates(["record_id"]), folder, add, interval)
+    return stream_into_store(once_each(records, "record_id"), folder, add, interval)
 
 
 def current_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from gramfold.functions.aggregates import named, sums
 from gramfold.functions.time import utc_hour
 from gramfold.operators.corpus import IS_VALID
 from gramfold.sources.store import Draft, TableStore
-from gramfold.streaming.runner import stream_into_store
+from gramfold.streaming.runner import once_each, stream_into_store
 
 _FIGURES = {
     "n_records": "1L",
@@ -38,7 +38,7 @@ def monitor_deliveries(
         utc_hour("counted_at").alias("hour_start"),
         *named(library="coalesce(library, 'unknown')", **_FIGURES),
     )
-    return stream_into_store(records.dropDuplicates(["record_id"]), folder, add, interval)
+    return stream_into_store(once_each(records, "record_id"), folder, add, interval)
 
 
 def hourly_figures(spark: SparkSession, folder: str) -> DataFrame:

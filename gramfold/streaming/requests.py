@@ -15,7 +15,7 @@ from gramfold.scale.joins import lookup_join
 from gramfold.scale.ordering import top_k
 from gramfold.schemas import CONTEXT
 from gramfold.sources.store import Draft, TableStore
-from gramfold.streaming.runner import stream_into_store
+from gramfold.streaming.runner import once_each, stream_into_store
 
 _DAY = ["request_date"]
 
@@ -36,7 +36,7 @@ def serve_requests(
         draft.append("answers", answer_requests(draft.read("best"), batch))
 
     _save_once(folder, "best", best_answers(model))
-    asked = requests.selectExpr("request_id", *CONTEXT).dropDuplicates(["request_id"])
+    asked = once_each(requests.selectExpr("request_id", *CONTEXT), "request_id")
     return stream_into_store(asked, folder, answer, interval)
 
 
@@ -71,7 +71,7 @@ def track_misses(
     _save_once(folder, "usable_contexts", model.where("p > 0").selectExpr(*CONTEXT).distinct())
     complete = requests.dropna(subset=["requested_at", *CONTEXT])
     dated = complete.select("request_id", utc_date("requested_at").alias(*_DAY), *CONTEXT)
-    return stream_into_store(dated.dropDuplicates(["request_id"]), folder, update, interval)
+    return stream_into_store(once_each(dated, "request_id"), folder, update, interval)
 
 
 def daily_misses(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""What all the streaming jobs share: file sources and a sink that applies each batch once."""
+"""What the streaming jobs share: file sources, de-duplication and an exactly-once sink."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,6 +45,21 @@ def arriving_lines(spark: SparkSession, inbox: str, batch_bytes: int = _BATCH_BY
     return arriving_rows(spark, inbox, "line string", "text", batch_bytes)
 
 
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on only the first copy of each ``key``, however late others come.
+
+    Spark's streaming de-duplication has no map-side step, so a flood of copies of one record would
+    all be shuffled to one task. Each Arrow batch is therefore thinned out first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(keys.unique(), keys))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def stream_into_store(
     stream: DataFrame,
     folder: str,

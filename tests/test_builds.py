@@ -124,6 +124,14 @@ def test_sort_stage_keeps_repeats_and_the_text_of_p(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "bad")), [("a b c\tNaN", "bad_probability")])
 
 
+def test_copies_of_one_line_are_sorted_by_several_tasks(spark, tmp_path, as_if_large):
+    copies = spark.range(800, numPartitions=8).selectExpr(r"'a b c\t0.5'")
+    copies.write.text(str(tmp_path / "in"))
+    text_stages.sort_stage(spark, tmp_path / "in", tmp_path / "out", single_file=False)
+    assert text_of(tmp_path / "out") == "a b c\t0.5\n" * 800
+    assert max(len(shard.read_text().splitlines()) for shard in tmp_path.glob("out/part-*")) <= 400
+
+
 def test_export_reports_what_it_leaves_out_and_loads_back(spark, tmp_path):
     good = [("", "b", "c", 1 / 3), ("a", "b", '"', 0.0)]
     unfit = [("a", "b", "", 0.5), ("a b", "c", "d", 0.5), ("a", "b\n", "c", 0.5)]

@@ -99,6 +99,15 @@ def test_every_odd_word_gets_a_vector_even_with_more_dimensions_than_words(spark
     assert np.isfinite(list(found.values())).all()
 
 
+def test_spelling_variants_get_nearer_vectors_than_other_words(spark, medium_dir):
+    vectors = dict(learning.word_vectors(spark, medium_dir).collect())
+    sql = "SELECT DISTINCT a_w3, b_w3 FROM variant_pairs WHERE a_w3 != b_w3"
+    pairs = [pair for pair in select(medium_dir, sql) if set(pair) <= vectors.keys()]
+    ours, theirs = (np.array([vectors[word] for word in side]) for side in zip(*pairs))
+    cosines = ours @ theirs.T
+    assert (cosines.diagonal()[:, None] > cosines).mean() >= 0.8
+
+
 def test_misspelling_classifier_ranks_errors_first_without_test_labels(spark, medium_dir, tmp_path):
     found = learning.misspelling_classifier(spark, medium_dir, tmp_path).collect()
     verdicts = dict(select(medium_dir, "SELECT pair_id, verdict FROM variant_pairs"))
