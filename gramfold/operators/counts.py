@@ -1,5 +1,6 @@
 """Counting trigrams, and counting the counts."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -48,8 +49,11 @@ def combine_counts(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy(*TRIGRAM).agg(*sums(*(c for c in pieces.columns if c not in TRIGRAM)))
 
 
-def add_counts(counts: DataFrame, increment: DataFrame) -> DataFrame:
-    """Add two count tables. If the increment is small, only the trigrams it has are shuffled."""
+def add_counts(counts: DataFrame, *increments: DataFrame) -> DataFrame:
+    """Add count tables. If the increments are small, only the trigrams they have are shuffled."""
+    if not increments:
+        return counts
+    increment = functools.reduce(DataFrame.unionByName, increments)
     if not is_small(increment):
         return combine_counts(counts.unionByName(increment))
     changed = F.broadcast(increment.selectExpr(*TRIGRAM))

@@ -78,8 +78,8 @@ def katz_model(counts: DataFrame, max_discounted: int = 5) -> DataFrame:
     """
     counts = counts.where(F.expr("'' NOT IN (w1, w2, w3)") & ~holds_separator(*TRIGRAM))
     special = small_table(counts.sparkSession, "w string", [SPECIAL_WORDS])
-    once_each = special.selectExpr(*(f"w AS {w}" for w in TRIGRAM), "1L AS r")
-    words = materialize(_shorter_grams(counts.select(*TRIGRAM, "r").union(once_each), 1), "words")
+    seen_once = special.selectExpr(*(f"w AS {w}" for w in TRIGRAM), "1L AS r")
+    words = materialize(_shorter_grams(counts.select(*TRIGRAM, "r").union(seen_once), 1), "words")
     pairs = materialize(_shorter_grams(counts, 2), "pairs")
 
     size = words.selectExpr("sum(r)").first()[0]

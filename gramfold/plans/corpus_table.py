@@ -8,6 +8,7 @@ from gramfold.operators.corpus import valid_rows
 from gramfold.scale.joins import lookup_join
 from gramfold.scale.ordering import top_k
 from gramfold.scale.scratch import materialize
+from gramfold.scale.sizes import stored_unless_small
 from gramfold.schemas import TRIGRAM
 from gramfold.sources.store import TableStore, Version
 
@@ -50,31 +51,39 @@ class CorpusTable:
                 return
         checked = corrections.selectExpr("*", f"{_FAULT} AS reason")
         rivals = checked.where("reason IS NULL").drop("reason")
+        rivals = rivals.selectExpr("*", f"{saved.number + 1} AS version")
         if "winners" in saved:
             rivals = rivals.unionByName(saved.read("winners"))
         latest = top_k(rivals, _KEY, [F.desc("issued_at"), F.desc("correction_id")], 1)
-        with self._store.change(compacted=False) as draft:
+        with self._store.change(corrected_in=saved.number + 1) as draft:
             draft.replace("winners", latest.drop("rank"))
             draft.append("rejected", checked.where("reason IS NOT NULL"))
             draft.append("applied_ids", corrections.select("correction_id"))
 
     def compact(self) -> None:
         """Rewrite the rows with all corrections in place, so that reading needs no join."""
-        if not self._store.current().notes.get("compacted", True):
-            with self._store.change(compacted=True) as draft:
-                draft.replace("rows", _corrected(draft))
+        saved = self._store.current()
+        if _has_pending(saved):
+            with self._store.change(compacted_in=saved.number + 1) as draft:
+                draft.replace("rows", _corrected(saved))
 
     def read(self) -> DataFrame:
         """The corrected corpus. ``correction_id`` is null for a row that nobody has changed."""
         saved = self._store.current()
-        return saved.read("rows") if saved.notes.get("compacted", True) else _corrected(saved)
+        return _corrected(saved) if _has_pending(saved) else saved.read("rows")
 
     def rejected(self) -> DataFrame:
         """The quarantined corrections, with their ``reason``."""
         return self._store.current().read("rejected")
 
 
+def _has_pending(saved: Version) -> bool:
+    return saved.notes.get("corrected_in", 0) > saved.notes.get("compacted_in", 0)
+
+
 def _corrected(saved: Version) -> DataFrame:
-    rows, winners = saved.read("rows"), saved.read("winners")
-    untouched = lookup_join(rows, winners.selectExpr(*_KEY), _KEY, "left_anti")
+    """The stored rows with the winners that came since the last compaction."""
+    pending = saved.read("winners").where(f"version > {saved.notes.get('compacted_in', 0)}")
+    rows, winners = saved.read("rows"), stored_unless_small(pending, "pending")
+    untouched = rows.join(winners, _KEY, "left_anti")
     return untouched.unionByName(winners.where("kind = 'set'").selectExpr(*rows.columns))

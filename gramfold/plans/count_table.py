@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gramfold.functions.draws import DEFAULT_SEED
 from gramfold.operators.corpus import StopWords, invalid_rows
-from gramfold.operators.counts import combine_counts
+from gramfold.operators.counts import add_counts, combine_counts
 from gramfold.operators.estimation import count_corpus
 from gramfold.plans.settings import counting_settings, require_settings
 from gramfold.scale.joins import lookup_join
@@ -55,7 +55,7 @@ class CountTable:
     def read(self) -> DataFrame:
         """One row per trigram, with the part of ``r`` that was ``added`` and its ``status``."""
         status = "CASE added WHEN 0 THEN 'unchanged' WHEN r THEN 'inserted' ELSE 'updated' END"
-        counts = combine_counts(self._store.current().read("counts"))
+        counts = add_counts(*self._store.current().read_pieces("counts"))
         return counts.selectExpr("*", f"{status} AS status")
 
     def rejected(self) -> DataFrame:

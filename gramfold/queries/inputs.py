@@ -23,6 +23,8 @@ def destination(spark: SparkSession, output: str | None) -> str:
 
 @dataclass(frozen=True)
 class Inputs:
+    """One data folder. Nothing is remembered between calls: each method reads afresh."""
+
     spark: SparkSession
     data_dir: str
     seed: int = DEFAULT_SEED

@@ -63,6 +63,14 @@ class _HotKeys:
         return marked.selectExpr(*rows.columns, f"{slice_sql} AS _slice")
 
 
+def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    """Keys are recognised by their hash, which differs between, say, an int and an equal bigint."""
+    for key in keys:
+        ours, theirs = rows.schema[key].dataType, table.schema[key].dataType
+        if ours != theirs:
+            raise TypeError(f"the key {key} is {ours} in the rows but {theirs} in the table")
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -81,6 +89,7 @@ def lookup_join(
     The second way reads the keys of ``rows`` once more. In a chain of joins, pass the cheap start
     of the chain as ``keys_from``; it must hold every key that ``rows`` holds.
     """
+    _require_same_types(rows, table, keys)
     if is_small(table, allowance):
         return rows.join(F.broadcast(table), list(keys), how)
     source = rows if keys_from is None else keys_from
@@ -127,7 +136,12 @@ def repeated_lookup(
         return
     hot = _HotKeys(rows, keys)
     with _placed(hot.split(rows), hot.join_keys) as placed:
-        yield lambda table: placed.join(hot.copy(table), hot.join_keys, how).drop("_slice")
+
+        def join_table(table: DataFrame) -> DataFrame:
+            _require_same_types(rows, table, keys)
+            return placed.join(hot.copy(table), hot.join_keys, how).drop("_slice")
+
+        yield join_table
 
 
 @contextmanager

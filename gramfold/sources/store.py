@@ -36,9 +36,16 @@ class Version:
 
     def read(self, table: str) -> DataFrame:
         """All rows of all pieces of a table."""
+        return self._read(table, self._pieces(table))
+
+    def read_pieces(self, table: str) -> list[DataFrame]:
+        """The pieces of a table one by one, from the oldest, which is usually the largest."""
+        return [self._read(table, [piece]) for piece in self._pieces(table)]
+
+    def _pieces(self, table: str) -> list[dict[str, Any]]:
         if table not in self:
             raise FileNotFoundError(f"no table {table!r} has been saved in {self._root}")
-        return self._read(table, self.tables[table]["pieces"])
+        return self.tables[table]["pieces"]
 
     def _read(self, table: str, pieces: list[dict[str, Any]]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(self.tables[table]["schema"]))
@@ -59,7 +66,7 @@ class Draft(Version):
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Add ``rows`` as a new piece. ``combine`` shrinks pieces whenever they are merged."""
-        kept = list(self.tables[table]["pieces"]) if table in self else []
+        kept = self._pieces(table) if table in self else []
         merged, level = [], 0
         while len(peers := [p for p in kept if p["level"] == level]) >= MERGE_FACTOR - 1:
             kept = [piece for piece in kept if piece not in peers]

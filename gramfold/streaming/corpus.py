@@ -42,7 +42,7 @@ def count_lines(
 
 def current_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``count_lines`` keeps: ``(w1, w2, w3, r0, r1, r, n_lines)``."""
-    return combine_counts(TableStore(spark, folder).current().read("counts"))
+    return add_counts(*TableStore(spark, folder).current().read_pieces("counts"))
 
 
 def refresh_model(

@@ -14,7 +14,7 @@ from gramfold.scale.ordering import number_rows, running_sum, top_k
 from gramfold.scale.scratch import materialize, scratch_path, scratch_scope
 from gramfold.scale.sizes import input_bytes, is_small, stored_unless_small
 from gramfold.session import overridden
-from gramfold.sources.tables import small_table
+from gramfold.sources.tables import save_table, small_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.plans import final_plan
 
@@ -45,6 +45,11 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, table, how, way):
     assert_same_rows(joined, rows_of(skewed.join(table, "key", how)))
 
 
+def test_keys_of_different_types_are_refused_at_any_size(skewed, table):
+    with pytest.raises(TypeError, match="key"):
+        lookup_join(skewed, table.selectExpr("CAST(key AS INT) AS key"), ["key"])
+
+
 def test_a_hot_key_is_spread_even_when_its_rows_are_identical(spark, skewed, as_if_large):
     copies = skewed.select("key")
     settings = {"spark.sql.shuffle.partitions": "24", "spark.gramfold.rowsPerSlice": "250"}
@@ -116,6 +121,12 @@ def test_intermediate_tables_go_to_the_checkpoint_folder_and_end_with_their_scop
     assert not path.exists()
 
 
+def test_a_local_session_needs_no_checkpoint_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    local = SimpleNamespace(conf={}, sparkContext=spark.sparkContext)
+    assert save_table(spark.range(3), scratch_path(local, "numbers")).count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
