@@ -1,5 +1,8 @@
+"""The entry point for ``python -m gramfold`` and spark-submit."""
+
 import sys
 
 from gramfold.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

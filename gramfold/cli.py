@@ -213,7 +213,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if options.get("result"):
             require_absent(spark, options["result"])
         command(spark, **options)
-    except (FileExistsError, ValueError, text_stages.StageFailed) as error:
+    except (OSError, ValueError, text_stages.StageFailed) as error:
         print(f"gramfold: {error}", file=sys.stderr)
         return 1
     return 0

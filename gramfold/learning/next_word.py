@@ -75,6 +75,7 @@ def _shortlists(counts: DataFrame, folder: str, length: int) -> Ranker:
 
 def _candidates(ranker: Ranker, contexts: DataFrame) -> DataFrame:
     """The words on either shortlist of each distinct context, with their features."""
+    contexts = stored_unless_small(contexts, "contexts")
     by_context = lookup_join(contexts, ranker.after_context, CONTEXT, "inner")
     by_word = lookup_join(contexts, ranker.after_word, ["w2"], "inner")
     # A context has only its two shortlists here, so from now on all work on it can be local.

@@ -20,7 +20,7 @@ from gramfold.operators.word_graph import word_edges
 from gramfold.scale.joins import lookup_all, lookup_join, with_totals
 from gramfold.scale.ordering import running_sum, top_k
 from gramfold.scale.scratch import materialize
-from gramfold.scale.sizes import spread
+from gramfold.scale.sizes import spread, stored_unless_small
 
 # Likely partners share some of a word's this many commonest tokens.
 _SEED_TOKENS = 4
@@ -68,6 +68,7 @@ def similar_words(
     bars = last_seeds.selectExpr("id", f"similarity / {float(guarantee)}D AS bar")
     limits = _parities(postings).join(bars, "id", "left").fillna({"bar": float(min_similarity)})
     listed = lookup_join(postings.where(early_enough(floor)), materialize(limits, "limits"), ["id"])
+    listed = stored_unless_small(listed, "prefixes")
     probes = listed.where(f"{early_enough('bar')} AND n_shared / size >= bar")
     better = _pairs_within_reach(probes, listed)
     found = materialize(nearest(better.union(seeds.selectExpr(*_PAIR))), "neighbours")
@@ -83,11 +84,11 @@ def _postings(edges: DataFrame, words: DataFrame) -> DataFrame:
 
     ``remaining`` counts the word's tokens from this one to its commonest.
     """
-    held = lookup_join(edges, words, ["word"], "inner").selectExpr("*", "1L AS one")
+    held = stored_unless_small(lookup_join(edges, words, ["word"], "inner").drop("word"), "held")
     shared = with_totals(held, held, (["token"], {"holders": "count(*)"})).where("holders > 1")
-    ordered = running_sum(
-        shared.drop("word"), ["id"], [F.desc("holders"), "token"], "one", "remaining"
-    )
+    commonest_first = [F.desc("holders"), "token"]
+    ones = shared.selectExpr("*", "1L AS one")
+    ordered = running_sum(ones, ["id"], commonest_first, "one", "remaining")
     return ordered.selectExpr("id", "size", "token", "remaining")
 
 
@@ -130,6 +131,7 @@ def _likely_pairs(postings: DataFrame, k: int) -> DataFrame:
         .selectExpr("id", "size", f"explode(array(whole, {', '.join(signatures)})) AS signature")
         .where("signature IS NOT NULL")
     )
+    signed = stored_unless_small(signed, "signatures")
     smallest = top_k(signed, ["signature"], ["size", "id"], k + 1)
     partners = smallest.selectExpr("signature", "id AS other_id", "size AS other_size")
     return lookup_join(signed, partners, ["signature"], "inner").selectExpr(*_PAIR)
@@ -186,7 +188,7 @@ def _similarities(pairs: DataFrame, postings: DataFrame) -> DataFrame:
 
     ours, theirs = pieces("size"), pieces("other_size")
     sets = postings.groupBy("id", *named(piece=f"pmod(token, {ours})"))
-    sets = sets.agg(*named(tokens="collect_list(token)"))
+    sets = stored_unless_small(sets.agg(*named(tokens="collect_list(token)")), "sets")
     swapped = [*_PAIR[2:], *_PAIR[:2]]
     distinct_pairs = (
         pairs.where("id != other_id")

@@ -15,6 +15,7 @@ from gramfold.operators.corpus import with_decade
 from gramfold.operators.counts import total_counts
 from gramfold.scale.joins import lookup_all, lookup_join
 from gramfold.scale.scratch import materialize
+from gramfold.scale.sizes import stored_unless_small
 from gramfold.schemas import CONTEXT, TRIGRAM
 
 _TRIGRAM_HASH = "xxhash64(w1, w2, w3)"
@@ -109,7 +110,8 @@ def estimate_counts(trigrams: DataFrame, sketch: DataFrame) -> DataFrame:
     cells = {f"cell{row}": F.expr(sql) for row, sql in enumerate(_sketch_cells(depth, width))}
     counters = sketch.selectExpr("cell", "r")
     lookups = ((counters.toDF(cell, f"r_{cell}"), [cell]) for cell in cells)
-    found = lookup_all(_hashed(trigrams).withColumns(cells), *lookups)
+    asked = _hashed(stored_unless_small(trigrams, "asked"))
+    found = lookup_all(asked.withColumns(cells), *lookups)
     smallest = f"array_min(array({', '.join(f'coalesce(r_{cell}, 0)' for cell in cells)}))"
     return found.selectExpr(*trigrams.columns, f"{smallest} AS estimate")
 
@@ -139,6 +141,7 @@ def build_membership_filter(rows: DataFrame) -> DataFrame:
 def check_membership(trigrams: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     """Add ``maybe_known``, which is true for every trigram that went into the stored filter."""
     (n_blocks,) = bloom_filter.select("n_blocks").first() or (1,)
-    found = lookup_join(_filter_places(_hashed(trigrams), n_blocks), bloom_filter, ["block"])
+    asked = _hashed(stored_unless_small(trigrams, "asked"))
+    found = lookup_join(_filter_places(asked, n_blocks), bloom_filter, ["block"])
     all_set = " AND ".join(f"({word} & {word}_mask) != 0" for word in _FILTER_WORDS)
     return found.selectExpr(*trigrams.columns, f"coalesce({all_set}, false) AS maybe_known")

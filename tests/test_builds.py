@@ -106,6 +106,19 @@ def test_an_existing_output_is_refused_and_left_alone(spark, text_corpus, tmp_pa
     assert snapshot(tmp_path) == before
 
 
+def test_a_stage_does_not_start_from_the_remains_of_a_failed_one(spark, tmp_path):
+    (tmp_path / "counts/_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        text_stages.estimation_stage(spark, tmp_path / "counts", tmp_path / "out")
+
+
+def test_an_empty_corpus_gives_an_empty_model(spark, tmp_path):
+    corpus = tmp_path / "corpus.txt"
+    corpus.touch()
+    model = text_stages.build_sorted_model(spark, corpus, tmp_path / "out", [], file_format="text")
+    assert Path(model, "model.txt").read_text() == ""
+
+
 def test_estimation_stage_quarantines_and_sums_beyond_64_bits(spark, tmp_path):
     huge = 10**18 - 1
     lines = [f"1 A\t0 {huge}"] * 20 + ["1 B\ta b c", "1 B\ta b c", "2 B\ta b d", "1 b\tx y z"]
