@@ -134,3 +134,21 @@ def test_daily_misses(spark, feed, folder, odd_dir, published):
         for rank, context in enumerate(sorted(misses, key=lambda c: (-misses[c], c))[:4], 1)
     ]
     assert_same_rows(requests.daily_misses(spark, folder), expected)
+
+
+def test_a_running_stream_takes_a_flood_of_copies_once(spark, tmp_path, folder):
+    inbox, table = tmp_path / "inbox", "ngram_deliveries"
+    inbox.mkdir()
+    record = (7, "north", odd_tables.START, odd_tables.START, "a", "b", "c", 2000, 5, 1, 1)
+    odd_tables.write_table(inbox / "flood.parquet", table, [record] * 25_000)
+    stream = arriving_rows(spark, inbox, TABLES[table])
+    query = deliveries.monitor_deliveries(stream, folder, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    figures = deliveries.hourly_figures(spark, folder).drop("hour_start")
+    assert_same_rows(figures, [("north", 1, 0, 0, 5)])
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
