@@ -18,17 +18,21 @@ CHUNK_BYTES = 4 << 20
 _ROW_BYTES = 256
 
 
-def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut the rows into runs of at most ``limit`` bytes. A longer text is a run of its own."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    before = offsets_of(sizes + _ROW_BYTES)
-    start = 0
-    while start < len(texts):
+def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut a sequence into runs whose sizes sum to ``limit`` at most, or that are one item long."""
+    before, start = offsets_of(sizes), 0
+    while start < len(sizes):
         stop = max(start + 1, int(np.searchsorted(before, before[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
 
 
+def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut texts or lists into runs of at most ``limit`` bytes or items. None is ever split."""
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    return runs_within(length(column).fill_null(0).to_numpy() + _ROW_BYTES, limit)
+
+
 def chunked_udf(
     function: Callable[..., pa.Array | list], result: str, limit: int = CHUNK_BYTES
 ) -> Callable[..., Column]:

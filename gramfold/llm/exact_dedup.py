@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named
+from gramfold.llm.id_filter import FILTER_WORDS, flag_wanted
 from gramfold.llm.tables import store
 from gramfold.llm.words import WHITE_SPACE
 from gramfold.scale.joins import lookup_join
 
 PREFIX_BYTES = 64
-FILTER_WORDS = 1 << 21
 
 _VERDICT = ("keep_id", "group_size", "kept")
 
@@ -49,12 +49,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _judge(docs: DataFrame, columns: Sequence[str | Column], filter_words: int) -> DataFrame:
+    """Hash only the survivors in full. A row that is flagged needlessly turns out to be alone."""
     rows = docs.select(F.struct(*columns).alias("row"), "doc_id", "text")
-    flagged = _flag_survivors(rows, _survivors(docs), filter_words)
-    unique = flagged.where("NOT survives").selectExpr(
+    flagged = flag_wanted(rows, _survivors(docs), filter_words)
+    unique = flagged.where("NOT wanted").selectExpr(
         "row", "doc_id AS keep_id", "1L AS group_size", "true AS kept"
     )
-    return unique.unionByName(_group_by_full_hash(flagged.where("survives")))
+    return unique.unionByName(_group_by_full_hash(flagged.where("wanted")))
 
 
 def _survivors(docs: DataFrame) -> DataFrame:
@@ -73,19 +74,6 @@ def _in_shared_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     return store(lookup_join(rows, shared, keys, "left_semi"), "survivors")
 
 
-def _flag_survivors(rows: DataFrame, survivors: DataFrame, filter_words: int) -> DataFrame:
-    """Add ``survives`` where the rows are read, so that the others are neither hashed nor moved.
-
-    The ids travel as a hashed bit set of at most ``filter_words`` 64-bit words. A row that it
-    flags by mistake is hashed in full and found to be alone, so a crowded set costs only time.
-    """
-    word = F.expr(f"pmod(shiftright(xxhash64(doc_id), 6), {int(filter_words)})")
-    bit = "shiftleft(1L, CAST(xxhash64(doc_id) & 63 AS INT))"
-    bit_set = survivors.groupBy(word.alias("word")).agg(*named(bits=f"bit_or({bit})"))
-    joined = rows.withColumn("word", word).join(F.broadcast(bit_set), "word", "left")
-    return joined.selectExpr(*rows.columns, f"(coalesce(bits, 0) & {bit}) != 0 AS survives")
-
-
 def _group_by_full_hash(rows: DataFrame) -> DataFrame:
     rank = F.struct(
         (-F.coalesce(F.length("text"), F.lit(0))).alias("shortness"),
