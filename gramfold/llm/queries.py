@@ -14,14 +14,19 @@ from gramfold.llm.boosting import Forest
 from gramfold.llm.byte_bpe import ByteBpe, encode_documents
 from gramfold.llm.decontamination import find_contamination
 from gramfold.llm.exact_dedup import mark_exact_duplicates, normalized
+from gramfold.llm.likelihood import score_documents
+from gramfold.llm.near_dedup import mark_near_duplicates
 from gramfold.llm.piece_models import tokenizer_file
 from gramfold.llm.pii import CORE_RECOGNIZERS, find_personal_data
 from gramfold.llm.quality import fit_quality_model, score_quality
 from gramfold.llm.sharding import assign_shards, even_layout, place
+from gramfold.llm.site_templates import extract_main_text
+from gramfold.llm.substring_dedup import remove_repeated_passages
 from gramfold.llm.tables import read_table
 from gramfold.scale.sizes import spread
 
 BPE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 SHARDS = 16
 
 
@@ -34,6 +39,13 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has too, and those passages."""
+    cut = remove_repeated_passages(spread(_documents(spark, data_dir)))
+    sources = F.array_sort(F.array_distinct("passages.source_id")).alias("source_ids")
+    return cut.select("doc_id", "text", "n_removed_words", sources, "passages")
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of it that stays and the size and digest of its group."""
     digest = F.sha2(normalized(F.col("text")), 256).alias("text_sha256")
@@ -41,6 +53,24 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def lattice_likelihood(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's log probability. The baseline does not count the ``held_out`` fifth."""
+    held_out = _in_fold(1, folds=5)
+    model_path = tokenizer_file(PIECE_VOCABULARY, tokenizer_dir)
+    scored = score_documents(spread(_documents(spark, data_dir)), model_path, training=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.drop("doc_id").columns)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(spread(pages)).selectExpr(
+        "page_id", "url", "text", "CAST(length(text) AS BIGINT) AS n_chars", "n_template_subtrees"
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans as ``kind:start:end``, with counts and a digest of the core kinds."""
 
@@ -83,6 +113,11 @@ def _id_digests(id_lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the first document of its group of near duplicates."""
+    return mark_near_duplicates(spread(_documents(spark, data_dir)))
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score. The labels of the ``held_out`` quarter are not learned."""
     docs = spread(_documents(spark, data_dir))
