@@ -55,6 +55,7 @@ def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages()) -
     Words lie between ASCII white space, with A-Z in lower case. Adds ``n_removed_words`` and the
     ``passages``. Each has its range in the original text, in code points and in words, its source,
     and its ``identity``: the share of words that need no edit. Repeats within one document stay.
+    A run of one word over and over has no single alignment, and may be cut only in part.
 
     Null and empty texts stay as they are, and long texts are searched whole. Rows without an id
     take no part. Rows with the same id are not compared with each other, and each gets its own
@@ -97,21 +98,28 @@ def _anchors(texts: DataFrame, settings: Passages) -> DataFrame:
 
 
 def _seeds(texts: pa.Array, doc_ids: pa.Array, settings: Passages) -> dict:
+    """The seeds of a chunk.
+
+    A seed that comes again in its text is listed once more with the number of the repeat added.
+    So it meets the same repeat in a copy of the text, and not only the first occurrence there.
+    """
     words, window = Words(texts), settings.window
     rows, runs = words.rows(), hash_runs(words.hashes(), settings.seed_words)
     words_left = words.bounds[1:][rows] - np.arange(len(rows))
     lowest = _sliding(np.minimum, runs, window)
     lowest[words_left < settings.seed_words + window - 1] = 0
     chosen = np.flatnonzero(runs == _sliding(np.maximum, lowest[::-1], window)[::-1])
-    seeds = pd.DataFrame(
-        {
-            "seed": runs[chosen].view(np.int64),
-            "doc_id": doc_ids.to_numpy()[rows[chosen]],
-            "position": (chosen - words.bounds[rows[chosen]]).astype(np.int32),
-        }
-    )
-    seeds["first_in_doc"] = ~(seeds.seed ^ seeds.doc_id).duplicated()
-    return {name: column.to_numpy() for name, column in seeds.items()}
+
+    seeds = runs[chosen].view(np.int64)
+    repeats = pd.Series(seeds).groupby(seeds + rows[chosen], sort=False).cumcount().to_numpy()
+    again = np.flatnonzero(repeats)
+    places = np.append(chosen, chosen[again])
+    return {
+        "seed": np.append(seeds + repeats, seeds[again]),
+        "doc_id": doc_ids.to_numpy()[rows[places]],
+        "position": (places - words.bounds[rows[places]]).astype(np.int32),
+        "first_in_doc": np.arange(len(places)) < len(chosen),
+    }
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -157,28 +165,36 @@ def _dense_stretches(anchors: list[tuple], settings: Passages) -> Iterator[list[
             first = index
 
 
+def _merged_matches(anchors: list[tuple], settings: Passages) -> dict[int, list[Match]]:
+    """Per source, the anchors as matches in order, with neighbours on one diagonal merged."""
+    matches, latest, size = defaultdict(list), {}, settings.seed_words
+    for start, source_id, source_start in anchors:
+        own, diagonal = matches[source_id], (source_id, source_start - start)
+        index = latest.get(diagonal)
+        if index is not None and start + size - own[index].end <= settings.window:
+            own[index] = own[index]._replace(end=start + size, source_end=source_start + size)
+        else:
+            latest[diagonal] = len(own)
+            own.append(Match(start, start + size, source_start, source_start + size))
+    return matches
+
+
 def _primary_chains(anchors: list[tuple], settings: Passages) -> Iterator[tuple[int, list[Match]]]:
     """Chain the anchors source by source, and leave out the chains that a longer one covers.
 
     A chain too short to be a passage may still grow into one, as other sources can own the seeds
     beside it. It covers only chains of its own source, as far as its alignment would reach.
     """
-    matches = defaultdict(list)
-    for start, source_id, source_start in anchors:
-        own, size = matches[source_id], settings.seed_words
-        match = Match(start, start + size, source_start, source_start + size)
-        if own and match.end - own[-1].end == match.source_end - own[-1].source_end <= settings.window:
-            match = own.pop()._replace(end=match.end, source_end=match.source_end)
-        own.append(match)
-    chains = [(source, chain) for source, own in matches.items() for chain in chain_matches(own)]
+    by_source = _merged_matches(anchors, settings).items()
+    chains = [(source_id, chain) for source_id, own in by_source for chain in chain_matches(own)]
     chains.sort(key=lambda found: found[1][0].start - found[1][-1].end)
 
-    by_passages, by_source = set(), defaultdict(set)
+    by_passages, by_same = set(), defaultdict(set)
     for source_id, chain in chains:
         span = range(chain[0].start, chain[-1].end)
-        if not (by_passages.issuperset(span) or by_source[source_id].issuperset(span)):
+        if not (by_passages.issuperset(span) or by_same[source_id].issuperset(span)):
             margin = settings.min_words // 2
-            by_source[source_id].update(range(span.start - margin, span.stop + margin))
+            by_same[source_id].update(range(span.start - margin, span.stop + margin))
             if len(span) >= settings.min_words:
                 by_passages.update(*(range(match.start, match.end) for match in chain))
             yield source_id, chain
