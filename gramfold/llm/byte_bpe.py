@@ -6,6 +6,7 @@ character, every token becomes a piece spelled in those, and its score is its ne
 
 import base64
 import itertools
+import unicodedata
 from array import array
 from collections.abc import Mapping
 
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,12 +86,17 @@ def _spelled(token: bytes) -> str:
     return token.decode("latin-1").translate(_CHARACTER_OF_BYTE)
 
 
+class _RecentCharacter(Exception):
+    """A text has a character so new to Unicode that regex engines disagree on its class."""
+
+
 class _Codec(dict):
     """A worker's loaded model. As a dict, it caches the packed ids of recent short pre-tokens."""
 
     def __init__(self, model: bytes, pattern: str):
         self._arguments = (model, pattern)
         self._split = regex.compile(pattern).findall
+        self._slow_splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "isolated")
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         known = list(range(self._processor.unk_id()))
         self._ranks = [-int(score) for score in self._processor.get_score(known)]
@@ -103,21 +110,32 @@ class _Codec(dict):
         return type(self), self._arguments
 
     def __missing__(self, pre_token: str) -> bytes:
-        piece = _spelled(pre_token.encode())
-        # A pre-token that is a token stays whole, even if no order of merges would arrive at it.
-        if piece in self._rank_of_piece:
-            ids = [self._rank_of_piece[piece]]
-        else:
-            ids = [self._ranks[index] for index in self._processor.encode(piece)]
-        packed = array("i", ids).tobytes()
+        if not pre_token.isprintable() and "Cn" in map(unicodedata.category, pre_token):
+            raise _RecentCharacter
+        packed = self._merge(pre_token)
         if len(self) >= _CACHED_PRE_TOKENS:
             self.clear()
         if len(pre_token) <= _CACHED_LENGTH:
             self[pre_token] = packed
         return packed
 
+    def _merge(self, pre_token: str) -> bytes:
+        piece = _spelled(pre_token.encode())
+        # A pre-token that is a token stays whole, even if no order of merges would arrive at it.
+        if piece in self._rank_of_piece:
+            return array("i", [self._rank_of_piece[piece]]).tobytes()
+        return array("i", [self._ranks[index] for index in self._processor.encode(piece)]).tobytes()
+
+    def _packed_ids(self, text: str) -> bytes:
+        """The slow splitter has tiktoken's Unicode tables, and is used only where they matter."""
+        try:
+            return b"".join(map(self.__getitem__, self._split(text)))
+        except _RecentCharacter:
+            pre_tokens = self._slow_splitter.pre_tokenize_str(text)
+            return b"".join(self._merge(pre_token) for pre_token, _ in pre_tokens)
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(self.__getitem__, self._split(t or ""))) for t in texts.to_pylist()]
+        packed = [self._packed_ids(text or "") for text in texts.to_pylist()]
         offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // 4
         return lists(offsets, np.frombuffer(b"".join(packed), np.int32))
 
