@@ -8,7 +8,8 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -60,3 +61,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, now, and return the stored result."""
     return save_table(rows, scratch_path(rows.sparkSession, label))
+
+
+def pass_tables(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for the passes of an iteration. Only the last two results are kept."""
+    folder, recent = scratch_path(spark, label), deque(maxlen=2)
+    files = FileSystem(spark, folder)
+
+    def store(rows: DataFrame) -> DataFrame:
+        recent.append(files.new_name(folder, "pass"))
+        stored = save_table(rows, join(folder, recent[-1]))
+        files.remove_own(folder, keep=recent)
+        return stored
+
+    return store

@@ -1,12 +1,16 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Container, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The paths that this process has named itself, by parent folder. No others are ever removed.
+_own_paths: defaultdict[str, set[str]] = defaultdict(set)
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -77,6 +81,18 @@ class FileSystem:
             stream.write(text.encode())
         self.rename(draft, join(folder, name))
 
+    def new_name(self, parent: str, prefix: str) -> str:
+        """A name not used in ``parent`` yet, for a folder that ``remove_own`` may remove later."""
+        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        _own_paths[parent].add(name)
+        return name
+
+    def remove_own(self, parent: str, keep: Container[str]) -> None:
+        """Remove the folders that this run named in ``parent``, but for those in ``keep``."""
+        for name in [name for name in _own_paths[parent] if name not in keep]:
+            self._fs.delete(self._path(join(parent, name)), True)
+            _own_paths[parent].discard(name)
+
     def folder_until_exit(self, parent: str, prefix: str) -> str:
         """Make a folder with a new name in ``parent``. It is removed when the application ends."""
         folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
@@ -94,12 +110,12 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(folder), True)
 
-    def copy_together(self, source: "FileSystem", parts: list[str], target: str) -> None:
+    def copy_together(self, parts: list[str], target: str) -> None:
         """Make a new file from the bytes of ``parts``, in order, through a fixed-size buffer."""
         copy = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
         with closing(self._fs.create(self._path(target), False)) as output:
             for part in parts:
-                with closing(source._fs.open(self._path(part))) as stream:
+                with closing(self._fs.open(self._path(part))) as stream:
                     copy(stream, output, 1 << 20)
 
     def can_splice(self, path: str) -> bool:
