@@ -6,8 +6,8 @@ dies midway therefore leaves the previous version intact, and nothing is ever ov
 There must be one writer at a time.
 """
 
+import functools
 import json
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -49,7 +49,11 @@ class Version:
 
     def _read(self, table: str, pieces: list[dict[str, Any]]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(self.tables[table]["schema"]))
-        return reader.parquet(*(join(self._root, "data", piece["folder"]) for piece in pieces))
+        paths = [join(self._root, "data", piece["folder"]) for piece in pieces]
+        if self.tables[table].get("partition_by"):
+            # One scan can discover partition folders under a single root only.
+            return functools.reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        return reader.parquet(*paths)
 
 
 class Draft(Version):
@@ -64,8 +68,12 @@ class Draft(Version):
         table: str,
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        partition_by: str | None = None,
     ) -> None:
-        """Add ``rows`` as a new piece. ``combine`` shrinks pieces whenever they are merged."""
+        """Add ``rows`` as a new piece. ``combine`` shrinks pieces whenever they are merged.
+
+        A filter on the column ``partition_by``, the same for all pieces, skips whole folders.
+        """
         kept = self._pieces(table) if table in self else []
         merged, level = [], 0
         while len(peers := [p for p in kept if p["level"] == level]) >= MERGE_FACTOR - 1:
@@ -75,13 +83,24 @@ class Draft(Version):
         if merged:
             rows = self._read(table, merged).unionByName(rows)
             rows = combine(rows) if combine else rows
-        self._write(table, rows, kept, level)
+        self._write(table, rows, kept, level, partition_by)
 
-    def _write(self, table: str, rows: DataFrame, kept: list[dict[str, Any]], level: int) -> None:
-        folder = f"{table}-{self.number:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(join(self._root, "data", folder))
-        pieces = [*kept, {"folder": folder, "level": level}]
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "pieces": pieces}
+    def _write(
+        self,
+        table: str,
+        rows: DataFrame,
+        kept: list[dict[str, Any]],
+        level: int,
+        partition_by: str | None = None,
+    ) -> None:
+        data = join(self._root, "data")
+        folder = FileSystem(self._spark, data).new_name(data, f"{table}-{self.number:08d}")
+        rows.write.parquet(join(data, folder), partitionBy=partition_by)
+        self.tables[table] = {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": partition_by,
+            "pieces": [*kept, {"folder": folder, "level": level}],
+        }
 
 
 class TableStore:
@@ -102,7 +121,10 @@ class TableStore:
                 step //= 2
         if last == 0:
             return 0, {"notes": {}, "tables": {}}
-        return last, json.loads(self._files.read_note(join(self._versions, _file_name(last))))
+        return last, self._content(last)
+
+    def _content(self, number: int) -> dict[str, Any]:
+        return json.loads(self._files.read_note(join(self._versions, _file_name(number))))
 
     def current(self) -> Version:
         """The last committed version; number 0, without tables, if there is none."""
@@ -118,10 +140,21 @@ class TableStore:
         text = json.dumps({"notes": draft.notes, "tables": draft.tables})
         self._files.write_note(self._versions, _file_name(draft.number), text)
 
+    def _recent_folders(self, versions: int) -> set[str]:
+        last, _ = self._latest()
+        contents = map(self._content, range(last, max(last - versions, 0), -1))
+        tables = (table for content in contents for table in content["tables"].values())
+        return {piece["folder"] for table in tables for piece in table["pieces"]}
+
+    def trim(self, keep_versions: int) -> None:
+        """Remove the data that this run wrote and none of the last ``keep_versions`` uses."""
+        if keep_versions < 1:
+            raise ValueError(f"at least the current version must be kept, not {keep_versions}")
+        self._files.remove_own(join(self._root, "data"), keep=self._recent_folders(keep_versions))
+
     def unused_folders(self) -> list[str]:
         """Data of older or failed versions, safe to remove while no job reads or writes here."""
-        used = {p["folder"] for table in self.current().tables.values() for p in table["pieces"]}
-        data = join(self._root, "data")
+        used, data = self._recent_folders(1), join(self._root, "data")
         return [join(data, name) for name in self._files.names(data) if name not in used]
 
 

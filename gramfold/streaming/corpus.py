@@ -9,6 +9,7 @@ from gramfold.operators.corpus import StopWords, assign_folds, drop_stopwords
 from gramfold.operators.counts import FOLD_SUMS, add_counts, combine_counts
 from gramfold.operators.estimation import count_corpus, estimate
 from gramfold.plans.settings import counting_settings, require_settings
+from gramfold.scale.scratch import materialize
 from gramfold.schemas import TRIGRAM
 from gramfold.sources.fields import rejected
 from gramfold.sources.ngram_lines import drop_malformed, parse_ngrams
@@ -53,7 +54,7 @@ def refresh_model(
     seed: int = DEFAULT_SEED,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish a complete new model in ``folder`` after every batch of deliveries.
+    """Publish a complete new model in ``folder`` after every batch that adds to the counts.
 
     The base corpus is counted on the first start only. Each ``record_id`` is added once. Any new
     count changes N and so every probability, which is why the model is written whole.
@@ -68,7 +69,9 @@ def refresh_model(
         draft.replace("model", estimate(draft.read("counts")).selectExpr(*TRIGRAM, "r", "p"))
 
     def add(batch: DataFrame, draft: Draft) -> None:
-        publish(add_counts(draft.read("counts"), count_corpus(batch, stop_words, seed)), draft)
+        added = materialize(count_corpus(batch, stop_words, seed), "added")
+        if not added.isEmpty():
+            publish(add_counts(draft.read("counts"), added), draft)
 
     if "model" not in saved:
         with store.change(**settings) as first:

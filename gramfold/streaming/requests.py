@@ -19,6 +19,9 @@ from gramfold.streaming.runner import once_each, stream_into_store
 
 _DAY = ["request_date"]
 
+# A batch with more days than this reads the misses of all days.
+_MAX_LISTED_DAYS = 1000
+
 
 def _save_once(folder: str, table: str, rows: DataFrame) -> None:
     store = TableStore(rows.sparkSession, folder)
@@ -49,19 +52,28 @@ def _add_up(misses: DataFrame) -> DataFrame:
     return misses.groupBy(*_DAY, *CONTEXT).agg(*sums("n_misses"))
 
 
+def _on_days(misses: DataFrame, days: DataFrame) -> DataFrame:
+    """The misses of these days. Naming the days in a filter keeps the others' folders unread."""
+    listed = [day for (day,) in days.select(F.unix_date(*_DAY)).take(_MAX_LISTED_DAYS + 1)]
+    if len(listed) > _MAX_LISTED_DAYS:
+        return lookup_join(misses, days, _DAY, "left_semi")
+    return misses.where(F.col(*_DAY).isin([F.date_from_unix_date(F.lit(day)) for day in listed]))
+
+
 def track_misses(
     requests: DataFrame, folder: str, model: DataFrame, k: int = 10, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each UTC day's ``k`` most requested contexts that have no continuation with ``p > 0``.
 
-    A batch ranks again only the days that it has requests for, however long ago they were.
+    A batch reads and ranks again only the days that it has requests for, however long ago they were.
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
         missed = lookup_join(batch, draft.read("usable_contexts"), CONTEXT, "left_anti")
-        draft.append("misses", _add_up(missed.selectExpr("*", "1L AS n_misses")), _add_up)
+        added = _add_up(missed.selectExpr("*", "1L AS n_misses"))
+        draft.append("misses", added, _add_up, partition_by="request_date")
         days = batch.selectExpr(*_DAY).distinct()
-        totals = _add_up(lookup_join(draft.read("misses"), days, _DAY, "left_semi"))
+        totals = _add_up(_on_days(draft.read("misses"), days))
         ranking = top_k(totals, _DAY, [F.desc("n_misses"), *CONTEXT], k)
         if "ranking" in draft:
             other_days = lookup_join(draft.read("ranking"), days, _DAY, "left_anti")

@@ -13,8 +13,13 @@ from gramfold.session import overridden
 from gramfold.sources.filesystem import join
 from gramfold.sources.store import Draft, TableStore
 
+KEEP_VERSIONS_SETTING = "spark.gramfold.keepVersions"
+_DEFAULT_KEEP_VERSIONS = 2
 _BATCH_BYTES = 8 << 30
 
+# By default Spark skips sub-folders, and files dated a week before the newest that it has seen.
+_EVERY_FILE = {"maxFileAge": "3650000d", "recursiveFileLookup": "true"}
+
 # A repeat may come however late, so the set of ids seen is never trimmed. Unless the session
 # says otherwise, it is kept in RocksDB, where its size is not limited by the executors' heaps.
 _STATE_DEFAULTS = {
@@ -34,10 +39,11 @@ def arriving_rows(
 ) -> DataFrame:
     """The rows of the files that appear in ``inbox``, as a stream with a declared schema.
 
-    A backlog is worked off in batches of at most ``batch_bytes`` of files.
+    Files count however old their dates are, and in any sub-folder. A backlog is worked off in
+    batches of at most ``batch_bytes`` of files.
     """
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.format(file_format).load(str(inbox))
+    return reader.options(**_EVERY_FILE).format(file_format).load(str(inbox))
 
 
 def arriving_lines(spark: SparkSession, inbox: str, batch_bytes: int = _BATCH_BYTES) -> DataFrame:
@@ -70,13 +76,16 @@ def stream_into_store(
     """Start a query that lets ``apply_batch`` change the ``TableStore`` in ``folder``.
 
     The changes are committed together with the batch's number. A batch that Spark replays after
-    a crash is recognised by it and skipped, so every row takes effect exactly once.
+    a crash is recognised by it and skipped, so every row takes effect exactly once. An empty
+    batch changes nothing. Data that the last ``KEEP_VERSIONS_SETTING`` versions do not use is
+    removed if this run wrote it, so that number sets how long a reader can stay on a version.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one,
     it works off what has arrived and ends.
     """
     spark = stream.sparkSession
     store = TableStore(spark, folder)
+    keep_versions = int(spark.conf.get(KEEP_VERSIONS_SETTING, str(_DEFAULT_KEEP_VERSIONS)))
 
     def commit(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
@@ -86,9 +95,12 @@ def stream_into_store(
             last = store.current().notes.get("batch", -1)
             if number < last:
                 raise RuntimeError(f"{folder} is at batch {last}, but its checkpoint at {number}")
-            if number > last:
+            rows = spark.read.schema(batch.schema).parquet(path)
+            # The first batch creates the tables, even if it has no rows for them.
+            if number > last and (last < 0 or not rows.isEmpty()):
                 with store.change(batch=number, **notes) as draft:
-                    apply_batch(spark.read.schema(batch.schema).parquet(path), draft)
+                    apply_batch(rows, draft)
+                store.trim(keep_versions)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)

@@ -1,6 +1,8 @@
 """Each streaming job ends with the batch answer, across restarts and crashes."""
 
+import os
 import random
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -15,6 +17,7 @@ from gramfold.streaming import corpus, deliveries, requests
 from gramfold.streaming.runner import arriving_lines, arriving_rows
 from tests import brute_force, odd_tables
 from tests.comparison import assert_same_rows
+from tests.plans import final_plan
 
 ROWS = odd_tables.make_rows()
 STOP = [word for (word,) in ROWS["stop_words"]]
@@ -27,7 +30,10 @@ def folder(tmp_path):
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    """Deliver rows in three shuffled files, with a crash on each side of a commit."""
+    """Deliver rows in three shuffled files, with a crash on each side of a commit.
+
+    The second and third are backfills: each is dated 30 days before the last.
+    """
     commit = FileSystem.write_note
 
     def die_before(*_):
@@ -48,6 +54,8 @@ def feed(spark, tmp_path):
                 text = "".join(f"{line}\n" for line in rows[index::3])
                 (inbox / f"{index}.txt").write_text(text, "utf-8")
                 stream = arriving_lines(spark, inbox)
+            dated = time.time() - timedelta(days=30 * index).total_seconds()
+            os.utime(next(inbox.glob(f"{index}.*")), (dated, dated))
             if crash:
                 with pytest.MonkeyPatch.context() as patch:
                     patch.setattr(FileSystem, "write_note", crash)
@@ -152,3 +160,52 @@ def test_a_running_stream_takes_a_flood_of_copies_once(spark, tmp_path, folder):
     assert_same_rows(figures, [("north", 1, 0, 0, 5)])
     (state,) = query.recentProgress[0].stateOperators
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_only_recent_models_are_kept_and_idle_batches_write_nothing(spark, tmp_path, folder):
+    inbox, table = tmp_path / "inbox", "ngram_deliveries"
+    (inbox / "nested").mkdir(parents=True)
+    (folder / "data/of-an-earlier-run").mkdir(parents=True)
+    base = spark.createDataFrame([], TABLES["ngram_rows"])
+    stream = arriving_rows(spark, inbox, TABLES[table])
+    query = corpus.refresh_model(stream, folder, base, STOP, interval="0 seconds")
+
+    def deliver(name, record_id, word):
+        record = (record_id, "north", None, odd_tables.START, "a", "b", word, record_id, 1, 1, 1)
+        odd_tables.write_table(tmp_path / name, table, [record])
+        (tmp_path / name).rename(inbox / "nested" / name)
+        query.processAllAvailable()
+        return sorted(path.name for path in (folder / "data").iterdir())
+
+    try:
+        for number in range(10):
+            kept = deliver(f"{number}.parquet", number, "c")
+        assert deliver("repeat.parquet", 9, "c") == deliver("stopped.parquet", 10, "the") == kept
+    finally:
+        query.stop()
+    assert [name.split("-")[0] for name in kept] == ["counts", "counts", "model", "model", "of"]
+    assert corpus.current_model(spark, folder).first().r == 10
+
+
+def test_a_batch_reads_only_the_misses_of_its_own_days(spark, tmp_path, folder, monkeypatch):
+    reads, on_days = [], requests._on_days
+
+    def recording(misses, days):
+        chosen = on_days(misses, days)
+        reads.append((final_plan(chosen), chosen.count()))
+        return chosen
+
+    monkeypatch.setattr(requests, "_on_days", recording)
+    model = spark.createDataFrame([], "w1 string, w2 string, w3 string, p double")
+    inbox, table = tmp_path / "inbox", "prefix_requests"
+    inbox.mkdir()
+    for batch, days in enumerate([(0, 1, 2), (1,)]):
+        asked = [(10 * batch + n, odd_tables.START + timedelta(n), "a", "b", None) for n in days]
+        odd_tables.write_table(inbox / f"{batch}.parquet", table, asked)
+        stream = arriving_rows(spark, inbox, TABLES[table])
+        requests.track_misses(stream, folder, model).awaitTermination()
+    plan, n_rows = reads[-1]
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert n_rows == 2 and scans
+    assert all("2024-03-02" in line.split("PartitionFilters:")[1] for line in scans)
+    assert sorted(row.n_misses for row in requests.daily_misses(spark, folder).collect()) == [1, 1, 2]
