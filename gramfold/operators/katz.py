@@ -6,7 +6,7 @@ way goes to the words it was never seen with, in proportion to their probability
 
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named
@@ -20,6 +20,11 @@ from gramfold.sources.tables import small_table
 SPECIAL_WORDS = ["<unk>", "<s>", "</s>"]
 
 
+def decodable() -> Column:
+    """Whether a decoder could be asked for this trigram: no word is empty or holds white space."""
+    return F.expr("'' NOT IN (w1, w2, w3)") & ~holds_separator(*TRIGRAM)
+
+
 def good_turing_discounts(sizes: Counter[int], max_discounted: int) -> list[float]:
     """The factors for counts 1 to ``max_discounted``, given how many grams have each count.
 
@@ -73,13 +78,13 @@ def katz_model(counts: DataFrame, max_discounted: int = 5) -> DataFrame:
     """Build ``(gram_order, w1, w2, w3, p, backoff)`` from stored trigram counts.
 
     ``p`` is the probability of a gram's last word after its other words. ``backoff`` is null for
-    a gram that no longer gram continues. Trigrams with an empty word or with white space in a
-    word are left out, since no decoder could be asked for them.
+    a gram that no longer gram continues. Only ``decodable`` trigrams count. The special words
+    count once more, except for the start of a sentence, which is never predicted.
     """
-    counts = counts.where(F.expr("'' NOT IN (w1, w2, w3)") & ~holds_separator(*TRIGRAM))
+    counts = counts.where(decodable())
     special = small_table(counts.sparkSession, "w string", [SPECIAL_WORDS])
-    seen_once = special.selectExpr(*(f"w AS {w}" for w in TRIGRAM), "1L AS r")
-    words = materialize(_shorter_grams(counts.select(*TRIGRAM, "r").union(seen_once), 1), "words")
+    extra = special.selectExpr(*(f"w AS {w}" for w in TRIGRAM), "if(w = '<s>', 0L, 1L) AS r")
+    words = materialize(_shorter_grams(counts.select(*TRIGRAM, "r").union(extra), 1), "words")
     pairs = materialize(_shorter_grams(counts, 2), "pairs")
 
     size = words.selectExpr("sum(r)").first()[0]

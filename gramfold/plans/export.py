@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 
 from gramfold.operators import releases
 from gramfold.operators.estimation import sort_model
-from gramfold.operators.katz import katz_model
+from gramfold.operators.katz import decodable, katz_model
 from gramfold.plans.ingest import quarantine_path
 from gramfold.scale.joins import lookup_join
 from gramfold.schemas import TRIGRAM
 from gramfold.sources.arpa import arpa_lines
 from gramfold.sources.filesystem import join, require_absent
 from gramfold.sources.model_lines import fits_a_line, model_line
-from gramfold.sources.single_file import write_single_file
+from gramfold.sources.single_file import require_joinable, write_single_file
 from gramfold.sources.tables import save_table
 from gramfold.sources.text import write_lines
 
@@ -19,10 +19,12 @@ MODEL_FILE = "model.txt"
 ARPA_FILE = "model.arpa"
 
 
-def write_model_lines(ordered: DataFrame, output: str, single_file: bool) -> None:
-    """Write ordered lines as ``output/model.txt``, or as shards that are in order by name."""
+def write_model_lines(
+    ordered: DataFrame, output: str, single_file: bool, name: str = MODEL_FILE
+) -> None:
+    """Write ordered lines as the file ``output/name``, or as shards that are in order by name."""
     if single_file:
-        write_single_file(ordered, output, MODEL_FILE)
+        write_single_file(ordered, output, name)
     else:
         write_lines(ordered, output)
 
@@ -36,17 +38,26 @@ def export_model(
     """
     quarantine = quarantine_path(output, quarantine)
     require_absent(model.sparkSession, output, quarantine)
+    if single_file:
+        require_joinable(model.sparkSession, output)
     rows, fits = model.selectExpr(*TRIGRAM, "p"), fits_a_line()
     left_out = save_table(rows.where(~fits), quarantine)
     write_model_lines(sort_model(rows.where(fits)).select(model_line()), output, single_file)
     return left_out
 
 
-def export_backoff_model(counts: DataFrame, output: str) -> DataFrame:
-    """Write a Katz model to ``output/arpa/model.arpa`` and, as a table, to ``output/grams``."""
+def export_backoff_model(counts: DataFrame, output: str, single_file: bool = True) -> DataFrame:
+    """Write a Katz model as ARPA text to ``output/arpa`` and as a table to ``output/grams``.
+
+    The text is ``model.arpa``, or shards that make it up in name order. The trigrams that the
+    format cannot hold are listed with their counts in ``output/left_out``.
+    """
     require_absent(counts.sparkSession, output)
+    if single_file:
+        require_joinable(counts.sparkSession, output)
+    counts.where(~decodable()).select(*TRIGRAM, "r").write.parquet(join(output, "left_out"))
     grams = save_table(katz_model(counts), join(output, "grams"))
-    write_single_file(arpa_lines(grams), join(output, "arpa"), ARPA_FILE)
+    write_model_lines(arpa_lines(grams), join(output, "arpa"), single_file, ARPA_FILE)
     return grams
 
 

@@ -23,10 +23,15 @@ def _without_usable_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
 
-def set_rejects_aside(parsed: DataFrame, quarantine: str) -> DataFrame:
-    """Parse once, write the faulty lines with their reason, and return the others, stored."""
+def set_rejects_aside(parsed: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
+    """Parse once, write the faulty lines with their reason, and return the others, stored.
+
+    With ``strict``, it is an error if there are any faulty lines.
+    """
     stored = materialize(_without_usable_text(parsed), "parsed")
-    rejected(stored).write.parquet(quarantine)
+    faulty = save_table(rejected(stored), quarantine)
+    if strict and not faulty.isEmpty():
+        raise ValueError(f"{faulty.count()} lines were rejected; they are in {quarantine}")
     return accepted(stored)
 
 

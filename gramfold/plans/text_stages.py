@@ -22,10 +22,16 @@ from gramfold.operators.estimation import (
 from gramfold.plans.export import write_model_lines
 from gramfold.plans.ingest import quarantine_path, set_rejects_aside
 from gramfold.schemas import TRIGRAM
-from gramfold.sources.count_records import format_count_records, parse_count_records
+from gramfold.sources.count_records import (
+    ALL_DIGITS,
+    USUAL_DIGITS,
+    format_count_records,
+    parse_count_records,
+)
 from gramfold.sources.filesystem import join, require_absent
 from gramfold.sources.model_lines import model_line, parse_model_lines
 from gramfold.sources.ngram_lines import drop_malformed, parse_ngrams, read_corpus_lines
+from gramfold.sources.single_file import require_joinable
 from gramfold.sources.text import read_lines, write_lines
 
 COUNTS_FOLDER = "counts"
@@ -61,14 +67,18 @@ def estimation_stage(
     output: str,
     n_total: int | None = None,
     quarantine: str | None = None,
+    max_digits: int = USUAL_DIGITS,
+    strict: bool = False,
 ) -> DataFrame:
     """Turn count records into a folder of unordered model lines, one per B record.
 
     N defaults to the mass of the B records. Returns the written rows as ``(w1, w2, w3, r, p)``.
+    With ``strict``, a faulty line fails the stage before it writes any.
     """
     quarantine = quarantine_path(output, quarantine)
     require_absent(spark, output, quarantine)
-    records = set_rejects_aside(parse_count_records(read_lines(spark, count_records)), quarantine)
+    parsed = parse_count_records(read_lines(spark, count_records), max_digits)
+    records = set_rejects_aside(parsed, quarantine, strict)
     # Files from elsewhere need not be consistent, so their counts may add up beyond 64 bits.
     wide = "DECIMAL(28, 0)"
     pairs = records.where("tag = 'A'").withColumn("r_other", F.expr(f"CAST(r_other AS {wide})"))
@@ -86,16 +96,21 @@ def sort_stage(
     quarantine: str | None = None,
     single_file: bool = True,
     allow_empty_last_word: bool = False,
+    strict: bool = False,
 ) -> None:
     """Order model lines so that each context lists its likeliest next words first.
 
     Probabilities are compared as numbers but written with the very text they came with.
+    With ``strict``, a faulty line fails the stage before it writes any.
     """
     quarantine = quarantine_path(output, quarantine)
     require_absent(spark, output, quarantine)
+    if single_file:
+        require_joinable(spark, output)
     parsed = parse_model_lines(read_lines(spark, model_lines), allow_empty_last_word)
+    usable = set_rejects_aside(parsed, quarantine, strict)
     # Rows with equal keys all go to one task, so copies of a line are told apart by their source.
-    rows = set_rejects_aside(parsed, quarantine).withColumn("source", F.spark_partition_id())
+    rows = usable.withColumn("source", F.spark_partition_id())
     ordered = sort_model(rows, then_by=["p_text", "source"])
     write_model_lines(ordered.select(model_line("p_text")), output, single_file)
 
@@ -113,18 +128,22 @@ def build_sorted_model(
     """Turn raw n-gram records into ordered model text, by running all three stages.
 
     Each stage writes a folder of its own under ``output``, and the last of them is returned.
-    Raises ``StageFailed`` at the first stage that fails.
+    Raises ``StageFailed`` at the first stage that fails, or that rejects a line of the one before.
     """
     require_absent(spark, output)
+    if single_file:
+        require_joinable(spark, output)
     counts, probabilities, model = (
         join(output, name) for name in (COUNTS_FOLDER, PROBABILITIES_FOLDER, MODEL_FOLDER)
     )
     with _stage("count"):
         count_stage(spark, corpus, counts, stop_words, seed, file_format)
     with _stage("estimation"):
-        estimation_stage(spark, counts, probabilities, n_total)
+        estimation_stage(spark, counts, probabilities, n_total, max_digits=ALL_DIGITS, strict=True)
     with _stage("sort"):
-        sort_stage(spark, probabilities, model, single_file=single_file, allow_empty_last_word=True)
+        sort_stage(
+            spark, probabilities, model, None, single_file, allow_empty_last_word=True, strict=True
+        )
     return model
 
 

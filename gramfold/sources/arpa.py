@@ -25,11 +25,11 @@ def arpa_lines(model: DataFrame) -> DataFrame:
     )
 
     gram = "concat_ws(' ', w1, w2, w3)"
-    weight = f"if(backoff <= 0, {_LOG_ZERO}, log10(backoff))"
+    chance, weight = (f"if({value} <= 0, {_LOG_ZERO}, log10({value}))" for value in ("p", "backoff"))
     entries = model.selectExpr(
         "gram_order AS section",
         f"{len(headings)} AS place",
         f"{gram} AS gram",
-        rf"concat_ws('\t', CAST(log10(p) AS STRING), {gram}, CAST({weight} AS STRING)) AS line",
+        rf"concat_ws('\t', CAST({chance} AS STRING), {gram}, CAST({weight} AS STRING)) AS line",
     )
     return entries.union(frame).orderBy("section", "place", "gram").select("line")

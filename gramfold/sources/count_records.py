@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from gramfold.functions.text import SEPARATORS
 from gramfold.sources.fields import evaluated_once
 
-_COUNT = "[0-9]{1,18}"
+# Records from elsewhere may have counts of this many digits. Any 64-bit count has one more at most.
+USUAL_DIGITS = 18
+ALL_DIGITS = 19
+
 _WORD = f"[^{SEPARATORS}]*"
-_RECORD = rf"^{_COUNT} (?:A\t[01] {_COUNT}|B\t{_WORD} {_WORD} {_WORD})\z"
 
 
 def format_count_records(counts: DataFrame) -> DataFrame:
@@ -25,18 +27,27 @@ def format_count_records(counts: DataFrame) -> DataFrame:
     return records.where("frequency > 0").selectExpr(line)
 
 
-def parse_count_records(lines: DataFrame) -> DataFrame:
+def parse_count_records(lines: DataFrame, max_digits: int = USUAL_DIGITS) -> DataFrame:
     """Add ``tag``, ``r`` and ``reason``, with ``fold, r_other`` for A and the words for B."""
-    split = rf"if(line RLIKE r'{_RECORD}', split(replace(line, '\t', ' '), ' '), NULL)"
-    pieces = evaluated_once(lines, "_pieces", split).selectExpr(
-        "*", "_pieces[1] AS tag", "CAST(_pieces[0] AS BIGINT) AS r"
+    count = f"[0-9]{{1,{int(max_digits)}}}"
+    record = rf"^{count} (?:A\t[01] {count}|B\t{_WORD} {_WORD} {_WORD})\z"
+    split = rf"if(line RLIKE r'{record}', split(replace(line, '\t', ' '), ' '), NULL)"
+    pieces = (
+        evaluated_once(lines, "_pieces", split)
+        .selectExpr(
+            "*",
+            "try_cast(_pieces[0] AS BIGINT) AS r",
+            "try_cast(if(_pieces[1] = 'A', _pieces[3], NULL) AS BIGINT) AS r_other",
+        )
+        .selectExpr("*", "r IS NULL OR (_pieces[1] = 'A' AND r_other IS NULL) AS unreadable")
+        .selectExpr("*", "if(unreadable, NULL, _pieces[1]) AS tag")
     )
     return pieces.selectExpr(
         "line",
         "tag",
         "r",
         "CAST(if(tag = 'A', _pieces[2], NULL) AS INT) AS fold",
-        "CAST(if(tag = 'A', _pieces[3], NULL) AS BIGINT) AS r_other",
+        "r_other",
         *(f"if(tag = 'B', get(_pieces, {i + 1}), NULL) AS w{i}" for i in (1, 2, 3)),
         "CASE WHEN tag IS NULL THEN 'malformed' WHEN r = 0 THEN 'zero_count' END AS reason",
     )

@@ -1,57 +1,62 @@
 """One ordered text file, produced without sending the rows through one task."""
 
 import itertools
-import logging
 import os
 import shutil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gramfold.scale.scratch import scratch_path
 from gramfold.sources.filesystem import FileSystem, join, require_absent
 from gramfold.sources.text import write_lines
 
-_log = logging.getLogger(__name__)
+SEQUENTIAL_COPY_SETTING = "spark.gramfold.allowSequentialCopy"
 
-SEQUENTIAL_COPY_BYTES = 256 << 20
+_MOUNTED = "file:///"
 
 
-def write_single_file(
-    lines: DataFrame, folder: str, name: str, sequential_bytes: int = SEQUENTIAL_COPY_BYTES
-) -> None:
-    """Write ordered lines as the only file of a new folder; it appears whole or not at all.
+def require_joinable(spark: SparkSession, folder: str) -> None:
+    """Refuse to start a job whose one output file would have to be copied by a single process."""
+    files = FileSystem(spark, folder)
+    allowed = spark.conf.get(SEQUENTIAL_COPY_SETTING, "false").lower() == "true"
+    if not (allowed or files.can_splice(folder) or files.uri == _MOUNTED):
+        raise ValueError(
+            f"{files.uri} cannot join files in parallel: write shards, "
+            f"or set {SEQUENTIAL_COPY_SETTING} to true"
+        )
+
 
-    All executors sort and write parts, which are then joined in the best way the storage has:
+def write_single_file(lines: DataFrame, folder: str, name: str) -> None:
+    """Write ordered lines as the only file of a new folder; it appears whole or not at all.
 
-    * HDFS splices their blocks together and moves no data;
-    * on a mounted file system, executors copy the parts into their byte ranges in parallel;
-    * up to ``sequential_bytes`` are simply copied in order.
+    All executors sort and write parts inside that folder, and the parts are joined where they lie.
+    HDFS splices their blocks together and moves no data. On a mounted file system, which must be
+    shared for Spark to write there at all, executors copy them into their byte ranges in parallel.
 
-    An object store has only the last way, at any size, so large models belong in shards there.
+    An object store can do neither. There the parts are copied one after the other, and only if
+    ``SEQUENTIAL_COPY_SETTING`` allows it.
     """
     spark = lines.sparkSession
     require_absent(spark, folder)
-    parts_folder = scratch_path(spark, "parts")
-    write_lines(lines, parts_folder, to_be_joined=True)
-
-    scratch, output = FileSystem(spark, parts_folder), FileSystem(spark, folder)
-    paths = (join(parts_folder, part) for part in scratch.names(parts_folder))
-    sizes = {path: size for path in paths if (size := scratch.size(path))}
-    is_large = sum(sizes.values()) > sequential_bytes
-    output.make_folder(folder)
-    draft = join(folder, f".{name}")
-
-    if is_large and scratch.uri == output.uri and scratch.can_splice(parts_folder):
-        draft = join(parts_folder, f".{name}")
-        scratch.splice(list(sizes), draft)
-    elif is_large and scratch.uri == output.uri == "file:///":
-        draft = output.mounted_path(draft)
-        _copy_in_parallel(spark, {scratch.mounted_path(p): n for p, n in sizes.items()}, draft)
-    else:
-        if is_large:
-            _log.warning("%s cannot join files in parallel; shards would be faster", output.uri)
-        output.copy_together(scratch, list(sizes), draft)
-    output.rename(draft, join(folder, name))
+    require_joinable(spark, folder)
+    files = FileSystem(spark, folder)
+    with files.temporary_folder(folder, "_parts") as workspace:
+        parts = join(workspace, "lines")
+        write_lines(lines, parts, to_be_joined=True)
+        paths = (join(parts, part) for part in files.names(parts))
+        sizes = {path: size for path in paths if (size := files.size(path))}
+        draft = join(parts, f".{name}")
+        if not sizes:
+            files.create_empty(draft)
+        elif len(sizes) == 1:
+            (draft,) = sizes
+        elif files.can_splice(parts):
+            files.splice(list(sizes), draft)
+        elif files.uri == _MOUNTED:
+            mounted = {files.mounted_path(path): size for path, size in sizes.items()}
+            _copy_in_parallel(spark, mounted, files.mounted_path(draft))
+        else:
+            files.copy_together(list(sizes), draft)
+        files.rename(draft, join(folder, name))
 
 
 def _copy_in_parallel(spark: SparkSession, sizes: dict[str, int], target: str) -> None:

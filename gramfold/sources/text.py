@@ -17,11 +17,11 @@ _STARTS_FILE = "monotonically_increasing_id() = shiftleft(CAST(spark_partition_i
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, folder or glob, compressed or not. CR, LF and CRLF each end a line.
+    """Read a file, folder tree or glob, compressed or not. CR, LF and CRLF each end a line.
 
     A folder without any file is what a failed job leaves behind, so it is an error, not no lines.
     """
-    lines = spark.read.text(str(path)).toDF("line")
+    lines = spark.read.text(str(path), recursiveFileLookup=True).selectExpr("value AS line")
     if len(lines._jdf.inputFiles()) == 0:
         raise FileNotFoundError(f"there are no files in {path}")
     return lines

@@ -86,6 +86,31 @@ def test_full_build_stops_at_the_first_failed_stage(spark, sequence_corpus, tmp_
     assert (tmp_path / "out/counts").exists() and not (tmp_path / "out/model").exists()
 
 
+def test_both_builds_keep_a_count_of_nineteen_digits(spark, text_corpus, tmp_path):
+    with text_corpus.open("a") as corpus:
+        corpus.write(f"x y z\t2000\t{10**18}\n")
+    expected = [(*row[:3], row[4]) for row in brute_force.model([*ROWS, (*"xyz", 2000, 10**18)], STOP)]
+    text = text_stages.build_sorted_model(spark, text_corpus, tmp_path / "a", STOP, file_format="text")
+    table = resumable.build_model(spark, text_corpus, tmp_path / "b", STOP, file_format="text")
+    assert_same_rows([row[1:] for row in written_file(text)], expected)
+    assert_same_rows(table.select("w1", "w2", "w3", "p"), expected)
+
+
+def test_a_line_rejected_between_stages_fails_the_build(spark, sequence_corpus, tmp_path):
+    # So small a corpus size gives probabilities above 1, which the sort stage does not accept.
+    with pytest.raises(text_stages.StageFailed, match="sort stage failed: .* lines were rejected"):
+        text_stages.build_sorted_model(spark, sequence_corpus, tmp_path / "out", STOP, n_total=1)
+    assert not (tmp_path / "out/model").exists()
+
+
+def test_a_strict_estimation_stage_fails_on_counts_beyond_64_bits(spark, tmp_path):
+    (tmp_path / "in.txt").write_text(f"{2**63} B\ta b c\n1 A\t0 {2**63}\n{2**63 - 1} B\ta b d")
+    with pytest.raises(ValueError, match="2 lines were rejected"):
+        text_stages.estimation_stage(
+            spark, tmp_path / "in.txt", tmp_path / "out", max_digits=19, strict=True
+        )
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -2,9 +2,12 @@ import gzip
 
 import pytest
 
+from gramfold.plans.text_stages import build_sorted_model
+from gramfold.scale import scratch
 from gramfold.session import overridden
+from gramfold.sources.filesystem import FileSystem
 from gramfold.sources.sequence_files import read_sequence_files
-from gramfold.sources.single_file import write_single_file
+from gramfold.sources.single_file import SEQUENTIAL_COPY_SETTING, write_single_file
 from gramfold.sources.store import TableStore
 from gramfold.sources.tables import small_table
 from gramfold.sources.text import read_lines, read_numbered_lines, write_lines
@@ -36,6 +39,14 @@ def test_text_files_may_be_compressed_and_end_lines_in_any_way(spark, tmp_path):
     assert_same_rows(read_lines(spark, tmp_path), expected)
 
 
+def test_nested_text_folders_are_read_whole(spark, tmp_path):
+    names = ["top.txt", "more/deeper/a.txt", "day=1/a.txt", "day=2/a.txt"]
+    for name in [*names, "_temporary/unfinished.txt"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    assert_same_rows(read_lines(spark, tmp_path), [(name,) for name in names])
+
+
 def test_a_word_that_starts_like_a_byte_order_mark_survives(spark, tmp_path, as_if_large):
     texts = [MARK + text for text in TEXTS]
     write_lines(ordered_lines(spark, texts), tmp_path / "shards")
@@ -71,14 +82,47 @@ def splicing_file_system(spark):
     settings.unset("fs.file.impl.disable.cache")
 
 
-@pytest.mark.parametrize("way", ["sequential", "parallel", "spliced"])
-def test_every_way_of_joining_parts_gives_the_same_file(spark, tmp_path, as_if_large, request, way):
+@pytest.fixture
+def remote(spark, tmp_path):
+    """``tmp_path`` by way of another file system, which cannot join files, like an object store."""
+    settings, table = spark._jsc.hadoopConfiguration(), f"store{abs(hash(tmp_path))}"
+    settings.set(f"fs.viewfs.mounttable.{table}.link./files", tmp_path.as_uri())
+    return f"viewfs://{table}/files"
+
+
+def assert_whole_file(folder):
+    assert [path.name for path in folder.glob("[!.]*")] == ["all.txt"]
+    assert (folder / "all.txt").read_text("utf-8") == "".join(f"{text}\n" for text in TEXTS)
+
+
+@pytest.mark.parametrize("way", ["parallel", "spliced"])
+def test_parts_are_joined_in_place_wherever_scratch_is(
+    spark, tmp_path, as_if_large, remote, monkeypatch, request, way
+):
     if way == "spliced":
         request.getfixturevalue("splicing_file_system")
-    limit = 1 << 20 if way == "sequential" else 0
-    write_single_file(ordered_lines(spark), tmp_path / "out", "all.txt", sequential_bytes=limit)
-    assert [path.name for path in (tmp_path / "out").glob("[!.]*")] == ["all.txt"]
-    assert (tmp_path / "out" / "all.txt").read_text("utf-8") == "".join(f"{t}\n" for t in TEXTS)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: f"{remote}/scratch")
+    monkeypatch.delattr(FileSystem, "copy_together")
+    lines = scratch.materialize(ordered_lines(spark), "lines").orderBy("line")
+    write_single_file(lines, tmp_path / "out", "all.txt")
+    assert_whole_file(tmp_path / "out")
+
+
+def test_storage_that_cannot_join_files_needs_consent(spark, tmp_path, as_if_large, remote):
+    with pytest.raises(ValueError, match="write shards"):
+        build_sorted_model(spark, tmp_path / "never read", f"{remote}/out", [])
+    assert not (tmp_path / "out").exists()
+    with overridden(spark, {SEQUENTIAL_COPY_SETTING: "true"}):
+        write_single_file(ordered_lines(spark), f"{remote}/out", "all.txt")
+    assert_whole_file(tmp_path / "out")
+
+
+def test_an_iteration_keeps_only_its_last_two_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    store_pass, numbers = scratch.pass_tables(spark, "numbers"), spark.range(1)
+    for _ in range(4):
+        numbers = store_pass(numbers.selectExpr("id + 1 AS id"))
+    assert numbers.first().id == 4 and len(list(tmp_path.rglob("_SUCCESS"))) == 2
 
 
 def test_a_change_that_fails_leaves_every_table_as_it_was(spark, tmp_path):

@@ -51,6 +51,9 @@ def test_a_decoder_gets_proper_distributions_from_the_arpa_file(spark, tmp_path,
     trigrams = brute_force.all_counts(data_dir)
     writable = {words for words in trigrams if brute_force.tokens(" ".join(words)) == [*words]}
     assert {gram for gram in grams if len(gram) == 3} == writable
+    left_out = [(*words, count) for words, count in trigrams.items() if words not in writable]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/left_out")), left_out)
+    assert grams["<s>",][0] == 1e-99
     assert {(word,) for word in SPECIAL_WORDS} <= set(vocabulary)
     assert all(gram[:-1] in grams and gram[1:] in grams for gram in grams if len(gram) > 1)
     assert table.count() == len(grams)
@@ -59,6 +62,13 @@ def test_a_decoder_gets_proper_distributions_from_the_arpa_file(spark, tmp_path,
         assert min(chances) > 0 and sum(chances) == pytest.approx(1)
 
 
+def test_arpa_shards_in_name_order_make_up_the_file(spark, odd_dir, tmp_path, as_if_large):
+    table = releases.backoff_model_export(spark, odd_dir, tmp_path / "out", single_file=False)
+    shards = sorted(tmp_path.glob("out/arpa/part-*"))
+    (tmp_path / "joined").write_bytes(b"".join(shard.read_bytes() for shard in shards))
+    assert len(shards) > 1 and len(read_arpa(tmp_path / "joined")) == table.count()
+
+
 def test_good_turing_discounts():
     sizes = Counter({1: 100, 2: 30, 3: 10})
     assert good_turing_discounts(sizes, 2) == pytest.approx([0.3 / 0.7, 0.2 / 0.7])
