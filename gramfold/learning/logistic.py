@@ -1,19 +1,22 @@
 """Logistic regression whose fitted model is a small table that any SQL engine can apply."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gramfold.learning.convergence import warn_at_limit
 from gramfold.sources.tables import small_table
 
 # The coefficient of each feature column, and of the intercept.
 Coefficients = dict[str, float]
 
 INTERCEPT = "intercept"
+MAX_PASSES = 200
 
 # Far above the noise of summing in another order, so that a rerun gives the very same model.
 _DECIMALS = 6
@@ -24,14 +27,50 @@ def fit(examples: DataFrame, features: Sequence[str], l2: float) -> Coefficients
 
     Without examples of both labels, the model is just their smoothed log odds.
     """
-    totals = examples.selectExpr("sum(weight * label)", "sum(weight * (1 - label))").first()
-    ones, zeros = (total or 0 for total in totals)
+    ones, zeros = _label_weights(examples)
     if not (ones and zeros):
         return {INTERCEPT: math.log((ones + 1) / (zeros + 1))}
-    vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"))
-    regression = LogisticRegression(weightCol="weight", regParam=l2, maxIter=30, tol=1e-4)
-    model = regression.fit(examples.select("label", "weight", vector.alias("features")))
-    fitted = zip([INTERCEPT, *features], [model.intercept, *model.coefficients])
+    regression = LogisticRegression(weightCol="weight", regParam=l2, maxIter=MAX_PASSES, tol=1e-4)
+    model = regression.fit(examples.select("label", "weight", _vector(features)))
+    warn_at_limit("logistic regression", model.summary.totalIterations, MAX_PASSES)
+    return _rounded(zip([INTERCEPT, *features], [model.intercept, *model.coefficients]))
+
+
+def fit_near(examples: DataFrame, prior: Coefficients, prior_weight: float) -> Coefficients:
+    """Fit the features of ``prior``, with a penalty for leaving its coefficients instead of zero.
+
+    The penalty does not grow with the examples. It weighs about as much as ``prior_weight`` of
+    them, so few examples move the model a little and many as far as they ask.
+    """
+    total = sum(_label_weights(examples))
+    if not total:
+        return {INTERCEPT: 0.0, **prior}
+    regression = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="weight",
+        offsetCol="offset",
+        regParam=prior_weight / total,
+        maxIter=MAX_PASSES,
+        tol=1e-4,
+    )
+    offset = log_odds(prior).alias("offset")
+    model = regression.fit(examples.select("label", "weight", offset, _vector(list(prior))))
+    warn_at_limit("logistic regression", model.summary.numIterations, MAX_PASSES)
+    moved = (start + shift for start, shift in zip(prior.values(), model.coefficients))
+    return _rounded(zip([INTERCEPT, *prior], [model.intercept, *moved]))
+
+
+def _label_weights(examples: DataFrame) -> list[float]:
+    totals = examples.selectExpr("sum(weight * label)", "sum(weight * (1 - label))").first()
+    return [total or 0 for total in totals]
+
+
+def _vector(features: Sequence[str]) -> Column:
+    values = F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)")
+    return array_to_vector(values).alias("features")
+
+
+def _rounded(fitted: Iterable[tuple[str, float]]) -> Coefficients:
     return {name: round(float(value), _DECIMALS) for name, value in fitted}
 
 

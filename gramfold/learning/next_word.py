@@ -35,8 +35,10 @@ FEATURES = {
     "word_variety": "log1p(all_n2)",
 }
 
-# Plain back-off: the context's commonest word if there is one, else the previous word's.
-_BACK_OFF = {"commonest_in_context": 2.0, "bigram_variety_share": 1.0}
+# The fit is regularised towards plain back-off: the context's commonest word if there is one, else
+# the previous word's. That belief weighs as much as this many candidates in the training text.
+BACK_OFF = dict.fromkeys(FEATURES, 0.0) | {"commonest_in_context": 2.0, "bigram_variety_share": 1.0}
+_PRIOR_WEIGHT = 100
 
 
 class Ranker(NamedTuple):
@@ -69,7 +71,7 @@ def _shortlists(counts: DataFrame, folder: str, length: int) -> Ranker:
         save_table(after_context.withColumnRenamed("r", "r3"), join(folder, "after_context")),
         save_table(after_word.drop("rank"), join(folder, "after_word")),
         save_table(commonest, join(folder, "fallback")),
-        _BACK_OFF,
+        BACK_OFF,
     )
 
 
@@ -89,31 +91,18 @@ def _candidates(ranker: Ranker, contexts: DataFrame) -> DataFrame:
     )
 
 
-def _clearly_beats_back_off(offered: DataFrame, coefficients: logistic.Coefficients) -> bool:
-    """A sign test over the contexts: whether the gain is over two standard deviations."""
-    scores = {"fitted": logistic.log_odds(coefficients), "plain": logistic.log_odds(_BACK_OFF)}
-    gain = "max_by(n_right, fitted) - max_by(n_right, plain)"
-    gains = offered.withColumns(scores).groupBy(*CONTEXT).agg(*named(gain=gain))
-    return bool(gains.selectExpr("sum(gain) > 2 * sqrt(sum(abs(gain)))").first()[0])
-
-
 def train(counts: DataFrame, sentences: DataFrame, folder: str, shortlist: int = 3) -> Ranker:
-    """Learn from stored trigram counts and from sentences, and save the predictor in ``folder``.
-
-    If the sentences are too few to show that the fit is better, it backs off plainly instead.
-    """
+    """Learn from stored trigram counts and from sentences, and save the predictor in ``folder``."""
     ranker = _shortlists(counts, folder, shortlist)
     seen = materialize(text_counts(sentences), "seen")
     contexts = seen.groupBy(*CONTEXT).agg(*named(n_asked="sum(n_positions)"))
     offered = _candidates(ranker, contexts).join(seen, TRIGRAM, "left")
     n_right = "coalesce(n_positions, 0) AS n_right"
-    offered = materialize(offered.selectExpr(*CONTEXT, "n_asked", n_right, *FEATURES), "offered")
+    offered = materialize(offered.selectExpr("n_asked", n_right, *FEATURES), "offered")
 
     outcomes = "stack(2, 1D, n_right, 0D, n_asked - n_right) AS (label, weight)"
     examples = offered.selectExpr(outcomes, *FEATURES).where("weight > 0")
-    fitted = logistic.fit(examples, list(FEATURES), l2=1e-4)
-    if _clearly_beats_back_off(offered, fitted):
-        ranker = ranker._replace(coefficients=fitted)
+    ranker = ranker._replace(coefficients=logistic.fit_near(examples, BACK_OFF, _PRIOR_WEIGHT))
     logistic.save(counts.sparkSession, ranker.coefficients, join(folder, "coefficients"))
     return ranker
 

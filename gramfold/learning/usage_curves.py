@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from gramfold.functions.aggregates import named
 from gramfold.functions.draws import DEFAULT_SEED
+from gramfold.learning.convergence import warn_at_limit
 from gramfold.learning.decades import array_sum, decade_totals, per_decade, word_usage
 from gramfold.scale.scratch import materialize
 
@@ -23,13 +24,17 @@ def usage_curves(rows: DataFrame, min_weight: int = 100) -> DataFrame:
     )
 
 
-def cluster_curves(curves: DataFrame, k: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add the k-means ``cluster`` of each curve."""
+def cluster_curves(
+    curves: DataFrame, k: int = 8, seed: int = DEFAULT_SEED, max_passes: int = 300
+) -> DataFrame:
+    """Add the k-means ``cluster`` of each curve. Passes end when no mean moves by 0.001."""
     points = materialize(curves, "curves").withColumn("features", array_to_vector("curve"))
     if points.isEmpty():
         return curves.selectExpr("*", "0 AS cluster")
-    means = KMeans(k=k, seed=seed, predictionCol="cluster", maxIter=20, tol=1e-3)
-    return means.fit(points).transform(points).drop("features")
+    means = KMeans(k=k, seed=seed, predictionCol="cluster", maxIter=max_passes, tol=1e-3)
+    model = means.fit(points)
+    warn_at_limit("k-means", model.summary.numIter, max_passes)
+    return model.transform(points).drop("features")
 
 
 def mean_curves(clustered: DataFrame) -> DataFrame:

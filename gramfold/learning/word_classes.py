@@ -9,10 +9,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from gramfold.functions.aggregates import named, sums
+from gramfold.learning.convergence import warn_at_limit
 from gramfold.operators.counts import total_counts
 from gramfold.scale.joins import lookup_all, lookup_join, repeated_lookup
 from gramfold.scale.ordering import number_rows
-from gramfold.scale.scratch import materialize
+from gramfold.scale.scratch import materialize, pass_tables
 from gramfold.schemas import CONTEXT
 from gramfold.sources.tables import small_table
 
@@ -74,11 +75,14 @@ def _move_words(profiles: DataFrame, table: np.ndarray, iteration: int) -> DataF
     return scored.selectExpr("id", f"if({rests}, word_class, {best}) AS word_class")
 
 
-def induce_word_classes(rows: DataFrame, n_classes: int = 32, iterations: int = 4) -> DataFrame:
+def induce_word_classes(
+    rows: DataFrame, n_classes: int = 32, tolerance: float = 0.002, max_passes: int = 100
+) -> DataFrame:
     """Sort the words of the rows' contexts into classes: ``(word, weight, word_class)``.
 
-    It starts by dealing the words out in order of weight, and returns the best assignment it has
-    met, so the result is never worse than that start.
+    It starts by dealing the words out in order of weight, and stops when two passes in a row raise
+    the mutual information by less than the share ``tolerance``. It returns the best assignment it
+    has met, so the result is never worse than the start.
     """
     pairs = materialize(total_counts(rows, CONTEXT), "pairs")
     words = pairs.selectExpr("stack(2, w1, w2) AS word", "r AS weight").groupBy("word")
@@ -90,14 +94,19 @@ def induce_word_classes(rows: DataFrame, n_classes: int = 32, iterations: int =
     links = numbered.selectExpr(sides, "r").union(ids.selectExpr("id", "id", str(_ITSELF), "0L"))
 
     classes = ids.selectExpr("id", f"CAST((id - 1) % {n_classes} AS INT) AS word_class")
-    best, best_quality = classes, -1.0
+    best, best_quality, idle_passes = classes, -1.0, 0
+    store_pass, store_best = (pass_tables(rows.sparkSession, name) for name in ("pass", "best"))
     with repeated_lookup(materialize(links, "links"), ["other"]) as links_with:
-        for iteration in range(iterations + 1):
+        for passes in range(max_passes + 1):
             neighbours = links_with(classes.toDF("other", "other_class"))
-            profiles = materialize(_profiles(neighbours, n_classes), "profiles")
+            profiles = store_pass(_profiles(neighbours, n_classes))
             table = _class_table(profiles, n_classes)
-            if (quality := mutual_information(table)) > best_quality:
-                best, best_quality = profiles, quality
-            if iteration < iterations:
-                classes = _move_words(profiles, table, iteration)
+            quality = mutual_information(table)
+            idle_passes = 0 if quality > (1 + tolerance) * best_quality else idle_passes + 1
+            if quality > best_quality:
+                best, best_quality = store_best(profiles.select("id", "word_class")), quality
+            if idle_passes == 2:
+                break
+            classes = _move_words(profiles, table, passes)
+    warn_at_limit("the search for word classes", passes, max_passes)
     return words.join(best, "id").selectExpr("word", "weight", "word_class")

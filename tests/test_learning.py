@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gramfold.learning import dating, logistic, misspellings, next_word
-from gramfold.learning.word_vectors import word_vectors
+from gramfold.learning import dating, logistic, misspellings, next_word, usage_curves, word_classes
+from gramfold.learning.convergence import ConvergenceWarning
+from gramfold.learning.word_vectors import associations, word_vectors
 from gramfold.queries import learning
 from gramfold.queries.inputs import Inputs
 from gramfold.scale.scratch import materialize
@@ -21,6 +22,8 @@ from tests.comparison import assert_same_rows
 
 SENTENCES = "FROM heldout_sentences"
 
+pytestmark = pytest.mark.filterwarnings("error::gramfold.learning.convergence.ConvergenceWarning")
+
 
 def report(spark, folder):
     return spark.read.parquet(str(folder / "report")).first()
@@ -51,8 +54,33 @@ def gain_of_word_classes(spark, data_dir):
     return class_information(pairs, learnt) / class_information(pairs, dealt)
 
 
-def test_word_classes_tell_far_more_than_dealing_words_out(spark, medium_dir):
+def test_word_classes_tell_far_more_than_dealing_words_out_and_have_settled(
+    spark, medium_dir, monkeypatch
+):
+    qualities, measure = [], word_classes.mutual_information
+
+    def recording(table):
+        qualities.append(measure(table))
+        return qualities[-1]
+
+    monkeypatch.setattr(word_classes, "mutual_information", recording)
     assert gain_of_word_classes(spark, medium_dir) >= 1.8
+    assert max(qualities[-2:]) < 1.01 * max(qualities[:-2])
+
+
+def test_fits_that_run_out_of_passes_say_so(spark, small_dir, monkeypatch):
+    data = Inputs(spark, small_dir)
+    monkeypatch.setattr(logistic, "MAX_PASSES", 1)
+    examples = spark.range(9).selectExpr("id", "double(id % 4 > 1) AS label", "1D AS weight")
+    for fit in (
+        lambda: word_classes.induce_word_classes(data.valid_rows(), max_passes=1),
+        lambda: word_vectors(data.unfiltered_counts(), size=4, max_passes=2),
+        lambda: usage_curves.cluster_curves(usage_curves.usage_curves(data.valid_rows()), max_passes=1),
+        lambda: logistic.fit(examples, ["id"], l2=0.1),
+        lambda: logistic.fit_near(examples, {"id": 1.0}, prior_weight=1),
+    ):
+        with pytest.warns(ConvergenceWarning):
+            fit()
 
 
 def test_word_classes_are_never_worse_than_dealing_words_out(spark, odd_dir, as_if_large):
@@ -93,6 +121,17 @@ def test_words_of_one_topic_get_the_nearest_vectors(spark):
     assert cosines[same_topic].min() > cosines[~same_topic].max()
 
 
+def test_the_vectors_hold_nearly_all_the_energy_of_an_exact_svd(spark, medium_dir):
+    counts = Inputs(spark, medium_dir).unfiltered_counts()
+    words, vectors = zip(*word_vectors(counts, unit_length=False).collect())
+    place, matrix = {word: n for n, word in enumerate(words)}, np.zeros((len(words), len(words)))
+    for word, other, ppmi in associations(counts).collect():
+        matrix[place[word], place[other]] = ppmi
+    basis, _ = np.linalg.qr(np.array(vectors))
+    best = np.sort(np.linalg.eigvalsh(matrix) ** 2)[-32:].sum()
+    assert ((matrix @ basis) ** 2).sum() >= 0.95 * best
+
+
 def test_every_odd_word_gets_a_vector_even_with_more_dimensions_than_words(spark, odd_dir):
     found = dict(word_vectors(Inputs(spark, odd_dir).unfiltered_counts(), size=48).collect())
     assert found.keys() == {word for trigram in all_counts(odd_dir) for word in trigram}
@@ -158,6 +197,23 @@ def test_next_word_ranker_beats_the_most_frequent_continuation(spark, medium_dir
     assert_same_rows(again.drop("baseline"), found)
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_even_little_text_gives_a_fitted_ranker(spark, request, tmp_path, tables):
+    learning.next_word_ranker(spark, request.getfixturevalue(tables), tmp_path)
+    saved = next_word.Ranker.load(spark, tmp_path / "model").coefficients
+    assert all(saved[feature] != start for feature, start in next_word.BACK_OFF.items())
+    assert report(spark, tmp_path).accuracy >= report(spark, tmp_path).baseline_accuracy
+
+
+def test_the_more_examples_the_further_a_fit_leaves_its_prior(spark):
+    examples = spark.range(4).selectExpr("id % 2 AS x", "double(id DIV 2) AS label")
+    slopes = [
+        logistic.fit_near(examples.withColumn("weight", F.lit(n)), {"x": 2.0}, 100)["x"]
+        for n in (1.0, 100.0, 100_000.0)
+    ]
+    assert slopes == pytest.approx([2, 1, 0], abs=0.05)
+
+
 def test_without_training_text_the_ranker_follows_the_baseline(spark, small_dir, tmp_path):
     data = Inputs(spark, small_dir)
     sentences = data.table("heldout_sentences")
