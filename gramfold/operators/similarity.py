@@ -7,9 +7,12 @@ everything. Two passes avoid that:
    be to improve on what the word has. Groups of copies are settled here.
 2. Prefix filtering (Xiao, Wang, Lin and Yu, 2008) finds every partner that clears the bar. With
    each set ordered from its rarest token on, a similar pair must meet early in both sets. The
-   commonest tokens come last in every set, so they are never looked up.
+   commonest tokens come last in every set, so they are never looked up. Where many words meet
+   under one token all the same, their bucket is split by the next token they share, and so on.
+   That keeps the pairs that meet about proportional to the vocabulary, and loses none.
 """
 
+import functools
 import itertools
 
 from pyspark.sql import DataFrame
@@ -29,6 +32,11 @@ _SEED_TOKENS = 4
 _TOKENS_PER_PIECE = 2048
 _WORDS_PER_PIECE = 512
 
+# A bucket is split once its pairs outnumber the rows that this takes by the factor, and until it
+# stands for this many shared tokens. After that its words are compared in pieces.
+_PAIRS_PER_SPLIT_ROW = 4
+_MAX_DEPTH = 8
+
 # Each token flips one bit of a word's parity, which is this many 64-bit numbers long.
 _PARITY_WORDS = 4
 
@@ -69,8 +77,13 @@ def similar_words(
     limits = _parities(postings).join(bars, "id", "left").fillna({"bar": float(min_similarity)})
     listed = lookup_join(postings.where(early_enough(floor)), materialize(limits, "limits"), ["id"])
     listed = stored_unless_small(listed, "prefixes")
-    probes = listed.where(f"{early_enough('bar')} AND n_shared / size >= bar")
-    better = _pairs_within_reach(probes, listed)
+    is_probe = f"{early_enough('bar')} AND n_shared / size >= bar"
+    listed, split_up = _split_hot_buckets(listed, postings, is_probe, floor)
+    better = _pairs_within_reach(listed.where(is_probe), listed)
+    if split_up is not None:
+        # Two words with no further token in common part when their bucket is split. No harm is
+        # done, since the smallest sets of that bucket are at least as similar to each of them.
+        better = better.union(_with_smallest_sets(split_up, "token", k))
     found = materialize(nearest(better.union(seeds.selectExpr(*_PAIR))), "neighbours")
     return lookup_all(
         found,
@@ -111,9 +124,10 @@ def _prefix_end(needed: str) -> str:
     """SQL for the lowest ``remaining`` that is looked up, given the ``needed`` overlap.
 
     Stopping at ``needed`` would show one shared token of every similar pair. Going a quarter
-    further shows that many more, which chance pairs of large sets do not have.
+    further shows that many more, which chance pairs of large sets do not have. It never goes so
+    far that a similar pair could run out of shared tokens in a bucket that is split.
     """
-    return f"({needed} - {needed} DIV 4)"
+    return f"greatest({needed} - {needed} DIV 4, least({needed}, {_MAX_DEPTH}))"
 
 
 def _likely_pairs(postings: DataFrame, k: int) -> DataFrame:
@@ -131,14 +145,66 @@ def _likely_pairs(postings: DataFrame, k: int) -> DataFrame:
         .selectExpr("id", "size", f"explode(array(whole, {', '.join(signatures)})) AS signature")
         .where("signature IS NOT NULL")
     )
-    signed = stored_unless_small(signed, "signatures")
-    smallest = top_k(signed, ["signature"], ["size", "id"], k + 1)
-    partners = smallest.selectExpr("signature", "id AS other_id", "size AS other_size")
-    return lookup_join(signed, partners, ["signature"], "inner").selectExpr(*_PAIR)
+    return _with_smallest_sets(stored_unless_small(signed, "signatures"), "signature", k)
 
 
-def _pairs_within_reach(probes: DataFrame, listed: DataFrame) -> DataFrame:
-    """The pairs that no bound rules out from reaching the probing word's ``bar``.
+def _with_smallest_sets(members: DataFrame, group: str, k: int) -> DataFrame:
+    """Pair each word with the ``k`` smallest other sets of its group."""
+    smallest = top_k(members, [group], ["size", "id"], k + 1)
+    partners = smallest.selectExpr(group, "id AS other_id", "size AS other_size")
+    return lookup_join(members, partners, [group], "inner").selectExpr(*_PAIR)
+
+
+def _split_hot_buckets(
+    listed: DataFrame, postings: DataFrame, is_probe: str, floor: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """Replace crowded buckets by narrower ones.
+
+    If there are any, this also returns their words that could be similar to another word by the
+    bucket's tokens alone.
+
+    In a narrower bucket, ``token`` is a hash of several shared tokens, and ``remaining`` counts
+    them and the word's tokens after the last. A split is undone if no fewer pairs would meet,
+    which happens when the words really are alike.
+    """
+    pairs = f"count(*) * CAST(count_if({is_probe}) AS DOUBLE)"
+    following = postings.selectExpr("id", "remaining AS place", "token AS next_token")
+    needed = _needed_overlap(floor, "least_size")
+    steps = f"least(place - 1, remaining + 1 - {_prefix_end(needed)})"
+    stepped = {"place": F.expr("place - step"), "remaining": F.expr("remaining - step + 1")}
+    entries, settled, split_up = listed.selectExpr("*", "remaining AS place"), [], []
+    for depth in range(1, _MAX_DEPTH):
+        load = named(pairs=pairs, least_size="min(size)", split_rows="sum(place)")
+        hot = entries.groupBy("token").agg(*load)
+        hot = materialize(hot.where(f"pairs > {_PAIRS_PER_SPLIT_ROW} * split_rows"), "buckets")
+        if hot.isEmpty():
+            break
+        moved = (
+            lookup_join(entries, hot, ["token"], "inner")
+            .where(f"{steps} > 0")
+            .selectExpr("*", f"explode(sequence(1, {steps})) AS step", "token AS parent")
+            .withColumns(stepped)
+        )
+        narrower = moved.join(following, ["id", "place"])
+        narrower = narrower.withColumn("token", F.xxhash64("parent", "next_token"))
+        narrower = materialize(narrower.select(*entries.columns, "parent"), "prefixes")
+        after = narrower.groupBy("parent", "token").agg(*named(pairs=pairs))
+        after = after.groupBy(*named(token="parent")).agg(*named(after="sum(pairs)"))
+        split = hot.join(after, "token", "left").where("coalesce(after, 0) < pairs")
+        split = materialize(split.select("token", "least_size"), "buckets")
+        settled.append(lookup_join(entries, split, ["token"], "left_anti"))
+        members = lookup_join(entries, split, ["token"], "inner")
+        split_up.append(members.where(f"{needed} <= {depth}").select("token", "id", "size"))
+        parents = split.selectExpr("token AS parent")
+        entries = lookup_join(narrower, parents, ["parent"], "left_semi").drop("parent")
+    if not settled:
+        return listed, None
+    parts = [entries, *settled], split_up
+    return tuple(materialize(functools.reduce(DataFrame.unionByName, p), "prefixes") for p in parts)
+
+
+def _meetings(probes: DataFrame, listed: DataFrame) -> DataFrame:
+    """A row for each probe and each word that it meets in its bucket.
 
     The words under a token are banded by size, so that a probe skips hopeless bands unread, and
     long bands are cut into pieces, so that no token's work falls to one task.
@@ -158,15 +224,22 @@ def _pairs_within_reach(probes: DataFrame, listed: DataFrame) -> DataFrame:
         *(f"{c} AS other_{c}" for c in ("id", "size", "remaining", "n_shared", "parity")),
     )
     least_needed = _needed_overlap("bar", "least_size")
-    # Every bit in which two parities differ proves a token that only one of the sets has.
-    differing = (f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(_PARITY_WORDS))
-    by_parity = f"(n_shared + other_n_shared - ({' + '.join(differing)})) / 2"
     return (
         lookup_join(spread(probes), bands, ["token"], "inner")
         .where(f"n_shared >= {least_needed}")
         .where(f"least(remaining, most_remaining) >= {_prefix_end(least_needed)}")
         .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
         .join(partners.hint("merge"), [*band, "piece"])
+    )
+
+
+def _pairs_within_reach(probes: DataFrame, listed: DataFrame) -> DataFrame:
+    """The pairs that no bound rules out from reaching the probing word's ``bar``."""
+    # Every bit in which two parities differ proves a token that only one of the sets has.
+    differing = (f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(_PARITY_WORDS))
+    by_parity = f"(n_shared + other_n_shared - ({' + '.join(differing)})) / 2"
+    return (
+        _meetings(probes, listed)
         .selectExpr("*", f"{_needed_overlap('bar', 'other_size')} AS needed")
         .where(f"least(remaining, other_remaining) >= {_prefix_end('needed')}")
         .where(f"least(n_shared, other_n_shared, {by_parity}) >= needed")
