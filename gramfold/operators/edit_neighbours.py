@@ -48,6 +48,13 @@ def _links(trigrams: DataFrame) -> DataFrame:
     return pairs.drop("pattern").distinct()
 
 
+def _links_between(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``(id, other_id)`` from left to right. Words of one side are not paired with each other."""
+    theirs = _patterns(spread(right)).toDF("other_id", "pattern").hint("merge")
+    pairs = _patterns(spread(left)).join(theirs, "pattern").where("id != other_id")
+    return pairs.drop("pattern").distinct()
+
+
 def join_one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pair the rows of two stored tables, each with one row per trigram and no empty ``w3``.
 
@@ -56,14 +63,11 @@ def join_one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
     and compared once more, so a hash collision cannot add a pair.
     """
     trigram_id = "xxhash64(w1, w2, w3) AS id"
-    words = left.selectExpr(trigram_id, *TRIGRAM)
-    if right is not left:
-        words = words.union(right.selectExpr(trigram_id, *TRIGRAM))
-    theirs = right.selectExpr("*", trigram_id)
+    ours, theirs = left.selectExpr("*", trigram_id), right.selectExpr("*", trigram_id)
+    links = _links(ours) if right is left else _links_between(ours, theirs)
     renamed = {column: f"other_{column}" for column in theirs.columns if column not in CONTEXT}
     return (
-        _links(words)
-        .join(left.selectExpr("*", trigram_id), "id")
+        links.join(ours, "id")
         .join(theirs.withColumnsRenamed(renamed), ["other_id", *CONTEXT])
         .where("levenshtein(w3, other_w3, 1) = 1")
         .drop("id", "other_id")

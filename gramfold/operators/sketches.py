@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gramfold.functions.aggregates import named, sums
+from gramfold.functions.aggregates import named
 from gramfold.operators.corpus import with_decade
 from gramfold.operators.counts import total_counts
 from gramfold.scale.joins import lookup_all, lookup_join
@@ -97,10 +97,10 @@ def build_count_sketch(rows: DataFrame, depth: int = 4, width: int = 1 << 19) ->
 
     An estimate exceeds the truth by more than ``e * N`` with a chance below
     ``(e * width) ** -depth``. By default that is 0.14% for one hundred-thousandth of N.
+    Each task adds up its own cells, so the one shuffle does not grow with the number of trigrams.
     """
     cells = f"stack({depth}, {', '.join(_sketch_cells(depth, width))}) AS cell"
-    counts = total_counts(_hashed(rows), ["key"]).selectExpr(cells, "r")
-    counters = counts.groupBy("cell").agg(*sums("r"))
+    counters = total_counts(_hashed(rows).selectExpr(cells, "occurrences"), ["cell"])
     return counters.selectExpr("*", f"{int(depth)} AS depth", f"{int(width)} AS width")
 
 

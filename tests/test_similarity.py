@@ -72,6 +72,29 @@ def test_shared_predecessors_and_copies_do_not_make_the_search_quadratic(spark,
     assert sum(compared) < 60 * 1000
 
 
+def zipf_trigrams(n_words):
+    draw, weights = random.Random(6), list(itertools.accumulate(1 / n for n in range(1, n_words)))
+    return [
+        ("start", f"p{token}", f"w{word}")
+        for word in range(n_words)
+        for token in draw.choices(range(n_words - 1), cum_weights=weights, k=20)
+    ]
+
+
+def test_the_pairs_that_meet_grow_with_the_vocabulary_and_not_its_square(spark, monkeypatch):
+    met, meetings = [], similarity._meetings
+
+    def counting(probes, listed):
+        met.append(meetings(probes, listed).count())
+        return meetings(probes, listed)
+
+    monkeypatch.setattr(similarity, "_meetings", counting)
+    trigrams = zipf_trigrams(2000)
+    check_neighbours(similarity.similar_words(as_rows(spark, trigrams)), trigrams, 0.9)
+    similarity.similar_words(as_rows(spark, zipf_trigrams(4000)))
+    assert met[1] <= 2.5 * met[0]
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, ours in enumerate(a, 1):
@@ -90,3 +113,6 @@ def test_edit_join_finds_exactly_the_words_one_edit_apart(spark, monkeypatch, ch
     table = as_rows(spark, trigrams).drop("occurrences")
     expected = [("x", "y", a, b) for a in words for b in words if edit_distance(a, b) == 1]
     assert_same_rows(edit_neighbours.join_one_edit_apart(table, table), expected)
+    short = table.where("length(w3) < 4")
+    from_short = [row for row in expected if len(row[2]) < 4]
+    assert_same_rows(edit_neighbours.join_one_edit_apart(short, table), from_short)

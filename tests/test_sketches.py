@@ -9,6 +9,7 @@ from gramfold.queries import usage
 from gramfold.queries.inputs import Inputs
 from gramfold.queries.inputs_sql import DECADE
 from tests.brute_force import all_counts, select
+from tests.plans import final_plan
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -58,6 +59,12 @@ def test_a_crowded_sketch_keeps_its_size_and_its_lower_bound(spark, small_dir):
     assert estimates.where("estimate < r").isEmpty()
 
 
+def test_the_sketch_is_built_with_one_shuffle_of_its_cells(spark, small_dir):
+    plan = final_plan(sketches.build_count_sketch(Inputs(spark, small_dir).valid_rows()))
+    (exchange,) = [line for line in plan.split("Initial Plan")[0].splitlines() if "Exchange" in line]
+    assert "hashpartitioning(cell" in exchange
+
+
 def test_membership_filter_is_compact_and_misses_nothing(spark, data_dir, tmp_path):
     known = set(select(data_dir, "SELECT w1, w2, w3 FROM model"))
     found = usage.trigram_membership_filter(spark, data_dir, tmp_path / "filter").collect()
