@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from gramfold import schemas, stop_lists
 from gramfold.functions.draws import DEFAULT_SEED
 from gramfold.operators.corpus import StopWords
-from gramfold.plans import export, ingest, resumable, text_stages
+from gramfold.plans import export, ingest, inspection, resumable, text_stages
 from gramfold.plans.corpus_table import CorpusTable
 from gramfold.plans.count_table import CountTable
 from gramfold.queries import catalog
@@ -29,7 +29,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "corpus": {"help": "raw n-gram records: a file, folder or glob"},
     "count_records": {"help": "folder of count records"},
     "model_lines": {"help": "folder of model lines"},
-    "model": {"help": "Parquet table of w1, w2, w3 and p"},
+    "model": {"help": "Parquet table of w1, w2, w3 and p; some reports need r and has_class too"},
+    "prefixes": {"help": "Parquet table of w1 and w2, which may be null"},
+    "pairs": {"help": "Parquet table of pair_id and a_w1 to b_w3"},
+    "k": {"type": int, "help": "words per context (default: %(default)s)"},
+    "max_digits": {"type": int, "help": "longest count that is accepted (default: %(default)s)"},
     "ngrams": {"help": "Parquet table of the base corpus; read on the first run only"},
     "deliveries": {"help": "Parquet table of delivered records"},
     "corrections": {"help": "Parquet table of corrections"},
@@ -49,7 +53,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "single_file": {"action": argparse.BooleanOptionalAction, "help": "one file, or shards"},
     "allow_empty_last_word": {"action": "store_true", "help": "for lines written by 'estimate'"},
     "compact": {"action": "store_true", "help": "also rewrite the rows with the corrections"},
-    "strict": {"action": "store_true", "help": "fail on a count that is not a number"},
+    "strict": {"action": "store_true", "help": "fail on unreadable input instead of going on"},
     "interval": {"help": "such as '1 minute'; without it, stop when the inbox is worked off"},
 }
 
@@ -166,6 +170,11 @@ _COMMANDS: dict[str, Callable[..., object]] = {
     "validate": ingest.validate_corpus,
     "load-model": ingest.load_model,
     "export": _export,
+    "top-words": inspection.top_next_words,
+    "look-up": inspection.lookup_continuations,
+    "compare-variants": inspection.compare_variants,
+    "audit-zeros": inspection.zero_probability_audit,
+    "inspect": inspection.inspect_model,
     "merge": _merge,
     "correct": _correct,
     "stream-counts": _stream_counts,

@@ -15,9 +15,10 @@ from gramfold.operators.corpus import (
     stop_word_table,
 )
 from gramfold.operators.counts import FOLD_SUMS, heldout_pairs
+from gramfold.scale.joins import with_totals
 from gramfold.scale.ordering import top_k
 from gramfold.scale.scratch import materialize
-from gramfold.schemas import TRIGRAM
+from gramfold.schemas import CONTEXT, TRIGRAM
 
 
 def _as_rows(totals: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
@@ -159,3 +160,22 @@ def stop_word_candidates(counts: DataFrame, stop_words: StopWords, size: int = 1
         .withColumn("share", F.col("weight") / overall(words, "sum(weight)"))
         .selectExpr("word", "rank", "weight", "share", "n_trigrams", "listed <=> true AS listed")
     )
+
+
+def book_concentration(rows: DataFrame, per_book: int = 20) -> DataFrame:
+    """The trigrams that owe most of their count to repeats within books, such as running titles.
+
+    A row is concentrated if it has at least ``per_book`` occurrences for each of its books.
+    ``context_share`` says how much of its context such a trigram takes from the other words.
+    """
+    concentrated = f"FILTER (WHERE books > 0 AND occurrences DIV {int(per_book)} >= books)"
+    figures = named(
+        r="sum(occurrences)",
+        r_concentrated=f"sum(occurrences) {concentrated}",
+        peak_per_book=f"max(try_divide(occurrences, books)) {concentrated}",
+    )
+    counts = materialize(rows.groupBy(*TRIGRAM).agg(*figures), "counts")
+    suspects = counts.where("r_concentrated > r - r_concentrated")
+    return with_totals(suspects, counts, (CONTEXT, {"in_context": "sum(r)"})).selectExpr(
+        *counts.columns, "r / in_context AS context_share"
+    )

@@ -99,3 +99,27 @@ def rising_trigrams(rows: DataFrame, k: int = 20, min_count: int = 10) -> DataFr
         .withColumn("growth", F.expr("ratio * (total_before / total)"))
         .selectExpr("decade", "rank", *TRIGRAM, "occurrences", "previous", "growth")
     )
+
+
+def compare_corpora(a: DataFrame, b: DataFrame, min_log_likelihood: float = 15.13) -> DataFrame:
+    """The trigrams that one of two corpora uses significantly more often (Rayson and Garside, 2000).
+
+    The default bar is a chance of one in 10,000. If a corpus is empty, nothing is significant.
+    """
+    both = a.selectExpr(*TRIGRAM, "occurrences AS r_a", "0L AS r_b").union(
+        b.selectExpr(*TRIGRAM, "0L", "occurrences")
+    )
+    counts = materialize(both.groupBy(*TRIGRAM).agg(*sums("r_a", "r_b")), "counts")
+    totals = counts.selectExpr("sum(CAST(r_a AS DECIMAL(38)))", "sum(CAST(r_b AS DECIMAL(38)))")
+    size_a, size_b = (float(total or 0) for total in totals.first())
+    pooled = f"((double(r_a) + r_b) / {size_a + size_b or 1}D)"
+    share_a, share_b = f"(r_a / {size_a or 1}D)", f"(r_b / {size_b or 1}D)"
+    terms = (
+        f"if({count} > 0, {count} * ln({share} / {pooled}), 0)"
+        for count, share in (("r_a", share_a), ("r_b", share_b))
+    )
+    return counts.selectExpr(
+        "*",
+        f"2 * ({' + '.join(terms)}) AS log_likelihood",
+        f"if({share_a} > {share_b}, 'a', 'b') AS commoner_in",
+    ).where(F.col("log_likelihood") >= min_log_likelihood)

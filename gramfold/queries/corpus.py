@@ -54,6 +54,11 @@ def corpus_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.corpus_quality(read_table(spark, data_dir, "ngram_rows"))
 
 
+def book_concentration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trigrams whose count comes mostly from being repeated within a few books."""
+    return audits.book_concentration(Inputs(spark, data_dir).kept_rows())
+
+
 def count_records_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the saved count records are sound enough to restart estimation from."""
     records = parse_count_records(read_table(spark, data_dir, "count_lines"))

@@ -75,3 +75,11 @@ words AS (
 SELECT word, (row_number() OVER (ORDER BY weight DESC, word))::INT AS rank, weight,
        weight / sum(weight) OVER () AS share, n_trigrams, word IN (FROM stop) AS listed
 FROM words QUALIFY rank <= 150"""
+
+BOOK_CONCENTRATION_AUDIT = f"""{INPUTS},
+judged AS (SELECT *, books > 0 AND occurrences >= 20 * books::HUGEINT AS dense FROM kept_rows)
+SELECT {WORDS}, sum(occurrences)::BIGINT AS r,
+       (sum(occurrences) FILTER (dense))::BIGINT AS r_concentrated,
+       max(occurrences / books) FILTER (dense) AS peak_per_book,
+       r / sum(r) OVER (PARTITION BY w1, w2) AS context_share
+FROM judged GROUP BY {WORDS} QUALIFY r_concentrated > r / 2"""

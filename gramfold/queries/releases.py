@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gramfold.operators import releases
-from gramfold.plans import export
+from gramfold.plans import export, inspection
 from gramfold.plans.corpus_table import CorpusTable
 from gramfold.plans.count_table import CountTable, arrival_batches
 from gramfold.queries.inputs import Inputs, destination
 from gramfold.scale.scratch import materialize
 from gramfold.scale.sizes import stored_unless_small
+from gramfold.schemas import TRIGRAM
+from gramfold.sources.filesystem import join
 from gramfold.sources.model_lines import read_ordered_model
 from gramfold.sources.tables import save_table
 
@@ -28,11 +30,11 @@ def export_model_shards(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def backoff_model_export(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = True
 ) -> DataFrame:
     """Write a Katz back-off model of the whole corpus as an ARPA file, and return its entries."""
     counts = Inputs(spark, data_dir).unfiltered_counts()
-    return export.export_backoff_model(counts, destination(spark, output))
+    return export.export_backoff_model(counts, destination(spark, output), single_file)
 
 
 def pruned_encoded_model(
@@ -48,6 +50,15 @@ def quantized_model(spark: SparkSession, data_dir: str, output: str | None = Non
     return export.export_quantized_model(model, destination(spark, output))
 
 
+def inspect_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the model to ``output/model``, then make ``output/reports`` from that table alone."""
+    folder = destination(spark, output)
+    saved = join(folder, "model")
+    Inputs(spark, data_dir).model().select(*TRIGRAM, "r", "p", "has_class").write.parquet(saved)
+    asked = (join(data_dir, f"{name}.parquet") for name in ("prefix_requests", "variant_pairs"))
+    return inspection.inspect_model(spark, saved, *asked, join(folder, "reports"))
+
+
 def model_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the rebuilt model would suggest another next word than the published one."""
     data = Inputs(spark, data_dir)

@@ -46,3 +46,17 @@ UNION ALL
 SELECT {WORDS}, year, sum(occurrences)::BIGINT, sum(pages)::BIGINT, sum(books)::BIGINT, NULL
 FROM valid_rows ANTI JOIN winners USING ({WORDS}, year) WHERE year IS NOT NULL
 GROUP BY {WORDS}, year"""
+
+INSPECT_SAVED_MODEL = f"""{INPUTS},
+sides(pair_id, w1, w2, w3, v1, v2, v3) AS (
+    SELECT pair_id, a_w1, a_w2, a_w3, b_w1, b_w2, b_w3 FROM variant_pairs
+    UNION SELECT pair_id, b_w1, b_w2, b_w3, a_w1, a_w2, a_w3 FROM variant_pairs),
+rivals AS (
+    SELECT sides.*, r, p FROM sides LEFT JOIN model o ON o.w1 = v1 AND o.w2 = v2 AND o.w3 = v3),
+placed AS (SELECT *, row_number() OVER (PARTITION BY w1, w2 ORDER BY p DESC, w3) AS n FROM model)
+SELECT {WORDS}, m.r, m.p, if(n <= 3, n, NULL)::INT AS rank,
+       any_value(EXISTS (FROM requests q WHERE q.w1 = m.w1 AND (q.w2 IS NULL OR q.w2 = m.w2)))
+         AS requested,
+       CASE WHEN m.p = 0 THEN if(has_class, 'no_heldout_mass', 'no_class') END AS zero_cause,
+       count(pair_id) AS n_pairs, count(pair_id) FILTER (o.r < m.r AND o.p > m.p) AS n_outscored
+FROM placed m LEFT JOIN rivals o USING ({WORDS}) GROUP BY {WORDS}, m.r, m.p, n, has_class"""

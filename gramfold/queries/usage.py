@@ -30,6 +30,12 @@ def rising_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.rising_trigrams(Inputs(spark, data_dir).kept_rows())
 
 
+def compare_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases that the main corpus (a) or the second one (b) uses significantly more often."""
+    data = Inputs(spark, data_dir)
+    return usage.compare_corpora(data.kept_rows(), data.kept_lines())
+
+
 def word_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each word is in the graph of which word follows which."""
     return word_graph.word_centrality(Inputs(spark, data_dir).kept_rows())

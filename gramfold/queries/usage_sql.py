@@ -65,3 +65,15 @@ SELECT word, score FROM scores WHERE step = 20"""
 APPROX_FREQUENT_CONTEXTS = f"""{INPUTS}
 SELECT w1, w2, sum(r)::BIGINT AS estimate, (sum(sum(r)) OVER ())::BIGINT AS total
 FROM all_counts GROUP BY w1, w2 QUALIFY 1000 * sum(r) >= total"""
+
+COMPARE_CORPORA = f"""{INPUTS},
+two AS (
+    SELECT {WORDS}, sum(a)::BIGINT AS r_a, sum(b)::BIGINT AS r_b
+    FROM (SELECT {WORDS}, occurrences AS a, 0 AS b FROM kept_rows
+          UNION ALL SELECT {WORDS}, 0, occurrences FROM kept_lines) GROUP BY ALL),
+sized AS (SELECT *, (sum(r_a) OVER ())::DOUBLE AS a, (sum(r_b) OVER ())::DOUBLE AS b FROM two)
+SELECT {WORDS}, r_a, r_b,
+       2 * (if(r_a > 0, r_a * ln(r_a / (a * (r_a + r_b) / (a + b))), 0)
+          + if(r_b > 0, r_b * ln(r_b / (b * (r_a + r_b) / (a + b))), 0)) AS log_likelihood,
+       if(r_a / a > r_b / b, 'a', 'b') AS commoner_in
+FROM sized WHERE a > 0 AND b > 0 AND log_likelihood >= 15.13"""

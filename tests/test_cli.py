@@ -3,10 +3,11 @@ import shutil
 import pytest
 
 from gramfold import cli
+from gramfold.queries.catalog import JOBS
 from gramfold.queries.releases_sql import APPLY_CORRECTIONS, EXPORT_MODEL, MERGE_DELIVERIES
 from gramfold.sources.model_lines import read_ordered_model
 from gramfold.sources.store import TableStore
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 def run(command):
@@ -32,6 +33,30 @@ def test_a_model_table_is_exported(spark, odd_dir, tmp_path):
     assert_matches_sql(lines.drop("file_name"), EXPORT_MODEL, odd_dir)
 
 
+def test_a_saved_model_is_inspected_without_its_corpus(spark, odd_dir, tmp_path, capsys):
+    model = tmp_path / "model"
+    assert run(f"query --name deleted_estimation --data-dir {odd_dir} --result {model}") == 0
+    saved = {path: path.read_bytes() for path in model.iterdir()}
+    prefixes, pairs = (
+        shutil.copy(f"{odd_dir}/{name}.parquet", tmp_path)
+        for name in ("prefix_requests", "variant_pairs")
+    )
+    for job, command in {
+        "top_next_words": "top-words",
+        "lookup_continuations": f"look-up --prefixes {prefixes}",
+        "compare_variants": f"compare-variants --pairs {pairs}",
+        "zero_probability_audit": "audit-zeros",
+    }.items():
+        assert run(f"{command} --model {model} --output {tmp_path}/{job}") == 0
+        report, expected = spark.read.parquet(f"{tmp_path}/{job}"), JOBS[job](spark, odd_dir)
+        assert report.columns == expected.columns
+        assert_same_rows(report, expected.collect())
+    assert {path: path.read_bytes() for path in model.iterdir()} == saved
+
+    assert run(f"audit-zeros --model {tmp_path}/top_next_words --output {tmp_path}/none") == 1
+    assert "needs the columns has_class" in capsys.readouterr().err
+
+
 def test_deliveries_are_merged_and_corrections_applied(spark, odd_dir, tmp_path):
     def check(command, sql):
         out = tmp_path / command.split()[0]
