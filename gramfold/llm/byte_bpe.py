@@ -18,7 +18,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gramfold.llm.batches import broadcast, chunked_udf, lists, offsets_of
+from gramfold.llm.batches import broadcast, chunked_udf, lists, offsets_of, structs
 from gramfold.llm.piece_models import bpe_model
 from gramfold.llm.words import joined_bytes
 from gramfold.sources.filesystem import FileSystem
@@ -70,6 +70,14 @@ class ByteBpe:
         codec = self._codec
         return F.arrow_udf(lambda batch: codec.value.decode(batch), "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Encode and decode in one Python step, which takes half as many workers as two.
+
+        Gives the ``ids``, the same ``packed`` as little-endian 32-bit integers, and ``decoded``.
+        """
+        codec, fields = self._codec, "ids array<int>, packed binary, decoded binary"
+        return chunked_udf(lambda texts: codec.value.round_trip(texts), fields)(text)
+
 
 def encode_documents(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Add the ``ids`` of every row's ``text``, and their number ``n_tokens``.
@@ -142,6 +150,11 @@ class _Codec(dict):
     def decode(self, id_lists: pa.Array) -> pa.Array:
         return pa.array([self._bytes_of(ids.values) for ids in id_lists], pa.binary())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        id_lists = self.encode(texts)
+        packed = [ids.values.to_numpy().astype("<u4").tobytes() for ids in id_lists]
+        return structs(ids=id_lists, packed=packed, decoded=self.decode(id_lists))
+
     def _bytes_of(self, ids: pa.Array | None) -> bytes:
         if not ids:
             return b""

@@ -4,14 +4,11 @@ The jobs return compact reports, with digests in place of long values, so that t
 to compare. The operators themselves return the texts, spans and ids.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramfold.llm.boosting import Forest
-from gramfold.llm.byte_bpe import ByteBpe, encode_documents
+from gramfold.llm.byte_bpe import ByteBpe
 from gramfold.llm.decontamination import find_contamination
 from gramfold.llm.exact_dedup import mark_exact_duplicates, normalized
 from gramfold.llm.likelihood import score_documents
@@ -99,25 +96,15 @@ def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = Non
 def tokens_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode documents with the multilingual vocabulary, and decode them again as a proof."""
     tokenizer = ByteBpe(docs.sparkSession, tokenizer_file(BPE_VOCABULARY, tokenizer_dir))
-    return encode_documents(docs, tokenizer).select(
+    return docs.select("doc_id", tokenizer.round_trip("text").alias("tokens")).selectExpr(
         "doc_id",
-        "n_tokens",
-        F.arrow_udf(_id_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
+        "CAST(size(tokens.ids) AS BIGINT) AS n_tokens",
+        "sha2(tokens.packed, 256) AS ids_sha256",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
+        "tokens.ids",
     )
 
 
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
-def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the first document of its group of near duplicates."""
-    return mark_near_duplicates(spread(_documents(spark, data_dir)))
-
-
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score. The labels of the ``held_out`` quarter are not learned."""
     docs = spread(_documents(spark, data_dir))
