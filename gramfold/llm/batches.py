@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Charged to every row, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 256
@@ -33,6 +34,15 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return runs_within(length(column).fill_null(0).to_numpy() + _ROW_BYTES, limit)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send Python a few chunks at a time.
+
+    Spark's default suits short rows. With documents it costs a worker hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * CHUNK_BYTES)
+
+
 def chunked_udf(
     function: Callable[..., pa.Array | list], result: str, limit: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
@@ -40,6 +50,7 @@ def chunked_udf(
 
     It is declared nondeterministic only so that Spark does not run it once more for a filter.
     """
+    _limit_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -62,6 +73,7 @@ def map_chunks(
     The first column of ``rows`` holds the texts. The function returns named columns or a list of
     rows.
     """
+    _limit_batches(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(result))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
