@@ -112,6 +112,10 @@ def _seeds(texts: pa.Array, doc_ids: pa.Array, settings: Passages) -> dict:
 
     seeds = runs[chosen].view(np.int64)
     repeats = pd.Series(seeds).groupby(seeds + rows[chosen], sort=False).cumcount().to_numpy()
+    # Where a few words repeat over and over, all ties are chosen. One per window is enough.
+    periods = np.where(np.diff(seeds, prepend=0) == 0, np.diff(chosen, prepend=-1), window)
+    spaced = repeats % np.maximum(window // periods, 1) == 0
+    chosen, seeds, repeats = chosen[spaced], seeds[spaced], repeats[spaced]
     again = np.flatnonzero(repeats)
     places = np.append(chosen, chosen[again])
     return {
