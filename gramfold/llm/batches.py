@@ -28,10 +28,9 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut texts or lists into runs of at most ``limit`` bytes or items. None is ever split."""
-    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
-    return runs_within(length(column).fill_null(0).to_numpy() + _ROW_BYTES, limit)
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut the rows into runs of at most ``limit`` bytes. A longer text is a run of its own."""
+    return runs_within(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)
 
 
 def _limit_batches(spark: SparkSession) -> None:

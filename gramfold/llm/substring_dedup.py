@@ -5,8 +5,10 @@ million links and not all their pairs. The links of a document are chained, and
 around each chain are fetched from its source to align it.
 """
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gramfold.functions.aggregates import named
 from gramfold.llm.batches import chunked_udf, map_chunks
@@ -25,6 +29,7 @@ from gramfold.llm.words import Words, hash_runs
 from gramfold.scale.joins import lookup_join
 
 _REQUESTS_PER_SLICE = 256
+_CHAINS_PER_BATCH = 2048
 
 _SEEDS = "seed bigint, doc_id bigint, position int, first_in_doc boolean"
 _CHAINS = "doc_id bigint, source_id bigint, source_from int, source_to int, matches binary"
@@ -81,19 +86,21 @@ def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages()) -
 
 
 def _anchors(texts: DataFrame, settings: Passages) -> DataFrame:
-    """Per document, its seeds that an earlier one has too, each with its first occurrence."""
+    """The seeds that an earlier document has too, with their first occurrences, by document."""
     seeds = store(map_chunks(texts, lambda *columns: _seeds(*columns, settings), _SEEDS), "seeds")
     origins = named(
         source_id="min(doc_id)", source_position="min_by(position, doc_id)", last="max(doc_id)"
     )
     shared = seeds.where("first_in_doc").groupBy("seed").agg(*origins).where("source_id < last")
     shared = store(shared.drop("last"), "origins")
-    anchor = "struct(position, source_id, source_position)"
+    columns = ["doc_id", "position", "source_id", "source_position"]
     return (
         lookup_join(seeds.drop("first_in_doc"), shared, ["seed"], "inner")
         .where("source_id < doc_id")
-        .groupBy("doc_id")
-        .agg(*named(anchors=f"sort_array(collect_set({anchor}))"))
+        .select(columns)
+        .distinct()
+        .repartition("doc_id")
+        .sortWithinPartitions(columns)
     )
 
 
@@ -139,9 +146,8 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 def _chains(anchors: DataFrame, settings: Passages) -> DataFrame:
     """A row per chain that is worth aligning, with the range of its source that this takes."""
 
-    def rows_of(doc_id: int, own: pa.ListScalar) -> Iterator[dict]:
-        columns = (column.to_numpy().tolist() for column in own.values.flatten())
-        for stretch in _dense_stretches(list(zip(*columns)), settings):
+    def rows_of(doc_id: int, own: list[tuple]) -> Iterator[dict]:
+        for stretch in _dense_stretches(own, settings):
             for source_id, chain in _primary_chains(stretch, settings):
                 yield {
                     "doc_id": doc_id,
@@ -151,10 +157,15 @@ def _chains(anchors: DataFrame, settings: Passages) -> DataFrame:
                     "matches": np.array(chain, np.int32).tobytes(),
                 }
 
-    def chain(lists: pa.Array, doc_ids: pa.Array) -> list[dict]:
-        return [row for pair in zip(doc_ids.to_pylist(), lists) for row in rows_of(*pair)]
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (zip(*(column.to_numpy().tolist() for column in one.columns)) for one in batches)
+        by_doc = itertools.groupby(itertools.chain.from_iterable(parts), itemgetter(0))
+        found = (row for doc_id, own in by_doc for row in rows_of(doc_id, [a[1:] for a in own]))
+        for some in itertools.batched(found, _CHAINS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
-    return map_chunks(anchors.select("anchors", "doc_id"), chain, _CHAINS)
+    schema = to_arrow_schema(StructType.fromDDL(_CHAINS))
+    return anchors.mapInArrow(chain, _CHAINS)
 
 
 def _dense_stretches(anchors: list[tuple], settings: Passages) -> Iterator[list[tuple]]:
