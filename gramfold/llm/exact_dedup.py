@@ -51,7 +51,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 def _judge(docs: DataFrame, columns: Sequence[str | Column], filter_words: int) -> DataFrame:
     """Hash only the survivors in full. A row that is flagged needlessly turns out to be alone."""
     rows = docs.select(F.struct(*columns).alias("row"), "doc_id", "text")
-    flagged = flag_wanted(rows, _survivors(docs), filter_words)
+    flagged = flag_wanted(rows, _survivors(docs), filter_words=filter_words)
     unique = flagged.where("NOT wanted").selectExpr(
         "row", "doc_id AS keep_id", "1L AS group_size", "true AS kept"
     )

@@ -1,20 +1,22 @@
-"""Picking documents by id where they are read, before their texts are hashed or shuffled."""
+"""Picking rows by key where they are read, before they are hashed or shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named
 
-FILTER_WORDS = 1 << 21
+FILTER_WORDS = 1 << 19
 
 
-def flag_wanted(rows: DataFrame, wanted: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
-    """Add ``wanted``: true for all rows whose ``doc_id`` is in that table, and for a few others.
+def flag_wanted(
+    rows: DataFrame, wanted: DataFrame, key: str = "doc_id", filter_words: int = FILTER_WORDS
+) -> DataFrame:
+    """Add ``wanted``: true for all rows whose ``key`` is in that table, and for a few others.
 
-    The ids travel as a hashed bit set of at most ``filter_words`` 64-bit words, however many they
+    The keys travel as a hashed bit set of at most ``filter_words`` 64-bit words, however many they
     are. The more crowded it is, the more rows are flagged needlessly.
     """
-    digest = "xxhash64(CAST(doc_id AS STRING))"
+    digest = f"xxhash64(CAST({key} AS {rows.schema[key].dataType.simpleString()}))"
     word = F.expr(f"pmod(shiftright({digest}, 6), {int(filter_words)})")
     bit = f"shiftleft(1L, CAST({digest} & 63 AS INT))"
     bit_set = wanted.groupBy(word.alias("_word")).agg(*named(_bits=f"bit_or({bit})"))
@@ -22,6 +24,6 @@ def flag_wanted(rows: DataFrame, wanted: DataFrame, filter_words: int = FILTER_W
     return joined.selectExpr(*rows.columns, f"(coalesce(_bits, 0) & {bit}) != 0 AS wanted")
 
 
-def possibly_wanted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def possibly_wanted(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows that ``flag_wanted`` flags. An exact join must follow."""
-    return flag_wanted(rows, wanted).where("wanted").drop("wanted")
+    return flag_wanted(rows, wanted, key).where("wanted").drop("wanted")

@@ -95,7 +95,7 @@ def _anchors(texts: DataFrame, settings: Passages) -> DataFrame:
     shared = store(shared.drop("last"), "origins")
     columns = ["doc_id", "position", "source_id", "source_position"]
     return (
-        lookup_join(seeds.drop("first_in_doc"), shared, ["seed"], "inner")
+        lookup_join(possibly_wanted(seeds, shared, "seed"), shared, ["seed"], keys_from=seeds)
         .where("source_id < doc_id")
         .select(columns)
         .distinct()
