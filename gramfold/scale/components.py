@@ -1,5 +1,9 @@
 """Connected components by random contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gramfold.functions.aggregates import named
@@ -7,15 +11,19 @@ from gramfold.scale.joins import lookup_all, lookup_join
 from gramfold.scale.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 0) -> DataFrame:
     """Label the 64-bit nodes of undirected ``(a, b)`` edges; returns ``(node, component)``.
 
     In each pass every node merges into the neighbour, or itself, with the lowest hash. The hash
     changes from pass to pass, so the graph shrinks by a constant share each time, and even one
-    long chain takes a logarithmic number of passes. The loop ends only when no edge is left.
+    long chain takes a logarithmic number of passes. The loop ends when no edge is left, or when
+    at most ``task_edges`` are, which one task then finishes.
     """
     merges: list[DataFrame] = []
     while True:
+        if task_edges and edges.count() <= task_edges:
+            merges.append(materialize(_labelled_in_one_task(edges), "merges"))
+            break
         ends = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
         chosen = f"min_by(neighbour, xxhash64({len(merges)}, neighbour))"
         merged = materialize(ends.groupBy("node").agg(*named(component=chosen)), "merges")
@@ -35,3 +43,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         followed = lookup_join(merged, labels.toDF("component", "final"), ["component"])
         labels = followed.selectExpr("node", "coalesce(final, component) AS component")
     return labels
+
+
+def _labelled_in_one_task(edges: DataFrame) -> DataFrame:
+    """Hook each label onto its lowest neighbour and follow the hooks, until all edges agree."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.hstack([np.empty((2, 0), np.int64), *(np.stack(b.columns) for b in batches)])
+        nodes, ends = np.unique(pairs.ravel(), return_inverse=True)
+        labels = np.arange(len(nodes))
+        while True:
+            low, high = np.sort(labels[ends].reshape(pairs.shape), axis=0)
+            if (low == high).all():
+                break
+            np.minimum.at(labels, high, low)
+            while (labels != labels[labels]).any():
+                labels = labels[labels]
+        yield pa.record_batch([nodes, nodes[labels]], ["node", "component"])
+
+    return edges.select("a", "b").coalesce(1).mapInArrow(label, "node bigint, component bigint")
