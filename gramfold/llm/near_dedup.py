@@ -34,6 +34,7 @@ from gramfold.scale.components import connected_components
 from gramfold.scale.joins import lookup_all, lookup_join
 
 BLOCK_NODES = 128
+TASK_LINKS = 200_000
 
 _PAIRS_AT_ONCE = 1 << 14
 _HELD_TEXT_BYTES = 16 << 20
@@ -133,14 +134,15 @@ def _components(
         pairs = _verified_pairs(tiles, involved.select("node", "sketch"), similarity, best_only)
         return store(_confirmed(store(pairs, "pairs"), node_texts, similarity), "links")
 
-    joined = store(connected_components(links(_own_blocks(entries, block_nodes), True)), "labels")
+    joined = connected_components(links(_own_blocks(entries, block_nodes), True), TASK_LINKS)
     labels = store(_relabelled(involved.select("node"), joined), "labels")
     labelled = store(lookup_join(entries.drop("count"), labels, ["node"]), "entries")
     missed = links(_undecided_tiles(labelled, block_nodes), False)
     if missed.isEmpty():
         return labels
     ends = lookup_all(missed, (labels.toDF("a", "one"), ["a"]), (labels.toDF("b", "other"), ["b"]))
-    merges = connected_components(store(ends.selectExpr("one AS a", "other AS b"), "links"))
+    bridges = store(ends.selectExpr("one AS a", "other AS b"), "links")
+    merges = connected_components(bridges, TASK_LINKS)
     merged = _relabelled(labels.toDF("member", "node"), merges)
     return store(merged.selectExpr("member AS node", "component"), "labels")
 

@@ -80,6 +80,7 @@ def test_components_match_brute_force_with_buckets_cut_small(spark, as_if_large)
 
 def test_the_second_pass_finds_every_link_that_the_first_leaves(spark, monkeypatch):
     own_blocks = near_dedup._own_blocks
+    monkeypatch.setattr(near_dedup, "TASK_LINKS", 5)
     monkeypatch.setattr(near_dedup, "_own_blocks", lambda *given: own_blocks(*given).limit(0))
     docs = list(enumerate(near_copies(60, words=100, most_edits=5)))
     assert_same_rows(mark_near_duplicates(table(spark, docs), block_nodes=4), brute_force(docs))
