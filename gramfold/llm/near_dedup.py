@@ -17,18 +17,10 @@ from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named
 from gramfold.llm import minhash
-from gramfold.llm.batches import (
-    chunked_udf,
-    expand_ranges,
-    lists,
-    map_chunks,
-    offsets_of,
-    runs_within,
-    structs,
-)
+from gramfold.llm.batches import expand_ranges, lists, map_chunks, offsets_of, runs_within
 from gramfold.llm.id_filter import flag_wanted, possibly_wanted
 from gramfold.llm.minhash import Similarity
-from gramfold.llm.tables import store, with_fields
+from gramfold.llm.tables import store
 from gramfold.llm.words import joined_bytes
 from gramfold.scale.components import connected_components
 from gramfold.scale.joins import lookup_all, lookup_join
@@ -38,7 +30,8 @@ TASK_LINKS = 200_000
 
 _PAIRS_AT_ONCE = 1 << 14
 _HELD_TEXT_BYTES = 16 << 20
-_SIGNATURE = "n_shingles bigint, fingerprint binary, bands array<bigint>, sketch binary"
+_SIGNATURE = "doc_id bigint, key string, n_shingles bigint, fingerprint binary, bands array<bigint>"
+_SKETCHES = "node bigint, sketch binary, bands binary"
 
 # Tells rows apart even where ids are null or repeated. Only identical rows share it.
 _ROW_KEY = "concat_ws(':', doc_id, xxhash64(text))"
@@ -79,14 +72,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _judge(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """Every row's ``key``, with the ``first`` row and the ``size`` of its component."""
-    texts = docs.selectExpr("doc_id", "text", f"{_ROW_KEY} AS key")
-    sign = chunked_udf(lambda chunk: _signatures(chunk, similarity), _SIGNATURE)
-    signed = with_fields(texts, sign("text")).drop("text")
+    texts = docs.selectExpr("text", "doc_id", f"{_ROW_KEY} AS key")
+    signed = map_chunks(texts, lambda *columns: _signatures(*columns, similarity), _SIGNATURE)
     # A text without shingles equals nothing but the repeats of its own row.
     fingerprint = F.coalesce("fingerprint", F.col("key").cast("binary"))
     numbered = {"fingerprint": fingerprint, "node": F.monotonically_increasing_id()}
     signed = store(signed.withColumns(numbered), "signatures")
-    one_per_set = "min_by(struct(node, doc_id, key, n_shingles, bands, sketch), node)"
+    one_per_set = "min_by(struct(node, doc_id, key, n_shingles, bands), node)"
     nodes = signed.groupBy("fingerprint").agg(*named(one=one_per_set))
     nodes = store(nodes.select("fingerprint", "one.*"), "nodes")
 
@@ -96,18 +88,30 @@ def _judge(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFra
     members = store(lookup_join(members, components, ["fingerprint"]), "members")
     first = "min(struct(doc_id IS NULL AS nameless, doc_id, key))"
     firsts = members.groupBy("component").agg(*named(first=first, size="count(*)"))
-    return lookup_join(members, firsts, ["component"])
+    return lookup_join(members, store(firsts, "firsts"), ["component"])
 
 
-def _signatures(texts: pa.Array, similarity: Similarity) -> pa.Array:
+def _signatures(texts: pa.Array, ids: pa.Array, keys: pa.Array, similarity: Similarity) -> dict:
     sets = minhash.shingle_sets(texts, similarity.shingle_words)
-    keys = minhash.band_keys(sets, similarity.bands, similarity.band_samples)
-    return structs(
-        n_shingles=[len(shingles) for shingles in sets],
-        fingerprint=[xxhash.xxh3_128_digest(own) if len(own) else None for own in sets],
-        bands=lists(np.arange(len(sets) + 1) * similarity.bands, keys.view(np.int64).ravel()),
-        sketch=[minhash.odd_sketch(shingles) for shingles in sets],
-    )
+    bands = minhash.band_keys(sets, similarity.bands, similarity.band_samples)
+    return {
+        "doc_id": ids,
+        "key": keys,
+        "n_shingles": [len(shingles) for shingles in sets],
+        "fingerprint": [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets],
+        "bands": lists(np.arange(len(sets) + 1) * similarity.bands, bands.view(np.int64).ravel()),
+    }
+
+
+def _sketches(texts: pa.Array, nodes: pa.Array, bands: pa.Array, similarity: Similarity) -> dict:
+    """The candidates' odd sketches, and the low halves of their band keys."""
+    sets = minhash.shingle_sets(texts, similarity.shingle_words)
+    halves = bands.flatten().to_numpy().astype(np.int32).reshape(len(sets), -1)
+    return {
+        "node": nodes,
+        "sketch": [minhash.odd_sketch(shingles) for shingles in sets],
+        "bands": [own.tobytes() for own in halves],
+    }
 
 
 def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -122,20 +126,25 @@ def _components(
     """``(node, component)`` for the nodes that share a bucket with another."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = store(banded.groupBy("bucket").count().where("count > 1"), "buckets")
-    entries = store(lookup_join(banded, sizes, ["bucket"], "inner"), "entries")
-    involved = nodes.join(entries.select("node").distinct(), "node", "left_semi")
-    involved = store(involved.select("node", "doc_id", "key", "sketch"), "candidates")
+    likely = possibly_wanted(banded, sizes, "bucket")
+    entries = store(lookup_join(likely, sizes, ["bucket"], "inner", keys_from=banded), "entries")
+    involved = store(entries.select("node").distinct(), "involved")
+    named_nodes = possibly_wanted(nodes, involved, "node").join(involved, "node", "left_semi")
+    named_nodes = store(named_nodes.select("node", "doc_id", "key", "bands"), "involved")
     with_text = lookup_join(
-        possibly_wanted(texts, involved), involved.select("key", "node"), ["key"], "inner"
+        possibly_wanted(texts, named_nodes), named_nodes.drop("doc_id"), ["key"], "inner"
     )
-    node_texts = store(with_text.select("node", "text").distinct(), "texts")
+    candidates = store(with_text.dropDuplicates(["key"]).select("text", "node", "bands"), "texts")
+    node_texts = candidates.drop("bands")
+    sketches = map_chunks(candidates, lambda *columns: _sketches(*columns, similarity), _SKETCHES)
+    sketches = store(sketches, "sketches")
 
     def links(tiles: DataFrame, best_only: bool) -> DataFrame:
-        pairs = _verified_pairs(tiles, involved.select("node", "sketch"), similarity, best_only)
+        pairs = _verified_pairs(tiles, sketches, similarity, best_only)
         return store(_confirmed(store(pairs, "pairs"), node_texts, similarity), "links")
 
     joined = connected_components(links(_own_blocks(entries, block_nodes), True), TASK_LINKS)
-    labels = store(_relabelled(involved.select("node"), joined), "labels")
+    labels = store(_relabelled(involved, joined), "labels")
     labelled = store(lookup_join(entries.drop("count"), labels, ["node"]), "entries")
     missed = links(_undecided_tiles(labelled, block_nodes), False)
     if missed.isEmpty():
