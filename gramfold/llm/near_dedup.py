@@ -28,7 +28,7 @@ from gramfold.scale.joins import lookup_all, lookup_join
 BLOCK_NODES = 128
 TASK_LINKS = 200_000
 
-_PAIRS_AT_ONCE = 1 << 14
+_PAIRS_AT_ONCE = 1 << 13
 _HELD_TEXT_BYTES = 16 << 20
 _SIGNATURE = "doc_id bigint, key string, n_shingles bigint, fingerprint binary, bands array<bigint>"
 _SKETCHES = "node bigint, sketch binary, bands binary"
@@ -197,13 +197,13 @@ def _verified_pairs(
     entries: DataFrame, sketches: DataFrame, similarity: Similarity, best_only: bool
 ) -> DataFrame:
     """The pairs ``(a, b)`` whose sketches pass, where a ``block`` meets each of its ``others``."""
-    member = "struct(block > other AS second, xxhash64(node, bucket), node, component, sketch)"
+    member = "block > other AS second, xxhash64(node, bucket), node, component, sketch, bands"
     tiles = (
         lookup_join(entries, sketches, ["node"], "inner")
         .withColumn("other", F.explode("others"))
         .groupBy("bucket", *named(low="least(block, other)", high="greatest(block, other)"))
-        .agg(*named(members=f"sort_array(collect_list({member}))"))
-        .selectExpr("low = high AS one_block", "members")
+        .agg(*named(members=f"sort_array(collect_list(struct({member})))"))
+        .selectExpr("bucket", "low = high AS one_block", "members")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,27 +214,35 @@ def _verified_pairs(
 
 
 def _compare_tiles(
-    one_block: pa.Array, tiles: pa.ListArray, percent: int, best_only: bool
+    buckets: pa.Array, one_block: pa.Array, tiles: pa.ListArray, percent: int, best_only: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Compare a member with those before it in its block, or with all of a tile's first block."""
+    """Compare a member with those before it in its block, or with all of a tile's first block.
+
+    Similar nodes share many buckets, and are compared only in the first of them.
+    """
     members = tiles.flatten()
     second, nodes, components = (
         members.field(name).to_numpy(zero_copy_only=False)
         for name in ("second", "node", "component")
     )
-    packed = np.frombuffer(joined_bytes(members.field("sketch"))[0], np.uint64)
-    sketches = packed.reshape(-1, minhash.SKETCH_WORDS)
+    sketches, bands = (
+        np.frombuffer(joined_bytes(members.field(name))[0], kind).reshape(len(members), -1)
+        for name, kind in (("sketch", np.uint64), ("bands", np.int32))
+    )
     offsets = offsets_of(tiles.value_lengths().to_numpy())
     tile, places = expand_ranges(offsets[:-1], offsets[1:])
     first_block = np.bincount(tile[~second], minlength=len(tiles))
     starts = offsets[tile]
     alone = one_block.to_numpy(zero_copy_only=False)[tile]
     stops = np.where(alone, places, starts + second * first_block[tile])
+    this_band = (bands == buckets.to_numpy().astype(np.int32)[tile, None]).argmax(axis=1)
 
     for run in runs_within(stops - starts, _PAIRS_AT_ONCE):
         member, partner = expand_ranges(starts[run], stops[run])
         pairs = np.stack([member + run.start, partner])
         pairs = pairs[:, components[pairs[0]] != components[pairs[1]]]
+        first_shared = (bands[pairs[0]] == bands[pairs[1]]).argmax(axis=1)
+        pairs = pairs[:, first_shared == this_band[pairs[0]]]
         estimates, passing = minhash.compare_sketches(*sketches[pairs], percent)
         pairs = pairs[:, passing]
         if best_only:
