@@ -7,7 +7,7 @@ around each chain are fetched from its source to align it.
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -94,8 +94,9 @@ def _anchors(texts: DataFrame, settings: Passages) -> DataFrame:
     shared = seeds.where("first_in_doc").groupBy("seed").agg(*origins).where("source_id < last")
     shared = store(shared.drop("last"), "origins")
     columns = ["doc_id", "position", "source_id", "source_position"]
+    likely = possibly_wanted(seeds, shared, "seed")
     return (
-        lookup_join(possibly_wanted(seeds, shared, "seed"), shared, ["seed"], keys_from=seeds)
+        lookup_join(likely, shared, ["seed"], "inner", keys_from=seeds)
         .where("source_id < doc_id")
         .select(columns)
         .distinct()
@@ -253,7 +254,7 @@ def _cut_passages(texts: pa.Array, excerpts: pa.Array, settings: Passages) -> li
     found = [
         (row, *passage)
         for row, (hashes, own) in enumerate(zip(_hashes_by_text(words), excerpts.to_pylist()))
-        for passage in sorted({p for one in own or () for p in _aligned(hashes, one, settings)})
+        for passage in _outermost(p for one in own or () for p in _aligned(hashes, one, settings))
     ]
     rows, firsts, lengths = np.array([one[:3] for one in found], np.int64).reshape(-1, 3).T
     first_words = words.bounds[rows] + firsts
@@ -273,6 +274,15 @@ def _cut_passages(texts: pa.Array, excerpts: pa.Array, settings: Passages) -> li
     return results
 
 
+def _outermost(passages: Iterable[tuple]) -> Iterator[tuple]:
+    """The passages that no other contains, in order. Of equal ones, the earliest source stays."""
+    reached = 0
+    for passage in sorted(passages, key=lambda found: (found[0], -found[1], *found[2:])):
+        if (end := passage[0] + passage[1]) > reached:
+            reached = end
+            yield passage
+
+
 def _aligned(hashes: np.ndarray, excerpt: dict, settings: Passages) -> Iterator[tuple]:
     """A chain's passages: first word, length, source, first word there, and identity."""
     matches = np.frombuffer(excerpt["matches"], np.int32).reshape(-1, len(Match._fields))
