@@ -105,10 +105,12 @@ def test_running_sum_carries_a_group_across_ranges(skewed, as_if_large):
     assert_same_rows(running_sum(skewed, ["key"], [F.desc("id")], "id", "so_far"), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("task_edges", [0, 600, 2000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, task_edges):
     chain = random.Random(0).sample(range(1000), 1000)
     edges = [*itertools.pairwise(chain), *((2000, n) for n in range(2001, 2300)), (5000, 5000)]
-    labels = connected_components(small_table(spark, "a bigint, b bigint", list(zip(*edges))))
+    table = small_table(spark, "a bigint, b bigint", list(zip(*edges)))
+    labels = connected_components(table, task_edges)
     groups = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_same_rows(groups.drop("component"), [(0, 999, 1000), (2000, 2299, 300), (5000, 5000, 1)])
 
