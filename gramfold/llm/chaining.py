@@ -96,7 +96,7 @@ def align_chain(
     """
     aligned, last = [], Match(0, 0, 0, 0)
     for match in chain:
-        start, source_start = match.start, match.source_start
+        start = match.start
         while (start := max(start, last.end)) < match.end:
             source_start = match.source_start + start - match.start
             ahead, source_ahead, edits = _extend(words, source, start, source_start)
@@ -110,7 +110,9 @@ def align_chain(
                     source_start + source_ahead,
                     edits + more_edits,
                 )
-                aligned[-1:] = _joined(aligned[-1], last, max_gap, min_identity) if aligned else [last]
+                aligned.append(last)
+                if len(aligned) > 1:
+                    aligned[-2:] = _joined(*aligned[-2:], max_gap, min_identity)
             start += 1
     return aligned
 

@@ -142,9 +142,8 @@ def _unmarked_article(page: Page, text: _Text) -> _Text:
     prose = [element for element in blocks if element.tag in _PROSE_TAGS]
     links = text.without(prose).within(e for e in page.elements if e.tag == "a")
     in_prose = text.within(prose)
-    text = text.without(
-        e for e in blocks if links.size(e) > _MENU_LINK_SHARE * text.size(e) and not in_prose.size(e)
-    )
+    menus = [e for e in blocks if links.size(e) > _MENU_LINK_SHARE * text.size(e)]
+    text = text.without(menu for menu in menus if not in_prose.size(menu))
     prose_size = in_prose.size(blocks[0])
     if 2 * prose_size <= text.size(blocks[0]):
         return text

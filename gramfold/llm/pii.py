@@ -160,7 +160,9 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="national_phone",
-        pattern=r"(?<![\w+(-])(?<![0-9][ .])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
+        pattern=(
+            r"(?<![\w+(-])(?<![0-9][ .])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"
+        ),
         hint="[0-9]{4}",
         score=0.3,
         supporting="call cell fax mobile phone tel telephone",

@@ -19,8 +19,8 @@ WITH RECURSIVE texts AS (
   SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
   SELECT DISTINCT doc_id,
-         unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-           AS shingle
+         unnest([array_to_string(words[i:i + 4], ' ')
+                 FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
   FROM texts WHERE len(words) > 0),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (

@@ -67,10 +67,10 @@ class Words:
         self.ends = np.flatnonzero(inside > continued[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.text_offsets)
 
-        buffers = [offsets_of(self.ends - self.starts), self.data.translate(_LOWER_CASE, separators)]
-        encoded = pa.Array.from_buffers(
-            pa.large_string(), len(self.starts), [None, *map(pa.py_buffer, buffers)]
-        ).dictionary_encode()
+        offsets = pa.py_buffer(offsets_of(self.ends - self.starts))
+        letters = pa.py_buffer(self.data.translate(_LOWER_CASE, separators))
+        spelled = pa.LargeStringArray.from_buffers(len(self.starts), offsets, letters)
+        encoded = spelled.dictionary_encode()
         self.ids = encoded.indices.to_numpy()
         self.vocabulary = encoded.dictionary
 

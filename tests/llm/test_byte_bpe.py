@@ -40,7 +40,8 @@ def assert_like_tiktoken(spark, folder, docs):
         ids = other.encode_ordinary(text or "")
         contents = struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
-    assert_same_rows(queries.byte_bpe(spark, helpers.write_folder(folder, documents=docs)), expected)
+    data_dir = helpers.write_folder(folder, documents=docs)
+    assert_same_rows(queries.byte_bpe(spark, data_dir), expected)
 
 
 def test_ids_match_tiktoken_and_decode_to_the_text(spark, medium_dir, tmp_path):

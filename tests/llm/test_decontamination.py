@@ -14,6 +14,7 @@ from tests.llm.helpers import ODD_TEXTS, made_up_text, table, words_of
 ITEMS = "item_id bigint, text string"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SYMBOLS = st.sampled_from([1, 2, 5, 70_000])
+PHRASES = st.lists(SYMBOLS | st.integers(0, 6), min_size=1, max_size=4)
 
 
 @settings(deadline=None)
@@ -24,7 +25,7 @@ def test_suffixes_are_sorted(symbols, repeats):
 
 
 @settings(deadline=None)
-@given(st.lists(SYMBOLS, max_size=70), st.lists(SYMBOLS | st.integers(0, 6), min_size=1, max_size=4))
+@given(st.lists(SYMBOLS, max_size=70), PHRASES)
 def test_the_index_locates_every_occurrence(symbols, phrase):
     text = symbols * 3
     index = FmIndex(np.array(text, np.int32))

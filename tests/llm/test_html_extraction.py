@@ -29,10 +29,10 @@ PAGES = "page_id bigint, url string, html string"
         ("<p>a<span class='ad-slot'><span>b</span>c</span>d</p><p class=shadow>e", "ad\ne"),
         ("<p hidden>a<p style='display: none'>b<p title=hidden>c<form>d</form>", "c"),
         ("<article><header><h1>t</h1></header><p>a</article><article>teaser</article>", "t\na"),
-        ("<main><p>a</p><div id=readerComments><article>a long remark</article></div></main>x", "a"),
+        ("<main><p>a</p><div id=readerComments><article>a remark</article></div></main>x", "a"),
         ("<form><div class=has-sidebar><h1>t</h1><p>a</p></div></form>", "t\na"),
         ("<div><a>one</a> <a>two</a></div><div>the article itself</div>", "the article itself"),
-        ("<div>brand</div><div><h1>title</h1><p>a <a>linked article</a></div>", "title\na linked article"),
+        ("<div>brand</div><div><h1>title</h1><p>a <a>long link</a></div>", "title\na long link"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("", ""),
     ],
@@ -49,7 +49,8 @@ def test_articles_come_out_whole(spark, medium_dir):
         blocks = (" ".join(html.unescape(b).split()) for b in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))
-    assert_same_rows(queries.html_extraction(spark, medium_dir).drop("n_template_subtrees"), expected)
+    result = queries.html_extraction(spark, medium_dir)
+    assert_same_rows(result.drop("n_template_subtrees"), expected)
 
 
 def extracted(spark, pages):
@@ -62,7 +63,8 @@ def test_unmarked_boxes_go_only_on_the_host_where_they_recur(spark, as_if_large)
         box = f"<div class=c{n}><div>Welcome</div><div>to <b>us</b></div></div>"
         return f"{box}<div>story {n}</div><div>Offer {n % 4}</div>"
 
-    rows = extracted(spark, [*(("big.example", page(n)) for n in range(20)), ("b.example", page(0))])
+    site = [("big.example", page(n)) for n in range(20)]
+    rows = extracted(spark, [*site, ("b.example", page(0))])
     assert [row.text for row in rows[:20]] == [f"story {n}" for n in range(20)]
     assert {row.n_template_subtrees for row in rows[:20]} == {2}
     assert rows[20].text == "Welcome\nto us\nstory 0\nOffer 0"

@@ -43,8 +43,8 @@ def overlapping_sets(seed, shared, own):
 
 def compared(shared, own, trials):
     pairs = [overlapping_sets(seed, shared, own) for seed in range(trials)]
-    sketches = [[np.frombuffer(minhash.odd_sketch(s), np.uint64) for s in side] for side in zip(*pairs)]
-    return minhash.compare_sketches(*np.array(sketches), percent=75)
+    packed = b"".join(minhash.odd_sketch(shingles) for side in zip(*pairs) for shingles in side)
+    return minhash.compare_sketches(*np.frombuffer(packed, np.uint64).reshape(2, trials, -1), 75)
 
 
 @pytest.mark.parametrize("own", [1, 3, 20, 150, 3000])

@@ -95,7 +95,8 @@ def test_overlapping_spans_are_redacted_once(spark):
 
 
 def test_long_runs_and_many_matches(spark):
-    rows = found_in(spark, "1" * 10**6 + ".1", "a" * 10**6 + "@", "a@b" + ".c" * 10**5, "é a@b.c" * 20_000)
+    runs = "1" * 10**6 + ".1", "a" * 10**6 + "@", "a@b" + ".c" * 10**5
+    rows = found_in(spark, *runs, "é a@b.c" * 20_000)
     assert [len(row.spans) for row in rows] == [0, 0, 1, 20_000]
     assert rows[3].redacted == "é [email]" * 20_000
 

@@ -12,13 +12,15 @@ from tests.comparison import assert_same_rows
 from tests.llm import helpers
 from tests.llm.helpers import ODD_TEXTS, made_up_text, made_up_words, table, words_of
 
+STARTS = st.integers(0, 150)
+
 
 def gap_cost(a, b):
     return GAP_COST * (b.start - a.end + b.source_start - a.source_end)
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 150), st.integers(0, 150), st.integers(1, 15)), min_size=1))
+@given(st.lists(st.tuples(STARTS, STARTS, st.integers(1, 15)), min_size=1))
 def test_the_first_chain_is_the_best_that_quadratic_search_finds(triples):
     matches = sorted(Match(a, a + size, b, b + size) for a, b, size in triples)
     scores = []
@@ -38,7 +40,8 @@ def test_the_first_chain_is_the_best_that_quadratic_search_finds(triples):
 def test_alignment_counts_a_replacement_a_deletion_and_an_insertion():
     source = list(range(100))
     words = [-1, -2, *source[10:30], -3, *source[31:50], *source[51:70], -4, *source[70:90], -5]
-    assert align_chain(words, source, [Match(27, 35, 35, 43)], 30, 0.75) == [Match(2, 82, 10, 90, 3)]
+    aligned = align_chain(words, source, [Match(27, 35, 35, 43)], max_gap=30, min_identity=0.75)
+    assert aligned == [Match(2, 82, 10, 90, 3)]
 
 
 def cut(spark, texts):
