@@ -113,7 +113,7 @@ def normalize_words(rows: DataFrame, columns: Sequence[str] = TRIGRAM) -> DataFr
     forms = {w: F.expr(f"coalesce({w}_form, if({is_ascii(w)}, lower({w}), {w}))") for w in columns}
     # Behind a generator, later filters cannot each compute the forms again.
     packed = F.inline(F.array(F.struct(*(form.alias(word) for word, form in forms.items()))))
-    return joined.select(packed, *(c for c in rows.columns if c not in columns)).select(rows.columns)
+    return joined.select(packed, *rows.drop(*columns).columns).select(rows.columns)
 
 
 def text_trigrams(texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -102,9 +102,10 @@ def rising_trigrams(rows: DataFrame, k: int = 20, min_count: int = 10) -> DataFr
 
 
 def compare_corpora(a: DataFrame, b: DataFrame, min_log_likelihood: float = 15.13) -> DataFrame:
-    """The trigrams that one of two corpora uses significantly more often (Rayson and Garside, 2000).
+    """The trigrams that one of two corpora uses significantly more often.
 
-    The default bar is a chance of one in 10,000. If a corpus is empty, nothing is significant.
+    The test is the log-likelihood ratio of Rayson and Garside (2000), and the default bar a chance
+    of one in 10,000. If a corpus is empty, nothing is significant.
     """
     both = a.selectExpr(*TRIGRAM, "occurrences AS r_a", "0L AS r_b").union(
         b.selectExpr(*TRIGRAM, "0L", "occurrences")

@@ -33,11 +33,11 @@ def word_centrality(rows: DataFrame, iterations: int = 20, damping: float = 0.85
     links = materialize(links.union(words.selectExpr("id", "id", "0D")), "links")
 
     scores = words.selectExpr("id", f"1D / {n_words} AS score")
+    inflow = named(inflow=f"{float(damping)}D * sum(score * share)")
     store_pass = pass_tables(rows.sparkSession, "scores")
     with repeated_lookup(links, ["id"]) as links_with:
         for _ in range(iterations):
-            passed = links_with(scores).groupBy(*named(id="to"))
-            passed = store_pass(passed.agg(*named(inflow=f"{float(damping)}D * sum(score * share)")))
+            passed = store_pass(links_with(scores).groupBy(*named(id="to")).agg(*inflow))
             # Whatever did not flow along a link is shared out evenly.
             even_share = overall(passed, f"(1 - sum(inflow)) / {n_words}")
             scores = passed.select("id", (even_share + passed.inflow).alias("score"))

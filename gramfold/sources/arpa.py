@@ -25,7 +25,7 @@ def arpa_lines(model: DataFrame) -> DataFrame:
     )
 
     gram = "concat_ws(' ', w1, w2, w3)"
-    chance, weight = (f"if({value} <= 0, {_LOG_ZERO}, log10({value}))" for value in ("p", "backoff"))
+    chance, weight = (f"if({x} <= 0, {_LOG_ZERO}, log10({x}))" for x in ("p", "backoff"))
     entries = model.selectExpr(
         "gram_order AS section",
         f"{len(headings)} AS place",

@@ -65,7 +65,7 @@ def track_misses(
 ) -> StreamingQuery:
     """Keep each UTC day's ``k`` most requested contexts that have no continuation with ``p > 0``.
 
-    A batch reads and ranks again only the days that it has requests for, however long ago they were.
+    A batch reads and ranks again only the days that it has requests for, however old they are.
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:

@@ -89,9 +89,10 @@ def test_full_build_stops_at_the_first_failed_stage(spark, sequence_corpus, tmp_
 def test_both_builds_keep_a_count_of_nineteen_digits(spark, text_corpus, tmp_path):
     with text_corpus.open("a") as corpus:
         corpus.write(f"x y z\t2000\t{10**18}\n")
-    expected = [(*row[:3], row[4]) for row in brute_force.model([*ROWS, (*"xyz", 2000, 10**18)], STOP)]
-    text = text_stages.build_sorted_model(spark, text_corpus, tmp_path / "a", STOP, file_format="text")
-    table = resumable.build_model(spark, text_corpus, tmp_path / "b", STOP, file_format="text")
+    model = brute_force.model([*ROWS, (*"xyz", 2000, 10**18)], STOP)
+    expected, source = [(*row[:3], row[4]) for row in model], (spark, text_corpus)
+    text = text_stages.build_sorted_model(*source, tmp_path / "a", STOP, file_format="text")
+    table = resumable.build_model(*source, tmp_path / "b", STOP, file_format="text")
     assert_same_rows([row[1:] for row in written_file(text)], expected)
     assert_same_rows(table.select("w1", "w2", "w3", "p"), expected)
 

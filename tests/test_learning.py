@@ -72,10 +72,11 @@ def test_fits_that_run_out_of_passes_say_so(spark, small_dir, monkeypatch):
     data = Inputs(spark, small_dir)
     monkeypatch.setattr(logistic, "MAX_PASSES", 1)
     examples = spark.range(9).selectExpr("id", "double(id % 4 > 1) AS label", "1D AS weight")
+    curves = usage_curves.usage_curves(data.valid_rows())
     for fit in (
         lambda: word_classes.induce_word_classes(data.valid_rows(), max_passes=1),
         lambda: word_vectors(data.unfiltered_counts(), size=4, max_passes=2),
-        lambda: usage_curves.cluster_curves(usage_curves.usage_curves(data.valid_rows()), max_passes=1),
+        lambda: usage_curves.cluster_curves(curves, max_passes=1),
         lambda: logistic.fit(examples, ["id"], l2=0.1),
         lambda: logistic.fit_near(examples, {"id": 1.0}, prior_weight=1),
     ):

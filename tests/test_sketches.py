@@ -61,7 +61,8 @@ def test_a_crowded_sketch_keeps_its_size_and_its_lower_bound(spark, small_dir):
 
 def test_the_sketch_is_built_with_one_shuffle_of_its_cells(spark, small_dir):
     plan = final_plan(sketches.build_count_sketch(Inputs(spark, small_dir).valid_rows()))
-    (exchange,) = [line for line in plan.split("Initial Plan")[0].splitlines() if "Exchange" in line]
+    steps = plan.split("Initial Plan")[0].splitlines()
+    (exchange,) = [line for line in steps if "Exchange" in line]
     assert "hashpartitioning(cell" in exchange
 
 

@@ -208,4 +208,5 @@ def test_a_batch_reads_only_the_misses_of_its_own_days(spark, tmp_path, folder,
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert n_rows == 2 and scans
     assert all("2024-03-02" in line.split("PartitionFilters:")[1] for line in scans)
-    assert sorted(row.n_misses for row in requests.daily_misses(spark, folder).collect()) == [1, 1, 2]
+    ranking = requests.daily_misses(spark, folder).collect()
+    assert sorted(row.n_misses for row in ranking) == [1, 1, 2]

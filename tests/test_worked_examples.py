@@ -50,7 +50,11 @@ TABLES = {
     "stop_words": [("the",)],
     "count_lines": [("3 B\ta b c",), ("1 A\t0 2",), ("2 A\t1 1",), ("1 A\t0 4",), ("1 B",)],
     "model_lines": [("a b cat\t0.5",), ("a b cot 1\t0.25",), ("p q r\t0.25",)],
-    "prefix_requests": [(1, None, "a", "b", "c"), (2, None, "b", None, ""), (3, None, "z", "z", "")],
+    "prefix_requests": [
+        (1, None, "a", "b", "c"),
+        (2, None, "b", None, ""),
+        (3, None, "z", "z", ""),
+    ],
     "variant_pairs": [(1, *CAT, *COT, None), (2, *COT, *CUT, None), (3, *X_CAT, *X_CAT, None)],
     "heldout_sentences": [
         (n, None, text) for n, text in enumerate(["a b cot", "the a b cat", "a b emu b", None], 1)
