@@ -111,6 +111,7 @@ def _labels(element: Element) -> set[str]:
 def _furniture(page: Page, labels: dict[Element, set[str]], text: _Text) -> Iterable[Element]:
     """Menus, adverts and the like. A form or class around the whole article is only a wrapper."""
     centres = [element.start for element in page.elements if element.tag in ("h1", "main")]
+    centres = centres or [e.start for e in page.elements if e.tag == "article"][:1]
     for element, own in labels.items():
         if element.tag in _FURNITURE_TAGS or "not shown" in own:
             yield element
@@ -137,7 +138,10 @@ def _marked_articles(labels: dict[Element, set[str]], text: _Text) -> list[Eleme
 
 
 def _unmarked_article(page: Page, text: _Text) -> _Text:
-    """Drop blocks of links. Then, if the rest is mostly prose, keep the block that holds it."""
+    """Drop blocks of links. Then, if the rest is mostly prose, keep the block that holds it.
+
+    That is the innermost block with all the prose, or with the main heading and most of it.
+    """
     blocks = [element for element in page.elements if element.is_block]
     prose = [element for element in blocks if element.tag in _PROSE_TAGS]
     links = text.without(prose).within(e for e in page.elements if e.tag == "a")
@@ -147,5 +151,11 @@ def _unmarked_article(page: Page, text: _Text) -> _Text:
     prose_size = in_prose.size(blocks[0])
     if 2 * prose_size <= text.size(blocks[0]):
         return text
-    holders = [e for e in blocks if in_prose.size(e) == prose_size and e.tag not in _PROSE_TAGS]
-    return text.within(holders[-1:])
+    landmarks = [[e.start for e in prose if e.tag == tag and text.size(e)] for tag in ("h1", "p")]
+
+    def holds_article(block: Element) -> bool:
+        headed = all(_covers_any(block, positions) for positions in landmarks)
+        needed = prose_size / 2 if headed else prose_size
+        return block.tag not in _PROSE_TAGS and in_prose.size(block) >= needed
+
+    return text.within(list(filter(holds_article, blocks))[-1:])

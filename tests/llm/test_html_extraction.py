@@ -33,6 +33,9 @@ PAGES = "page_id bigint, url string, html string"
         ("<form><div class=has-sidebar><h1>t</h1><p>a</p></div></form>", "t\na"),
         ("<div><a>one</a> <a>two</a></div><div>the article itself</div>", "the article itself"),
         ("<div>brand</div><div><h1>title</h1><p>a <a>long link</a></div>", "title\na long link"),
+        ("<div><h1>t</h1><p>the story</div><div><p>remark</div>", "t\nthe story"),
+        ("<div><h1>t</h1><p>by me</div><div><p>the story</div>", "t\nby me\nthe story"),
+        ("<div class=with-sidebar><article>a</article></div>", "a"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("", ""),
     ],
