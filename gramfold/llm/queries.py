@@ -16,7 +16,7 @@ from gramfold.llm.near_dedup import mark_near_duplicates
 from gramfold.llm.piece_models import tokenizer_file
 from gramfold.llm.pii import CORE_RECOGNIZERS, find_personal_data
 from gramfold.llm.quality import fit_quality_model, score_quality
-from gramfold.llm.sharding import assign_shards, even_layout, place
+from gramfold.llm.sharding import assign_shards, even_layout, grown_layout, place
 from gramfold.llm.site_templates import extract_main_text
 from gramfold.llm.substring_dedup import remove_repeated_passages
 from gramfold.llm.tables import read_table
@@ -138,7 +138,7 @@ def hash_tree_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
         "crc32(coalesce(text, '')) AS text_crc32",
         "'key' AS law",
     )
-    grown = place(F.col("doc_id"), even_layout(SHARDS + 1)).shard.alias("grown_shard")
+    grown = place(F.col("doc_id"), grown_layout(SHARDS)).shard.alias("grown_shard")
     assigned = assign_shards(sized, even_layout(SHARDS))
     return assigned.select(*sized.columns, "shard", "slot", grown, "region", "rack")
 

@@ -26,20 +26,21 @@ _TREE = _NODES.format(", children: " + _NODES.format(", children: " + _NODES.for
 
 
 class Shard(NamedTuple):
-    """A leaf of the tree. A rack or region weighs as much as its shards together."""
+    """A leaf of the tree. A rack or region weighs as much as its shards together.
+
+    A ``joining`` shard adds nothing to a rack or region that has settled shards. So wherever it
+    joins, it takes rows only into itself. Settling it later evens out the racks and regions.
+    """
 
     region: str
     rack: str
     shard: int
     weight: float = 1.0
+    joining: bool = False
 
 
 def even_layout(count: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> list[Shard]:
-    """``count`` shards of equal weight that fill one rack, and one region, after the other.
-
-    A shard that opens a new region takes its fair share from all others, and no other row moves.
-    One that joins a region also draws rows to its neighbours there, as the region has grown.
-    """
+    """``count`` shards of equal weight that fill one rack, and one region, after the other."""
     per_region = shards_per_rack * racks_per_region
     return [
         Shard(f"region-{shard // per_region}", f"rack-{shard // shards_per_rack}", shard)
@@ -47,6 +48,12 @@ def even_layout(count: int, shards_per_rack: int = 4, racks_per_region: int = 2)
     ]
 
 
+def grown_layout(count: int) -> list[Shard]:
+    """The even layout of ``count`` shards, and the next one as it joins them."""
+    *settled, added = even_layout(count + 1)
+    return [*settled, added._replace(joining=True)]
+
+
 def place(key: Column, layout: Sequence[Shard]) -> Column:
     """The struct ``(region, rack, shard)`` for a key. Only the key and the layout decide it."""
     if len({shard.shard for shard in layout}) != len(layout):
@@ -105,13 +112,18 @@ def _subtrees(shards: Sequence[Shard], level: int) -> list[dict]:
     return [
         {
             "name": name,
-            "weight": math.fsum(shard.weight for shard in below),
+            "weight": _weight(below),
             "children": _subtrees(below, level + 1) if level + 1 < len(_LEVELS) else None,
         }
         for name, below in sorted(members.items())
     ]
 
 
+def _weight(shards: Sequence[Shard]) -> float:
+    settled = [shard for shard in shards if not shard.joining]
+    return math.fsum(shard.weight for shard in settled or shards)
+
+
 def _earliest(nodes: Column, key: Column, level: int) -> Column:
     def draw(node: Column, index: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(key.cast("string"), F.lit(level), node["name"]), 12)

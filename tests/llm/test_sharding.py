@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gramfold.llm import queries
-from gramfold.llm.sharding import Shard, assign_shards, even_layout, place, write_shards
+from gramfold.llm.sharding import (
+    Shard,
+    assign_shards,
+    even_layout,
+    grown_layout,
+    place,
+    write_shards,
+)
 from tests.comparison import assert_same_rows
 from tests.llm import helpers
 from tests.llm.helpers import ODD_TEXTS, table
@@ -54,6 +61,12 @@ def test_shifting_weight_within_a_rack_moves_nothing_outside_it(spark):
     assert {(a.rack, b.rack) for a, b in pairs if a != b} == {("rack-0", "rack-0")}
 
 
+@pytest.mark.parametrize("count", [1, 12, 17])
+def test_a_joining_shard_takes_rows_only_into_itself(spark, count):
+    pairs = zip(places(spark, even_layout(count)), places(spark, grown_layout(count)))
+    assert {after.shard for before, after in pairs if before != after} == {count}
+
+
 def test_a_seventeenth_shard_takes_its_share_only_into_itself(spark, as_if_large, tmp_path):
     docs = [*ODD_TEXTS, *((n, "é") for n in range(100, 8000)), *[(77, "a flood")] * 200]
     result = queries.hash_tree_sharding(spark, helpers.write_folder(tmp_path, documents=docs))
