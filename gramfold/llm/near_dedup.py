@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named
 from gramfold.llm import minhash
-from gramfold.llm.batches import expand_ranges, lists, map_chunks, offsets_of, runs_within
+from gramfold.llm.batches import expand_ranges, lists, map_chunks, runs_within
 from gramfold.llm.id_filter import flag_wanted, possibly_wanted
 from gramfold.llm.minhash import Similarity
 from gramfold.llm.tables import store
@@ -197,45 +197,56 @@ def _verified_pairs(
     entries: DataFrame, sketches: DataFrame, similarity: Similarity, best_only: bool
 ) -> DataFrame:
     """The pairs ``(a, b)`` whose sketches pass, where a ``block`` meets each of its ``others``."""
-    member = "block > other AS second, xxhash64(node, bucket), node, component, sketch, bands"
-    tiles = (
+    members = (
         lookup_join(entries, sketches, ["node"], "inner")
         .withColumn("other", F.explode("others"))
-        .groupBy("bucket", *named(low="least(block, other)", high="greatest(block, other)"))
-        .agg(*named(members=f"sort_array(collect_list(struct({member})))"))
-        .selectExpr("bucket", "low = high AS one_block", "members")
+        .selectExpr(
+            "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
+            "CAST(sign(block - other) AS INT) AS side",
+            "bucket",
+            "component",
+            *sketches.columns,
+        )
+        .repartition("tile")
+        .sortWithinPartitions("tile", "side", F.xxhash64("node", "bucket"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _compare_tiles(*batch.columns, similarity.percent, best_only)
+        for batch in _whole_tiles(batches):
+            yield from _compare_tiles(batch, similarity.percent, best_only)
+
+    return members.mapInArrow(compare, "a bigint, b bigint").distinct()
 
-    return tiles.mapInArrow(compare, "a bigint, b bigint").distinct()
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, so that no tile spans two of them."""
+    unfinished = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
+        tiles = batch["tile"].to_numpy()
+        last = int(np.searchsorted(tiles, tiles[-1]))
+        if last:
+            yield batch[:last]
+        unfinished = [batch[last:]]
+    yield from unfinished
 
 
 def _compare_tiles(
-    buckets: pa.Array, one_block: pa.Array, tiles: pa.ListArray, percent: int, best_only: bool
+    members: pa.RecordBatch, percent: int, best_only: bool
 ) -> Iterator[pa.RecordBatch]:
     """Compare a member with those before it in its block, or with all of a tile's first block.
 
     Similar nodes share many buckets, and are compared only in the first of them.
     """
-    members = tiles.flatten()
-    second, nodes, components = (
-        members.field(name).to_numpy(zero_copy_only=False)
-        for name in ("second", "node", "component")
-    )
+    tiles, sides, buckets, components, nodes = (own.to_numpy() for own in members.columns[:5])
     sketches, bands = (
-        np.frombuffer(joined_bytes(members.field(name))[0], kind).reshape(len(members), -1)
+        np.frombuffer(joined_bytes(members[name])[0], kind).reshape(len(members), -1)
         for name, kind in (("sketch", np.uint64), ("bands", np.int32))
     )
-    offsets = offsets_of(tiles.value_lengths().to_numpy())
-    tile, places = expand_ranges(offsets[:-1], offsets[1:])
-    first_block = np.bincount(tile[~second], minlength=len(tiles))
-    starts = offsets[tile]
-    alone = one_block.to_numpy(zero_copy_only=False)[tile]
-    stops = np.where(alone, places, starts + second * first_block[tile])
-    this_band = (bands == buckets.to_numpy().astype(np.int32)[tile, None]).argmax(axis=1)
+    starts = np.searchsorted(tiles, tiles)
+    in_first_block = np.bincount(starts[sides < 0], minlength=len(starts))[starts]
+    stops = np.where(sides == 0, np.arange(len(starts)), starts + (sides > 0) * in_first_block)
+    this_band = (bands == buckets.astype(np.int32)[:, None]).argmax(axis=1)
 
     for run in runs_within(stops - starts, _PAIRS_AT_ONCE):
         member, partner = expand_ranges(starts[run], stops[run])
