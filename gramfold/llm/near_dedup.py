@@ -277,7 +277,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     needed = held.unionByName(visits, allowMissingColumns=True)
     ordered = (
         lookup_join(needed, texts, ["node"], "inner")
-        .repartition(groups, "group")
+        .repartitionById(groups, F.col("group").cast("int"))
         .sortWithinPartitions("group", F.isnotnull("partners"))
         .select("text", "group", "node", "partners")
     )
