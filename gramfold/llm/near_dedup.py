@@ -6,9 +6,6 @@ A second pass compares only nodes that share a bucket and are still in different
 cut buckets into blocks of bounded size, and the result is as if every pair had been tried.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -16,20 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named
-from gramfold.llm import minhash
-from gramfold.llm.batches import expand_ranges, lists, map_chunks, runs_within
+from gramfold.llm import minhash, near_pairs
+from gramfold.llm.batches import lists, map_chunks
 from gramfold.llm.id_filter import flag_wanted, possibly_wanted
 from gramfold.llm.minhash import Similarity
 from gramfold.llm.tables import store
-from gramfold.llm.words import joined_bytes
 from gramfold.scale.components import connected_components
 from gramfold.scale.joins import lookup_all, lookup_join
 
 BLOCK_NODES = 128
+
+# Components are contracted across the cluster until one task can finish this many links.
 TASK_LINKS = 200_000
 
-_PAIRS_AT_ONCE = 1 << 13
-_HELD_TEXT_BYTES = 16 << 20
 _SIGNATURE = "doc_id bigint, key string, n_shingles bigint, fingerprint binary, bands array<bigint>"
 _SKETCHES = "node bigint, sketch binary, bands binary"
 
@@ -129,24 +125,18 @@ def _components(
     likely = possibly_wanted(banded, sizes, "bucket")
     entries = store(lookup_join(likely, sizes, ["bucket"], "inner", keys_from=banded), "entries")
     involved = store(entries.select("node").distinct(), "involved")
-    named_nodes = possibly_wanted(nodes, involved, "node").join(involved, "node", "left_semi")
-    named_nodes = store(named_nodes.select("node", "doc_id", "key", "bands"), "involved")
-    with_text = lookup_join(
-        possibly_wanted(texts, named_nodes), named_nodes.drop("doc_id"), ["key"], "inner"
-    )
-    candidates = store(with_text.dropDuplicates(["key"]).select("text", "node", "bands"), "texts")
-    node_texts = candidates.drop("bands")
+    candidates = _candidate_texts(involved, nodes, texts)
     sketches = map_chunks(candidates, lambda *columns: _sketches(*columns, similarity), _SKETCHES)
     sketches = store(sketches, "sketches")
 
     def links(tiles: DataFrame, best_only: bool) -> DataFrame:
-        pairs = _verified_pairs(tiles, sketches, similarity, best_only)
-        return store(_confirmed(store(pairs, "pairs"), node_texts, similarity), "links")
+        pairs = store(near_pairs.verified_pairs(tiles, sketches, similarity, best_only), "pairs")
+        return store(near_pairs.confirmed(pairs, candidates.drop("bands"), similarity), "links")
 
-    joined = connected_components(links(_own_blocks(entries, block_nodes), True), TASK_LINKS)
-    labels = store(_relabelled(involved, joined), "labels")
+    nearest = links(near_pairs.own_blocks(entries, block_nodes), best_only=True)
+    labels = store(_relabelled(involved, connected_components(nearest, TASK_LINKS)), "labels")
     labelled = store(lookup_join(entries.drop("count"), labels, ["node"]), "entries")
-    missed = links(_undecided_tiles(labelled, block_nodes), False)
+    missed = links(near_pairs.undecided_tiles(labelled, block_nodes), best_only=False)
     if missed.isEmpty():
         return labels
     ends = lookup_all(missed, (labels.toDF("a", "one"), ["a"]), (labels.toDF("b", "other"), ["b"]))
@@ -156,151 +146,9 @@ def _components(
     return store(merged.selectExpr("member AS node", "component"), "labels")
 
 
-def _own_blocks(entries: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles that compare each block with itself. Every bucket is cut along different lines."""
-    block = f"pmod(xxhash64(bucket, node), ceil(count / {block_nodes}))"
-    return entries.selectExpr(
-        "bucket", "node", "node AS component", f"{block} AS block", f"array({block}) AS others"
-    )
-
-
-def _undecided_tiles(entries: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles that cover every pair of a bucket except those within its largest component.
-
-    The strays, which are outside that component, fill the first blocks and meet all blocks.
-    """
-    layouts = (
-        entries.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            *named(
-                largest="max_by(component, count)",
-                stray_blocks=f"ceil((sum(count) - max(count)) / {block_nodes})",
-                main_blocks=f"ceil(max(count) / {block_nodes})",
-            )
-        )
-        .where("stray_blocks > 0")
-    )
-    draw = "xxhash64(bucket, node)"
-    return lookup_join(entries, store(layouts, "buckets"), ["bucket"], "inner").selectExpr(
-        "bucket",
-        "node",
-        "component",
-        f"""IF(component = largest, stray_blocks + pmod({draw}, main_blocks),
-               pmod({draw}, stray_blocks)) AS block""",
-        "sequence(0, stray_blocks + IF(component = largest, 0, main_blocks) - 1) AS others",
-    )
-
-
-def _verified_pairs(
-    entries: DataFrame, sketches: DataFrame, similarity: Similarity, best_only: bool
-) -> DataFrame:
-    """The pairs ``(a, b)`` whose sketches pass, where a ``block`` meets each of its ``others``."""
-    members = (
-        lookup_join(entries, sketches, ["node"], "inner")
-        .withColumn("other", F.explode("others"))
-        .selectExpr(
-            "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
-            "CAST(sign(block - other) AS INT) AS side",
-            "bucket",
-            "component",
-            *sketches.columns,
-        )
-        .repartition("tile")
-        .sortWithinPartitions("tile", "side", F.xxhash64("node", "bucket"))
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_tiles(batches):
-            yield from _compare_tiles(batch, similarity.percent, best_only)
-
-    return members.mapInArrow(compare, "a bigint, b bigint").distinct()
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches anew, so that no tile spans two of them."""
-    unfinished = []
-    for batch in filter(len, batches):
-        batch = pa.concat_batches([*unfinished, batch])
-        tiles = batch["tile"].to_numpy()
-        last = int(np.searchsorted(tiles, tiles[-1]))
-        if last:
-            yield batch[:last]
-        unfinished = [batch[last:]]
-    yield from unfinished
-
-
-def _compare_tiles(
-    members: pa.RecordBatch, percent: int, best_only: bool
-) -> Iterator[pa.RecordBatch]:
-    """Compare a member with those before it in its block, or with all of a tile's first block.
-
-    Similar nodes share many buckets, and are compared only in the first of them.
-    """
-    tiles, sides, buckets, components, nodes = (own.to_numpy() for own in members.columns[:5])
-    sketches, bands = (
-        np.frombuffer(joined_bytes(members[name])[0], kind).reshape(len(members), -1)
-        for name, kind in (("sketch", np.uint64), ("bands", np.int32))
-    )
-    starts = np.searchsorted(tiles, tiles)
-    in_first_block = np.bincount(starts[sides < 0], minlength=len(starts))[starts]
-    stops = np.where(sides == 0, np.arange(len(starts)), starts + (sides > 0) * in_first_block)
-    this_band = (bands == buckets.astype(np.int32)[:, None]).argmax(axis=1)
-
-    for run in runs_within(stops - starts, _PAIRS_AT_ONCE):
-        member, partner = expand_ranges(starts[run], stops[run])
-        pairs = np.stack([member + run.start, partner])
-        pairs = pairs[:, components[pairs[0]] != components[pairs[1]]]
-        first_shared = (bands[pairs[0]] == bands[pairs[1]]).argmax(axis=1)
-        pairs = pairs[:, first_shared == this_band[pairs[0]]]
-        estimates, passing = minhash.compare_sketches(*sketches[pairs], percent)
-        pairs = pairs[:, passing]
-        if best_only:
-            pairs = pairs[:, np.argsort(-estimates[passing], kind="stable")]
-            pairs = pairs[:, np.unique(pairs[0], return_index=True)[1]]
-        yield pa.record_batch(list(np.sort(nodes[pairs], axis=0)), ["a", "b"])
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough.
-
-    The ``a`` texts are dealt into groups that a task can hold. A ``b`` text visits each group that
-    has partners of it once, so a text travels once per group at most, and not once per pair.
-    """
-    total_bytes = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    groups = max(cores, math.ceil(total_bytes / _HELD_TEXT_BYTES))
-    dealt = pairs.withColumn("group", F.pmod(F.xxhash64("a"), groups))
-    held = dealt.selectExpr("group", "a AS node").distinct()
-    visits = dealt.groupBy("group", *named(node="b")).agg(*named(partners="collect_list(a)"))
-    needed = held.unionByName(visits, allowMissingColumns=True)
-    ordered = (
-        lookup_join(needed, texts, ["node"], "inner")
-        .repartitionById(groups, F.col("group").cast("int"))
-        .sortWithinPartitions("group", F.isnotnull("partners"))
-        .select("text", "group", "node", "partners")
-    )
-    return map_chunks(ordered, _Confirmer(similarity), "a bigint, b bigint")
-
-
-class _Confirmer:
-    """Holds the shingle sets of one group at a time, and checks the visitors that follow them."""
-
-    def __init__(self, similarity: Similarity):
-        self._similarity = similarity
-        self._group, self._held = None, {}
-
-    def __call__(self, texts: pa.Array, *columns: pa.Array) -> dict:
-        links = {"a": [], "b": []}
-        sets = minhash.shingle_sets(texts, self._similarity.shingle_words)
-        for shingles, group, node, partners in zip(sets, *(own.to_pylist() for own in columns)):
-            if group != self._group:
-                self._group, self._held = group, {}
-            if partners is None:
-                self._held[node] = shingles
-            for partner in partners or ():
-                if minhash.are_similar(self._held[partner], shingles, self._similarity.percent):
-                    links["a"].append(partner)
-                    links["b"].append(node)
-        return links
+def _candidate_texts(involved: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch ``(text, node, bands)`` for the involved nodes, in the second scan of the documents."""
+    wanted = possibly_wanted(nodes, involved, "node").join(involved, "node", "left_semi")
+    wanted = store(wanted.select("node", "doc_id", "key", "bands"), "involved")
+    fetched = lookup_join(possibly_wanted(texts, wanted), wanted.drop("doc_id"), ["key"], "inner")
+    return store(fetched.dropDuplicates(["key"]).select("text", "node", "bands"), "texts")

@@ -4,9 +4,11 @@ import random
 import numpy as np
 import pytest
 
-from gramfold.llm import minhash, near_dedup
+from gramfold.llm import minhash, near_dedup, near_pairs
+from gramfold.llm.batches import BATCH_SETTING
 from gramfold.llm.minhash import Similarity
 from gramfold.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
+from gramfold.session import overridden
 from tests.comparison import assert_same_rows
 from tests.llm import helpers
 from tests.llm.helpers import ODD_TEXTS, made_up_words, table, words_of
@@ -79,21 +81,22 @@ def test_components_match_brute_force_with_buckets_cut_small(spark, as_if_large)
 
 
 def test_the_second_pass_finds_every_link_that_the_first_leaves(spark, monkeypatch):
-    own_blocks = near_dedup._own_blocks
+    own_blocks = near_pairs.own_blocks
     monkeypatch.setattr(near_dedup, "TASK_LINKS", 5)
-    monkeypatch.setattr(near_dedup, "_own_blocks", lambda *given: own_blocks(*given).limit(0))
+    monkeypatch.setattr(near_pairs, "own_blocks", lambda *given: own_blocks(*given).limit(0))
     docs = list(enumerate(near_copies(60, words=100, most_edits=5)))
-    assert_same_rows(mark_near_duplicates(table(spark, docs), block_nodes=4), brute_force(docs))
+    with overridden(spark, {BATCH_SETTING: "30000"}):
+        assert_same_rows(mark_near_duplicates(table(spark, docs), block_nodes=4), brute_force(docs))
 
 
 def test_a_large_group_is_not_expanded_into_its_pairs(spark, monkeypatch):
-    checked, confirmed = [], near_dedup._confirmed
+    checked, confirmed = [], near_pairs.confirmed
 
     def counting(pairs, *others):
         checked.append(pairs.count())
         return confirmed(pairs, *others)
 
-    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    monkeypatch.setattr(near_pairs, "confirmed", counting)
     docs = table(spark, list(enumerate(near_copies(2000, words=200, most_edits=2))))
     assert mark_near_duplicates(docs).where("kept").count() == 1
     assert sum(checked) < 2000 * Similarity().bands
