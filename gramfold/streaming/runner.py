@@ -92,7 +92,8 @@ def stream_into_store(
             # Even a replayed batch must be run, and run just once, for its state to be saved.
             path = scratch_path(spark, "batch")
             batch.write.parquet(path)
-            last = store.current().notes.get("batch", -1)
+            before = store.current()
+            last = before.notes.get("batch", -1)
             if number < last:
                 raise RuntimeError(f"{folder} is at batch {last}, but its checkpoint at {number}")
             rows = spark.read.schema(batch.schema).parquet(path)
@@ -100,7 +101,8 @@ def stream_into_store(
             if number > last and (last < 0 or not rows.isEmpty()):
                 with store.change(batch=number, **notes) as draft:
                     apply_batch(rows, draft)
-                store.trim(keep_versions)
+                if draft.tables != before.tables:
+                    store.trim(keep_versions)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
