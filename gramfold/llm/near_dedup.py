@@ -120,10 +120,7 @@ def _components(
     nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_nodes: int
 ) -> DataFrame:
     """``(node, component)`` for the nodes that share a bucket with another."""
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    sizes = store(banded.groupBy("bucket").count().where("count > 1"), "buckets")
-    likely = possibly_wanted(banded, sizes, "bucket")
-    entries = store(lookup_join(likely, sizes, ["bucket"], "inner", keys_from=banded), "entries")
+    entries = _shared_buckets(nodes)
     involved = store(entries.select("node").distinct(), "involved")
     candidates = _candidate_texts(involved, nodes, texts)
     sketches = map_chunks(candidates, lambda *columns: _sketches(*columns, similarity), _SKETCHES)
@@ -146,6 +143,25 @@ def _components(
     return store(merged.selectExpr("member AS node", "component"), "labels")
 
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``(bucket, node, count)`` for the buckets with several members.
+
+    Near copies meet in many bands. Of buckets with the very same members, only the first is kept.
+    """
+    banded = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    sizes = store(banded.groupBy("bucket").count().where("count > 1"), "buckets")
+    likely = possibly_wanted(banded, sizes, "bucket")
+    entries = store(lookup_join(likely, sizes, ["bucket"], "inner", keys_from=banded), "entries")
+    firsts = (
+        entries.groupBy("bucket")
+        .agg(*named(band="min(band)", lowest="min(node)", members="bit_xor(xxhash64(node))"))
+        .groupBy("lowest", "members")
+        .agg(*named(bucket="min_by(bucket, band)"))
+    )
+    firsts = store(firsts.select("bucket"), "buckets")
+    return store(lookup_join(entries.drop("band"), firsts, ["bucket"], "left_semi"), "entries")
+
+
 def _candidate_texts(involved: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch ``(text, node, bands)`` for the involved nodes, in the second scan of the documents."""
     wanted = possibly_wanted(nodes, involved, "node").join(involved, "node", "left_semi")
