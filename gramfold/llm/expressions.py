@@ -13,6 +13,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def fenced(value: Column) -> Column:
+    """The value as the output of a generator, which the optimizer never inlines into its users.
+
+    Spark fails on a Python function into whose argument it has inlined deeply nested lambdas.
+    """
+    return F.explode(F.array(value))
+
+
 def _sums_from(start: Column, values: Column) -> Column:
     return F.aggregate(
         values, F.array(start), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gramfold.llm.expressions import let, running_sums
+from gramfold.llm.expressions import fenced, let, running_sums
 
 MIN_SCORE = 0.5
 CONTEXT_BYTES = 48
@@ -189,7 +189,8 @@ def find_personal_data(
     found = F.concat(*(_spans(text, one, rank) for rank, one in enumerate(recognizers)))
     ordered = F.sort_array(F.filter(found, lambda span: span.score >= min_score))
     spans = F.transform(ordered, lambda span: span.dropFields("rank"))
-    return docs.withColumn("spans", spans).withColumn("redacted", _redact(text, F.col("spans")))
+    redacted = _redact(text, F.col("spans"))
+    return docs.withColumn("spans", fenced(spans)).withColumn("redacted", fenced(redacted))
 
 
 def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
