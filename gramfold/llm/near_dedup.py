@@ -2,8 +2,10 @@
 
 Texts with equal shingle sets become one node. No bucket is expanded into all its pairs. A first
 pass proposes one partner per node and bucket, which joins up nearly all of a group of near copies.
-A second pass compares only nodes that share a bucket and are still in different components. Both
-cut buckets into blocks of bounded size, and the result is as if every pair had been tried.
+Buckets that are still crowded then lose the members that provably have no partner, and the rest
+are tried against one hub. A last pass compares the nodes that share a bucket and are still in
+different components. All passes cut buckets into blocks of bounded size, and the result is as if
+every pair had been tried.
 """
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from gramfold.functions.aggregates import named
 from gramfold.llm import minhash, near_pairs
 from gramfold.llm.batches import lists, map_chunks
+from gramfold.llm.crowds import linkable_members
 from gramfold.llm.id_filter import flag_wanted, possibly_wanted
 from gramfold.llm.minhash import Similarity
 from gramfold.llm.tables import store
@@ -23,6 +26,9 @@ from gramfold.scale.joins import lookup_all, lookup_join
 
 BLOCK_NODES = 128
 
+# A sketch is copied once per block of strays. More copies than this outweigh a text's shingles.
+CROWD_BLOCKS = 8
+
 # Components are contracted across the cluster until one task can finish this many links.
 TASK_LINKS = 200_000
 
@@ -126,17 +132,34 @@ def _components(
     sketches = map_chunks(candidates, lambda *columns: _sketches(*columns, similarity), _SKETCHES)
     sketches = store(sketches, "sketches")
 
-    def links(tiles: DataFrame, best_only: bool) -> DataFrame:
+    def links(tiles: DataFrame, best_only: bool = False) -> DataFrame:
         pairs = store(near_pairs.verified_pairs(tiles, sketches, similarity, best_only), "pairs")
+        if pairs.isEmpty():
+            return pairs
         return store(near_pairs.confirmed(pairs, candidates.drop("bands"), similarity), "links")
 
+    def undecided(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+        labelled = store(lookup_join(members.select("bucket", "node"), labels, ["node"]), "entries")
+        return labelled, near_pairs.undecided_buckets(labelled, block_nodes)
+
     nearest = links(near_pairs.own_blocks(entries, block_nodes), best_only=True)
     labels = store(_relabelled(involved, connected_components(nearest, TASK_LINKS)), "labels")
-    labelled = store(lookup_join(entries.drop("count"), labels, ["node"]), "entries")
-    missed = links(near_pairs.undecided_tiles(labelled, block_nodes), best_only=False)
-    if missed.isEmpty():
+    entries, buckets = undecided(entries, labels)
+    crowded = buckets.where(F.col("stray_blocks") > CROWD_BLOCKS).select("bucket")
+    if not crowded.isEmpty():
+        crowd = lookup_join(entries, crowded, ["bucket"], "left_semi")
+        crowd = linkable_members(crowd, candidates.drop("bands"), similarity)
+        labels = _merged(labels, links(near_pairs.hub_tiles(crowd, block_nodes)))
+        others = lookup_join(entries, crowded, ["bucket"], "left_anti")
+        entries, buckets = undecided(others.union(crowd.select(others.columns)), labels)
+    return _merged(labels, links(near_pairs.undecided_tiles(entries, buckets)))
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``(node, component)`` labels once these further links have joined their components."""
+    if links.isEmpty():
         return labels
-    ends = lookup_all(missed, (labels.toDF("a", "one"), ["a"]), (labels.toDF("b", "other"), ["b"]))
+    ends = lookup_all(links, (labels.toDF("a", "one"), ["a"]), (labels.toDF("b", "other"), ["b"]))
     bridges = store(ends.selectExpr("one AS a", "other AS b"), "links")
     merges = connected_components(bridges, TASK_LINKS)
     merged = _relabelled(labels.toDF("member", "node"), merges)

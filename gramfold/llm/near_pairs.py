@@ -31,10 +31,22 @@ def own_blocks(entries: DataFrame, block_nodes: int) -> DataFrame:
     )
 
 
-def undecided_tiles(entries: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles that cover every pair of a bucket except those within its largest component.
+def hub_tiles(entries: DataFrame, block_nodes: int) -> DataFrame:
+    """Tiles that compare each bucket's ``hub``, alone in the first block, with all its members."""
+    blocks = f"ceil(count / {block_nodes})"
+    return entries.selectExpr(
+        "bucket",
+        "node",
+        "component",
+        f"IF(node = hub, 0, 1 + pmod(xxhash64(bucket, node), {blocks})) AS block",
+        f"IF(node = hub, sequence(1, {blocks}), array(0)) AS others",
+    )
+
 
-    The strays, which are outside that component, fill the first blocks and meet all blocks.
+def undecided_buckets(entries: DataFrame, block_nodes: int) -> DataFrame:
+    """The buckets with strays: members outside the ``largest`` component of the bucket.
+
+    Gives the number of ``stray_blocks`` that those fill, and of ``main_blocks`` for the others.
     """
     layouts = (
         entries.groupBy("bucket", "component")
@@ -47,10 +59,17 @@ def undecided_tiles(entries: DataFrame, block_nodes: int) -> DataFrame:
                 main_blocks=f"ceil(max(count) / {block_nodes})",
             )
         )
-        .where("stray_blocks > 0")
     )
+    return store(layouts.where("stray_blocks > 0"), "buckets")
+
+
+def undecided_tiles(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Tiles that cover every pair of the ``undecided_buckets`` that has a stray in it.
+
+    The strays fill the first blocks and meet all blocks.
+    """
     draw = "xxhash64(bucket, node)"
-    return lookup_join(entries, store(layouts, "buckets"), ["bucket"], "inner").selectExpr(
+    return lookup_join(entries, buckets, ["bucket"], "inner").selectExpr(
         "bucket",
         "node",
         "component",

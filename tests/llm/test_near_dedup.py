@@ -6,6 +6,7 @@ import pytest
 
 from gramfold.llm import minhash, near_dedup, near_pairs
 from gramfold.llm.batches import BATCH_SETTING
+from gramfold.llm.crowds import linkable_members
 from gramfold.llm.minhash import Similarity
 from gramfold.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
 from gramfold.session import overridden
@@ -102,6 +103,38 @@ def test_a_large_group_is_not_expanded_into_its_pairs(spark, monkeypatch):
     assert sum(checked) < 2000 * Similarity().bands
 
 
+def around_a_notice(own_words):
+    notice = helpers.made_up_text(0, 94)
+    return [(n, f"{notice} {helpers.made_up_text(n, own)}") for n, own in enumerate(own_words, 1)]
+
+
+def test_private_shingles_rule_out_members_only_below_the_threshold(spark):
+    # The notice has 90 shingles, so two pages link if they have 30 of their own at most.
+    pages = around_a_notice([10, 20, 21, 15, 15, 16, 16, 31])
+    texts = table(spark, pages, "node long, text string")
+    buckets = {1: [1, 2, 3], 2: [4, 5, 6], 3: [6, 7, 8]}
+    rows = [(bucket, node, node) for bucket, nodes in buckets.items() for node in nodes]
+    entries = table(spark, rows, "bucket long, node long, component long")
+    linkable = linkable_members(entries, texts, Similarity()).select("bucket", "node", "hub")
+    assert_same_rows(linkable, [(1, 1, 1), (1, 2, 1), (2, 4, 4), (2, 5, 4)])
+
+
+def test_a_crowd_around_one_notice_is_thinned_and_loses_no_link(spark, monkeypatch):
+    tiles, undecided_buckets = [], near_pairs.undecided_buckets
+
+    def counting(*given):
+        buckets = undecided_buckets(*given)
+        tiles.append(buckets.selectExpr("sum(stray_blocks * stray_blocks)").first()[0] or 0)
+        return buckets
+
+    monkeypatch.setattr(near_pairs, "undecided_buckets", counting)
+    docs = around_a_notice([4, *[17 + n % 20 for n in range(400)]])
+    docs += [(1000 + doc_id, f"{text} again") for doc_id, text in docs[::3]]
+    assert_same_rows(mark_near_duplicates(table(spark, docs), block_nodes=2), brute_force(docs))
+    before, after = tiles
+    assert after < before / 10
+
+
 def test_one_row_of_each_group_stays_with_its_clashing_columns(spark):
     staying = drop_near_duplicates(helpers.with_clashing_columns(table(spark, ODD_TEXTS)))
     dropped = {(None, helpers.made_up_text(9, 70)), (2**63 - 1, "THE  LOWEST\nID")}
