@@ -8,8 +8,11 @@ names. A null text is treated as an empty one, long texts are processed whole, a
 give no rows. Ties go to the smallest id, with null last, and repeated rows end as one.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gramfold.llm.cli import main
 from gramfold.llm.decontamination import drop_contaminated
 from gramfold.llm.exact_dedup import drop_exact_duplicates
 from gramfold.llm.near_dedup import drop_near_duplicates
@@ -58,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs=[run]))
