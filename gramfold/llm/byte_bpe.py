@@ -7,7 +7,6 @@ character, every token becomes a piece spelled in those, and its score is its ne
 import base64
 import itertools
 import unicodedata
-from array import array
 from collections.abc import Mapping
 
 import numpy as np
@@ -33,8 +32,8 @@ _UNKNOWN = "\N{REPLACEMENT CHARACTER}"
 
 # Scores are 32-bit floats, which tell integers apart up to here.
 _MAX_RANK = 1 << 24
-_CACHED_PRE_TOKENS = 300_000
-_CACHED_LENGTH = 32
+_CACHED_BYTES = 8 << 20
+_PRE_TOKENS_PER_LINE = 32
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -94,12 +93,12 @@ def _spelled(token: bytes) -> str:
     return token.decode("latin-1").translate(_CHARACTER_OF_BYTE)
 
 
-class _RecentCharacter(Exception):
-    """A text has a character so new to Unicode that regex engines disagree on its class."""
+class _Codec:
+    """A worker's loaded model, with a table of recent pre-tokens and their ids.
 
-
-class _Codec(dict):
-    """A worker's loaded model. As a dict, it caches the packed ids of recent short pre-tokens."""
+    The table starts as the empty string and the vocabulary. So a pre-token that is a token stays
+    whole, even if no order of merges would arrive at it.
+    """
 
     def __init__(self, model: bytes, pattern: str):
         self._arguments = (model, pattern)
@@ -107,45 +106,49 @@ class _Codec(dict):
         self._slow_splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "isolated")
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         known = list(range(self._processor.unk_id()))
-        self._ranks = [-int(score) for score in self._processor.get_score(known)]
-        self._rank_of_piece = dict(zip(self._processor.id_to_piece(known), self._ranks))
-        tokens = [None] * (max(self._ranks) + 1)
-        for piece, rank in self._rank_of_piece.items():
+        self._ranks = -np.array(self._processor.get_score(known), np.int32)
+        tokens = [None] * (self._ranks.max() + 1)
+        for piece, rank in zip(self._processor.id_to_piece(known), self._ranks):
             tokens[rank] = piece.translate(_BYTE_OF_CHARACTER).encode("latin-1")
         self._tokens = pa.array(tokens, pa.binary())
+        whole = pa.concat_arrays([pa.array([b""]), self._tokens.take(self._ranks)])
+        own_ids = lists(np.append(0, np.arange(len(whole))), self._ranks)
+        self._recent = self._vocabulary = (whole, own_ids)
 
     def __reduce__(self):
         return type(self), self._arguments
 
-    def __missing__(self, pre_token: str) -> bytes:
-        if not pre_token.isprintable() and "Cn" in map(unicodedata.category, pre_token):
-            raise _RecentCharacter
-        packed = self._merge(pre_token)
-        if len(self) >= _CACHED_PRE_TOKENS:
-            self.clear()
-        if len(pre_token) <= _CACHED_LENGTH:
-            self[pre_token] = packed
-        return packed
-
-    def _merge(self, pre_token: str) -> bytes:
-        piece = _spelled(pre_token.encode())
-        # A pre-token that is a token stays whole, even if no order of merges would arrive at it.
-        if piece in self._rank_of_piece:
-            return array("i", [self._rank_of_piece[piece]]).tobytes()
-        return array("i", [self._ranks[index] for index in self._processor.encode(piece)]).tobytes()
-
-    def _packed_ids(self, text: str) -> bytes:
-        """The slow splitter has tiktoken's Unicode tables, and is used only where they matter."""
-        try:
-            return b"".join(map(self.__getitem__, self._split(text)))
-        except _RecentCharacter:
-            pre_tokens = self._slow_splitter.pre_tokenize_str(text)
-            return b"".join(self._merge(pre_token) for pre_token, _ in pre_tokens)
-
     def encode(self, texts: pa.Array) -> pa.Array:
-        packed = [self._packed_ids(text or "") for text in texts.to_pylist()]
-        offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // 4
-        return lists(offsets, np.frombuffer(b"".join(packed), np.int32))
+        split = [pa.array(self._pre_tokens(text or ""), pa.binary()) for text in texts.to_pylist()]
+        known, known_ids = self._recent
+        numbered = pa.concat_arrays([known, *split]).dictionary_encode()
+        table = numbered.dictionary
+        table_ids = pa.concat_arrays([known_ids, self._merge(table[len(known) :])])
+        self._recent = (table, table_ids) if table.nbytes <= _CACHED_BYTES else self._vocabulary
+        ids = table_ids.take(numbered.indices[len(known) :])
+        bounds = offsets_of(np.fromiter(map(len, split), np.int64))
+        return lists(ids.offsets.to_numpy()[bounds], ids.values.to_numpy())
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        """The slow splitter has tiktoken's Unicode tables, which matter for very new characters."""
+        if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+            return self._split(text)
+        return [pre_token for pre_token, _ in self._slow_splitter.pre_tokenize_str(text)]
+
+    def _merge(self, pre_tokens: pa.Array) -> pa.Array:
+        """The ids of each pre-token. They are encoded many to a line, since each line is costly.
+
+        A tab ends every one. No piece is spelled with it, so it stops merges and reads as unknown.
+        """
+        data, offsets = joined_bytes(pre_tokens)
+        points = np.array(_CHARACTER_OF_BYTE, "<u2")[np.frombuffer(data, np.uint8)]
+        spelled = np.insert(points, offsets[1:], ord("\t")).tobytes().decode("utf-16-le")
+        starts = (offsets + np.arange(len(offsets)))[::_PRE_TOKENS_PER_LINE].tolist()
+        lines = (spelled[start:stop] for start, stop in itertools.pairwise([*starts, None]))
+        pieces = np.fromiter(itertools.chain.from_iterable(map(self._processor.encode, lines)), int)
+        tabs = np.flatnonzero(pieces == self._processor.unk_id())
+        ends = tabs - np.arange(len(tabs))
+        return lists(np.append(0, ends), self._ranks[np.delete(pieces, tabs)])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         return pa.array([self._bytes_of(ids.values) for ids in id_lists], pa.binary())

@@ -3,12 +3,13 @@ import hashlib
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
 from pyspark.errors import PythonException
 
-from gramfold.llm import queries
+from gramfold.llm import byte_bpe, queries
 from gramfold.llm.byte_bpe import (
     SPLIT_PATTERN,
     ByteBpe,
@@ -73,6 +74,15 @@ def test_merges_go_by_rank_then_leftmost_and_whole_tokens_stay(spark, tiny):
     )
 
 
+@pytest.mark.parametrize("cached_bytes", [0, 1 << 20])
+def test_ids_do_not_depend_on_what_was_encoded_before(monkeypatch, cached_bytes):
+    monkeypatch.setattr(byte_bpe, "_CACHED_BYTES", cached_bytes)
+    codec = byte_bpe._Codec(serialize_model(TINY_RANKS), "[^ ]*")
+    ids = {"xa bx": [120, 97, 98, 120], "xyz a\ta": [400, 97, 9, 97], "": [], "aaa": [300, 97]}
+    for texts in (list(ids), list(ids)[::-1], [""], ["aaa", "aaa"]):
+        assert codec.encode(pa.array(texts)).to_pylist() == [ids[text] for text in texts]
+
+
 def test_the_serialised_model_scores_by_negated_rank_and_normalises_nothing():
     model = sentencepiece.SentencePieceProcessor(model_proto=serialize_model(TINY_RANKS))
     assert model.get_score(model.piece_to_id("bc")) == -301
