@@ -27,6 +27,10 @@ class Match(NamedTuple):
     def length(self) -> int:
         return self.end - self.start
 
+    @property
+    def diagonal(self) -> int:
+        return self.source_start - self.start
+
     @property
     def identity(self) -> float:
         return 1 - self.edits / max(self.length, self.source_end - self.source_start)

@@ -3,11 +3,14 @@
 Every seed is joined to its first occurrence only, so a passage in a million documents makes a
 million links and not all their pairs. The links of a document are chained, and only the words
 around each chain are fetched from its source to align it.
+
+The first occurrences of a passage's seeds may all lie in mere fragments of it. So where the links
+leave that open, whole passages of the shortest length serve as a second kind of seed.
 """
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -25,13 +28,14 @@ from gramfold.llm.chaining import Match, align_chain, chain_matches
 from gramfold.llm.id_filter import flag_wanted, possibly_wanted
 from gramfold.llm.spans import cut_spans, merge_spans
 from gramfold.llm.tables import store
-from gramfold.llm.words import Words, hash_runs
+from gramfold.llm.words import Words, hash_runs, hash_sequences
 from gramfold.scale.joins import lookup_join
 
 _REQUESTS_PER_SLICE = 256
-_CHAINS_PER_BATCH = 2048
+_ROWS_PER_BATCH = 2048
 
 _SEEDS = "seed bigint, doc_id bigint, position int, first_in_doc boolean"
+_DOUBTS = "doc_id bigint, starts array<int>"
 _CHAINS = "doc_id bigint, source_id bigint, source_from int, source_to int, matches binary"
 _EXCERPTS = "doc_id bigint, source_id bigint, source_from int, matches binary, words binary"
 _RESULT = (
@@ -60,7 +64,7 @@ def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages()) -
     Words lie between ASCII white space, with A-Z in lower case. Adds ``n_removed_words`` and the
     ``passages``. Each has its range in the original text, in code points and in words, its source,
     and its ``identity``: the share of words that need no edit. Repeats within one document stay.
-    A run of one word over and over has no single alignment, and may be cut only in part.
+    Text that repeats itself has no single alignment, and is on rare occasions cut only in part.
 
     Null and empty texts stay as they are, and long texts are searched whole. Rows without an id
     take no part. Rows with the same id are not compared with each other, and each gets its own
@@ -86,25 +90,54 @@ def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages()) -
 
 
 def _anchors(texts: DataFrame, settings: Passages) -> DataFrame:
-    """The seeds that an earlier document has too, with their first occurrences, by document."""
-    seeds = store(map_chunks(texts, lambda *columns: _seeds(*columns, settings), _SEEDS), "seeds")
+    """The links to earlier documents: of all short seeds, and of long ones where doubts remain."""
+
+    def doubts_of(doc_id: int, own: list[tuple]) -> Iterator[dict]:
+        if starts := list(_doubtful_starts(own, settings)):
+            yield {"doc_id": doc_id, "starts": starts}
+
+    seeds = map_chunks(texts, lambda *columns: _seeds(*columns, settings), _SEEDS)
+    short = store(_linked(seeds, settings.seed_words), "anchors")
+    doubts = store(_per_document(short, doubts_of, _DOUBTS), "doubts")
+    asked = lookup_join(possibly_wanted(texts, doubts), doubts, ["doc_id"], "inner")
+    asked = asked.select("text", "doc_id", "starts")
+    seeds = map_chunks(asked, lambda *columns: _long_seeds(*columns, settings.min_words), _SEEDS)
+    return short.union(_linked(seeds, settings.min_words)).where("source_id < doc_id")
+
+
+def _linked(seeds: DataFrame, size: int) -> DataFrame:
+    """Link each repeat of a seed of ``size`` words to the first, if several documents have it."""
+    seeds = store(seeds, "seeds")
     origins = named(
         source_id="min(doc_id)", source_position="min_by(position, doc_id)", last="max(doc_id)"
     )
     shared = seeds.where("first_in_doc").groupBy("seed").agg(*origins).where("source_id < last")
     shared = store(shared.drop("last"), "origins")
-    columns = ["doc_id", "position", "source_id", "source_position"]
     likely = possibly_wanted(seeds, shared, "seed")
     return (
         lookup_join(likely, shared, ["seed"], "inner", keys_from=seeds)
-        .where("source_id < doc_id")
-        .select(columns)
-        .distinct()
-        .repartition("doc_id")
-        .sortWithinPartitions(columns)
+        .where("source_id < doc_id OR source_position < position")
+        .select("doc_id", "position", "source_id", "source_position", F.lit(size).alias("size"))
     )
 
 
+def _per_document(
+    anchors: DataFrame, rows_of: Callable[[int, list[tuple]], Iterator[dict]], result: str
+) -> DataFrame:
+    """Stream the documents through ``rows_of(doc_id, its distinct anchors in order)``."""
+    schema = to_arrow_schema(StructType.fromDDL(result))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (zip(*(column.to_numpy().tolist() for column in one.columns)) for one in batches)
+        by_doc = itertools.groupby(itertools.chain.from_iterable(parts), itemgetter(0))
+        found = (row for doc_id, own in by_doc for row in rows_of(doc_id, [a[1:] for a in own]))
+        for some in itertools.batched(found, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    ordered = anchors.repartition("doc_id").distinct().sortWithinPartitions(anchors.columns)
+    return ordered.mapInArrow(apply, result)
+
+
 def _seeds(texts: pa.Array, doc_ids: pa.Array, settings: Passages) -> dict:
     """The seeds of a chunk.
 
@@ -144,12 +177,46 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _doubtful_starts(anchors: list[tuple], settings: Passages) -> Iterator[int]:
+    """Where a shortest passage may start that has all its seeds linked, but not in one match.
+
+    Seeds are a window apart at most, or two where their ties were thinned.
+    """
+    margin, tail = settings.window - 1, settings.min_words - 1
+    for stretch in _dense_stretches(anchors, 2 * settings.window, settings):
+        first = max(stretch[0][0] - margin, 0)
+        stop = stretch[-1][0] + settings.seed_words + margin - tail
+        for match in sorted(itertools.chain(*_merged_matches(stretch, settings).values())):
+            if match.end - tail > match.start:
+                yield from range(first, match.start)
+                first = max(first, match.end - tail)
+        yield from range(first, stop)
+
+
+def _long_seeds(texts: pa.Array, doc_ids: pa.Array, starts: pa.Array, size: int) -> dict:
+    """A seed for the ``size`` words from each of a text's ``starts``, if it has that many left."""
+    words = Words(texts)
+    rows = np.repeat(np.arange(len(texts)), starts.value_lengths())
+    positions = starts.flatten().to_numpy()
+    whole = positions + size <= words.counts[rows]
+    rows, positions = rows[whole], positions[whole]
+    hashes, places = words.hashes(), words.bounds[rows] + positions
+    seeds = hash_sequences(hashes[places + shift] for shift in range(size)).view(np.int64)
+    return {
+        "seed": seeds,
+        "doc_id": doc_ids.to_numpy()[rows],
+        "position": positions,
+        "first_in_doc": ~pd.Index(seeds + rows).duplicated(),
+    }
+
+
 def _chains(anchors: DataFrame, settings: Passages) -> DataFrame:
     """A row per chain that is worth aligning, with the range of its source that this takes."""
+    apart = settings.max_gap + settings.seed_words + settings.window
 
-    def rows_of(doc_id: int, own: list[tuple]) -> Iterator[dict]:
-        for stretch in _dense_stretches(own, settings):
-            for source_id, chain in _primary_chains(stretch, settings):
+    def chains_of(doc_id: int, own: list[tuple]) -> Iterator[dict]:
+        for stretch in _dense_stretches(own, apart, settings):
+            for source_id, chain in _worth_aligning(stretch, settings):
                 yield {
                     "doc_id": doc_id,
                     "source_id": source_id,
@@ -158,21 +225,12 @@ def _chains(anchors: DataFrame, settings: Passages) -> DataFrame:
                     "matches": np.array(chain, np.int32).tobytes(),
                 }
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (zip(*(column.to_numpy().tolist() for column in one.columns)) for one in batches)
-        by_doc = itertools.groupby(itertools.chain.from_iterable(parts), itemgetter(0))
-        found = (row for doc_id, own in by_doc for row in rows_of(doc_id, [a[1:] for a in own]))
-        for some in itertools.batched(found, _CHAINS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
-    schema = to_arrow_schema(StructType.fromDDL(_CHAINS))
-    return anchors.mapInArrow(chain, _CHAINS)
+    return _per_document(anchors, chains_of, _CHAINS)
 
 
-def _dense_stretches(anchors: list[tuple], settings: Passages) -> Iterator[list[tuple]]:
-    """The runs of nearby anchors that reach as far as the seeds of a shortest passage must."""
+def _dense_stretches(anchors: list[tuple], apart: int, settings: Passages) -> Iterator[list[tuple]]:
+    """Runs of anchors at most ``apart`` that reach as far as a shortest passage's seeds must."""
     reach = settings.min_words - settings.seed_words - 2 * (settings.window - 1)
-    apart = settings.max_gap + settings.seed_words + settings.window
     first = 0
     for index, anchor in enumerate(anchors, 1):
         if index == len(anchors) or anchors[index][0] - anchor[0] > apart:
@@ -183,25 +241,27 @@ def _dense_stretches(anchors: list[tuple], settings: Passages) -> Iterator[list[
 
 def _merged_matches(anchors: list[tuple], settings: Passages) -> dict[int, list[Match]]:
     """Per source, the anchors as matches in order, with neighbours on one diagonal merged."""
-    matches, latest, size = defaultdict(list), {}, settings.seed_words
-    for start, source_id, source_start in anchors:
+    matches, latest = defaultdict(list), {}
+    for start, source_id, source_start, size in anchors:
         own, diagonal = matches[source_id], (source_id, source_start - start)
         index = latest.get(diagonal)
-        if index is not None and start + size - own[index].end <= settings.window:
-            own[index] = own[index]._replace(end=start + size, source_end=source_start + size)
-        else:
+        if index is None or start + settings.seed_words - own[index].end > settings.window:
             latest[diagonal] = len(own)
             own.append(Match(start, start + size, source_start, source_start + size))
+        elif start + size > (match := own[index]).end:
+            own[index] = Match(match.start, start + size, match.source_start, source_start + size)
     return matches
 
 
-def _primary_chains(anchors: list[tuple], settings: Passages) -> Iterator[tuple[int, list[Match]]]:
-    """Chain the anchors source by source, and leave out the chains that a longer one covers.
+def _primary_chains(
+    matches: dict[int, list[Match]], settings: Passages
+) -> Iterator[tuple[int, list[Match]]]:
+    """Chain the matches source by source, and leave out the chains that a longer one covers.
 
     A chain too short to be a passage may still grow into one, as other sources can own the seeds
     beside it. It covers only chains of its own source, as far as its alignment would reach.
     """
-    by_source = _merged_matches(anchors, settings).items()
+    by_source = matches.items()
     chains = [(source_id, chain) for source_id, own in by_source for chain in chain_matches(own)]
     chains.sort(key=lambda found: found[1][0].start - found[1][-1].end)
 
@@ -216,6 +276,45 @@ def _primary_chains(anchors: list[tuple], settings: Passages) -> Iterator[tuple[
             yield source_id, chain
 
 
+def _worth_aligning(anchors: list[tuple], settings: Passages) -> Iterator[tuple[int, list[Match]]]:
+    """The primary chains, and on its own every other match that may hold an exact passage.
+
+    In repetitive text a chain can take a wrong turn, so only its head is sure to be grown in full.
+    """
+    short = _merged_matches([a for a in anchors if a[-1] == settings.seed_words], settings)
+    long = _merged_matches([a for a in anchors if a[-1] != settings.seed_words], settings)
+    grown, reach = defaultdict(list), settings.min_words
+    for source_id, chain in _primary_chains(short, settings):
+        grown[source_id, chain[0].diagonal].append(chain[0])
+        yield source_id, chain
+
+    def leads_to(head: Match, match: Match) -> bool:
+        within_reach = head.start - reach <= match.start and match.end <= head.end + reach
+        return within_reach and head.start < match.end and match.start < head.end
+
+    shortest = settings.min_words - 2 * (settings.window - 1)
+    for match, source_id in _in_order(short) + _fewest_covering(_in_order(long)):
+        heads = grown[source_id, match.diagonal]
+        if match.length >= shortest and not any(leads_to(head, match) for head in heads):
+            heads.append(match)
+            yield source_id, [match]
+
+
+def _in_order(matches: dict[int, list[Match]]) -> list[tuple[Match, int]]:
+    return sorted((match, source_id) for source_id, own in matches.items() for match in own)
+
+
+def _fewest_covering(matches: list[tuple[Match, int]]) -> list[tuple[Match, int]]:
+    """Of matches in order, each with its source, just enough to cover the same words."""
+    cover = []
+    for match, source_id in matches:
+        if not cover or cover[-1][0].end < match.end:
+            if len(cover) > 1 and match.start <= cover[-2][0].end:
+                cover.pop()
+            cover.append((match, source_id))
+    return cover
+
+
 def _excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each chain's source words. A source in great demand answers in several slices."""
     demand = named(slices=f"ceil(count(*) / {_REQUESTS_PER_SLICE})")

@@ -35,9 +35,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_sequences(columns: Iterable[np.ndarray]) -> np.ndarray:
     """Hash many sequences at once. The n-th column holds the n-th hash of each."""
-    first, *others = columns
-    hashes = first.astype(np.uint64)
-    for column in others:
+    columns = iter(columns)
+    hashes = next(columns).astype(np.uint64)
+    for column in columns:
         hashes *= _GOLDEN_RATIO
         hashes += column
     return mix(hashes)

@@ -122,3 +122,34 @@ def test_odd_rows_and_clashing_columns(spark):
     expected = [*ODD_TEXTS, (20, " é"), (20, " é"), (21, ""), (21, None), late[4], (23, "")]
     assert_same_rows(result.select("doc_id", "text"), expected)
     helpers.assert_keeps_columns(result, replaced=["passages"])
+
+
+def test_earlier_fragments_of_a_passage_do_not_hide_its_repeat(spark):
+    docs, expected = [], {}
+    for case in range(24):
+        passage = made_up_words(case, 50 + case)
+        halves = [passage[:45], passage[-45:]]
+        slivers = [passage[start : start + 30] for start in range(0, len(passage), 10)]
+        fragments = (halves, slivers, [passage[1:49]])[case % 3]
+        for doc_id, words in enumerate([*fragments, passage, passage], 100 * (case + 1)):
+            before, after = (made_up_words(side * doc_id + 1, 40) for side in (10**3, 10**7))
+            docs.append((doc_id, " ".join(before + words + after)))
+        expected[doc_id] = (before + after, [doc_id - 1])
+    cut = remove_repeated_passages(table(spark, docs)).where("n_removed_words > 0").collect()
+    found = {row.doc_id: (row.text.split(), [p.source_id for p in row.passages]) for row in cut}
+    assert found.keys() == expected.keys()
+    assert found == expected
+
+
+def test_every_exact_repeat_is_cut_from_patchworks_and_runs_of_one_word(spark):
+    draw = random.Random(7)
+    patches = [made_up_words(seed, draw.randint(15, 45)) for seed in range(6)]
+    patches += [["again"] * length for length in (20, 55, 130)] + [["to", "and", "fro"] * 25]
+    texts = [sum(draw.choices(patches, k=draw.randint(1, 6)), []) for _ in range(150)]
+    docs = table(spark, [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)])
+    seen = set()
+    for row, words in zip(sorted(remove_repeated_passages(docs).collect()), texts):
+        windows = [tuple(words[start : start + 50]) for start in range(len(words) - 49)]
+        repeated = {i + n for i, window in enumerate(windows) if window in seen for n in range(50)}
+        assert repeated <= {p.first_word + n for p in row.passages for n in range(p.n_words)}
+        seen.update(windows)
