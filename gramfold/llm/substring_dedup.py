@@ -49,13 +49,14 @@ class Passages(NamedTuple):
 
     Of any ``window`` consecutive runs of ``seed_words`` words, the one with the lowest hash is a
     seed. So two texts are sure to share a seed wherever ``seed_words + window - 1`` words agree.
+    An alignment begins and ends with four unedited words, so by default every such run is a seed.
     """
 
     min_words: int = 50
     min_identity: float = 0.75
     max_gap: int = 30
-    seed_words: int = 8
-    window: int = 12
+    seed_words: int = 4
+    window: int = 1
 
 
 def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages()) -> DataFrame:

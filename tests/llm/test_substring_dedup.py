@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gramfold.llm import queries, substring_dedup
-from gramfold.llm.chaining import GAP_COST, Match, align_chain, chain_matches
+from gramfold.llm.chaining import EDIT_COST, GAP_COST, Match, align_chain, chain_matches
 from gramfold.llm.substring_dedup import remove_repeated_passages
 from tests.comparison import assert_same_rows
 from tests.llm import helpers
@@ -153,3 +153,50 @@ def test_every_exact_repeat_is_cut_from_patchworks_and_runs_of_one_word(spark):
         repeated = {i + n for i, window in enumerate(windows) if window in seen for n in range(50)}
         assert repeated <= {p.first_word + n for p in row.passages for n in range(p.n_words)}
         seen.update(windows)
+
+
+def best_local_alignment(words, source):
+    """The range of words in the best alignment, and the shortest of those, by the full table."""
+    best, row = (0, 0, 0), [(0, 0)] * (len(source) + 1)
+    for i, ours in enumerate(words, 1):
+        above, row = row, [(0, i)]
+        for j, theirs in enumerate(source):
+            paired = (above[j][0] + 1 - EDIT_COST * (ours != theirs), above[j][1])
+            score, start = max(above[j + 1], row[j])
+            row.append(max((0, i), paired, (score + 0.5 - EDIT_COST, start)))
+            best = max(best, (*row[-1], -i))
+    return range(best[1], -best[2])
+
+
+def edited_pairs(count):
+    """Made-up passages of 50 to 100 words, each with a copy that has 5 to 20% of them edited."""
+    draw = random.Random(3)
+    for case in range(count):
+        passage = made_up_words(case, draw.randint(50, 100))
+        copy = [[word] for word in passage]
+        for n in draw.sample(range(len(passage)), len(passage) * (1 + case % 4) // 20):
+            copy[n] = draw.choice([[], [f"new{case}.{n}"], [passage[n], f"new{case}.{n}"]])
+        yield passage, sum(copy, [])
+
+
+def removed_words(row):
+    return {p.first_word + n for p in row.passages for n in range(p.n_words)}
+
+
+def test_every_edited_passage_that_brute_force_finds_is_cut(spark):
+    pairs = list(edited_pairs(200))
+    rows = cut(spark, [" ".join(words) for pair in pairs for words in pair])
+    best = [best_local_alignment(copy, passage) for passage, copy in pairs]
+    due = [(span, row) for span, row in zip(best, rows[1::2]) if len(span) >= 50]
+    assert len(due) > 150
+    assert sum(removed_words(row).issuperset(span) for span, row in due) == len(due)
+    assert not any(row.passages for row in rows[::2])
+
+
+def test_evenly_spread_edits_do_not_hide_a_passage(spark):
+    texts = []
+    for case, step in enumerate([5, 6, 10] * 10):
+        passage = made_up_words(case, 59)
+        # The edits are made up for the test.
+        texts += [passage, [word if n % step else "other" for n, word in enumerate(passage, 1)]]
+    assert [row.n_removed_words for row in cut(spark, map(" ".join, texts))] == [0, 59] * 30
