@@ -13,6 +13,9 @@ GAP_COST = 0.1
 EDIT_COST = 4
 DROP = 30
 
+# With so few words left, seeing that nothing more can be gained is quicker than trying.
+_SHORT_REST = 400
+
 
 class Match(NamedTuple):
     """Half-open ranges of words in a text and in its source, at most ``edits`` edits apart."""
@@ -149,6 +152,8 @@ def _extend(a: list[int], b: list[int], a_start: int, b_start: int) -> tuple[int
             score = sum(lengths) / 2 - EDIT_COST * edits
             if score > best_score:
                 best_score, best = score, (*lengths, edits)
+            if not edits and _nothing_to_gain(a, b, i, i + diagonal):
+                return best
             reached.append((score, diagonal, i))
         front, edits = {}, edits + 1
         for score, diagonal, i in reached:
@@ -157,3 +162,11 @@ def _extend(a: list[int], b: list[int], a_start: int, b_start: int) -> tuple[int
                     if further > front.get(moved, -1):
                         front[moved] = further
     return best
+
+
+def _nothing_to_gain(a: list[int], b: list[int], a_start: int, b_start: int) -> bool:
+    """Whether both texts end soon, without a common run that would pay for an edit."""
+    if len(a) - a_start + len(b) - b_start > _SHORT_REST:
+        return False
+    ours = set(zip(*(a[a_start + shift :] for shift in range(EDIT_COST))))
+    return ours.isdisjoint(zip(*(b[b_start + shift :] for shift in range(EDIT_COST))))

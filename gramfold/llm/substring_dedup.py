@@ -4,13 +4,14 @@ Every seed is joined to its first occurrence only, so a passage in a million doc
 million links and not all their pairs. The links of a document are chained, and only the words
 around each chain are fetched from its source to align it.
 
-The first occurrences of a passage's seeds may all lie in mere fragments of it. So where the links
-leave that open, whole passages of the shortest length serve as a second kind of seed.
+The first occurrences of a passage's seeds may all lie in mere fragments of it. So wherever two
+shared runs span a passage's length that is still not cut, the earlier documents that have both are
+aligned with it one by one, until it is cut or none is left.
 """
 
 import itertools
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -19,25 +20,34 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from gramfold.functions.aggregates import named
 from gramfold.llm.batches import chunked_udf, map_chunks
 from gramfold.llm.chaining import Match, align_chain, chain_matches
 from gramfold.llm.id_filter import flag_wanted, possibly_wanted
+from gramfold.llm.shared_runs import per_group, read_runs, shared_runs
 from gramfold.llm.spans import cut_spans, merge_spans
 from gramfold.llm.tables import store
-from gramfold.llm.words import Words, hash_runs, hash_sequences
+from gramfold.llm.words import Words, hash_runs
 from gramfold.scale.joins import lookup_join
 
 _REQUESTS_PER_SLICE = 256
-_ROWS_PER_BATCH = 2048
+_DOUBTS_PER_SLICE = 128
+_SOURCES_PER_BATCH = 512
+
+# Shared runs are known by the block of this many words in which they first occur.
+_BLOCK_WORDS = 32
 
-_SEEDS = "seed bigint, doc_id bigint, position int, first_in_doc boolean"
-_DOUBTS = "doc_id bigint, starts array<int>"
 _CHAINS = "doc_id bigint, source_id bigint, source_from int, source_to int, matches binary"
 _EXCERPTS = "doc_id bigint, source_id bigint, source_from int, matches binary, words binary"
+_SPANS = (
+    "pair bigint, doc_id bigint, start int, head_end int, tail_start int, end int, uncut binary"
+)
+_WINDOWS = f"{_SPANS}, slices bigint, digest bigint, origin int, words binary"
+_FOUND = (
+    "doc_id bigint, digest bigint, found array<struct<"
+    "first_word: int, n_words: int, source_id: bigint, source_first_word: int, identity: double>>"
+)
 _RESULT = (
     "text string, n_removed_words bigint, passages array<struct<start: int, end: int, "
     "first_word: int, n_words: int, source_id: bigint, source_first_word: int, identity: double>>"
@@ -47,16 +57,14 @@ _RESULT = (
 class Passages(NamedTuple):
     """What counts as a repeated passage, and how it is seeded.
 
-    Of any ``window`` consecutive runs of ``seed_words`` words, the one with the lowest hash is a
-    seed. So two texts are sure to share a seed wherever ``seed_words + window - 1`` words agree.
-    An alignment begins and ends with four unedited words, so by default every such run is a seed.
+    Every run of ``seed_words`` words is a seed. An alignment begins and ends with four unedited
+    words, as fewer do not pay for an edit. So a passage shares a seed with its source at each end.
     """
 
     min_words: int = 50
     min_identity: float = 0.75
     max_gap: int = 30
     seed_words: int = 4
-    window: int = 1
 
 
 def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages()) -> DataFrame:
@@ -73,15 +81,16 @@ def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages()) -
     any of the same names.
     """
     texts = docs.selectExpr("text", "CAST(doc_id AS BIGINT)").where("doc_id IS NOT NULL")
-    chains = store(_chains(_anchors(texts, settings), settings), "chains")
-    excerpt = "struct(source_id, source_from, matches, words)"
-    excerpts = _excerpts(chains, texts).groupBy("doc_id")
-    excerpts = store(excerpts.agg(*named(excerpts=f"collect_list({excerpt})")), "excerpts")
-
-    rows = flag_wanted(docs.selectExpr("struct(*) AS row", "CAST(doc_id AS BIGINT)"), excerpts)
-    cut = chunked_udf(lambda *columns: _cut_passages(*columns, settings), _RESULT)
-    aligned = lookup_join(rows.where("wanted"), excerpts, ["doc_id"]).select(
-        "row", cut("row.text", "excerpts").alias("result")
+    runs = store(shared_runs(texts, settings.seed_words), "runs")
+    first = store(_from_first_sources(texts, runs, settings), "passages")
+    found = first.union(_from_other_sources(texts, runs, first, settings)).where("size(found) > 0")
+    found = found.groupBy("doc_id", "digest").agg(*named(found="flatten(collect_set(found))"))
+    found = store(found, "passages")
+
+    rows = flag_wanted(docs.selectExpr("struct(*) AS row", "CAST(doc_id AS BIGINT)"), found)
+    wanted = rows.where("wanted").withColumn("digest", F.xxhash64("row.text"))
+    aligned = lookup_join(wanted, found, ["doc_id", "digest"]).select(
+        "row", chunked_udf(_cut_passages, _RESULT)("row.text", "found").alias("result")
     )
     untouched = rows.where("NOT wanted").selectExpr(
         "row", f"CAST(struct(row.text, 0, array()) AS struct<{_RESULT}>) AS result"
@@ -90,168 +99,62 @@ def remove_repeated_passages(docs: DataFrame, settings: Passages = Passages()) -
     return aligned.union(untouched).withColumn("row", others).select("row.*", "result.*")
 
 
-def _anchors(texts: DataFrame, settings: Passages) -> DataFrame:
-    """The links to earlier documents: of all short seeds, and of long ones where doubts remain."""
-
-    def doubts_of(doc_id: int, own: list[tuple]) -> Iterator[dict]:
-        if starts := list(_doubtful_starts(own, settings)):
-            yield {"doc_id": doc_id, "starts": starts}
-
-    seeds = map_chunks(texts, lambda *columns: _seeds(*columns, settings), _SEEDS)
-    short = store(_linked(seeds, settings.seed_words), "anchors")
-    doubts = store(_per_document(short, doubts_of, _DOUBTS), "doubts")
-    asked = lookup_join(possibly_wanted(texts, doubts), doubts, ["doc_id"], "inner")
-    asked = asked.select("text", "doc_id", "starts")
-    seeds = map_chunks(asked, lambda *columns: _long_seeds(*columns, settings.min_words), _SEEDS)
-    return short.union(_linked(seeds, settings.min_words)).where("source_id < doc_id")
+def _with_texts(texts: DataFrame, table: DataFrame) -> DataFrame:
+    """Put the text before each row, with a digest that tells apart texts of the same id."""
+    joined = lookup_join(possibly_wanted(texts, table), table, ["doc_id"], "inner")
+    return joined.select("text", F.xxhash64("text").alias("digest"), *table.columns)
 
 
-def _linked(seeds: DataFrame, size: int) -> DataFrame:
-    """Link each repeat of a seed of ``size`` words to the first, if several documents have it."""
-    seeds = store(seeds, "seeds")
-    origins = named(
-        source_id="min(doc_id)", source_position="min_by(position, doc_id)", last="max(doc_id)"
-    )
-    shared = seeds.where("first_in_doc").groupBy("seed").agg(*origins).where("source_id < last")
-    shared = store(shared.drop("last"), "origins")
-    likely = possibly_wanted(seeds, shared, "seed")
-    return (
-        lookup_join(likely, shared, ["seed"], "inner", keys_from=seeds)
-        .where("source_id < doc_id OR source_position < position")
-        .select("doc_id", "position", "source_id", "source_position", F.lit(size).alias("size"))
-    )
+def _rows(*columns: pa.Array) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in columns))
 
 
-def _per_document(
-    anchors: DataFrame, rows_of: Callable[[int, list[tuple]], Iterator[dict]], result: str
-) -> DataFrame:
-    """Stream the documents through ``rows_of(doc_id, its distinct anchors in order)``."""
-    schema = to_arrow_schema(StructType.fromDDL(result))
+def _from_first_sources(texts: DataFrame, runs: DataFrame, settings: Passages) -> DataFrame:
+    """Per text, the passages ``found`` in the documents that were first to have its seeds."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (zip(*(column.to_numpy().tolist() for column in one.columns)) for one in batches)
-        by_doc = itertools.groupby(itertools.chain.from_iterable(parts), itemgetter(0))
-        found = (row for doc_id, own in by_doc for row in rows_of(doc_id, [a[1:] for a in own]))
-        for some in itertools.batched(found, _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
-    ordered = anchors.repartition("doc_id").distinct().sortWithinPartitions(anchors.columns)
-    return ordered.mapInArrow(apply, result)
+    def align(texts: pa.Array, *columns: pa.Array) -> list[dict]:
+        rows = []
+        for hashes, (digest, doc_id, own) in zip(_hashes_by_text(Words(texts)), _rows(*columns)):
+            found = _outermost(p for one in own for p in _aligned(hashes, one, settings))
+            rows.append({"doc_id": doc_id, "digest": digest, "found": list(found)})
+        return rows
 
+    chains = map_chunks(runs, lambda *columns: list(_chains(*columns, settings)), _CHAINS)
+    excerpt = "struct(source_id, source_from, matches, words)"
+    excerpts = _excerpts(store(chains, "chains"), texts).groupBy("doc_id")
+    excerpts = store(excerpts.agg(*named(excerpts=f"collect_list({excerpt})")), "excerpts")
+    return map_chunks(_with_texts(texts, excerpts), align, _FOUND)
 
-def _seeds(texts: pa.Array, doc_ids: pa.Array, settings: Passages) -> dict:
-    """The seeds of a chunk.
 
-    A seed that comes again in its text is listed once more with the number of the repeat added.
-    So it meets the same repeat in a copy of the text, and not only the first occurrence there.
-    """
-    words, window = Words(texts), settings.window
-    rows, runs = words.rows(), hash_runs(words.hashes(), settings.seed_words)
-    words_left = words.bounds[1:][rows] - np.arange(len(rows))
-    lowest = _sliding(np.minimum, runs, window)
-    lowest[words_left < settings.seed_words + window - 1] = 0
-    chosen = np.flatnonzero(runs == _sliding(np.maximum, lowest[::-1], window)[::-1])
-
-    seeds = runs[chosen].view(np.int64)
-    repeats = pd.Series(seeds).groupby(seeds + rows[chosen], sort=False).cumcount().to_numpy()
-    # Where a few words repeat over and over, all ties are chosen. One per window is enough.
-    periods = np.where(np.diff(seeds, prepend=0) == 0, np.diff(chosen, prepend=-1), window)
-    spaced = repeats % np.maximum(window // periods, 1) == 0
-    chosen, seeds, repeats = chosen[spaced], seeds[spaced], repeats[spaced]
-    again = np.flatnonzero(repeats)
-    places = np.append(chosen, chosen[again])
-    return {
-        "seed": np.append(seeds + repeats, seeds[again]),
-        "doc_id": doc_ids.to_numpy()[rows[places]],
-        "position": (places - words.bounds[rows[places]]).astype(np.int32),
-        "first_in_doc": np.arange(len(places)) < len(chosen),
-    }
-
-
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of the ``width`` values from each position on, by doubling."""
-    values, covered = values.copy(), 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values[:-step] = extreme(values[:-step], values[step:])
-        covered += step
-    return values
-
-
-def _doubtful_starts(anchors: list[tuple], settings: Passages) -> Iterator[int]:
-    """Where a shortest passage may start that has all its seeds linked, but not in one match.
-
-    Seeds are a window apart at most, or two where their ties were thinned.
-    """
-    margin, tail = settings.window - 1, settings.min_words - 1
-    for stretch in _dense_stretches(anchors, 2 * settings.window, settings):
-        first = max(stretch[0][0] - margin, 0)
-        stop = stretch[-1][0] + settings.seed_words + margin - tail
-        for match in sorted(itertools.chain(*_merged_matches(stretch, settings).values())):
-            if match.end - tail > match.start:
-                yield from range(first, match.start)
-                first = max(first, match.end - tail)
-        yield from range(first, stop)
-
-
-def _long_seeds(texts: pa.Array, doc_ids: pa.Array, starts: pa.Array, size: int) -> dict:
-    """A seed for the ``size`` words from each of a text's ``starts``, if it has that many left."""
-    words = Words(texts)
-    rows = np.repeat(np.arange(len(texts)), starts.value_lengths())
-    positions = starts.flatten().to_numpy()
-    whole = positions + size <= words.counts[rows]
-    rows, positions = rows[whole], positions[whole]
-    hashes, places = words.hashes(), words.bounds[rows] + positions
-    seeds = hash_sequences(hashes[places + shift] for shift in range(size)).view(np.int64)
-    return {
-        "seed": seeds,
-        "doc_id": doc_ids.to_numpy()[rows],
-        "position": positions,
-        "first_in_doc": ~pd.Index(seeds + rows).duplicated(),
-    }
-
-
-def _chains(anchors: DataFrame, settings: Passages) -> DataFrame:
+def _chains(runs: pa.Array, doc_ids: pa.Array, settings: Passages) -> Iterator[dict]:
     """A row per chain that is worth aligning, with the range of its source that this takes."""
-    apart = settings.max_gap + settings.seed_words + settings.window
-
-    def chains_of(doc_id: int, own: list[tuple]) -> Iterator[dict]:
-        for stretch in _dense_stretches(own, apart, settings):
-            for source_id, chain in _worth_aligning(stretch, settings):
-                yield {
-                    "doc_id": doc_id,
-                    "source_id": source_id,
-                    "source_from": max(chain[0].source_start - settings.min_words, 0),
-                    "source_to": chain[-1].source_end + settings.min_words,
-                    "matches": np.array(chain, np.int32).tobytes(),
-                }
-
-    return _per_document(anchors, chains_of, _CHAINS)
-
-
-def _dense_stretches(anchors: list[tuple], apart: int, settings: Passages) -> Iterator[list[tuple]]:
-    """Runs of anchors at most ``apart`` that reach as far as a shortest passage's seeds must."""
-    reach = settings.min_words - settings.seed_words - 2 * (settings.window - 1)
-    first = 0
-    for index, anchor in enumerate(anchors, 1):
-        if index == len(anchors) or anchors[index][0] - anchor[0] > apart:
-            if anchor[0] - anchors[first][0] >= reach:
-                yield anchors[first:index]
-            first = index
+    for own, doc_id in _rows(runs, doc_ids):
+        by_source, matches = defaultdict(list), defaultdict(list)
+        for run in read_runs(own):
+            if run[2] < doc_id:
+                by_source[run[2]].append(run)
+        for source_id, linked in by_source.items():
+            for stretch in _stretches(linked, settings.min_words, settings.min_words):
+                matches[source_id] += [Match(a, b, at, at + b - a) for a, b, _, at in stretch]
+        for source_id, chain in _worth_aligning(matches, settings):
+            yield {
+                "doc_id": doc_id,
+                "source_id": source_id,
+                "source_from": max(chain[0].source_start - settings.min_words, 0),
+                "source_to": chain[-1].source_end + settings.min_words,
+                "matches": np.array(chain, np.int32).tobytes(),
+            }
 
 
-def _merged_matches(anchors: list[tuple], settings: Passages) -> dict[int, list[Match]]:
-    """Per source, the anchors as matches in order, with neighbours on one diagonal merged."""
-    matches, latest = defaultdict(list), {}
-    for start, source_id, source_start, size in anchors:
-        own, diagonal = matches[source_id], (source_id, source_start - start)
-        index = latest.get(diagonal)
-        if index is None or start + settings.seed_words - own[index].end > settings.window:
-            latest[diagonal] = len(own)
-            own.append(Match(start, start + size, source_start, source_start + size))
-        elif start + size > (match := own[index]).end:
-            own[index] = Match(match.start, start + size, match.source_start, source_start + size)
-    return matches
+def _stretches(runs: list, apart: int, length: float) -> Iterator[list]:
+    """Of runs in order, the series with gaps of at most ``apart`` that span ``length`` words."""
+    first = end = 0
+    for index, run in enumerate(runs, 1):
+        end = max(end, run[1])
+        if index == len(runs) or runs[index][0] - end > apart:
+            if end - runs[first][0] >= length:
+                yield runs[first:index]
+            first = index
 
 
 def _primary_chains(
@@ -277,32 +180,32 @@ def _primary_chains(
             yield source_id, chain
 
 
-def _worth_aligning(anchors: list[tuple], settings: Passages) -> Iterator[tuple[int, list[Match]]]:
-    """The primary chains, and on its own every other match that may hold an exact passage.
+def _worth_aligning(
+    matches: dict[int, list[Match]], settings: Passages
+) -> Iterator[tuple[int, list[Match]]]:
+    """The primary chains, and on their own enough matches to hold all exact passages.
 
     In repetitive text a chain can take a wrong turn, so only its head is sure to be grown in full.
     """
-    short = _merged_matches([a for a in anchors if a[-1] == settings.seed_words], settings)
-    long = _merged_matches([a for a in anchors if a[-1] != settings.seed_words], settings)
-    grown, reach = defaultdict(list), settings.min_words
-    for source_id, chain in _primary_chains(short, settings):
-        grown[source_id, chain[0].diagonal].append(chain[0])
+    heads = set()
+    for source_id, chain in _primary_chains(matches, settings):
+        heads.add((chain[0], source_id))
         yield source_id, chain
-
-    def leads_to(head: Match, match: Match) -> bool:
-        within_reach = head.start - reach <= match.start and match.end <= head.end + reach
-        return within_reach and head.start < match.end and match.start < head.end
-
-    shortest = settings.min_words - 2 * (settings.window - 1)
-    for match, source_id in _in_order(short) + _fewest_covering(_in_order(long)):
-        heads = grown[source_id, match.diagonal]
-        if match.length >= shortest and not any(leads_to(head, match) for head in heads):
-            heads.append(match)
-            yield source_id, [match]
+    for source_id, chain in _exact_chains(matches, settings):
+        if (chain[0], source_id) not in heads:
+            yield source_id, chain
 
 
-def _in_order(matches: dict[int, list[Match]]) -> list[tuple[Match, int]]:
-    return sorted((match, source_id) for source_id, own in matches.items() for match in own)
+def _exact_chains(
+    matches: dict[int, list[Match]], settings: Passages
+) -> list[tuple[int, list[Match]]]:
+    exact = sorted(
+        (match, source_id)
+        for source_id, own in matches.items()
+        for match in own
+        if match.length >= settings.min_words
+    )
+    return [(source_id, [match]) for match, source_id in _fewest_covering(exact)]
 
 
 def _fewest_covering(matches: list[tuple[Match, int]]) -> list[tuple[Match, int]]:
@@ -349,12 +252,227 @@ def _hashes_by_text(words: Words) -> list[np.ndarray]:
     return np.split(words.hashes().astype(np.uint32), words.bounds[1:-1])
 
 
-def _cut_passages(texts: pa.Array, excerpts: pa.Array, settings: Passages) -> list[dict]:
+def _from_other_sources(
+    texts: DataFrame, runs: DataFrame, first: DataFrame, settings: Passages
+) -> DataFrame:
+    """The passages ``found`` where the ``first`` ones leave a span of shared runs in doubt."""
+
+    def windows_of(texts: pa.Array, *columns: pa.Array) -> list[dict]:
+        rows = []
+        for hashes, (digest, _, own) in zip(_hashes_by_text(Words(texts)), _rows(*columns)):
+            for span in own:
+                origin = max(span["start"] - settings.min_words, 0)
+                words = hashes[origin : span["end"] + settings.min_words].tobytes()
+                rows.append({**span, "digest": digest, "origin": origin, "words": words})
+        return rows
+
+    cuts = first.groupBy("doc_id").agg(*named(cuts="collect_set(found)"))
+    known = lookup_join(runs, cuts, ["doc_id"]).select("runs", "doc_id", "cuts")
+    spans = store(map_chunks(known, lambda *columns: _spans(*columns, settings), _SPANS), "spans")
+    demand = named(
+        slices=f"ceil(count(uncut) / {_DOUBTS_PER_SLICE})",
+        has_source="min(doc_id) < max(nvl2(uncut, doc_id, NULL))",
+    )
+    doubts = spans.where("uncut IS NOT NULL")
+    pairs = possibly_wanted(spans, doubts, "pair").groupBy("pair").agg(*demand)
+    pairs = store(pairs.where("has_source").drop("has_source"), "pairs")
+    asked = lookup_join(possibly_wanted(spans, pairs, "pair"), pairs, ["pair"], "inner")
+    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct(*asked.columns)).alias("spans"))
+    windows = map_chunks(_with_texts(texts, store(asked, "doubts")), windows_of, _WINDOWS)
+
+    # A doubt is settled in one slice of its pair, and every slice has all the sources.
+    sliced = windows.withColumn("slice", F.expr("explode(sequence(0, slices - 1))")).withColumn(
+        "uncut", F.expr("if(slice = pmod(xxhash64(doc_id, start), slices), uncut, NULL)")
+    )
+    return per_group(sliced, ["pair", "slice"], lambda own: _settle(own, settings), _FOUND)
+
+
+def _spans(runs: pa.Array, doc_ids: pa.Array, cuts: pa.Array, settings: Passages) -> dict:
+    """The spans from one block of shared words to another nearby, keyed by that ``pair``.
+
+    Any seed of a passage has another within a shortest passage and a gap. In the source, the two
+    can be a gap nearer or further. A span is in doubt if it may hold a passage and is not all cut.
+    Only then has it ``uncut``, a flag per word.
+    """
+    reach, gap = settings.min_words + settings.max_gap, settings.max_gap
+    shortest = min(settings.min_words - gap, settings.min_words * settings.min_identity)
+    spans = []
+    for own, doc_id, by_text in _rows(runs, doc_ids, cuts):
+        own = read_runs(own)
+        uncut = _uncut(by_text or [[]], max(run[1] for run in own))
+        for stretch in _stretches(own, gap, shortest):
+            blocks, nearest = _blocks(stretch), 0
+            for start, head_end, head in blocks:
+                while blocks[nearest][1] <= start:
+                    nearest += 1
+                for index in range(nearest, len(blocks)):
+                    tail_start, end, tail = blocks[index]
+                    if tail_start - head_end > reach + gap:
+                        break
+                    if end - start >= shortest:
+                        in_doubt = (
+                            end - start >= settings.min_words
+                            and tail_start - head_end <= reach
+                            and max(head[0], tail[0]) < doc_id
+                            and uncut.find(1, start, end) >= 0
+                        )
+                        span = start, head_end, tail_start, end
+                        flags = uncut[start:end] if in_doubt else None
+                        spans.append((hash((head, tail)), doc_id, *span, flags))
+    names = "pair", "doc_id", "start", "head_end", "tail_start", "end", "uncut"
+    return {name: [span[n] for span in spans] for n, name in enumerate(names)}
+
+
+def _blocks(runs: list[list[int]]) -> list[list]:
+    """Runs as ``[start, end, (source, block there)]`` in order, with neighbours merged."""
+    parts = []
+    for start, end, source_id, source_start in runs:
+        while start < end:
+            block, offset = divmod(source_start, _BLOCK_WORDS)
+            step = _BLOCK_WORDS - offset
+            parts.append((start, min(start + step, end), (source_id, block)))
+            start, source_start = start + step, source_start + step
+    blocks, latest = [], {}
+    for start, end, key in sorted(parts):
+        if key in latest and start - latest[key][0] < 2 * _BLOCK_WORDS:
+            latest[key][1] = max(latest[key][1], end)
+        else:
+            latest[key] = [start, end, key]
+            blocks.append(latest[key])
+    return blocks
+
+
+def _uncut(by_text: list[list[dict]], size: int) -> bytes:
+    """For each word, whether any of the texts of one id has it outside its passages."""
+    uncut = np.ones((len(by_text), size), np.bool_)
+    for flags, passages in zip(uncut, by_text):
+        for passage in passages:
+            flags[passage["first_word"] :][: passage["n_words"]] = False
+    return uncut.any(axis=0).tobytes()
+
+
+class _Window:
+    """The words in and around a span, which of them are in doubt, and the passages found there."""
+
+    def __init__(self, row: dict, seed_words: int):
+        self.doc_id, self.digest, self.origin = row["doc_id"], row["digest"], row["origin"]
+        self.head_end = row["head_end"] - self.origin
+        self.tail_start = row["tail_start"] - self.origin
+        self.words = np.frombuffer(row["words"], np.uint32)
+        self.seeds = hash_runs(self.words, seed_words)[: max(len(self.words) - seed_words + 1, 0)]
+        flags = bytes(row["start"] - self.origin) + (row["uncut"] or b"") + bytes(len(self.words))
+        self.uncut = np.frombuffer(flags, np.bool_)[: len(self.words)].copy()
+        self.found = []
+
+
+def _settle(rows: list[dict], settings: Passages) -> Iterator[dict]:
+    """Align each window in doubt with earlier ones, until it is cut or none can cut more of it."""
+    rows.sort(key=itemgetter("doc_id", "start", "end", "digest"))
+    doubts, distinct = [_Window(row, settings.seed_words) for row in rows if row["uncut"]], {}
+    for row in rows:
+        distinct.setdefault(row["words"], row)
+
+    left = [doubt for doubt in doubts if len(doubt.words) >= settings.min_words]
+    for batch in itertools.batched(distinct.values(), _SOURCES_PER_BATCH):
+        left = [doubt for doubt in left if doubt.doc_id > batch[0]["doc_id"] and doubt.uncut.any()]
+        if not left:
+            break
+        sources = [_Window(row, settings.seed_words) for row in batch]
+        ids = np.array([source.doc_id for source in sources])
+        words = _counts([doubt.words for doubt in left], [source.words for source in sources])
+        seeds = _counts([doubt.seeds for doubt in left], [source.seeds for source in sources])
+        for doubt, word_counts, seed_counts in zip(left, words, seeds):
+            repeats = _repeat_numbers(doubt.words)
+            common = (word_counts[: np.searchsorted(ids, doubt.doc_id)] > repeats).sum(axis=1)
+            likely = np.flatnonzero(common >= settings.min_words * settings.min_identity)
+            if len(likely):
+                likely = likely[np.argsort(-common[likely], kind="stable")]
+                reach = _reach(doubt, word_counts[likely] > 0, seed_counts[likely] > 0, settings)
+                while (gains := reach[:, doubt.uncut].sum(axis=1)).any():
+                    reach[gains.argmax()] = False
+                    _align_windows(doubt, sources[likely[gains.argmax()]], settings)
+    for doubt in doubts:
+        found = list(_outermost(doubt.found))
+        yield {"doc_id": doubt.doc_id, "digest": doubt.digest, "found": found}
+
+
+def _repeat_numbers(values: np.ndarray) -> np.ndarray:
+    """For each value, how often it came before."""
+    order, repeats = np.argsort(values, kind="stable"), np.empty(len(values), np.int32)
+    repeats[order] = np.arange(len(values)) - np.searchsorted(values[order], values[order])
+    return repeats
+
+
+def _counts(asked: Sequence[np.ndarray], sources: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each asked array, how often every source (a row) has each of its values (a column)."""
+    columns, values = pd.factorize(np.concatenate(asked))
+    held = pd.Index(values).get_indexer(np.concatenate(sources))
+    owners = np.repeat(np.arange(len(sources)), list(map(len, sources)))
+    counts = np.zeros((len(values), len(sources)), np.int32)
+    np.add.at(counts, (held[held >= 0], owners[held >= 0]), np.int32(1))
+    for own in np.split(columns, np.cumsum(list(map(len, asked)))[:-1]):
+        yield counts[own].T
+
+
+def _reach(
+    doubt: _Window, has_word: np.ndarray, has_seed: np.ndarray, settings: Passages
+) -> np.ndarray:
+    """Per source, the words that a passage from the span's head to its tail could hold at best.
+
+    It starts and ends with a seed of the source, and each word that the source lacks is an edit.
+    """
+    size = settings.min_words
+    surplus = np.zeros((len(has_word), len(doubt.words) + 1))
+    np.cumsum(has_word - settings.min_identity, axis=1, out=surplus[:, 1:])
+    starts, ends = np.full_like(surplus, np.inf), np.full_like(surplus, -np.inf)
+    heads, tails = np.s_[:, : -settings.seed_words], np.s_[:, settings.seed_words :]
+    np.copyto(starts[heads], surplus[heads] - 1e-9, where=has_seed)
+    np.copyto(ends[tails], surplus[tails], where=has_seed)
+    starts[:, doubt.head_end :], ends[:, : doubt.tail_start + 1] = np.inf, -np.inf
+
+    starts, ends = starts[:, :-size], np.maximum.accumulate(ends[:, ::-1], 1)[:, ::-1][:, size:]
+    # Whether the ``size`` words from each position on can lie in one passage.
+    fits = np.zeros((len(has_word), size + len(doubt.words)), np.int32)
+    fits[:, size : size + ends.shape[1]] = np.minimum.accumulate(starts, 1) <= ends
+    fits = fits.cumsum(axis=1)
+    return fits[:, size:] > fits[:, :-size]
+
+
+def _align_windows(doubt: _Window, source: _Window, settings: Passages) -> None:
+    """Add the passages that a source has. The exact ones go first, as they need no chaining."""
+    matches = {source.doc_id: _matches(doubt.seeds, source.seeds, settings.seed_words)}
+    words, source_words = doubt.words.tolist(), source.words.tolist()
+    chains = itertools.chain(_exact_chains(matches, settings), _primary_chains(matches, settings))
+    for source_id, chain in chains:
+        for match in _passages(words, source_words, chain, settings):
+            place = source_id, source.origin + match.source_start, match.identity
+            doubt.found.append((doubt.origin + match.start, match.length, *place))
+            doubt.uncut[match.start : match.end] = False
+        if not doubt.uncut.any():
+            break
+
+
+def _matches(seeds: np.ndarray, source_seeds: np.ndarray, size: int) -> list[Match]:
+    """All exact matches between two short texts, in order."""
+    equal = np.zeros((len(seeds) + 2, len(source_seeds) + 2), np.bool_)
+    inner = np.equal(seeds[:, None], source_seeds, out=equal[1:-1, 1:-1])
+
+    def by_diagonal(flags: np.ndarray) -> np.ndarray:
+        places = np.array(np.divmod(np.flatnonzero(flags), len(source_seeds)))
+        return places[:, np.argsort(places[1] - places[0], kind="stable")]
+
+    starts, source_starts = by_diagonal(inner > equal[:-2, :-2])
+    ends, source_ends = by_diagonal(inner > equal[2:, 2:]) + size
+    columns = starts, ends, source_starts, source_ends
+    return sorted(map(Match, *(column.tolist() for column in columns)))
+
+
+def _cut_passages(texts: pa.Array, candidates: pa.Array) -> list[dict]:
     words = Words(texts)
     found = [
         (row, *passage)
-        for row, (hashes, own) in enumerate(zip(_hashes_by_text(words), excerpts.to_pylist()))
-        for passage in _outermost(p for one in own or () for p in _aligned(hashes, one, settings))
+        for row, own in enumerate(candidates.to_pylist())
+        for passage in _outermost(tuple(one.values()) for one in own or ())
     ]
     rows, firsts, lengths = np.array([one[:3] for one in found], np.int64).reshape(-1, 3).T
     first_words = words.bounds[rows] + firsts
@@ -388,13 +506,19 @@ def _aligned(hashes: np.ndarray, excerpt: dict, settings: Passages) -> Iterator[
     matches = np.frombuffer(excerpt["matches"], np.int32).reshape(-1, len(Match._fields))
     origin, source_origin = max(int(matches[0, 0]) - settings.min_words, 0), excerpt["source_from"]
     shifted = matches - Match(origin, origin, source_origin, source_origin)
-    for match in align_chain(
+    for match in _passages(
         hashes[origin : matches[-1, 1] + settings.min_words].tolist(),
         np.frombuffer(excerpt["words"], np.uint32).tolist(),
         [Match(*row) for row in shifted.tolist()],
-        settings.max_gap,
-        settings.min_identity,
+        settings,
     ):
+        source = excerpt["source_id"], source_origin + match.source_start
+        yield origin + match.start, match.length, *source, match.identity
+
+
+def _passages(
+    words: list[int], source: list[int], chain: list[Match], settings: Passages
+) -> Iterator[Match]:
+    for match in align_chain(words, source, chain, settings.max_gap, settings.min_identity):
         if match.length >= settings.min_words and match.identity >= settings.min_identity:
-            source = excerpt["source_id"], source_origin + match.source_start
-            yield origin + match.start, match.length, *source, match.identity
+            yield match

@@ -200,3 +200,20 @@ def test_evenly_spread_edits_do_not_hide_a_passage(spark):
         # The edits are made up for the test.
         texts += [passage, [word if n % step else "other" for n, word in enumerate(passage, 1)]]
     assert [row.n_removed_words for row in cut(spark, map(" ".join, texts))] == [0, 59] * 30
+
+
+def test_earlier_fragments_do_not_hide_an_edited_repeat(spark):
+    texts, expected = [], {}
+    for case, size in enumerate([70, 70, 70, 400] * 3):
+        passage = made_up_words(case, size)
+        halves = [passage[:45], passage[-45:]]
+        slivers = [passage[start : start + 30] for start in range(0, size, 10)]
+        middles = (made_up_words(99 * case + n + 50, 26) for n in range(9))
+        ends = [passage[:22] + middle + passage[48:] for middle in middles]
+        texts += (halves, slivers, halves + ends, slivers)[case % 4]
+        # The edits are made up for the test.
+        texts += [passage, ["other" if n % 40 == 34 else word for n, word in enumerate(passage)]]
+        expected[len(texts) - 1] = (size, {len(texts) - 2})
+    rows = [row for row in cut(spark, map(" ".join, texts)) if row.passages]
+    found = {r.doc_id: (r.n_removed_words, {p.source_id for p in r.passages}) for r in rows}
+    assert found == expected
