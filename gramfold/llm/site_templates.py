@@ -1,7 +1,8 @@
 """Main text of web pages, with the subtrees that recur across a host's pages deleted.
 
 A first pass hashes every page's subtrees, and Spark counts them per host. A second pass gives each
-page its host's template and deletes it. Only hashes are aggregated, so a huge host is no hot group.
+page those of its own hashes that recur, and deletes their subtrees. Nothing is collected per host,
+so a huge host is no hot group.
 """
 
 from typing import NamedTuple
@@ -23,11 +24,11 @@ class Recurrence(NamedTuple):
     """On how many of a host's pages, and on what share of them, a subtree must stand."""
 
     pages: int
-    share: float
+    share: float = 0.0
 
 
 # Enough around an article, where sites rotate their boxes; and what it takes within one.
-RECURRING = Recurrence(pages=3, share=0.02)
+RECURRING = Recurrence(pages=3)
 PERVASIVE = Recurrence(pages=5, share=0.5)
 
 
@@ -40,19 +41,30 @@ def host_of(url: Column | str) -> Column:
 def learn_templates(
     pages: DataFrame, recurring: Recurrence = RECURRING, pervasive: Recurrence = PERVASIVE
 ) -> DataFrame:
-    """Per ``host`` of ``(url, html)``, the hashes of its ``recurring`` and ``pervasive`` subtrees.
+    """A row per ``host`` of ``(url, html)`` and recurring ``subtree``, flagged if ``pervasive``.
 
-    Pages with the same article count as one, so that copies do not turn it into template. A host's
-    lists are at most ``1 / share`` times as long as its average page has subtrees.
+    Pages with the same article count as one, so that copies do not turn it into template.
     """
+    return _templates(_outlined(pages), recurring, pervasive)
 
+
+def _outlined(pages: DataFrame) -> DataFrame:
+    """Per page with a ``host``, the hashes of the ``page``, its ``article`` and ``subtrees``."""
+    hosted = pages.select(*_page_keys(), "html").where("host IS NOT NULL")
+    outline = chunked_udf(_outlines, "article binary, subtrees array<bigint>")
+    return store(with_fields(hosted, outline("html")).drop("html"), "outlines")
+
+
+def _page_keys() -> list[Column]:
+    return [host_of("url").alias("host"), F.xxhash64("html").alias("page")]
+
+
+def _templates(outlines: DataFrame, recurring: Recurrence, pervasive: Recurrence) -> DataFrame:
     def reaches(needed: Recurrence) -> Column:
         return F.col("pages") >= F.greatest(F.lit(needed.pages), needed.share * F.col("all_pages"))
 
-    hosted = pages.select(host_of("url").alias("host"), "html").where("host IS NOT NULL")
-    outline = chunked_udf(_outlines, "article binary, subtrees array<bigint>")
-    outlines = with_fields(hosted, outline("html")).groupBy("host", "article")
-    distinct = store(outlines.agg(*named(subtrees="min(subtrees)")).drop("article"), "outlines")
+    articles = outlines.groupBy("host", "article")
+    distinct = store(articles.agg(*named(subtrees="min(subtrees)")).drop("article"), "articles")
     counts = (
         distinct.select("host", F.explode("subtrees").alias("subtree"))
         .groupBy("host", "subtree")
@@ -63,15 +75,21 @@ def learn_templates(
     templates = (
         lookup_join(store(counts, "subtrees"), sizes, ["host"], "inner")
         .where(reaches(recurring) | reaches(pervasive))
-        .groupBy("host")
-        .agg(
-            F.collect_list("subtree").alias("recurring"),
-            F.collect_list(F.when(reaches(pervasive), F.col("subtree"))).alias("pervasive"),
-        )
+        .select("host", "subtree", reaches(pervasive).alias("pervasive"))
     )
     return store(templates, "templates")
 
 
+def _own_templates(outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per ``host`` and ``page``, which of its own subtrees are ``recurring`` and ``pervasive``."""
+    subtrees = outlines.select("host", "page", F.explode("subtrees").alias("subtree"))
+    own = lookup_join(subtrees, templates, ["host", "subtree"], "inner").groupBy("host", "page")
+    lists = named(
+        recurring="collect_set(subtree)", pervasive="collect_set(if(pervasive, subtree, NULL))"
+    )
+    return store(own.agg(*lists), "page-templates")
+
+
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Replace the ``html`` of every row of ``(url, html)`` by the ``text`` of its article.
 
@@ -84,11 +102,12 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     no host has no template. Every row, repeated or not, gets its own result. An empty table gives
     an empty result. Other columns are kept, and the new ones replace any of the same names.
     """
+    outlines = _outlined(pages)
     if templates is None:
-        templates = learn_templates(pages)
-    rows = pages.select(F.struct("*").alias("row"), host_of("url").alias("host"))
+        templates = _templates(outlines, RECURRING, PERVASIVE)
+    rows = pages.select(F.struct("*").alias("row"), *_page_keys())
     extract = chunked_udf(_extract, "text string, n_template_subtrees int")
-    found = lookup_join(rows, templates, ["host"]).select(
+    found = lookup_join(rows, _own_templates(outlines, templates), ["host", "page"]).select(
         F.col("row").dropFields("html", "text", "n_template_subtrees").alias("row"),
         extract("row.html", "recurring", "pervasive").alias("extracted"),
     )

@@ -73,6 +73,13 @@ def test_unmarked_boxes_go_only_on_the_host_where_they_recur(spark, as_if_large)
     assert rows[20].text == "Welcome\nto us\nstory 0\nOffer 0"
 
 
+def test_the_box_of_a_small_section_goes_however_large_the_host(spark):
+    sources = (f"<div>story {n}</div>" + "<div>Chess club</div>" * (n < 3) for n in range(400))
+    rows = extracted(spark, [("big.example", source) for source in sources])
+    assert [row.text for row in rows] == [f"story {n}" for n in range(400)]
+    assert [row.n_template_subtrees for row in rows] == [1] * 3 + [0] * 397
+
+
 def test_within_articles_only_what_most_pages_have_goes(spark):
     stories = [[f"story {n}", *["A saying."] * (n < 6), *["Imprint"] * (n == 9)] for n in range(20)]
     stories += [["much copied"]] * 40
