@@ -5,9 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gramfold.llm import queries, substring_dedup
+from gramfold.llm import queries, shared_spans, substring_dedup
 from gramfold.llm.chaining import EDIT_COST, GAP_COST, Match, align_chain, chain_matches
 from gramfold.llm.substring_dedup import remove_repeated_passages
+from gramfold.scale import scratch
 from tests.comparison import assert_same_rows
 from tests.llm import helpers
 from tests.llm.helpers import ODD_TEXTS, made_up_text, made_up_words, table, words_of
@@ -217,3 +218,31 @@ def test_earlier_fragments_do_not_hide_an_edited_repeat(spark):
     rows = [row for row in cut(spark, map(" ".join, texts)) if row.passages]
     found = {r.doc_id: (r.n_removed_words, {p.source_id for p in r.passages}) for r in rows}
     assert found == expected
+
+
+def test_phrases_shared_by_chance_store_no_pairs_and_leave_one_table(spark, tmp_path, monkeypatch):
+    draw, stored, save = random.Random(5), [], scratch.save_table
+
+    def counting(rows, path):
+        saved = save(rows, path)
+        stored.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(scratch, "save_table", counting)
+    phrases = [made_up_text(seed, 4) for seed in range(3000)] * 2
+    draw.shuffle(phrases)
+    rows = cut(spark, map(" ".join, itertools.batched(phrases, 30)))
+    assert not any(row.passages for row in rows)
+    assert max(stored) < len(phrases)
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
+
+
+def test_spans_in_several_shares_and_a_crowded_pair_in_few_slices(spark, monkeypatch):
+    monkeypatch.setattr(shared_spans, "_LEAST_SHARE", 5000)
+    places = [(0, 4, 1 << 16), (30, 34, 2 << 16), (60, 64, 3 << 16)]
+    blocks = [(n, n, *place, n > 0, 0) for n in range(2500) for place in places]
+    (row,) = shared_spans.pack_blocks(blocks, apart=110)
+    packed = table(spark, [(row["packed"], row["size"], row["n_spans"])], shared_spans.BLOCKS)
+    spans = shared_spans.shared_spans(packed, 0, shortest=20, min_words=50, reach=80)
+    assert_same_rows(spans.drop("pair"), [(n, 0, 4, 60, 64, int(n > 0), 16) for n in range(2500)])
