@@ -1,7 +1,9 @@
 """The probability of a string under a unigram model of pieces, summed over all segmentations."""
 
+import copy
 import itertools
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -48,32 +50,82 @@ class Lattice:
         np.logaddexp.at(self._weights, *map(np.array, zip(*endings)))
 
     def log_marginals(self, strings: pa.Array) -> np.ndarray:
-        """The forward recursion in log space, advancing through all strings byte by byte."""
+        """The natural log probability of each string."""
+        paths = self._paths(strings)
+        return paths.forward()[paths.lasts]
+
+    def expected_uses(self, strings: pa.Array) -> dict[str, np.ndarray]:
+        """How often the strings are expected to use the piece of each trie node."""
+        paths = self._paths(strings)
+        forward = paths.forward()
+        backward = paths.backward(-forward[paths.lasts])
+        shares = np.exp(forward[paths.sources] + paths.weights + backward[paths.targets])
+        uses = np.bincount(paths.nodes, shares)
+        return {"node": np.flatnonzero(uses), "uses": uses[uses > 0]}
+
+    def reweighted(self, nodes: np.ndarray, uses: np.ndarray, prior_uses: float) -> "Lattice":
+        """The same pieces weighted by their uses. The present weights count as ``prior_uses``."""
+        total = np.logaddexp.reduce(self._weights)
+        weights = self._weights - total + np.log(prior_uses)
+        weights[nodes] = np.logaddexp(weights[nodes], np.log(uses))
+        fitted = copy.copy(self)
+        fitted._weights = weights - np.logaddexp.reduce(weights) + total
+        return fitted
+
+    def _paths(self, strings: pa.Array) -> "_Paths":
         data, offsets = joined_bytes(strings)
         owners = np.repeat(np.arange(len(strings)), np.diff(offsets))
-        starts, ends, weights = self._arcs(np.frombuffer(data, np.uint8), offsets[1:][owners])
+        starts, ends, nodes = self._arcs(np.frombuffer(data, np.uint8), offsets[1:][owners])
 
         # A string of n bytes has n + 1 states, so each string shifts the later ones by one.
-        forward = np.full(len(data) + len(strings), -np.inf)
-        forward[offsets[:-1] + np.arange(len(strings))] = 0
-        owners = owners[starts]
+        owners, shifts = owners[starts], np.arange(len(strings))
         depths = ends - offsets[owners]
-        order = np.argsort(depths)
-        sources, targets, weights = (starts + owners)[order], (ends + owners)[order], weights[order]
-        for first, stop in itertools.pairwise(np.cumsum(np.bincount(depths))):
-            arcs = slice(first, stop)
-            np.logaddexp.at(forward, targets[arcs], forward[sources[arcs]] + weights[arcs])
-        return forward[offsets[1:] + np.arange(len(strings))]
+        order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        return _Paths(
+            firsts=offsets[:-1] + shifts,
+            lasts=offsets[1:] + shifts,
+            sources=(starts + owners)[order],
+            targets=(ends + owners)[order],
+            nodes=nodes[order],
+            weights=self._weights[nodes[order]],
+            steps=list(itertools.starmap(slice, itertools.pairwise(np.bincount(depths).cumsum()))),
+        )
 
     def _arcs(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The start, end and weight of every occurrence of a piece that ends within its limit."""
+        """The start, end and node of every occurrence of a piece that ends within its limit."""
         starts, nodes, arcs = np.arange(len(data)), np.zeros(len(data), np.int64), []
         for length in itertools.count(1):
             nodes = self._children.get_indexer(nodes << 8 | data[starts + length - 1]) + 1
-            weights = self._weights[nodes]
-            whole = np.flatnonzero(np.isfinite(weights))
-            arcs.append((starts[whole], starts[whole] + length, weights[whole]))
+            whole = np.flatnonzero(np.isfinite(self._weights[nodes]))
+            arcs.append((starts[whole], starts[whole] + length, nodes[whole]))
             going = np.flatnonzero((nodes > 0) & (starts + length < limits[starts]))
             starts, nodes = starts[going], nodes[going]
             if not len(going):
                 return tuple(map(np.concatenate, zip(*arcs)))
+
+
+class _Paths(NamedTuple):
+    """The first and last states of many strings, and their arcs in one step per byte reached."""
+
+    firsts: np.ndarray
+    lasts: np.ndarray
+    sources: np.ndarray
+    targets: np.ndarray
+    nodes: np.ndarray
+    weights: np.ndarray
+    steps: list[slice]
+
+    def forward(self) -> np.ndarray:
+        """Per state, the log weight of all paths to it."""
+        return self._sweep(self.firsts, 0, self.sources, self.targets, self.steps)
+
+    def backward(self, at_ends: np.ndarray) -> np.ndarray:
+        """Per state, the log weight of all paths from it, plus its string's ``at_ends``."""
+        return self._sweep(self.lasts, at_ends, self.targets, self.sources, self.steps[::-1])
+
+    def _sweep(self, origins, initial, tails, heads, steps) -> np.ndarray:
+        sums = np.full(self.lasts.max(initial=0) + 1, -np.inf)
+        sums[origins] = initial
+        for arcs in steps:
+            np.logaddexp.at(sums, heads[arcs], sums[tails[arcs]] + self.weights[arcs])
+        return sums

@@ -2,6 +2,10 @@
 
 No piece crosses the start of a word, so a document's sum over all segmentations is the product of
 its words' sums. The lattice therefore runs once per distinct word of the corpus.
+
+The weights are learned from the training rows. Each of their words is a piece of its own, weighted
+by its discounted count. What the discounts free goes to the subword pieces, which can spell any
+word. They are fitted by EM to the distinct training words, since new words resemble the rare ones.
 """
 
 import math
@@ -21,6 +25,11 @@ from gramfold.scale.joins import lookup_join
 
 COMMON_WORDS = 1 << 18
 SMOOTHING = 0.5
+DISCOUNT = 0.75
+EM_PASSES = 4
+
+# The vocabulary's own weights count as this many uses, which keeps every piece possible.
+PRIOR_USES = 1000
 
 _COMMON_WORD_BYTES = 64
 _CANDIDATES_PER_COMMON_WORD = 32
@@ -33,13 +42,15 @@ _PARTIAL_SUMS = (
 def score_documents(
     docs: DataFrame, model_path: str, training: Column, common_words: int = COMMON_WORDS
 ) -> DataFrame:
-    """Score every row of ``(doc_id, text)`` with the SentencePiece model in ``model_path``.
+    """Score every row of ``(doc_id, text)`` with the SentencePiece pieces in ``model_path``.
 
     The tokens of a text are its words between ASCII white space, with A-Z in lower case, and one
     end token. The result has ``doc_id``, ``n_tokens`` and:
 
-    - ``score``: log10 of the tokens' probability, summed over all their segmentations into pieces;
-    - ``base_score``: the same under smoothed token counts from the rows where ``training`` holds;
+    - ``score``: log10 of the tokens' probability, summed over all their segmentations into pieces,
+      whose weights are learned from the rows where ``training`` holds;
+    - ``base_score``: the same under smoothed token counts from those rows. It takes all unknown
+      words for one token, while ``score`` also pays for their spelling;
     - ``train_tokens``: the tokens in those rows, and ``n_known``: how many of its own occur there.
 
     At most ``common_words`` short words are broadcast. All others are looked up by a join.
@@ -51,8 +62,8 @@ def score_documents(
     spark = docs.sparkSession
     model = spark.read.format("binaryFile").load(model_path).first().content
     pieces, end_weight = piece_weights(bytes(model))
-    lexicon = store(_lexicon(docs, training, Lattice(pieces)), "lexicon")
-    totals = lexicon.agg(
+    counts = store(_word_counts(docs, training), "counts")
+    totals = counts.agg(
         *named(
             tokens="coalesce(sum(occurrences), 0)",
             trained="coalesce(sum(trained), 0)",
@@ -61,8 +72,18 @@ def score_documents(
         )
     ).first()
     mass = totals.trained + SMOOTHING * (totals.distinct + 1)
+    freed = math.log(DISCOUNT * totals.distinct + 1)
+
+    def score(count: Column, spelled: Column) -> Column:
+        whole = F.when(count > 0, F.log(count - DISCOUNT + F.exp(spelled + freed)))
+        return (whole.otherwise(spelled + freed) - math.log(totals.trained + 1)) / math.log(10)
+
+    shared = broadcast(spark, _fit_pieces(Lattice(pieces), counts))
+    marginal = chunked_udf(lambda words: shared.value.log_marginals(words), "double")
+    lexicon = store(counts.withColumn("spelled", marginal(_spaced_word())), "lexicon")
     terms = lexicon.withColumns(
         {
+            "score": score(F.col("trained"), F.col("spelled")),
             "n_known": (F.col("trained") > 0).cast("double"),
             "base_score": F.log10((F.col("trained") + SMOOTHING) / mass),
         }
@@ -73,21 +94,29 @@ def score_documents(
         (F.col("n_known").cast("long") + int(totals.ends > 0)).alias("n_known"),
         F.lit(totals.trained).cast("long").alias("train_tokens"),
         (F.col("base_score") + math.log10((totals.ends + SMOOTHING) / mass)).alias("base_score"),
-        (F.col("score") + end_weight / math.log(10)).alias("score"),
+        (F.col("score") + score(F.lit(totals.ends), F.lit(end_weight))).alias("score"),
     )
 
 
-def _lexicon(docs: DataFrame, training: Column, lattice: Lattice) -> DataFrame:
-    """Every distinct word with its counts and its lattice score. The empty word is the end."""
-    shared = broadcast(docs.sparkSession, lattice)
-    marginal = chunked_udf(lambda words: shared.value.log_marginals(words), "double")
+def _word_counts(docs: DataFrame, training: Column) -> DataFrame:
+    """Every distinct word with its counts. The empty word is the end."""
     marked = docs.select("text", training.eqNullSafe(True).alias("training"))
     counts = map_chunks(marked, _count_words, "word string, trained bigint, occurrences bigint")
-    return (
-        counts.groupBy("word")
-        .agg(*sums("trained", "occurrences"))
-        .withColumn("score", marginal(F.concat(F.lit(" "), "word")) / math.log(10))
-    )
+    return counts.groupBy("word").agg(*sums("trained", "occurrences"))
+
+
+def _spaced_word() -> Column:
+    return F.concat(F.lit(" "), "word").alias("word")
+
+
+def _fit_pieces(prior: Lattice, counts: DataFrame) -> Lattice:
+    """Fit the weights to all distinct training words. Only one sum per piece is collected."""
+    words, fitted = counts.where("trained > 0 AND word != ''").select(_spaced_word()), prior
+    for _ in range(EM_PASSES):
+        uses = map_chunks(words, fitted.expected_uses, "node bigint, uses double")
+        summed = uses.groupBy("node").agg(*sums("uses")).toArrow()
+        fitted = prior.reweighted(summed["node"].to_numpy(), summed["uses"].to_numpy(), PRIOR_USES)
+    return fitted
 
 
 def _count_words(texts: pa.Array, training: pa.Array) -> dict:

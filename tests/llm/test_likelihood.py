@@ -60,19 +60,50 @@ def test_log_probabilities_are_kept_and_ranks_follow_zipf(scores, odds):
     assert weights.sum() + math.exp(end) == pytest.approx(1)
 
 
+def path_sums(data, weights):
+    """The arcs (start, end, piece) of the bytes, and the log sums up to and from each byte."""
+    spans = ((i, j) for i in range(len(data)) for j in range(i + 1, min(i + 64, len(data)) + 1))
+    arcs = [(i, j, data[i:j]) for i, j in spans if data[i:j] in weights]
+    before, after = [0.0] + [-math.inf] * len(data), [-math.inf] * len(data) + [0.0]
+    for i, j, piece in arcs:
+        before[j] = np.logaddexp(before[j], before[i] + weights[piece])
+    for i, j, piece in reversed(arcs):
+        after[i] = np.logaddexp(after[i], after[j] + weights[piece])
+    return arcs, before, after
+
+
+def fitted_weights(words):
+    """Four passes of EM over the distinct words, one word and one piece at a time."""
+    prior = Counter()
+    for piece, weight in given_weights()[0]:
+        prior[piece] += math.exp(weight)
+    total, weights = prior.total(), {piece: math.log(p) for piece, p in prior.items()}
+    for _ in range(4):
+        uses = Counter({piece: 1000 * p / total for piece, p in prior.items()})
+        for word in words:
+            arcs, before, after = path_sums(f" {word}".encode(), weights)
+            for i, j, piece in arcs:
+                uses[piece] += math.exp(before[i] + weights[piece] + after[j] - before[-1])
+        scale = total / uses.total()
+        weights = {piece: math.log(n * scale) for piece, n in uses.items()}
+    return weights
+
+
 def brute_force(docs, is_training):
-    pieces, end = given_weights()
-    distinct = sorted({word for _, text in docs for word in words_of(text)})
-    marginals = Lattice(pieces).log_marginals(pa.array([f" {word}" for word in distinct]))
-    weight = {None: end, **dict(zip(distinct, marginals))}
     tokenized = [(doc_id, [*words_of(text), None]) for doc_id, text in docs]
     counts = Counter(token for n, tokens in tokenized if is_training(n) for token in tokens)
-    mass = counts.total() + 0.5 * (len(counts) + 1)
+    pieces, end = fitted_weights(counts.keys() - {None}).items(), given_weights()[1]
+    distinct = sorted({word for _, text in docs for word in words_of(text)})
+    marginals = Lattice(pieces).log_marginals(pa.array([f" {word}" for word in distinct]))
+    size, freed = counts.total(), math.log(0.75 * len(counts) + 1)
+    weight = {token: spelled + freed for token, spelled in [(None, end), *zip(distinct, marginals)]}
+    weight |= {seen: np.logaddexp(weight[seen], math.log(n - 0.75)) for seen, n in counts.items()}
+    mass = size + 0.5 * (len(counts) + 1)
     for doc_id, tokens in tokenized:
         base = math.fsum(math.log10((counts[token] + 0.5) / mass) for token in tokens)
-        score = math.fsum(weight[token] for token in tokens) / math.log(10)
+        score = math.fsum(weight[token] - math.log(size + 1) for token in tokens) / math.log(10)
         known = sum(token in counts for token in tokens)
-        yield doc_id, len(tokens), known, counts.total(), base, score
+        yield doc_id, len(tokens), known, size, base, score
 
 
 def test_scores_match_brute_force(spark, small_dir):
@@ -90,3 +121,18 @@ def test_odd_rows_with_any_share_of_words_broadcast(spark, as_if_large, common_w
     path = tokenizer_file(queries.PIECE_VOCABULARY)
     scored = score_documents(docs, path, F.col("doc_id") > least_id, common_words)
     assert_same_rows(scored, brute_force(ODD_TEXTS, lambda n: n is not None and n > least_id))
+
+
+def test_training_rows_teach_words_and_spellings_and_held_out_rows_teach_nothing(spark):
+    words = helpers.made_up_words(1, 200)
+    docs = [(1, " ".join(words * 20)), (2, " ".join(words)), (3, helpers.made_up_text(2, 200))]
+    path = tokenizer_file(queries.PIECE_VOCABULARY)
+
+    def scores(rows):
+        return sorted(score_documents(table(spark, rows), path, F.col("doc_id") == 1).collect())
+
+    _, known, unknown = scores(docs)
+    assert known.score > 1.02 * known.base_score
+    # Six random digits cost 6, and being new costs about 1.5.
+    assert unknown.score / unknown.n_tokens > -11
+    assert scores([*docs, (4, docs[2][1])])[2].score == pytest.approx(unknown.score)
