@@ -1,11 +1,12 @@
 """Logistic regression whose fitted model is a small table that any SQL engine can apply."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ Coefficients = dict[str, float]
 INTERCEPT = "intercept"
 MAX_PASSES = 200
 
+_TOLERANCE = 1e-4
+
 # Far above the noise of summing in another order, so that a rerun gives the very same model.
 _DECIMALS = 6
 
@@ -40,24 +43,59 @@ def fit_near(examples: DataFrame, prior: Coefficients, prior_weight: float) -> C
     """Fit the features of ``prior``, with a penalty for leaving its coefficients instead of zero.
 
     The penalty does not grow with the examples. It weighs about as much as ``prior_weight`` of
-    them, so few examples move the model a little and many as far as they ask.
+    them, so few examples move the model a little and many as far as they ask. Without examples of
+    both labels there is nothing to tell apart, and the prior stays.
+
+    Newton's method starts at the prior and halves any step that makes the fit worse. So the number
+    of passes does not grow with the weights, as it does in MLlib's reweighted least squares.
     """
-    total = sum(_label_weights(examples))
-    if not total:
-        return {INTERCEPT: 0.0, **prior}
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        weightCol="weight",
-        offsetCol="offset",
-        regParam=prior_weight / total,
-        maxIter=MAX_PASSES,
-        tol=1e-4,
-    )
-    offset = log_odds(prior).alias("offset")
-    model = regression.fit(examples.select("label", "weight", offset, _vector(list(prior))))
-    warn_at_limit("logistic regression", model.summary.numIterations, MAX_PASSES)
-    moved = (start + shift for start, shift in zip(prior.values(), model.coefficients))
-    return _rounded(zip([INTERCEPT, *prior], [model.intercept, *moved]))
+    ones, zeros = _label_weights(examples)
+    if not (ones and zeros):
+        return {INTERCEPT: math.log((ones + 1) / (zeros + 1)), **prior}
+    columns = ("label", "weight", "1", *prior)
+    numbers = examples.selectExpr(*(f"double({sql}) AS c{n}" for n, sql in enumerate(columns)))
+    start = np.array([0.0, *prior.values()])
+    shift = step = penalty = np.zeros(len(start))
+    best = math.inf
+    for passes in range(1, MAX_PASSES + 1):
+        tried = shift + step
+        loss, slope, curvature = _loss_and_derivatives(numbers, start + tried)
+        if loss + penalty @ tried**2 / 2 > best * (1 + 1e-12):
+            step = step / 2
+            continue
+        penalty = np.full(len(start), prior_weight * curvature[0, 0] / (ones + zeros))
+        penalty[0] = 0
+        shift, best = tried, loss + penalty @ tried**2 / 2
+        step = -np.linalg.lstsq(curvature + np.diag(penalty), slope + penalty * shift)[0]
+        if np.abs(step).max() < _TOLERANCE:
+            shift = shift + step
+            break
+    warn_at_limit("logistic regression", passes, MAX_PASSES)
+    return _rounded(zip([INTERCEPT, *prior], start + shift))
+
+
+def _loss_and_derivatives(
+    numbers: DataFrame, coefficients: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The log loss of rows of a label, a weight and features, with its gradient and Hessian."""
+    size = len(coefficients)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + size + size * size)
+        for batch in batches:
+            values = np.array([column.to_numpy() for column in batch.columns])
+            label, weight, features = values[0], values[1], values[2:]
+            odds = coefficients @ features
+            if_one, if_zero = np.logaddexp(0, -odds), np.logaddexp(0, odds)
+            loss = weight @ (label * if_one + (1 - label) * if_zero)
+            slope = features @ (weight * (np.exp(-if_one) - label))
+            curvature = features * (weight * np.exp(-if_one - if_zero)) @ features.T
+            sums += [loss, *slope, *curvature.ravel()]
+        yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
+
+    cells = numbers.mapInArrow(partial_sums, "cell bigint, value double")
+    sums = np.array([value for _, value in sorted(cells.groupBy("cell").sum("value").collect())])
+    return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
 
 
 def _label_weights(examples: DataFrame) -> list[float]:

@@ -97,8 +97,9 @@ def train(counts: DataFrame, sentences: DataFrame, folder: str, shortlist: int =
     seen = materialize(text_counts(sentences), "seen")
     contexts = seen.groupBy(*CONTEXT).agg(*named(n_asked="sum(n_positions)"))
     offered = _candidates(ranker, contexts).join(seen, TRIGRAM, "left")
-    n_right = "coalesce(n_positions, 0) AS n_right"
-    offered = materialize(offered.selectExpr("n_asked", n_right, *FEATURES), "offered")
+    # Candidates with equal features are one example. All unseen contexts of a word share theirs.
+    tallies = named(n_asked="sum(n_asked)", n_right="coalesce(sum(n_positions), 0)")
+    offered = materialize(offered.groupBy(*FEATURES).agg(*tallies), "offered")
 
     outcomes = "stack(2, 1D, n_right, 0D, n_asked - n_right) AS (label, weight)"
     examples = offered.selectExpr(outcomes, *FEATURES).where("weight > 0")
