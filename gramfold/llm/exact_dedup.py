@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramfold.functions.aggregates import named
-from gramfold.llm.id_filter import FILTER_WORDS, flag_wanted
 from gramfold.llm.tables import store
 from gramfold.llm.words import WHITE_SPACE
 from gramfold.scale.joins import lookup_join
+from gramfold.scale.key_filter import FILTER_WORDS, flag_wanted
 
 PREFIX_BYTES = 64
 

@@ -1,27 +1,8 @@
 """Picking rows by key where they are read, before they are hashed or shuffled."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gramfold.functions.aggregates import named
-
-FILTER_WORDS = 1 << 19
-
-
-def flag_wanted(
-    rows: DataFrame, wanted: DataFrame, key: str = "doc_id", filter_words: int = FILTER_WORDS
-) -> DataFrame:
-    """Add ``wanted``: true for all rows whose ``key`` is in that table, and for a few others.
-
-    The keys travel as a hashed bit set of at most ``filter_words`` 64-bit words, however many they
-    are. The more crowded it is, the more rows are flagged needlessly.
-    """
-    digest = f"xxhash64(CAST({key} AS {rows.schema[key].dataType.simpleString()}))"
-    word = F.expr(f"pmod(shiftright({digest}, 6), {int(filter_words)})")
-    bit = f"shiftleft(1L, CAST({digest} & 63 AS INT))"
-    bit_set = wanted.groupBy(word.alias("_word")).agg(*named(_bits=f"bit_or({bit})"))
-    joined = rows.withColumn("_word", word).join(F.broadcast(bit_set), "_word", "left")
-    return joined.selectExpr(*rows.columns, f"(coalesce(_bits, 0) & {bit}) != 0 AS wanted")
+from gramfold.scale.key_filter import flag_wanted
 
 
 def possibly_wanted(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -18,11 +18,12 @@ from gramfold.functions.aggregates import named
 from gramfold.llm import minhash, near_pairs
 from gramfold.llm.batches import lists, map_chunks
 from gramfold.llm.crowds import linkable_members
-from gramfold.llm.id_filter import flag_wanted, possibly_wanted
+from gramfold.llm.id_filter import possibly_wanted
 from gramfold.llm.minhash import Similarity
 from gramfold.llm.tables import store
 from gramfold.scale.components import connected_components
 from gramfold.scale.joins import lookup_all, lookup_join
+from gramfold.scale.key_filter import flag_wanted
 
 BLOCK_NODES = 128
 

@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from gramfold.functions.aggregates import named
 from gramfold.llm.batches import chunked_udf, map_chunks
 from gramfold.llm.chaining import Match, align_chain, chain_matches
-from gramfold.llm.id_filter import flag_wanted, possibly_wanted
+from gramfold.llm.id_filter import possibly_wanted
 from gramfold.llm.shared_runs import changes, per_group, read_runs, shared_runs
 from gramfold.llm.shared_spans import BLOCKS, pack_blocks, shared_spans
 from gramfold.llm.spans import cut_spans, merge_spans
 from gramfold.llm.tables import store, store_only
 from gramfold.llm.words import Words, hash_runs
 from gramfold.scale.joins import lookup_join
+from gramfold.scale.key_filter import flag_wanted
 
 _REQUESTS_PER_SLICE = 256
 _DOUBTS_PER_BATCH = 128

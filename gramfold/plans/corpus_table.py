@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from gramfold.functions.aggregates import sums
 from gramfold.operators.corpus import valid_rows
 from gramfold.scale.joins import lookup_join
+from gramfold.scale.key_filter import flag_wanted
 from gramfold.scale.ordering import top_k
 from gramfold.scale.scratch import materialize
-from gramfold.scale.sizes import stored_unless_small
+from gramfold.scale.sizes import is_small, small_tasks, stored_unless_small
 from gramfold.schemas import TRIGRAM
 from gramfold.sources.store import TableStore, Version
 
@@ -37,7 +38,7 @@ class CorpusTable:
         """Store the valid, dated rows with their repeats added up, unless that has been done."""
         if "rows" not in self._store.current():
             rows = valid_rows(ngrams).where("year IS NOT NULL").groupBy(*_KEY).agg(*sums(*_COUNTS))
-            with self._store.change() as draft:
+            with small_tasks(rows), self._store.change() as draft:
                 draft.replace("rows", rows.selectExpr("*", "CAST(NULL AS BIGINT) AS correction_id"))
 
     def apply(self, corrections: DataFrame) -> None:
@@ -85,5 +86,15 @@ def _corrected(saved: Version) -> DataFrame:
     """The stored rows with the winners that came since the last compaction."""
     pending = saved.read("winners").where(f"version > {saved.notes.get('compacted_in', 0)}")
     rows, winners = saved.read("rows"), stored_unless_small(pending, "pending")
-    untouched = rows.join(winners, _KEY, "left_anti")
+    untouched = _without_keys(rows, winners)
     return untouched.unionByName(winners.where("kind = 'set'").selectExpr(*rows.columns))
+
+
+def _without_keys(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """The rows whose key has no winner. Only those that may have one are shuffled."""
+    if is_small(winners):
+        return rows.join(F.broadcast(winners), _KEY, "left_anti")
+    key = F.xxhash64(*_KEY).alias("key")
+    flagged = flag_wanted(rows.select("*", key), winners.select(key), "key")
+    checked = flagged.where("wanted").select(rows.columns).join(winners, _KEY, "left_anti")
+    return flagged.where("NOT wanted").select(rows.columns).unionByName(checked)

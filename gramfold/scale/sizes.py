@@ -1,8 +1,17 @@
-"""Size checks that decide what may be broadcast."""
+"""Size checks that decide what may be broadcast, and how much one task takes."""
+
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
 from gramfold.scale.scratch import materialize
+from gramfold.session import overridden
+
+TASK_BYTES_SETTING = "spark.gramfold.bytesPerTask"
+
+# In Parquet this is about a million n-gram rows or words of text.
+_DEFAULT_TASK_BYTES = 4 << 20
+_MAX_PARTITIONS = 20_000
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -33,3 +42,20 @@ def spread(rows: DataFrame) -> DataFrame:
     if input_bytes(rows) > 2 * spark._jconf.filesMaxPartitionBytes():
         return rows
     return rows.repartition(spark.sparkContext.defaultParallelism)
+
+
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Size the tasks of a block for grouping ``rows`` by keys that may hardly repeat.
+
+    A group takes some thirty times as much memory as a stored row takes disk, so with Spark's usual
+    splits both sides of the shuffle would spill. It applies to what the block itself computes.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    limit = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
+    split = min(limit, spark._jconf.filesMaxPartitionBytes())
+    settings = {"spark.sql.files.maxPartitionBytes": str(split)}
+    partitions = min(size // limit, _MAX_PARTITIONS)
+    is_known = size < spark._jconf.defaultSizeInBytes()
+    if is_known and partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return overridden(spark, settings)
