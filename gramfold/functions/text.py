@@ -27,7 +27,7 @@ def one_of_sql(column: str, words: Iterable[str]) -> str:
     return f"{column} IN ({literals})" if literals else "false"
 
 
-def normalized(word: str) -> Column:
+def normalized(word: Column | str) -> Column:
     """The word in NFKD, without combining marks and invisible format characters, in lower case.
 
     Spark has no Unicode normalisation, so this runs in Python, once per distinct word of each

@@ -2,15 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramfold.functions.draws import DEFAULT_SEED, FOLD_KEY, coin
 from gramfold.functions.text import normalized, one_of_sql, tokens
 from gramfold.functions.time import decade
 from gramfold.scale.joins import lookup_all, lookup_join
-from gramfold.scale.scratch import materialize
-from gramfold.scale.sizes import stored_unless_small
 from gramfold.schemas import TRIGRAM
 from gramfold.sources.tables import small_table
 
@@ -98,22 +96,17 @@ def with_decade(rows: DataFrame) -> DataFrame:
 def normalize_words(rows: DataFrame, columns: Sequence[str] = TRIGRAM) -> DataFrame:
     """Make spellings equal that differ only by case, accents or invisible characters.
 
-    ASCII words only need lower case. Each distinct other word goes through Python once, and only
-    those that change are joined back.
+    ASCII words only need lower case. The others go through Python where they are read, so no row
+    is shuffled however large the vocabulary is.
     """
 
-    def is_ascii(word: str) -> str:
-        return f"length({word}) = octet_length({word})"
+    def form(word: str) -> Column:
+        unless_ascii = F.when(F.length(word) != F.octet_length(word), F.col(word))
+        return F.coalesce(normalized(unless_ascii), F.lower(word)).alias(word)
 
-    words = rows.selectExpr(f"stack({len(columns)}, {', '.join(columns)}) AS word")
-    others = words.where(f"NOT {is_ascii('word')}").distinct()
-    changes = materialize(others.withColumn("form", normalized("word")), "forms")
-    changes = stored_unless_small(changes.where("form != word"), "changes")
-    joined = lookup_all(rows, *((changes.toDF(word, f"{word}_form"), [word]) for word in columns))
-    forms = {w: F.expr(f"coalesce({w}_form, if({is_ascii(w)}, lower({w}), {w}))") for w in columns}
     # Behind a generator, later filters cannot each compute the forms again.
-    packed = F.inline(F.array(F.struct(*(form.alias(word) for word, form in forms.items()))))
-    return joined.select(packed, *rows.drop(*columns).columns).select(rows.columns)
+    packed = F.inline(F.array(F.struct(*map(form, columns))))
+    return rows.select(packed, *rows.drop(*columns).columns).select(rows.columns)
 
 
 def text_trigrams(texts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
