@@ -25,13 +25,17 @@ from gramfold.operators.counts import (
 )
 from gramfold.scale.joins import lookup_join
 from gramfold.scale.scratch import materialize
-from gramfold.scale.sizes import stored_unless_small
+from gramfold.scale.sizes import small_tasks, stored_unless_small
 from gramfold.schemas import TRIGRAM
+from gramfold.session import overridden
 
 # A class table holds only numbers, so it hardly grows when decoded, and broadcasting it saves
 # shuffling every trigram. It may exceed the usual broadcast threshold by this factor.
 _CLASS_TABLE_ALLOWANCE = 10
 
+# The count table of running text is larger than the text itself, so it is sorted and compressed.
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def class_probability(classes: DataFrame, n_total: int | Column) -> DataFrame:
     """Add each class's probability ``p`` in a corpus of ``n_total`` occurrences."""
@@ -90,7 +94,9 @@ def deleted_estimation(
     n_total: int | None = None,
 ) -> DataFrame:
     """Build the model ``(w1, w2, w3, r, p, has_class)`` in one pass over n-gram rows."""
-    counts = materialize(count_corpus(ngrams, stop_words, seed), "counts")
+    counts = count_corpus(ngrams, stop_words, seed).sortWithinPartitions(*TRIGRAM)
+    with small_tasks(ngrams), overridden(ngrams.sparkSession, _COMPACT_FILES):
+        counts = materialize(counts, "counts")
     return estimate(counts, n_total).selectExpr(*TRIGRAM, "r", "p", "has_class")
 
 

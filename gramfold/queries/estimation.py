@@ -7,7 +7,7 @@ from gramfold.operators import counts, estimation, estimation_variants
 from gramfold.operators.corpus import StopWords, ngrams_from_documents
 from gramfold.queries.inputs import Inputs, destination
 from gramfold.scale.scratch import materialize
-from gramfold.scale.sizes import spread
+from gramfold.scale.sizes import in_small_parts
 from gramfold.schemas import TRIGRAM
 from gramfold.sources.tables import read_table, save_table
 from gramfold.stop_lists import WESTERN
@@ -72,7 +72,7 @@ def sort_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model straight from running text, for when there are no ready-made n-gram counts."""
-    ngrams = ngrams_from_documents(spread(read_table(spark, data_dir, "documents")))
+    ngrams = ngrams_from_documents(in_small_parts(read_table(spark, data_dir, "documents")))
     return estimation.deleted_estimation(ngrams, WESTERN).drop("has_class")
 
 

@@ -50,8 +50,7 @@ def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
     A group takes some thirty times as much memory as a stored row takes disk, so with Spark's usual
     splits both sides of the shuffle would spill. It applies to what the block itself computes.
     """
-    spark, size = rows.sparkSession, input_bytes(rows)
-    limit = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
+    spark, size, limit = rows.sparkSession, input_bytes(rows), _task_bytes(rows)
     split = min(limit, spark._jconf.filesMaxPartitionBytes())
     settings = {"spark.sql.files.maxPartitionBytes": str(split)}
     partitions = min(size // limit, _MAX_PARTITIONS)
@@ -59,3 +58,13 @@ def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
     if is_known and partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     return overridden(spark, settings)
+
+
+def in_small_parts(rows: DataFrame) -> DataFrame:
+    """Deal a stored table out in parts that suit ``small_tasks``, however its files split."""
+    parts = min(input_bytes(rows) // _task_bytes(rows), _MAX_PARTITIONS)
+    return rows.repartition(max(parts, rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def _task_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
