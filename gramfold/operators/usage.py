@@ -9,7 +9,7 @@ from gramfold.operators.counts import corpus_size, total_counts
 from gramfold.scale.joins import lookup_join, with_totals
 from gramfold.scale.ordering import top_k
 from gramfold.scale.scratch import materialize
-from gramfold.scale.sizes import stored_unless_small
+from gramfold.scale.sizes import small_tasks, stored_unless_small
 from gramfold.schemas import CONTEXT, TRIGRAM
 
 
@@ -64,6 +64,8 @@ def year_series(rows: DataFrame, radius: int = 3) -> DataFrame:
     # After the aggregation, a window holds one row per year, however frequent its trigram is.
     span = Window.partitionBy(*TRIGRAM).orderBy("year").rangeBetween(-radius, radius)
     yearly = total_counts(dated, [*TRIGRAM, "year"]).withColumn("around", F.sum("r").over(span))
+    with small_tasks(yearly):
+        yearly = stored_unless_small(yearly, "yearly")
     shares = lookup_join(yearly, stored_unless_small(totals, "years"), ["year"], keys_from=dated)
     return shares.selectExpr(
         *TRIGRAM,
